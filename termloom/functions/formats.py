@@ -26,6 +26,9 @@ _FIELD = f"[^{_SPACES}]++"
 _GAP = f"[{_SPACES}]++"
 _LINE_START = rf"\A[{_SPACES}]*+"
 _NUMBER = r"[0-9]++(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?"
+# A payload whose numbers are too short to overflow. One match clears nearly every sound line.
+_SHORT_NUMBER = r"[0-9]{1,18}+(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]{1,2}+)?+"
+_PLAIN_PAYLOAD = rf"\A(?:[^,]+-{_SHORT_NUMBER},)*+[^,]*+\z"
 
 
 def number(text: Column | str) -> Column:
@@ -84,11 +87,12 @@ def line_fault(line: Column | str) -> Column:
     def is_posting(item: Column) -> Column:
         return F.coalesce(_item_tf(item).try_cast("double") < math.inf, F.lit(False))
 
-    def fault(items: Column) -> Column:
-        df = F.coalesce(number(F.element_at(items, -1)), F.lit(0.0))
-        return F.when(df <= 0, "bad_df").when(~F.forall(_all_but_last(items), is_posting), "bad_posting")
+    def fault(payload: Column) -> Column:
+        df = F.coalesce(number(F.substring_index(payload, ",", -1)), F.lit(0.0))
+        all_postings = payload.rlike(_PLAIN_PAYLOAD) | F.forall(_posting_items(payload), is_posting)
+        return F.when(df <= 0, "bad_df").when(~all_postings, "bad_posting")
 
-    return let(F.split(line_payload(line), ","), fault)
+    return let(line_payload(line), fault)
 
 
 def line_entries(line: Column | str) -> Column:
@@ -99,10 +103,10 @@ def line_entries(line: Column | str) -> Column:
             name = F.substring(item, 1, F.length(item) - F.length(tf) - 1)
             return F.struct(name.alias("file_name"), tf.alias("tf"))
 
-        return let(_item_tf(item), with_name)
+        may_have_exponent = item.contains("e-") | item.contains("E-")
+        return let(F.when(may_have_exponent, _item_tf(item)).otherwise(F.substring_index(item, "-", -1)), with_name)
 
-    items = let(F.split(line_payload(line), ","), _all_but_last)
-    return let(F.transform(items, entry), _last_per_file)
+    return let(F.transform(_posting_items(line_payload(line)), entry), _last_per_file)
 
 
 def posting_item(file_name: Column | str, tf: Column | str) -> Column:
@@ -127,8 +131,8 @@ def answer_line(names: Column | str) -> Column:
     return F.concat(F.lit(f"{ANSWER_KEY}\t"), F.coalesce(names, F.lit(NO_HITS)))
 
 
-def _all_but_last(items: Column) -> Column:
-    return F.slice(items, 1, F.size(items) - 1)
+def _posting_items(payload: Column) -> Column:
+    return let(F.split(payload, ","), lambda items: F.slice(items, 1, F.size(items) - 1))
 
 
 def _item_tf(item: Column) -> Column:

@@ -31,7 +31,7 @@ def bm25_saturation(mean_length: float) -> Column:
 
 
 def sum_in_term_order() -> Column:
-    """Aggregate: the sum of `weight` by ascending `term`, over the few terms of one query.
+    """Aggregate: the sum of `weight` by ascending `term`, over the terms that one query finds in one file.
 
     A plain sum adds in arrival order, so its last bits, and with them the order of tied files, would
     change from run to run.
@@ -39,6 +39,11 @@ def sum_in_term_order() -> Column:
     return F.aggregate(collect_in_order("weight", "term"), F.lit(0.0), lambda total, weight: total + weight)
 
 
+def sum_in_slot_order(slots: int) -> Column:
+    """The same sum where `slot` numbers the terms in that order from 0; several times faster, as it needs no lists."""
+    return F.expr(" + ".join(f"sum(if(slot = {slot}, weight, 0D))" for slot in range(slots)))
+
+
 def comparable(score: Column | str) -> Column:
     """A score to nine decimals, so that noise in the last bits of logarithms decides no rank."""
     return F.round(score, 9)

@@ -3,6 +3,8 @@
 A file is one row, so its terms are counted inside that row and indexing starts without a shuffle.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +18,17 @@ def terms_of(text: Column | str, pattern: str = TERM_PATTERN) -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(pattern), 0)
 
 
+def terms_among(text: Column | str, wanted: Sequence[str]) -> Column:
+    """Those of `terms_of(text)` that are wanted. A text that doesn't even contain one isn't cut into terms."""
+
+    def pick(lowered: Column) -> Column:
+        terms = F.regexp_extract_all(lowered, F.lit(TERM_PATTERN), 0)
+        may_hold = F.exists(F.lit(list(wanted)), lambda term: lowered.contains(term))
+        return F.when(may_hold, F.filter(terms, lambda term: term.isin(list(wanted)))).otherwise(F.array())
+
+    return let(F.lower(text), pick)
+
+
 def term_counts(terms: Column) -> Column:
     """An array of (term, tf) with one entry for each distinct term."""
 

@@ -11,7 +11,7 @@ from termloom.operators.indexing import (
     join_dictionary,
     log_weights,
     numbered_dictionary,
-    term_frequencies,
+    stored_frequencies,
     unit_vectors,
     with_weight,
 )
@@ -19,7 +19,6 @@ from termloom.session import job_title
 from termloom.sources.corpus import read_corpus
 from termloom.sources.live_index import LiveIndex
 from termloom.sources.outputs import check_apart, write_lines, write_table
-from termloom.sources.scratch import materialize
 from termloom.sources.tables import TABLES, read_parquet
 
 
@@ -41,7 +40,7 @@ def build_index(
     with job_title(spark, title):
         files, fits = read_corpus(spark, corpus), name_fits("file_name")
         write_table(files.where(~fits).withColumn("reason", F.lit("unfit_name")), quarantine)
-        write_lines(format_index(materialize(term_frequencies(files.where(fits)))), "index_line", output)
+        write_lines(format_index(files.where(fits)), "index_line", output)
 
 
 def build_weights(
@@ -64,7 +63,7 @@ def export_vectors(spark: SparkSession, corpus: str, output: str) -> DataFrame:
     """Write `output`/dictionary, which numbers all terms, and `output`/vectors, the files' unit vectors."""
     check_apart(spark, [corpus], [output])
     files = read_corpus(spark, corpus)
-    frequencies = materialize(term_frequencies(files))
+    frequencies = stored_frequencies(files)
     dictionary = write_table(numbered_dictionary(frequencies), f"{output}/dictionary")
     weights = join_dictionary(frequencies, dictionary).withColumn("weight", log_weight(files.count()))
     return write_table(unit_vectors(weights.select("file_name", "term_id", "term", "weight")), f"{output}/vectors")

@@ -50,7 +50,9 @@ class Ledger:
     counts only if the store has its label. So the record and the cells appear at the same instant.
     """
 
-    SCHEMA = "load_ts bigint, attempt int, lines_read bigint, lines_malformed bigint, cells_written bigint, label string"
+    SCHEMA = (
+        "load_ts bigint, attempt int, lines_read bigint, lines_malformed bigint, cells_written bigint, label string"
+    )
 
     def __init__(self, store: CellStore):
         self.store = store
@@ -77,10 +79,11 @@ class Ledger:
         label = uuid.uuid4().hex
         checked = materialize(check_lines(lines))
         malformed, rows = malformed_lines(checked), materialize(decode_lines(counted_lines(checked)))
+        cells = F.size("entries") + 1
         tallies = (
             lines.select("load_ts", F.lit(1).alias("lines_read"))
             .unionByName(malformed.select("load_ts", F.lit(1).alias("lines_malformed")), allowMissingColumns=True)
-            .unionByName(rows.select("load_ts", (F.size("entries") + 1).alias("cells_written")), allowMissingColumns=True)
+            .unionByName(rows.select("load_ts", cells.alias("cells_written")), allowMissingColumns=True)
         )
         sums = tallies.fillna(0).groupBy("load_ts").agg(*(F.sum(name).alias(name) for name in tallies.columns[1:]))
         self.records.append(sums.withColumns({"attempt": F.lit(attempt), "label": F.lit(label)}), label)

@@ -55,15 +55,24 @@ def search_index(
     return hits
 
 
-def sort_saved_results(spark: SparkSession, results: str | Sequence[str], output: str) -> SortedResults:
-    """Write each results folder's one-line answer to `output`/run_id=<number>, and count the malformed lines."""
+def sort_saved_results(
+    spark: SparkSession, results: str | Sequence[str], output: str, folder_per_run: bool = True
+) -> SortedResults:
+    """Write each results folder's one-line answer to `output`/run_id=<number>, and count the malformed lines.
+
+    For very many runs, turn `folder_per_run` off: all answers then share one folder, each after its run_id
+    and a tab.
+    """
     check_apart(spark, as_paths(results), [output])
     lines = read_result_lines(spark, results)
     runs = materialize(malformed_counts(lines))
     malformed = runs.agg(F.sum("malformed")).first()[0] or 0
     LOG.log(logging.WARNING if malformed else logging.INFO, "skipped %d malformed lines in %s", malformed, results)
     answers = materialize(ranked_lists(import_scores(lines), runs.select("run_id")))
-    write_lines(answers, "ranked_line", output, ["run_id"])
+    if folder_per_run:
+        write_lines(answers, "ranked_line", output, ["run_id"])
+    else:
+        write_lines(answers, F.concat_ws("\t", "run_id", "ranked_line"), output)
     return SortedResults(answers, malformed)
 
 

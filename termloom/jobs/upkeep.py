@@ -22,7 +22,7 @@ def compact_cells(spark: SparkSession, store: str, output: str) -> DataFrame:
     """Write a cell store with only the current cells; return them with the number of versions that each had."""
     cells = materialize(cell_versions(read_cell_writes(spark, store)))
     CellStore.open_or_create(spark, output).replace(cells)
-    return cells
+    return cells.drop("revision")
 
 
 def repair_cells(spark: SparkSession, store: str, output: str) -> DataFrame:

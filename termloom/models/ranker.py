@@ -22,15 +22,17 @@ def graded_pairs(searches: DataFrame, corpus: DataFrame, judgments: DataFrame, h
     held_out = (F.col("rank") % hold_out_every == 0).alias("held_out")
     folds = rank_rows(searches.select("search_id"), ["search_id"]).select("search_id", held_out)
     grades = judgments.groupBy("search_id", "file_name").agg(F.avg("grade").alias("mean_grade")).dropna()
-    in_corpus = merge_join(Lookup(folds, "search_id").join(grades), corpus.select("file_name"), "file_name", "left_semi")
+    of_searches = Lookup(folds, "search_id").join(grades)
+    in_corpus = merge_join(of_searches, corpus.select("file_name"), "file_name", "left_semi")
     return in_corpus.select("search_id", "file_name", "mean_grade", "held_out")
 
 
 def with_features(pairs: DataFrame, searches: DataFrame, corpus: DataFrame) -> DataFrame:
     """Add `FEATURES` to (search_id, file_name). All are 0 for a file that holds no asked term."""
     wanted, lengths = search_terms(searches), corpus_lengths(corpus)
-    frequencies = wanted_frequencies(corpus, wanted)
-    terms = merge_join(wanted, document_frequencies(frequencies), "term").withColumn("rarity", bm25_rarity(lengths.files))
+    frequencies = wanted_frequencies(corpus, Lookup(wanted, "term"))
+    rarities = document_frequencies(frequencies).withColumn("rarity", bm25_rarity(lengths.files))
+    terms = merge_join(wanted, rarities, "term")
     terms = merge_join(terms, terms.groupBy("search_id").agg(F.sum("rarity").alias("all_rarity")), "search_id")
     matches = merge_join(join_dictionary(frequencies, terms), pairs, ["search_id", "file_name"], "left_semi")
     rarity_share, saturation = F.col("rarity") / F.col("all_rarity"), bm25_saturation(lengths.mean)

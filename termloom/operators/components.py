@@ -1,8 +1,6 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
-from itertools import count
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.operators.joins import Lookup
@@ -10,34 +8,36 @@ from termloom.sources.scratch import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """(node, component) for both ends of each link (a, b) between two different nodes.
+    """(node, component) for both ends of each link (a, b) between two different bigint nodes.
 
-    Every node takes the name of the first of itself and its neighbours in a shuffled order. Links inside
-    one name vanish, and the rest form a smaller graph. A constant share of the nodes goes at each step, so
-    even a long chain needs only logarithmically many, and no component is ever gathered in one task.
+    The nodes' numbers are shuffled, and every node takes the least among its own and its neighbours'. Links
+    inside one number vanish, and the rest form a smaller graph. A constant share of the nodes goes at each
+    step, so even a long chain needs logarithmically many, and no component is ever gathered in one task.
     """
     renamings: list[Lookup] = []
-    links = links.where(F.col("a") != F.col("b"))
-    for step in count():
-        links = materialize(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-        if links.isEmpty():
-            break
-        renamings.append(Lookup(_first_neighbours(links, step), "node"))
-        half = renamings[-1].join(links.toDF("node", "b"), salt_by="b").select("b", "component")
-        both = renamings[-1].join(half.toDF("node", "a"), salt_by="a").select("a", F.col("component").alias("b"))
-        links = both.where(F.col("a") != F.col("b"))
+    while not (links := _distinct_links(links)).isEmpty():
+        least = F.least(_shuffled("a", len(renamings)), _shuffled("b", len(renamings)))
+        offers = links.select(F.explode(F.array("a", "b")).alias("node"), least.alias("offer"))
+        renaming = Lookup(offers.groupBy("node").agg(F.min("offer").alias("component")), "node")
+        half = renaming.join(links.toDF("node", "b"), salt_by="b").select("b", "component")
+        links = renaming.join(half.toDF("node", "a"), salt_by="a").select("a", F.col("component").alias("b"))
+        renamings.append(renaming)
 
     names = renamings[0].table if renamings else links.toDF("node", "component")
-    for later in renamings[1:]:
-        if not later.is_small:
+    for step, renaming in enumerate(renamings[1:], 1):
+        if not renaming.is_small:
             # A salted join reads its rows twice, which must not repeat the joins before it.
             names = materialize(names)
-        renamed = later.join(names.toDF("member", "node"), "left", salt_by="member")
-        names = renamed.select(F.col("member").alias("node"), F.coalesce("component", "node").alias("component"))
+        renamed = renaming.join(names.toDF("member", "node"), "left", salt_by="member")
+        names = renamed.select("member", F.coalesce("component", _shuffled("node", step))).toDF("node", "component")
     return names
 
 
-def _first_neighbours(links: DataFrame, seed: int) -> DataFrame:
-    ends = (F.struct(F.xxhash64(F.lit(seed), end).alias("place"), F.col(end).alias("name")) for end in "ab")
-    offers = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("first"))
-    return offers.groupBy("node").agg(F.min("first")["name"].alias("component"))
+def _distinct_links(links: DataFrame) -> DataFrame:
+    ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return materialize(ordered.where(F.col("a") != F.col("b")).distinct())
+
+
+def _shuffled(node: str, step: int) -> Column:
+    """On a single bigint, xxhash64 is a permutation, so two nodes never get the same number."""
+    return F.xxhash64(F.lit(step), node)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from termloom.functions.arrays import collect_in_order
 from termloom.functions.scoring import comparable, ratio_weight
-from termloom.operators.indexing import document_frequencies, log_weights, term_frequencies, term_statistics
+from termloom.operators.indexing import document_frequencies, log_weights, stored_frequencies, term_statistics
 from termloom.operators.joins import Lookup, merge_join
 from termloom.operators.ordering import top_rows
 from termloom.operators.saved_searches import search_terms
@@ -15,20 +15,30 @@ from termloom.operators.search import query_terms
 from termloom.sources.scratch import materialize
 
 
-def related_terms(terms: DataFrame, frequencies: DataFrame, limit: int = 10, least_shared: int = 2) -> DataFrame:
+def related_terms(terms: DataFrame, corpus: DataFrame, limit: int = 10, least_shared: int = 2) -> DataFrame:
     """(term, related_term, shared_files, overlap, rank): the terms whose files overlap most with a given one's.
 
     Only the given terms are set against a file's other terms, and the counts are summed before the shuffle.
+    That is most of the work, so it is done on numbers that stand for the terms.
     """
-    holdings = materialize(frequencies.select("term", "file_name"))
-    dictionary = Lookup(document_frequencies(holdings).toDF("related_term", "related_df"), "related_term")
-    given = merge_join(dictionary.table.toDF("term", "df"), terms, "term", "left_semi")
-    files = Lookup(given, "term").join(holdings)
-    beside = Lookup(files, "file_name").join(holdings.withColumnRenamed("term", "related_term"), salt_by=None)
-    shared = beside.groupBy("term", "df", "related_term").agg(F.count("*").alias("shared_files"))
-    shared = shared.where((F.col("shared_files") >= least_shared) & (F.col("term") != F.col("related_term")))
+    frequencies = stored_frequencies(corpus)
+    widespread = document_frequencies(frequencies).where(F.col("df") >= least_shared)
+    dictionary = Lookup(widespread.withColumn("id", F.monotonically_increasing_id()), "term")
+    counts = dictionary.table.select("term", F.col("df").alias("count"))
+    given = Lookup(merge_join(dictionary.table, terms, "term", "left_semi").toDF("term", "df", "given_id"), "term")
+
+    files = given.join(frequencies, key_counts=counts).groupBy("file_name")
+    held = files.agg(F.collect_list("given_id").alias("given_ids"))
+    beside = Lookup(held, "file_name").join(dictionary.join(frequencies, key_counts=counts), salt_by=None)
+    shared = beside.select("id", F.explode("given_ids").alias("given_id")).groupBy("id", "given_id")
+    shared = shared.agg(F.count("*").alias("shared_files"))
+    shared = shared.where((F.col("shared_files") >= least_shared) & (F.col("id") != F.col("given_id")))
+
+    named = dictionary.by("id").join(shared, salt_by=None)
+    named = named.withColumnsRenamed({"term": "related_term", "df": "related_df"})
+    named = given.by("given_id").join(named, salt_by="id")
     overlap = F.col("shared_files") / (F.col("df") + F.col("related_df") - F.col("shared_files"))
-    scored = dictionary.join(shared, salt_by=None).select("term", "related_term", "shared_files", overlap.alias("overlap"))
+    scored = named.select("term", "related_term", "shared_files", overlap.alias("overlap"))
     return top_rows(scored, [F.desc("overlap"), "related_term"], limit, ["term"])
 
 
@@ -62,7 +72,7 @@ def spread_relevance(corpus: DataFrame, terms: Iterable[str], steps: int = 10, r
     A term divides its mass among its files by tf, and a file among its terms by tf / df. After each step a
     share `restart` of the mass is back on those of the query's terms that occur.
     """
-    frequencies = materialize(term_frequencies(corpus.select("file_name", "body")))
+    frequencies = stored_frequencies(corpus)
     dictionary = Lookup(term_statistics(frequencies).drop("max_tf"), "term")
     counts = dictionary.table.select("term", F.col("df").alias("count"))
     seeds = dictionary.table.where(F.col("term").isin(query_terms(terms)))

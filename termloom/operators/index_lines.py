@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from termloom.functions.formats import is_blank, line_df, line_entries, line_fault, line_term
 from termloom.operators.indexing import with_df, with_weight
 from termloom.operators.joins import Lookup
-from termloom.operators.ordering import last_per_key
 from termloom.sources.scratch import materialize
 
 
@@ -55,7 +54,8 @@ def malformed_lines(checked: DataFrame) -> DataFrame:
 
 def counted_lines(checked: DataFrame) -> DataFrame:
     """(load_ts, term, raw_line): each term's greatest sound line in each load."""
-    return last_per_key(sound_lines(checked), ["load_ts", "term"], ["raw_line"])
+    sound = F.when(F.col("reason").isNull(), F.col("raw_line"))
+    return checked.groupBy("load_ts", "term").agg(F.max(sound).alias("raw_line")).dropna(subset="raw_line")
 
 
 def decode_lines(sound: DataFrame) -> DataFrame:

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from termloom.functions.arrays import collect_in_order
 from termloom.functions.formats import index_line, posting_item
 from termloom.functions.scoring import comparable, log_weight, ratio_weight
-from termloom.functions.text import TERM_PATTERN, term_counts, term_positions, terms_of
+from termloom.functions.text import TERM_PATTERN, term_counts, term_positions, terms_among, terms_of
 from termloom.operators.joins import Lookup
-from termloom.operators.ordering import join_in_order, last_per_key, rank_rows, top_rows
+from termloom.operators.ordering import in_order, join_in_order, last_per_key, rank_rows, top_rows
 from termloom.sources.scratch import materialize
 
 
@@ -31,14 +31,20 @@ def tokenize(corpus: DataFrame, pattern: str = TERM_PATTERN) -> DataFrame:
     return occurrences.withColumn("position", F.col("position").cast("long") + 1)
 
 
-def term_frequencies(
-    corpus: DataFrame, only: Sequence[str] | None = None, pattern: str = TERM_PATTERN
-) -> DataFrame:
-    """One row per file and term, with `tf`, in place of `body`; if `only` is given, for those terms alone."""
-    terms = terms_of("body", pattern)
-    if only is not None:
-        terms = F.filter(terms, lambda term: term.isin(list(only)))
-    return corpus.select(*(name for name in corpus.columns if name != "body"), F.inline(term_counts(terms)))
+def term_frequencies(corpus: DataFrame, pattern: str = TERM_PATTERN) -> DataFrame:
+    """One row per file and term, with `tf`, in place of `body`."""
+    kept = [name for name in corpus.columns if name != "body"]
+    return corpus.select(*kept, F.inline(term_counts(terms_of("body", pattern))))
+
+
+def stored_frequencies(corpus: DataFrame, only: Sequence[str] | None = None) -> DataFrame:
+    """(file_name, term, tf) for repeated use; if `only` is given, for those terms alone.
+
+    What is stored is one row per file, which is far smaller and faster to read than one per posting.
+    """
+    terms = terms_of("body") if only is None else terms_among("body", only)
+    files = materialize(corpus.select("file_name", term_counts(terms).alias("counts")))
+    return files.select("file_name", F.inline("counts"))
 
 
 def document_frequencies(frequencies: DataFrame) -> DataFrame:
@@ -60,7 +66,7 @@ def join_dictionary(frequencies: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 def corpus_postings(corpus: DataFrame, only: Sequence[str] | None = None) -> DataFrame:
     """(term, file_name, tf, df). Leaving out terms with `only` changes no count of the others."""
-    return with_df(materialize(term_frequencies(corpus.select("file_name", "body"), only)))
+    return with_df(stored_frequencies(corpus, only))
 
 
 def with_weight(postings: DataFrame) -> DataFrame:
@@ -117,9 +123,9 @@ def positional_postings(corpus: DataFrame) -> DataFrame:
     return placed.select("term", "file_name", F.size("positions").cast("long").alias("tf"), "positions")
 
 
-def prune(frequencies: DataFrame, common_share: float = 0.5) -> PrunedIndex:
+def prune(corpus: DataFrame, common_share: float = 0.5) -> PrunedIndex:
     """Drop the terms of a single file, and those in more than `common_share` of the files with terms."""
-    frequencies = materialize(frequencies)
+    frequencies = stored_frequencies(corpus)
     most_files = common_share * frequencies.select("file_name").distinct().count()
     reason = F.when(F.col("df") == 1, "rare").when(F.col("df") > most_files, "common")
     terms = materialize(term_statistics(frequencies).select("term", reason.alias("reason"), "df", "total_tf"))
@@ -135,9 +141,14 @@ def posting_lists(postings: DataFrame, block_size: int) -> DataFrame:
     return ranked.groupBy("term", block_no.alias("block_no"), "df").agg(block.alias("postings"))
 
 
-def format_index(frequencies: DataFrame) -> DataFrame:
-    """(term, df, index_line): the text form of an index, which has each term's whole list on one line."""
-    lists = join_in_order(frequencies, posting_item("file_name", "tf"), ["file_name"], ["term"])
+def format_index(corpus: DataFrame) -> DataFrame:
+    """(term, df, index_line): the text form of an index, which has each term's whole list on one line.
+
+    The files are sorted rather than their postings, which then come out in order and are shuffled only
+    once, as text.
+    """
+    frequencies = term_frequencies(in_order(corpus.select("file_name", "body"), ["file_name"]))
+    lists = join_in_order(frequencies, posting_item("file_name", "tf"), ["term"])
     return lists.select("term", F.col("items").alias("df"), index_line("term", "joined", "items").alias("index_line"))
 
 

@@ -5,23 +5,27 @@ doesn't apply when one side is an aggregate. So every join in the library states
 where one side may be small or a key may be hot, `merge_join` where both are large and the keys are spread.
 """
 
-import re
+import copy
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, NumericType, StringType, StructType
 
 from termloom.sources.scratch import materialize
 
-ROWS_PER_SALT = 50_000
+# Session settings and their defaults: the largest table to broadcast, and the output rows that one salt takes.
+BROADCAST_BYTES = "spark.termloom.broadcastBytes"
+ROWS_PER_SALT = "spark.termloom.rowsPerSalt"
+DEFAULTS = {BROADCAST_BYTES: 48 * 2**20, ROWS_PER_SALT: 50_000}
+
 HOT_KEYS_PER_TASK = 4
 
 
 class Lookup:
     """A table to be joined, once or many times, to larger rows on the columns `on`.
 
-    The table is computed once and measured. Up to `spark.sql.autoBroadcastJoinThreshold` it is broadcast.
+    The table is computed once and measured. Below the setting `BROADCAST_BYTES` it is broadcast.
     Beyond that both sides are shuffled, and the rows of each hot key are salted over many tasks.
     """
 
@@ -29,8 +33,14 @@ class Lookup:
         self.on = [on] if isinstance(on, str) else list(on)
         self.table = materialize(table)
         row_bytes = sum(_value_bytes(F.col(field.name), field.dataType) for field in self.table.schema)
-        self.row_count, size = self.table.agg(F.count("*"), F.sum(row_bytes)).collect()[0]
-        self.is_small = (size or 0) <= _broadcast_limit(table.sparkSession)
+        size = self.table.agg(F.sum(row_bytes)).collect()[0][0] or 0
+        self.is_small = size < _setting(table, BROADCAST_BYTES)
+
+    def by(self, *on: str) -> "Lookup":
+        """The same measured table, to be joined on other columns."""
+        other = copy.copy(self)
+        other.on = list(on)
+        return other
 
     def join(
         self,
@@ -63,10 +73,10 @@ class Lookup:
         There are at most `HOT_KEYS_PER_TASK` per task, which bounds the list. Any key that misses it gives
         less than that fraction of one task's fair share, so it needs no salt.
         """
-        tasks = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = _task_count(counts)
         partners = self.table.groupBy(*self.on).agg(F.count("*").alias("_partners"))
         output = F.col("count").cast("double") * F.coalesce("_partners", F.lit(1))
-        salts = F.least(F.ceil(output / ROWS_PER_SALT), "count", F.lit(tasks))
+        salts = F.least(F.ceil(output / _setting(counts, ROWS_PER_SALT)), "count", F.lit(tasks))
         heavy = merge_join(counts, partners, self.on, "left").where(salts > 1)
         heaviest = heavy.orderBy(output.desc()).limit(HOT_KEYS_PER_TASK * tasks)
         return materialize(heaviest.select(*self.on, salts.alias("_salts")))
@@ -77,11 +87,26 @@ def merge_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how:
     return left.join(right.hint("merge"), on if isinstance(on, str) else list(on), how)
 
 
+def spread_for_work(rows: DataFrame, *by: str) -> DataFrame:
+    """Use all tasks for small rows that cause much work, which adaptive execution would coalesce by size."""
+    return rows.repartition(_task_count(rows), *by)
+
+
+def _setting(rows: DataFrame, name: str) -> int:
+    return int(rows.sparkSession.conf.get(name, str(DEFAULTS[name])))
+
+
+def _task_count(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _value_bytes(value: Column, kind: DataType) -> Column:
     """About how many bytes a value takes in Spark's row format."""
     slot = F.lit(8).cast("long")
     if isinstance(kind, (StringType, BinaryType)):
         content = F.octet_length(value)
+    elif isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        content = slot * F.array_size(value)
     elif isinstance(kind, ArrayType):
         content = F.aggregate(value, slot, lambda total, item: total + _value_bytes(item, kind.elementType))
     elif isinstance(kind, MapType):
@@ -92,9 +117,3 @@ def _value_bytes(value: Column, kind: DataType) -> Column:
     else:
         return slot
     return slot + F.coalesce(content, F.lit(0))
-
-
-def _broadcast_limit(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(amount) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)

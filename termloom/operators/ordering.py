@@ -5,18 +5,22 @@ operators sort across tasks instead, or cut each group down before the shuffle.
 rows of a group apart, so that a retried task gives the same answer.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import batched
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from termloom.functions.arrays import collect_in_order
+from termloom.functions.arrays import as_column, collect_in_order
 from termloom.operators.joins import Lookup
 from termloom.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 
-ITEMS_PER_PIECE = 2**14
+BATCHES_PER_PIECE = 64
 
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -32,7 +36,7 @@ def rank_rows(rows: DataFrame, order: Order, by: Sequence[str] = (), size_as: st
     The rows are sorted across tasks, which cuts a large group into slices. Only the slices' sizes meet in
     a window; a row's rank is its place in its slice plus the size of the slices before.
     """
-    placed = _in_order(rows, order, by).withColumn("_slice", F.spark_partition_id())
+    placed = in_order(rows, [*by, *order]).withColumn("_slice", F.spark_partition_id())
     if not by:
         placed, by = placed.withColumn("_group", F.lit(0)), ["_group"]
     placed = materialize(placed)
@@ -57,26 +61,32 @@ def top_rows(rows: DataFrame, order: Order, limit: int, by: Sequence[str] = ())
     return ranked.where(F.col("rank") <= limit).withColumn("rank", F.col("rank").cast("long"))
 
 
-def join_in_order(rows: DataFrame, item: Column | str, order: Order, by: Sequence[str] = ()) -> DataFrame:
-    """One row per group: `joined`, its items in order between commas, and `items`, their number.
+def in_order(rows: DataFrame, order: Order) -> DataFrame:
+    """Sort across tasks and add `_place`, which ascends overall and has no gaps within a partition."""
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return ordered.withColumn("_place", F.monotonically_increasing_id())
 
-    Sorting and joining happen across tasks, in pieces of a bounded size. All that is left for the task
-    that emits a group's line is to put finished pieces of text end to end.
-    """
-    piece = F.col("_place") - F.col("_place") % ITEMS_PER_PIECE
-    pieces = (
-        _in_order(rows, order, by)
-        .groupBy(*by, piece.alias("_piece"))
-        .agg(F.array_join(collect_in_order(item, "_place"), ",").alias("joined"), F.count("*").alias("items"))
-    )
-    joined = F.array_join(collect_in_order("joined", "_piece"), ",")
-    return pieces.groupBy(*by).agg(joined.alias("joined"), F.sum("items").alias("items"))
 
+def join_in_order(placed: DataFrame, item: Column | str, by: Sequence[str]) -> DataFrame:
+    """One row per group: `joined`, its items between commas, and `items`, their number.
 
-def _in_order(rows: DataFrame, order: Order, by: Sequence[str]) -> DataFrame:
-    """Sort across tasks and add `_place`, which ascends overall and has no gaps within a partition."""
-    ordered = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
-    return ordered.withColumn("_place", F.monotonically_increasing_id())
+    `placed` comes from `in_order` with no shuffle since. Each task joins its own stretch of every group, in
+    pieces of a bounded size, so the task that emits a group's line only puts finished text end to end.
+    """
+    items = placed.select(*by, "_place", as_column(item).cast("string").alias("joined"))
+
+    def join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for stretch in map(pa.Table.from_batches, batched(batches, BATCHES_PER_PIECE)):
+            # Without threads, Arrow's grouping keeps the order of the rows.
+            groups = stretch.group_by(list(by), use_threads=False)
+            groups = groups.aggregate([("_place", "min"), ("joined", "list"), ("joined", "count")])
+            texts = pc.binary_join(groups["joined_list"], pa.scalar(",", stretch["joined"].type))
+            columns = [*(groups[name] for name in by), groups["_place_min"], texts, groups["joined_count"]]
+            yield from pa.table(columns, [*by, "_place", "joined", "items"]).to_batches()
+
+    pieces = items.mapInArrow(join_pieces, StructType([*items.schema, StructField("items", LongType())]))
+    joined = F.array_join(collect_in_order("joined", "_place"), ",")
+    return pieces.groupBy(*by).agg(joined.alias("joined"), F.sum("items").alias("items"))
 
 
 def _slice_shifts(placed: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -17,7 +17,7 @@ from termloom.functions.times import utc_hour
 from termloom.operators.joins import Lookup, merge_join
 from termloom.operators.ordering import top_rows
 from termloom.operators.posting_lists import list_lengths
-from termloom.operators.search import holding_all, rank_hits, score_files
+from termloom.operators.search import holding_all, query_slots, rank_hits, score_files
 from termloom.sources.scratch import materialize
 
 # The names by which a request asks for the row store and for the cell store.
@@ -40,7 +40,7 @@ class Searcher:
         return materialize(
             sets.select(
                 "set_key",
-                F.col("lists.term").alias("terms"),
+                F.sort_array("lists.term").alias("terms"),
                 F.col("lists")[0]["term"].alias("rarest_term"),
                 F.col("lists")[0]["postings"].alias("least_postings"),
                 F.size(F.filter("lists.postings", lambda length: length == 0)).cast("long").alias("unknown_terms"),
@@ -50,12 +50,11 @@ class Searcher:
     def hits(self, sets: DataFrame, among: DataFrame | None = None) -> DataFrame:
         """(set_key, file_name, score) of the profiled sets' hits.
 
-        With `among`, (term, file_name), only the files that it lists under a set's rarest term are tried.
+        With `among`, some of the postings, only the files that it lists under a set's rarest term are tried.
         """
         starts = sets.where(F.col("least_postings") > 0).select("set_key", "terms", F.col("rarest_term").alias("term"))
         counts = self.lengths.table.withColumnRenamed("postings", "count")
-        tried = (self.postings if among is None else among).select("term", "file_name")
-        candidates = Lookup(starts, "term").join(tried, key_counts=counts)
+        candidates = Lookup(starts, "term").join(self.postings if among is None else among, key_counts=counts)
         return verify_candidates(candidates, self.postings, "set_key")
 
     def best_hits(self, requests: DataFrame, limit: int = 10) -> DataFrame:
@@ -66,10 +65,20 @@ class Searcher:
 
 
 def verify_candidates(candidates: DataFrame, postings: DataFrame, search: str) -> DataFrame:
-    """(`search`, file_name, score) of the candidates, (`search`, terms, file_name), that hold all their terms."""
-    probes = candidates.select(search, "file_name", F.size("terms").alias("asked"), F.explode("terms").alias("term"))
-    matches = Lookup(probes, ["term", "file_name"]).join(postings, salt_by=None)
-    return holding_all(score_files(matches, [search, "asked"]), F.col("asked")).drop("asked")
+    """(`search`, file_name, score) of the candidates that hold all their terms.
+
+    A candidate is a search with its ascending `terms`, beside one of their postings. Only the other terms
+    are looked up, and a search for a single term is finished as it is.
+    """
+    is_single = F.size("terms") == 1
+    singles = candidates.where(is_single).select(search, "file_name", F.col("weight").alias("score"))
+    others = candidates.where(~is_single).select(search, "terms", "file_name", F.struct("term", "weight").alias("own"))
+    slots = query_slots(others)
+    is_own = F.col("term") == F.col("own.term")
+    own = slots.where(is_own).withColumn("weight", F.col("own.weight")).drop("own")
+    probes = Lookup(slots.where(~is_own).drop("own"), ["term", "file_name"])
+    matches = materialize(own.unionByName(probes.join(postings.select("term", "file_name", "weight"), salt_by=None)))
+    return singles.unionByName(holding_all(score_files(matches, [search])))
 
 
 def keyed_requests(requests: DataFrame) -> DataFrame:
@@ -96,7 +105,8 @@ def asked_terms(searches: DataFrame) -> DataFrame:
 
 def hourly_requests(distinct_requests: DataFrame) -> DataFrame:
     """(hour_start, term, requests): how many requests asked for each term in each UTC hour."""
-    asked = distinct_requests.select(utc_hour("asked_at").alias("hour_start"), F.explode(term_set("terms")).alias("term"))
+    hour = utc_hour("asked_at").alias("hour_start")
+    asked = distinct_requests.select(hour, F.explode(term_set("terms")).alias("term"))
     return asked.groupBy("hour_start", "term").agg(F.count("*").alias("requests"))
 
 
@@ -172,7 +182,7 @@ def _qualify(backend: Column | str, term: Column | str) -> Column:
 
 def _sample_lists(postings: DataFrame, size: int) -> DataFrame:
     """A repeatable, uniform sample of up to `size` files from each term's list."""
-    return top_rows(postings.select("term", "file_name"), [F.xxhash64("term", "file_name"), "file_name"], size, ["term"])
+    return top_rows(postings, [F.xxhash64("term", "file_name"), "file_name"], size, ["term"])
 
 
 def _without_hits(sets: DataFrame, hits: DataFrame) -> DataFrame:

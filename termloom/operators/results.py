@@ -5,15 +5,15 @@ from pyspark.sql import functions as F
 
 from termloom.functions.formats import answer_line, first_field, is_blank, number, second_field
 from termloom.operators.joins import merge_join
-from termloom.operators.ordering import join_in_order, last_per_key
+from termloom.operators.ordering import in_order, join_in_order
 from termloom.operators.search import best_first
 
 
 def counted_results(lines: DataFrame) -> DataFrame:
     """(run_id, file_name, raw_line): each file's greatest line in each run, among those with a score."""
-    sound = lines.where(number(second_field("raw_line")).isNotNull())
-    named = sound.select("run_id", first_field("raw_line").alias("file_name"), "raw_line")
-    return last_per_key(named, ["run_id", "file_name"], ["raw_line"])
+    sound = F.when(number(second_field("raw_line")).isNotNull(), F.col("raw_line"))
+    files = lines.groupBy("run_id", first_field("raw_line").alias("file_name"))
+    return files.agg(F.max(sound).alias("raw_line")).dropna(subset="raw_line")
 
 
 def import_scores(lines: DataFrame) -> DataFrame:
@@ -30,7 +30,7 @@ def malformed_counts(lines: DataFrame) -> DataFrame:
 
 def ranked_lists(hits: DataFrame, groups: DataFrame) -> DataFrame:
     """For each row of `groups`, also one without hits: `files`, and `ranked_line`, their names best first."""
-    lists = join_in_order(hits, "file_name", best_first(), groups.columns)
+    lists = join_in_order(in_order(hits, [*groups.columns, *best_first()]), "file_name", groups.columns)
     return merge_join(groups, lists, groups.columns, "left").select(
         *groups.columns, F.coalesce("items", F.lit(0)).alias("files"), answer_line("joined").alias("ranked_line")
     )

@@ -4,20 +4,29 @@ The text is read once, and only occurrences of asked terms go further. The searc
 literally, so a capitalized or empty entry finds nothing.
 """
 
+import math
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.scoring import bm25_rarity, bm25_saturation, comparable, sum_in_term_order
-from termloom.functions.text import term_set, terms_of
+from termloom.functions.text import term_counts, term_set, terms_of
 from termloom.functions.times import utc_month
-from termloom.operators.indexing import document_frequencies, join_dictionary, tokenize, with_weight
+from termloom.operators.indexing import (
+    document_frequencies,
+    join_dictionary,
+    stored_frequencies,
+    term_frequencies,
+    with_df,
+    with_weight,
+)
 from termloom.operators.joins import Lookup, merge_join
 from termloom.operators.ordering import top_rows
-from termloom.operators.search import best_first, holding_all, rank_hits, score_files
+from termloom.operators.search import best_first, holding_all, query_slots, rank_hits, score_files
 from termloom.sources.scratch import materialize
 
+FACETS = ["origin", "category", "month"]
 NO_VALUE = "(none)"
 
 
@@ -29,9 +38,8 @@ class CorpusLengths(NamedTuple):
 
 
 def search_terms(searches: DataFrame) -> DataFrame:
-    """(search_id, asked, term): each search's distinct terms, and how many they are."""
-    sets = searches.select("search_id", term_set("terms").alias("terms"))
-    return sets.select("search_id", F.size("terms").alias("asked"), F.explode("terms").alias("term"))
+    """(search_id, asked, slot, term): each search's distinct terms in ascending order, and how many they are."""
+    return query_slots(searches.select("search_id", term_set("terms").alias("terms")))
 
 
 def wanted_and_unwanted(searches: DataFrame) -> DataFrame:
@@ -39,46 +47,45 @@ def wanted_and_unwanted(searches: DataFrame) -> DataFrame:
     unwanted = searches.select(
         "search_id",
         F.size(term_set("terms")).alias("asked"),
+        F.lit(0).alias("slot"),
         F.explode(term_set("unwanted")).alias("term"),
         F.lit(True).alias("bars"),
     )
     return search_terms(searches).withColumn("bars", F.lit(False)).unionByName(unwanted)
 
 
-def wanted_frequencies(corpus: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(term, file_name, length, tf) for the terms that `wanted` lists; `length` is that of the whole file."""
-    files = corpus.select("file_name", terms_of("body").alias("terms"))
-    # A plain explode would make Spark add a filter on the array's size, and so tokenize each text again.
-    occurrences = files.select("file_name", F.size("terms").alias("length"), F.explode_outer("terms").alias("term"))
-    found = Lookup(wanted.select("term"), "term").join(occurrences, "left_semi")
-    return materialize(found.groupBy("term", "file_name", "length").agg(F.count("*").alias("tf")))
+def wanted_frequencies(corpus: DataFrame, wanted: Lookup) -> DataFrame:
+    """(file_name, length, term, tf) for the terms in `wanted`; `length` is that of the whole file."""
+    files = corpus.select("file_name", terms_of("body").alias("terms")).withColumn("length", F.size("terms"))
+    frequencies = files.select("file_name", "length", F.inline(term_counts(F.col("terms"))))
+    return materialize(wanted.join(frequencies, "left_semi"))
 
 
 def match_terms(corpus: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows of `wanted`, each beside (file_name, length, tf, df, weight) of every file with its term."""
-    frequencies = wanted_frequencies(corpus, wanted)
-    known = merge_join(wanted, document_frequencies(frequencies), "term")
-    return with_weight(join_dictionary(frequencies, known))
+    lookup = Lookup(wanted, "term")
+    return with_weight(lookup.join(with_df(wanted_frequencies(corpus, lookup))))
 
 
 def all_terms_hits(searches: DataFrame, corpus: DataFrame) -> DataFrame:
     """(search_id, file_name, score) of the files that hold all terms of a search."""
-    scored = score_files(match_terms(corpus, search_terms(searches)), ["search_id", "asked"])
-    return holding_all(scored, F.col("asked")).drop("asked")
+    return holding_all(score_files(match_terms(corpus, search_terms(searches)), ["search_id"]))
 
 
 def search_any(searches: DataFrame, corpus: DataFrame, limit: int = 100) -> DataFrame:
     """(search_id, file_name, matched, score, rank) of the best files with any term, fuller matches first."""
     scored = score_files(match_terms(corpus, search_terms(searches)), ["search_id"])
-    return top_rows(scored, [F.desc("matched"), *best_first()], limit, ["search_id"])
+    return top_rows(scored.drop("asked"), [F.desc("matched"), *best_first()], limit, ["search_id"])
 
 
 def search_excluding(searches: DataFrame, corpus: DataFrame) -> DataFrame:
-    """(search_id, file_name, score, rank) of the files with all `terms` and no entry of `unwanted`."""
-    files = match_terms(corpus, wanted_and_unwanted(searches)).groupBy("search_id", "asked", "file_name")
-    scored = files.agg(F.count("*").alias("matched"), sum_in_term_order().alias("score"), F.bool_or("bars").alias("barred"))
-    hits = holding_all(scored.where(~F.col("barred")), F.col("asked"))
-    return rank_hits(hits.select("search_id", "file_name", "score"), ["search_id"])
+    """(search_id, file_name, score, rank) of the files with all `terms` and no entry of `unwanted`.
+
+    An unwanted term weighs minus infinity, so the aggregation that scores files also rules them out.
+    """
+    weight = F.when(F.col("bars"), -math.inf).otherwise(F.col("weight"))
+    matches = match_terms(corpus, wanted_and_unwanted(searches)).withColumn("weight", weight)
+    return rank_hits(holding_all(score_files(matches, ["search_id"])).where(F.col("score") >= 0), ["search_id"])
 
 
 def corpus_lengths(corpus: DataFrame) -> CorpusLengths:
@@ -93,16 +100,16 @@ def search_bm25(searches: DataFrame, corpus: DataFrame, limit: int = 10) -> Data
     lengths = corpus_lengths(corpus)
     weight = bm25_rarity(lengths.files) * bm25_saturation(lengths.mean)
     scored = score_files(match_terms(corpus, search_terms(searches)).withColumn("weight", weight), ["search_id"])
-    return top_rows(scored.drop("matched"), [comparable("score").desc(), "file_name"], limit, ["search_id"])
+    return top_rows(scored.drop("asked", "matched"), [comparable("score").desc(), "file_name"], limit, ["search_id"])
 
 
-def search_prefixes(searches: DataFrame, frequencies: DataFrame) -> DataFrame:
+def search_prefixes(searches: DataFrame, corpus: DataFrame) -> DataFrame:
     """(search_id, file_name, matched, score, rank) of the files with a term that starts with each entry.
 
     Prefixes are resolved against the dictionary by an equi-join: a term offers its beginnings in just the
     lengths in which prefixes with its first letter were typed.
     """
-    frequencies = materialize(frequencies.select("term", "file_name", "tf"))
+    frequencies = stored_frequencies(corpus)
     typed = search_terms(searches.withColumn("terms", F.array_remove("terms", ""))).withColumnRenamed("term", "prefix")
     lengths = typed.select(F.substring("prefix", 1, 1).alias("initial"), F.length("prefix").alias("length")).distinct()
     terms = document_frequencies(frequencies).withColumn("initial", F.substring("term", 1, 1))
@@ -123,8 +130,8 @@ def search_prefixes(searches: DataFrame, frequencies: DataFrame) -> DataFrame:
 def facet_counts(hits: DataFrame, corpus: DataFrame) -> DataFrame:
     """(search_id, facet, facet_value, hits, best_file) by the hits' origin, category and month."""
     files = corpus.select("file_name", "origin", "category", utc_month("modified_at").alias("month"))
-    described = merge_join(hits, files.fillna(NO_VALUE, ["origin", "category", "month"]), "file_name")
-    facets = described.unpivot(["search_id", "file_name", "score"], ["origin", "category", "month"], "facet", "facet_value")
+    described = merge_join(hits, files.fillna(NO_VALUE, FACETS), "file_name")
+    facets = described.unpivot(["search_id", "file_name", "score"], FACETS, "facet", "facet_value")
     return facets.groupBy("search_id", "facet", "facet_value").agg(
         F.count("*").alias("hits"), F.min(F.struct(-F.col("score"), "file_name"))["file_name"].alias("best_file")
     )
@@ -138,8 +145,9 @@ class StandingSearches:
 
     def match(self, versions: DataFrame) -> DataFrame:
         """(search_id, change_id, file_name, occurrences) where a version holds all asked and no unwanted terms."""
-        found = self.terms.join(tokenize(versions.select("change_id", "file_name", "body")), salt_by="change_id")
-        pairs = found.groupBy("search_id", "asked", "change_id", "file_name").agg(
-            F.size(F.collect_set("term")).alias("matched"), F.count("*").alias("occurrences"), F.bool_or("bars").alias("barred")
+        frequencies = term_frequencies(versions.select("change_id", "file_name", "body"))
+        matches = self.terms.join(frequencies, salt_by="change_id")
+        counted = matches.groupBy("search_id", "asked", "change_id", "file_name").agg(
+            F.count("*").alias("matched"), F.sum("tf").alias("occurrences"), F.bool_or("bars").alias("barred")
         )
-        return holding_all(pairs.where(~F.col("barred")), F.col("asked")).drop("asked", "barred")
+        return holding_all(counted.where(~F.col("barred"))).drop("barred")

@@ -9,11 +9,14 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termloom.functions.scoring import sum_in_term_order
+from termloom.functions.scoring import sum_in_slot_order, sum_in_term_order
 from termloom.operators.indexing import corpus_postings, with_weight
 from termloom.operators.joins import Lookup
 from termloom.operators.ordering import rank_rows, top_rows
 
+# Queries of up to this many terms are scored with a fixed-width aggregate.
+SHORT_QUERY = 6
+
 
 def query_terms(terms: Iterable[str]) -> list[str]:
     """A query's distinct terms. They are matched literally, and there must be at least one."""
@@ -30,20 +33,38 @@ def best_first() -> list[Column]:
     return [F.desc("score"), F.asc("file_name")]
 
 
-def score_files(weights: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per file: `matched`, the number of its postings, and `score`, the sum of their weights."""
-    return weights.groupBy(*by, "file_name").agg(F.count("*").alias("matched"), sum_in_term_order().alias("score"))
+def query_slots(queries: DataFrame) -> DataFrame:
+    """One row per `term` in place of the ascending set `terms`, with its `slot` from 0 and the size `asked`."""
+    kept = [name for name in queries.columns if name != "terms"]
+    return queries.select(*kept, F.size("terms").alias("asked"), F.posexplode("terms").alias("slot", "term"))
+
+
+def match_query(postings: DataFrame, terms: Iterable[str]) -> DataFrame:
+    """The postings of one query's terms, with `asked` and `slot` as in `query_slots`."""
+    terms = query_terms(terms)
+    slot = F.array_position(F.lit(terms), F.col("term")) - 1
+    return postings.where(F.col("term").isin(terms)).withColumns({"asked": F.lit(len(terms)), "slot": slot})
+
 
+def score_files(matches: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """(asked, file_name, matched, score): the number of a file's matching postings and their summed weight."""
 
-def holding_all(scored: DataFrame, term_count: Column | int) -> DataFrame:
-    """The scored files that matched all `term_count` terms."""
-    return scored.where(F.col("matched") == term_count).drop("matched")
+    def scored(rows: DataFrame, score: Column) -> DataFrame:
+        return rows.groupBy(*by, "asked", "file_name").agg(F.count("*").alias("matched"), score.alias("score"))
+
+    is_short = F.col("asked") <= SHORT_QUERY
+    short = scored(matches.where(is_short), sum_in_slot_order(SHORT_QUERY))
+    return short.unionByName(scored(matches.where(~is_short), sum_in_term_order()))
+
+
+def holding_all(scored: DataFrame) -> DataFrame:
+    """The scored files that matched all asked terms."""
+    return scored.where(F.col("matched") == F.col("asked")).drop("asked", "matched")
 
 
 def find_hits(postings: DataFrame, terms: Iterable[str], by: Sequence[str] = ()) -> DataFrame:
     """(file_name, score) of the files with a weighted posting under every term."""
-    terms = query_terms(terms)
-    return holding_all(score_files(postings.where(F.col("term").isin(terms)), by), len(terms))
+    return holding_all(score_files(match_query(postings, terms), by))
 
 
 def rank_hits(hits: DataFrame, by: Sequence[str] = (), limit: int | None = None) -> DataFrame:

@@ -41,15 +41,16 @@ def vocabulary_sizes(corpus: DataFrame) -> DataFrame:
 def frequent_terms(writes: DataFrame, share: float = 0.002, error: float = 0.001) -> DataFrame:
     """(term, estimated_rows, total_rows): all terms with `share` of the rows, and none below `share - error`.
 
-    Counts come from a frequent-items sketch, which is sized so that they are off by under half of `error`.
+    Each group of input splits has a frequent-items sketch and reports its leading terms. Neither the sketch
+    nor a term's absence from that list is off by more than a quarter of `error` times the group's rows.
     """
-    tracked, cut = math.ceil(8 / error), share - error / 2
-    sketches = writes.groupBy(F.spark_partition_id() % MERGE_GROUPS).agg(
-        F.expr(f"approx_top_k_accumulate(term, {tracked})").alias("sketch"), F.count("*").alias("rows")
-    )
-    merged = sketches.agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("rows").alias("total_rows"))
-    terms = merged.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {math.ceil(2 / cut)})")), "total_rows")
-    return terms.toDF("term", "estimated_rows", "total_rows").where(F.col("estimated_rows") >= cut * F.col("total_rows"))
+    leading = F.expr(f"approx_top_k(term, {math.ceil(4 / error)}, {math.ceil(12 / error)})")
+    groups = writes.groupBy(F.spark_partition_id() % MERGE_GROUPS)
+    groups = materialize(groups.agg(leading.alias("leading"), F.count("*").alias("rows")))
+    total = groups.agg(F.sum("rows")).first()[0] or 0
+    terms = groups.select(F.inline("leading").alias("term", "count")).groupBy("term")
+    terms = terms.agg(F.sum("count").alias("estimated_rows"), F.lit(total).cast("long").alias("total_rows"))
+    return terms.where(F.col("estimated_rows") >= (share - error / 2) * total)
 
 
 def weight_quantiles(

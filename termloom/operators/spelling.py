@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.operators.components import connected_components
-from termloom.operators.joins import Lookup, merge_join
+from termloom.operators.joins import Lookup, merge_join, spread_for_work
 from termloom.sources.scratch import materialize
 
 MAX_DISTANCE = 2
@@ -21,7 +21,7 @@ def suggest_terms(requested: DataFrame, known: DataFrame) -> DataFrame:
     `requested` is (term, requests) and `known` is (term, postings). The suggestion is the nearest known
     term within two edits, then the one with most postings, then the least.
     """
-    known = materialize(known)
+    known = materialize(spread_for_work(known, "term"))
     unknown = merge_join(requested.where(F.col("term") != ""), known, "term", "left_anti")
     unknown = materialize(unknown.withColumnRenamed("term", "typed_term"))
     typed = Lookup(_remainders(unknown, "typed_term").select("remainder", "typed_term").distinct(), "remainder")
@@ -46,9 +46,9 @@ def variant_groups(dictionary: DataFrame, least_letters: int = 7) -> DataFrame:
     A group's head is its most widespread word.
     """
     is_word = F.col("term").rlike(r"\A\p{L}++\z") & (F.length("term") >= least_letters)
-    words = materialize(dictionary.where(is_word).select("term", "df"))
-    components = connected_components(_single_edit_links(words)).withColumnRenamed("node", "term")
-    members = materialize(merge_join(words, components, "term"))
+    words = spread_for_work(dictionary.where(is_word), "term")
+    words = materialize(words.select("term", "df", F.monotonically_increasing_id().alias("node")))
+    members = materialize(merge_join(words, connected_components(_single_edit_links(words)), "node").drop("node"))
     groups = members.groupBy("component").agg(
         F.min(F.struct(-F.col("df"), "term"))["term"].alias("head_term"), F.count("*").alias("group_size")
     )
@@ -64,13 +64,14 @@ def _single_edit_links(words: DataFrame) -> DataFrame:
 
     def pattern(skipped: int) -> Column:
         text = F.concat(F.left("term", "gap"), F.lit("?"), F.substr("term", F.col("gap") + skipped + 1))
-        return F.when(F.length("term") < 64, text).otherwise(F.sha2(text, 256))
+        # A digest stands for a long pattern, so that a huge word doesn't shuffle the square of its length.
+        return F.when(F.octet_length(text) < 64, text).otherwise(F.sha2(text, 256))
 
-    gaps = words.select("term", F.explode(F.sequence(F.lit(0), F.length("term"))).alias("gap"))
-    patterns = gaps.select("term", F.explode(F.array(pattern(0), pattern(1))).alias("pattern"))
-    spans = patterns.groupBy("pattern").agg(F.min("term").alias("least"), F.max("term").alias("greatest"))
+    gaps = words.withColumn("gap", F.explode(F.sequence(F.lit(0), F.length("term"))))
+    patterns = gaps.select("node", F.explode(F.array(pattern(0), pattern(1))).alias("pattern"))
+    spans = patterns.groupBy("pattern").agg(F.min("node").alias("least"), F.max("node").alias("greatest"))
     shared = Lookup(spans.where(F.col("least") != F.col("greatest")).drop("greatest"), "pattern")
-    return shared.join(patterns, salt_by="term").select(F.col("least").alias("a"), F.col("term").alias("b"))
+    return shared.join(patterns, salt_by="node").select("least", "node").toDF("a", "b")
 
 
 def _remainders(terms: DataFrame, name: str) -> DataFrame:

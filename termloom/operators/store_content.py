@@ -6,6 +6,7 @@ an older value never stands in for a bad one. Writes may carry a `revision`, the
 that brought them.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -25,12 +26,13 @@ class StoreContent:
     """The current index in a store of either kind.
 
     `entries` is (term, file_name, tf, ts) and `dfs` is (term, df, ts). `write_counts`, (term, count), is a
-    cheap estimate of each term's size; it is computed only if `dfs` is too large to broadcast.
+    cheap estimate of each term's size; it is computed only if `dfs` is too large to broadcast. It is None
+    where the content was fetched for a list of terms, which bounds `dfs` without any measuring.
     """
 
     entries: DataFrame
     dfs: DataFrame
-    write_counts: DataFrame
+    write_counts: DataFrame | None
 
     def stored(self) -> DataFrame:
         """(term, file_name, tf, df) for every entry, as the stored text; df is null if the term has none."""
@@ -51,8 +53,10 @@ class StoreContent:
         return tf_cells.toDF(*CELL_COLUMNS).unionByName(df_cells.toDF(*CELL_COLUMNS))
 
     def _beside(self, entries: DataFrame, dfs: DataFrame, how: str) -> DataFrame:
-        lookup = Lookup(dfs.select("term", "df"), "term")
-        return lookup.join(entries.select("term", "file_name", "tf"), how, key_counts=self.write_counts)
+        entries, dfs = entries.select("term", "file_name", "tf"), dfs.select("term", "df")
+        if self.write_counts is None:
+            return entries.join(F.broadcast(dfs), "term", how)
+        return Lookup(dfs, "term").join(entries, how, key_counts=self.write_counts)
 
 
 def is_tf_cell() -> Column:
@@ -65,30 +69,37 @@ def is_df_cell() -> Column:
 
 def current_cells(writes: DataFrame) -> DataFrame:
     """Each cell's write with the greatest ts, then the greatest revision, then the greatest value."""
-    return last_per_key(writes, CELL_KEY, ["ts", *_revision(writes), "cell_value"])
+    return last_per_key(writes, CELL_KEY, ["ts", *revision_of(writes), "cell_value"])
 
 
-def cell_content(writes: DataFrame) -> StoreContent:
-    """The content of a cell store. Other cells than tf and df cells are no part of the index."""
+def cell_content(writes: DataFrame, terms: Sequence[str] | None = None) -> StoreContent:
+    """The content of a cell store, for `terms` or for all. Only tf and df cells are part of the index."""
+    writes = for_terms(writes, terms)
     entries = current_cells(writes.where(is_tf_cell())).select("term", "qualifier", "cell_value", "ts")
     dfs = current_cells(writes.where(is_df_cell())).select("term", "cell_value", "ts")
-    return StoreContent(
-        entries.toDF("term", "file_name", "tf", "ts"), dfs.toDF("term", "df", "ts"), writes.groupBy("term").count()
-    )
+    counts = writes.groupBy("term").count() if terms is None else None
+    return StoreContent(entries.toDF("term", "file_name", "tf", "ts"), dfs.toDF("term", "df", "ts"), counts)
 
 
-def row_content(writes: DataFrame) -> StoreContent:
-    """The content of a row store: the greatest revision wins, then the greatest ts, then the greatest value."""
-    age = [*_revision(writes), "ts"]
+def row_content(writes: DataFrame, terms: Sequence[str] | None = None) -> StoreContent:
+    """The content of a row store, for `terms` or for all. The greatest revision wins, then ts, then value."""
+    writes = for_terms(writes, terms)
+    age = [*revision_of(writes), "ts"]
     entries = writes.select("term", F.inline("entries"), *age).where(F.col("file_name").isNotNull())
     dfs = writes.select("term", "df", *age).where(F.col("df").isNotNull())
+    size = F.sum(F.coalesce(F.array_size("entries"), F.lit(0)))
     return StoreContent(
         last_per_key(entries, ["term", "file_name"], age).drop("revision"),
         last_per_key(dfs, ["term"], age).drop("revision"),
-        writes.groupBy("term").agg(F.sum(F.coalesce(F.array_size("entries"), F.lit(0))).alias("count")),
+        writes.groupBy("term").agg(size.alias("count")) if terms is None else None,
     )
 
 
+def for_terms(rows: DataFrame, terms: Sequence[str] | None) -> DataFrame:
+    """The rows of `terms`, or all rows if that is None."""
+    return rows if terms is None else rows.where(F.col("term").isin(list(terms)))
+
+
 def rows_as_cells(rows: DataFrame) -> DataFrame:
     """The cell writes that row writes stand for: a df cell if there is a df, and a tf cell per named entry."""
 
@@ -101,5 +112,6 @@ def rows_as_cells(rows: DataFrame) -> DataFrame:
     return rows.select("term", F.inline(cells), "ts").where(F.col("qualifier").isNotNull())
 
 
-def _revision(writes: DataFrame) -> list[str]:
+def revision_of(writes: DataFrame) -> list[str]:
+    """The revision column, if the writes have one, for use in an ordering."""
     return ["revision"] if "revision" in writes.columns else []

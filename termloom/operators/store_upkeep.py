@@ -18,6 +18,7 @@ from termloom.operators.store_content import (
     current_cells,
     is_df_cell,
     is_tf_cell,
+    revision_of,
 )
 from termloom.sources.scratch import materialize
 
@@ -33,13 +34,15 @@ class Correction(NamedTuple):
 
 def cell_versions(writes: DataFrame) -> DataFrame:
     """The current cells, each with `versions`, its number of distinct pairs of ts and value."""
-    counts = writes.groupBy(*CELL_KEY).agg(F.count_distinct(F.struct("ts", "cell_value")).alias("versions"))
-    return merge_join(current_cells(writes), counts, CELL_KEY)
+    version = F.struct("ts", *revision_of(writes), "cell_value")
+    versions = F.count_distinct(F.struct("ts", "cell_value")).alias("versions")
+    cells = writes.groupBy(*CELL_KEY).agg(F.max(version).alias("current"), versions)
+    return cells.select(*CELL_KEY, "current.*", "versions").select(*writes.columns, "versions")
 
 
 def reload_outcomes(incoming: DataFrame, writes: DataFrame) -> DataFrame:
     """(load_ts, col_family, outcome, cells): how many incoming cells are new, late, same or changed."""
-    stored = current_cells(writes).select(*CELL_KEY, F.col("cell_value").alias("stored"), F.col("ts").alias("stored_ts"))
+    stored = current_cells(writes).withColumnsRenamed({"cell_value": "stored", "ts": "stored_ts"})
     outcome = (
         F.when(F.col("stored_ts").isNull(), "new")
         .when(F.col("stored_ts") > F.col("ts"), "late")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from termloom.functions.scoring import sum_in_term_order
 from termloom.operators.indexing import with_df, with_weight
 from termloom.operators.joins import Lookup, merge_join
-from termloom.operators.ordering import top_rows
+from termloom.operators.ordering import last_per_key, top_rows
 from termloom.operators.requests import verify_candidates
 from termloom.operators.saved_searches import search_terms, wanted_frequencies
 from termloom.operators.search import rank_hits
@@ -26,16 +26,18 @@ def nearly_best_hits(
     rarest term has a short list anyway, all files of that term are scored.
     """
     wanted = search_terms(searches)
-    postings = with_weight(with_df(wanted_frequencies(corpus, wanted))).select("term", "file_name", "df", "weight")
+    postings = with_weight(with_df(wanted_frequencies(corpus, Lookup(wanted, "term")))).drop("length", "tf")
     tops = materialize(top_rows(postings, [F.desc("weight"), "file_name"], depth, ["term"]))
     lightest = tops.groupBy("term", "df").agg(F.min("weight").alias("weight"))
     bounds = merge_join(wanted, lightest, "term").groupBy("search_id", "asked").agg(
-        F.collect_list("term").alias("terms"), sum_in_term_order().alias("bound"), F.min(F.struct("df", "term")).alias("rarest")
+        F.sort_array(F.collect_list("term")).alias("terms"),
+        sum_in_term_order().alias("bound"),
+        F.min(F.struct("df", "term")).alias("rarest"),
     )
     bounds = materialize(bounds.where(F.size("terms") == F.col("asked")))
 
     def best_among(starts: DataFrame, files: DataFrame) -> DataFrame:
-        candidates = Lookup(starts, "term").join(files).select("search_id", "terms", "file_name").distinct()
+        candidates = last_per_key(Lookup(starts, "term").join(files), ["search_id", "file_name"], ["term"])
         return rank_hits(verify_candidates(candidates, postings, "search_id"), ["search_id"], limit)
 
     long_lists = bounds.where(F.col("rarest.df") > depth)

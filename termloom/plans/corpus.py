@@ -7,10 +7,11 @@ from termloom.functions.formats import line_df, line_term
 from termloom.jobs.indexing import build_index, build_live_index, build_weights, export_vectors, update_live_index
 from termloom.operators import indexing
 from termloom.operators.ordering import rank_rows
+from termloom.operators.spelling import variant_groups
 from termloom.plans.common import CORPUS_CTES, VECTOR_CTES, corpus_ctes
 from termloom.sources.corpus import read_corpus, read_corpus_folder, write_corpus_folder
 from termloom.sources.outputs import write_table
-from termloom.sources.scratch import materialize, scratch_path
+from termloom.sources.scratch import scratch_path
 from termloom.sources.stores import PositionalIndex
 from termloom.sources.tables import table_path
 from termloom.sources.text_folders import read_index_lines
@@ -106,7 +107,7 @@ LOG_TERM_WEIGHTS_SQL = f"WITH {VECTOR_CTES} SELECT * FROM log_weights"
 
 def term_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dictionary: every term with its frequencies, ranked by the number of files that hold it."""
-    return rank_rows(materialize(indexing.term_statistics(term_frequency(spark, data_dir))), [F.desc("df"), "term"])
+    return rank_rows(indexing.term_statistics(term_frequency(spark, data_dir)), [F.desc("df"), "term"])
 
 
 TERM_STATISTICS_SQL = f"""
@@ -130,7 +131,7 @@ FROM occurrences GROUP BY ALL"""
 
 def prune_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write an index without one-file terms and stop terms, and return the terms that were dropped."""
-    pruned = indexing.prune(term_frequency(spark, data_dir))
+    pruned = indexing.prune(_corpus(spark, data_dir))
     write_table(pruned.postings, output or scratch_path(spark))
     return pruned.dropped_terms
 
@@ -161,7 +162,8 @@ def file_vectors(spark: SparkSession, data_dir: str, output: str | None = None)
 FILE_VECTORS_SQL = f"""
 WITH {VECTOR_CTES}
 SELECT file_name, term_id, term, weight
-FROM vectors JOIN (SELECT term, row_number() OVER (ORDER BY term) - 1 AS term_id FROM postings GROUP BY term) USING (term)"""
+FROM vectors
+JOIN (SELECT term, row_number() OVER (ORDER BY term) - 1 AS term_id FROM postings GROUP BY term) USING (term)"""
 
 
 def complete_terms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,6 +178,25 @@ FROM (SELECT DISTINCT term, df FROM postings) JOIN range(1, 7) AS lengths(n) ON
 QUALIFY rank <= 5"""
 
 
+def spelling_variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dictionary's misspellings and inflected forms, grouped under their most widespread word."""
+    return variant_groups(document_frequency(spark, data_dir))
+
+
+SPELLING_VARIANT_GROUPS_SQL = rf"""
+WITH RECURSIVE {CORPUS_CTES},
+words AS (SELECT DISTINCT term, df FROM postings WHERE regexp_full_match(term, '\p{{L}}+') AND length(term) >= 7),
+shortened AS (
+    SELECT term, place, term[:place - 1] || term[place + 1:] AS rest
+    FROM (SELECT term, unnest(range(1, length(term) + 1)) AS place FROM words)),
+links AS MATERIALIZED (
+    SELECT one.term AS a, other.term AS b FROM shortened one JOIN shortened other USING (place, rest) WHERE a <> b
+    UNION SELECT unnest([s.term, rest]), unnest([rest, s.term]) FROM shortened s JOIN words w ON rest = w.term),
+reach(term, member) AS (SELECT a, b FROM links UNION SELECT term, b FROM reach JOIN links ON member = a)
+SELECT reach.term, own.df, first(member ORDER BY other.df DESC, member) AS head_term, count(*) AS group_size
+FROM reach JOIN words own USING (term) JOIN words other ON member = other.term GROUP BY ALL"""
+
+
 def update_index_incrementally(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the corpus's index, merge the later changes into it, and return its weighted postings."""
     output = output or scratch_path(spark)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termloom.operators import expansion, positional, saved_searches
 from termloom.operators.evaluation import ranking_quality
-from termloom.operators.indexing import corpus_vectors, term_frequencies
+from termloom.operators.indexing import corpus_vectors
 from termloom.operators.requests import asked_terms
 from termloom.operators.results import ranked_lists
 from termloom.operators.search import rank_hits, search_corpus
@@ -137,8 +137,7 @@ FROM (
 
 def search_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved searches with their entries taken as word beginnings."""
-    searches, corpus = _searches_and_corpus(spark, data_dir)
-    return saved_searches.search_prefixes(searches, term_frequencies(corpus))
+    return saved_searches.search_prefixes(*_searches_and_corpus(spark, data_dir))
 
 
 SEARCH_PREFIX_SQL = f"""
@@ -160,7 +159,9 @@ def search_bm25(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SEARCH_BM25_SQL = f"""
 WITH {CORPUS_CTES}, {ASKED_CTE},
-files AS (SELECT file_name, count(*) AS l, count(*) OVER () AS n, avg(count(*)) OVER () AS a FROM occurrences GROUP BY file_name)
+files AS (
+    SELECT file_name, count(*) AS l, count(*) OVER () AS n, avg(count(*)) OVER () AS a
+    FROM occurrences GROUP BY file_name)
 SELECT search_id, file_name,
     sum(ln(1 + (n - df + 0.5) / (df + 0.5)) * 2.2 * tf / (tf + 1.2 * (0.25 + 0.75 * l / a))) AS score,
     row_number() OVER (PARTITION BY search_id ORDER BY round(score, 9) DESC, file_name) AS rank
@@ -193,7 +194,8 @@ def search_facets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SEARCH_FACETS_SQL = f"""
 WITH {HITS_CTES}
-SELECT search_id, facet, coalesce(value, '(none)') AS facet_value, count(*) AS hits, arg_min(file_name, rank) AS best_file
+SELECT search_id, facet, coalesce(value, '(none)') AS facet_value, count(*) AS hits,
+    arg_min(file_name, rank) AS best_file
 FROM (
     SELECT hits.*, unnest(['origin', 'category', 'month']) AS facet,
         unnest([origin, category, strftime(make_timestamp(epoch_us(modified_at)), '%Y-%m')]) AS value
@@ -228,7 +230,7 @@ FROM placed GROUP BY search_id HAVING max(gain) >= 2"""
 def related_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each term of the saved searches, the ten terms whose files overlap most with its own."""
     searches, corpus = _searches_and_corpus(spark, data_dir)
-    return expansion.related_terms(asked_terms(searches), term_frequencies(corpus))
+    return expansion.related_terms(asked_terms(searches), corpus)
 
 
 RELATED_TERMS_SQL = f"""

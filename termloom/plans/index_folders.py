@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from termloom.jobs.searching import search_index
 from termloom.operators import index_lines
 from termloom.operators.requests import asked_terms
-from termloom.operators.search import find_hits, score_files
+from termloom.operators.search import find_hits, match_query, score_files
 from termloom.plans.common import LINE_CTES, SCORE, STANDARD_QUERY
 from termloom.sources.outputs import write_lines, write_table
 from termloom.sources.scratch import materialize, scratch_path
@@ -46,10 +46,12 @@ QUERY_LINES_SQL = f"WITH {LINE_CTES} SELECT load_ts, raw_line FROM keyed_lines W
 
 def sound_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postings of every distinct sound line, also of those that a rival line supersedes."""
-    return index_lines.explode_postings(index_lines.sound_lines(index_lines.check_lines(_lines(spark, data_dir).distinct())))
+    checked = index_lines.check_lines(_lines(spark, data_dir).distinct())
+    return index_lines.explode_postings(index_lines.sound_lines(checked))
 
 
-SOUND_POSTINGS_SQL = f"WITH {LINE_CTES} SELECT load_ts, term, file_name, tf::DOUBLE AS tf, df::DOUBLE AS df FROM sound_entries"
+SOUND_POSTINGS_SQL = f"""
+WITH {LINE_CTES} SELECT load_ts, term, file_name, tf::DOUBLE AS tf, df::DOUBLE AS df FROM sound_entries"""
 
 
 def index_import(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -62,7 +64,8 @@ INDEX_IMPORT_SQL = f"WITH {LINE_CTES} SELECT *, tf / df AS weight FROM line_post
 
 def partial_scores(spark: SparkSession, data_dir: str, terms: Sequence[str] = STANDARD_QUERY) -> DataFrame:
     """Per load, the files with any of a query's terms: how many they match, and their score."""
-    return score_files(index_lines.import_postings(query_lines(spark, data_dir, terms)), ["load_ts"])
+    postings = index_lines.import_postings(query_lines(spark, data_dir, terms))
+    return score_files(match_query(postings, terms), ["load_ts"]).drop("asked")
 
 
 PARTIAL_SCORES_SQL = f"""
@@ -76,7 +79,8 @@ def unranked_hits(spark: SparkSession, data_dir: str, terms: Sequence[str] = STA
     return find_hits(index_lines.import_postings(query_lines(spark, data_dir, terms)), terms, ["load_ts"])
 
 
-UNRANKED_HITS_SQL = f"SELECT load_ts, file_name, score FROM ({PARTIAL_SCORES_SQL}) WHERE matched = {len(STANDARD_QUERY)}"
+UNRANKED_HITS_SQL = f"""
+SELECT load_ts, file_name, score FROM ({PARTIAL_SCORES_SQL}) WHERE matched = {len(STANDARD_QUERY)}"""
 
 
 def search_index_files(

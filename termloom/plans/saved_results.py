@@ -1,12 +1,14 @@
 """Reading, ranking, narrowing and rewriting the saved results of earlier searches."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from termloom.functions.formats import result_line
 from termloom.jobs.searching import sort_saved_results
 from termloom.operators.results import import_scores
 from termloom.operators.search import find_hits, narrow, rank_hits
-from termloom.plans.common import CELL_CTES, SCORES_CTE
+from termloom.plans.common import CELL_CTES, SCORES_CTE, STANDARD_QUERY, standard_search_sql
 from termloom.sources.outputs import write_lines
 from termloom.sources.scratch import scratch_path
 from termloom.sources.stores import read_store
@@ -22,14 +24,17 @@ def results_import(spark: SparkSession, data_dir: str) -> DataFrame:
 RESULTS_IMPORT_SQL = f"WITH {SCORES_CTE} SELECT * FROM scores"
 
 
-def results_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Rewrite each run as a clean results folder, and return the scores as read back."""
+def results_export(
+    spark: SparkSession, data_dir: str, output: str | None = None, terms: Sequence[str] = STANDARD_QUERY
+) -> DataFrame:
+    """Save a search of the cell store as a results folder, and return the scores as read back."""
     output = output or scratch_path(spark)
-    write_lines(results_import(spark, data_dir), result_line("file_name", "score"), output, ["run_id"])
-    return import_scores(read_result_lines(spark, output))
+    hits = find_hits(read_store(spark, table_path(data_dir, "term_cells"), terms).postings(), terms)
+    write_lines(hits, result_line("file_name", "score"), output)
+    return import_scores(read_result_lines(spark, output)).drop("run_id")
 
 
-RESULTS_EXPORT_SQL = RESULTS_IMPORT_SQL
+RESULTS_EXPORT_SQL = f"WITH {CELL_CTES} SELECT file_name, score FROM ({standard_search_sql('cell_postings')})"
 
 
 def rank_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +49,8 @@ SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY score DESC, file_name)
 
 def sort_results(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write and return each run's one-line answer, best file first."""
-    return sort_saved_results(spark, table_path(data_dir, "result_lines"), output or scratch_path(spark)).answers
+    results = table_path(data_dir, "result_lines")
+    return sort_saved_results(spark, results, output or scratch_path(spark), folder_per_run=False).answers
 
 
 SORT_RESULTS_SQL = f"""

@@ -7,7 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from termloom.jobs.chain import index_load_search
 from termloom.jobs.loading import load_cells, load_rows, resume_load
 from termloom.jobs.searching import search_store
-from termloom.plans.common import CELL_CTES, LINE_CTES, ROW_CTES, STANDARD_QUERY, cell_ctes, corpus_ctes, standard_search_sql
+from termloom.plans.common import (
+    CELL_CTES,
+    LINE_CTES,
+    ROW_CTES,
+    STANDARD_QUERY,
+    cell_ctes,
+    corpus_ctes,
+    standard_search_sql,
+)
 from termloom.plans.corpus import FITTING_FILES_SQL
 from termloom.sources.scratch import scratch_path
 from termloom.sources.stores import CellStore, RowStore, read_cells, read_store

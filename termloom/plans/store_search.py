@@ -13,9 +13,17 @@ from termloom.operators.requests import requested_terms, requests_without_hits
 from termloom.operators.search import find_hits, narrow, search
 from termloom.operators.spelling import suggest_terms
 from termloom.operators.store_content import cell_content, row_content
-from termloom.plans.common import CELL_CTES, REQUESTED_CTE, ROW_CTES, SCORE, STANDARD_QUERY, cell_ctes, standard_search_sql
+from termloom.plans.common import (
+    CELL_CTES,
+    REQUESTED_CTE,
+    ROW_CTES,
+    SCORE,
+    STANDARD_QUERY,
+    cell_ctes,
+    standard_search_sql,
+)
 from termloom.sources.scratch import scratch_path
-from termloom.sources.stores import read_cell_writes, read_cells, read_row_writes
+from termloom.sources.stores import read_cell_writes, read_cells, read_store
 from termloom.sources.tables import read_table, table_path
 
 # 2024-06-01 00:00 UTC in epoch milliseconds.
@@ -24,7 +32,7 @@ JUNE_2024 = 1_717_200_000_000
 
 def term_lookup(spark: SparkSession, data_dir: str, term: str = "zip") -> DataFrame:
     """One term's row in the row store: its entries and its df, as stored."""
-    return row_content(read_row_writes(spark, table_path(data_dir, "term_rows"), [term])).stored().drop("term")
+    return read_store(spark, table_path(data_dir, "term_rows"), [term]).stored().drop("term")
 
 
 TERM_LOOKUP_SQL = f"""
@@ -77,7 +85,7 @@ SEARCH_CELL_STORE_SQL = f"WITH {CELL_CTES} {standard_search_sql('cell_postings')
 
 def intersect_scores(spark: SparkSession, data_dir: str, first: str = "zip", second: str = "00") -> DataFrame:
     """One term's hits in the row store, narrowed by another's, with the score before and after."""
-    postings = row_content(read_row_writes(spark, table_path(data_dir, "term_rows"), [first, second])).postings()
+    postings = read_store(spark, table_path(data_dir, "term_rows"), [first, second]).postings()
     return narrow(find_hits(postings, [first]), find_hits(postings, [second]))
 
 
@@ -92,8 +100,8 @@ def search_store_as_of(
 ) -> DataFrame:
     """The answer that the cell store gave at the time `as_of`, beside each hit's rank today."""
     writes = read_cell_writes(spark, table_path(data_dir, "term_cells"), terms)
-    then = search(cell_content(writes.where(F.col("ts") <= as_of)).postings(), terms)
-    now = search(cell_content(writes).postings(), terms).select("file_name", F.col("rank").alias("rank_now"))
+    then = search(cell_content(writes.where(F.col("ts") <= as_of), terms).postings(), terms)
+    now = search(cell_content(writes, terms).postings(), terms).select("file_name", F.col("rank").alias("rank_now"))
     return merge_join(then, now, "file_name", "left")
 
 
@@ -129,7 +137,8 @@ postings AS (
     SELECT 'hbase' AS backend, term, file_name, tf, df FROM row_postings
     UNION ALL SELECT 'cassandra', term, file_name, tf, df FROM cell_postings),
 answers AS (
-    SELECT request_id, count(*) AS hits, array_to_string(list(file_name ORDER BY score DESC, file_name)[:10], ' ') AS best
+    SELECT request_id, count(*) AS hits,
+        array_to_string(list(file_name ORDER BY score DESC, file_name)[:10], ' ') AS best
     FROM (
         SELECT request_id, file_name, {SCORE} AS score FROM requested JOIN postings USING (backend, term)
         GROUP BY request_id, file_name, asked HAVING count(*) = asked)
@@ -137,7 +146,8 @@ answers AS (
 SELECT DISTINCT request_id,
     CASE WHEN coalesce(list_unique(terms), 0) = 0 THEN 'no_terms'
         WHEN backend IN ('hbase', 'cassandra') THEN 'ok' ELSE 'bad_backend' END AS status,
-    if(status = 'ok', coalesce(answers.hits, 0), NULL) AS hits, if(status = 'ok', coalesce(best, ''), NULL) AS best_files
+    if(status = 'ok', coalesce(answers.hits, 0), NULL) AS hits,
+    if(status = 'ok', coalesce(best, ''), NULL) AS best_files
 FROM search_requests LEFT JOIN answers USING (request_id)"""
 
 

@@ -17,7 +17,8 @@ from termloom.sources.tables import read_table, table_path
 def preview_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each waiting index folder would change in the cell store, without loading it."""
     rows = decode_lines(counted_lines(check_lines(read_table(spark, data_dir, "index_lines"))))
-    return reload_outcomes(rows_as_cells(rows.withColumnRenamed("load_ts", "ts")), read_table(spark, data_dir, "term_cells"))
+    incoming = rows_as_cells(rows.withColumnRenamed("load_ts", "ts"))
+    return reload_outcomes(incoming, read_table(spark, data_dir, "term_cells"))
 
 
 PREVIEW_RELOAD_SQL = f"""
@@ -145,5 +146,6 @@ WITH {CELL_CTES}
 SELECT size_class, count(*) AS term_count, sum(length)::BIGINT AS postings,
     postings / (SELECT count(*) FROM cell_postings) AS posting_share, first(term ORDER BY length DESC, term) AS top_term
 FROM (SELECT term, count(*) AS length FROM cell_postings GROUP BY term)
-JOIN (SELECT 1::BIGINT << bit AS size_class FROM range(62) AS bits(bit)) ON length >= size_class AND length < 2 * size_class
+JOIN (SELECT 1::BIGINT << bit AS size_class FROM range(62) AS bits(bit))
+    ON length >= size_class AND length < 2 * size_class
 GROUP BY size_class"""

@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # Text swells when it is cut into terms, so even small partitions are worth a task of their own.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Iterative jobs checkpoint at every step; Spark drops the checkpoints that are no longer in use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streams remember every id that they have seen, which is too much for the heap.

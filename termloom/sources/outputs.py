@@ -7,6 +7,7 @@ when all of them have succeeded. A stopped run thus leaves no partial data and c
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from termloom.functions.arrays import as_column
 from termloom.sources.filesystem import SUCCESS_MARKER, UNFINISHED_MARKER, Location
@@ -17,6 +18,7 @@ COMMIT_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
     "partitionOverwriteMode": "static",
 }
+WRITERS_PER_FOLDER = 8
 
 
 def check_apart(spark: SparkSession, inputs: Sequence[str], outputs: Sequence[str]) -> None:
@@ -40,13 +42,21 @@ def write_lines(rows: DataFrame, line: Column | str, path: str, partition_by: Se
     _writer(rows.select(*partition_by, as_column(line).alias("value")), path, partition_by).text(path)
 
 
+def gather_by_folder(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Shuffle rows so that a partitioned write makes few files, yet no subfolder depends on one task.
+
+    Each subfolder is salted a few ways; adaptive execution then splits large parts further and joins small ones.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(WRITERS_PER_FOLDER)))
+    return salted.hint("rebalance", *partition_by, "_salt").drop("_salt")
+
+
 def _writer(rows: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrameWriter:
     target = Location(rows.sparkSession, path)
     if target.exists() and not _is_replaceable(target):
         raise FileExistsError(f"{target} holds data that is not the output of an earlier run")
     if partition_by:
-        # Adaptive execution splits a large subfolder over many tasks and joins small ones.
-        rows = rows.hint("rebalance", *partition_by)
+        rows = gather_by_folder(rows, partition_by)
     return rows.write.mode("overwrite").options(**COMMIT_OPTIONS).partitionBy(*partition_by)
 
 

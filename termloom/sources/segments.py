@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.sources.filesystem import SUCCESS_MARKER, Location
-from termloom.sources.outputs import COMMIT_OPTIONS
+from termloom.sources.outputs import COMMIT_OPTIONS, gather_by_folder
 from termloom.sources.tables import require_columns
 
 SNAPSHOT = "snapshot"
@@ -139,5 +139,5 @@ class TermTable(SegmentedTable):
         return F.pmod(F.xxhash64(term), F.lit(self.buckets)).cast("int")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        bucketed = rows.withColumn("bucket", self._bucket(F.col("term"))).hint("rebalance", "bucket")
+        bucketed = gather_by_folder(rows.withColumn("bucket", self._bucket(F.col("term"))), ["bucket"])
         return bucketed.sortWithinPartitions("bucket", *self.SORT_BY).write.partitionBy("bucket")

@@ -15,6 +15,7 @@ from termloom.operators.store_content import (
     StoreContent,
     cell_content,
     current_cells,
+    for_terms,
     row_content,
     rows_as_cells,
 )
@@ -120,8 +121,8 @@ def read_store(spark: SparkSession, path: str, terms: Sequence[str] | None = Non
     else:
         holds_rows = RowStore.exists(spark, path) or "entries" in _table_columns(spark, path)
     if holds_rows:
-        return row_content(read_row_writes(spark, path, terms))
-    return cell_content(read_cell_writes(spark, path, terms))
+        return row_content(read_row_writes(spark, path, terms), terms)
+    return cell_content(read_cell_writes(spark, path, terms), terms)
 
 
 def _table_columns(spark: SparkSession, path: str) -> list[str]:
@@ -133,5 +134,4 @@ def _read_writes(
 ) -> DataFrame:
     if kind.exists(spark, path):
         return kind(spark, path).read(terms)
-    writes = read_parquet(spark, str(Location(spark, path).require()), TABLES[table])
-    return writes if terms is None else writes.where(F.col("term").isin(list(terms)))
+    return for_terms(read_parquet(spark, str(Location(spark, path).require()), TABLES[table]), terms)

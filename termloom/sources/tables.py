@@ -30,7 +30,9 @@ TABLES = {
     "term_cells": Table(
         "term string, col_family string, qualifier string, cell_value string, ts bigint", ["term", "qualifier"]
     ),
-    "term_rows": Table("term string, ts bigint, df string, entries array<struct<file_name:string,tf:string>>"),
+    "term_rows": Table(
+        "term string, ts bigint, df string, entries array<struct<file_name:string,tf:string>>", ["entries"]
+    ),
     "withdrawn_files": Table("file_name string, withdrawn_ts bigint"),
     "search_requests": Table(
         "request_id bigint, asked_at timestamp, received_at timestamp, backend string, terms array<string>"

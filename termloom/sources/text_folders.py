@@ -22,27 +22,41 @@ def as_paths(paths: str | Sequence[str]) -> list[str]:
 
 
 def read_index_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """(load_ts, raw_line) of the given indexes. A plain folder's load_ts is its modification time."""
-    locations = [Location(spark, path).require() for path in as_paths(paths)]
-    table = TABLES["index_lines"]
-    parts = [_read_lines(spark, each, table, "load_ts", each.modified_millis()) for each in locations]
-    return reduce(DataFrame.unionByName, parts)
+    """(load_ts, raw_line) of the given indexes.
+
+    A plain folder's load_ts is its modification time, or the next millisecond that no other folder has.
+    The folders `folder_no=<n>` of an exported store take consecutive milliseconds.
+    """
+    parts, free_from = [], 0
+    dated = [(Location(spark, path).require().modified_millis(), path) for path in as_paths(paths)]
+    for modified, path in sorted(dated):
+        lines = _read_lines(spark, path, TABLES["index_lines"])
+        if "load_ts" not in lines.columns:
+            first = max(modified, free_from)
+            later = F.col("folder_no") - 1 if "folder_no" in lines.columns else F.lit(0)
+            lines = lines.withColumn("load_ts", F.lit(first).cast("long") + later)
+            free_from = first + max(1, len(Location(spark, path).glob("folder_no=*")))
+        parts.append(lines.select(F.col("load_ts").cast("long"), "raw_line"))
+    return reduce(DataFrame.union, parts)
 
 
 def read_result_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """(run_id, raw_line) of the given results. A plain folder's run_id is its place in `paths`, from 1."""
-    locations = [Location(spark, path).require() for path in as_paths(paths)]
-    table = TABLES["result_lines"]
-    parts = [_read_lines(spark, each, table, "run_id", place) for place, each in enumerate(locations, 1)]
-    return reduce(DataFrame.unionByName, parts)
-
-
-def _read_lines(spark: SparkSession, location: Location, table: Table, key: str, default: int) -> DataFrame:
+    parts = []
+    for place, path in enumerate(as_paths(paths), 1):
+        lines = _read_lines(spark, path, TABLES["result_lines"])
+        if "run_id" not in lines.columns:
+            # A search without hits leaves an empty folder. One blank line keeps it from vanishing as a run.
+            blank = spark.range(0, 1, 1, 1).select(F.lit(""))
+            lines = lines.select("raw_line").union(blank).withColumn("run_id", F.lit(place))
+        parts.append(lines.select(F.col("run_id").cast("long"), "raw_line"))
+    return reduce(DataFrame.union, parts)
+
+
+def _read_lines(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    location = Location(spark, path).require()
     if location.has(UNFINISHED_MARKER) and not location.has(SUCCESS_MARKER):
         raise ValueError(f"{location} was left by a job that did not finish; run that job again")
     if is_parquet(location):
         return read_parquet(spark, str(location), table)
-    text = spark.read.text(str(location))
-    folder = F.col(key) if key in text.columns else F.lit(default)
-    lines = text.select(folder.cast("long").alias(key), F.col("value").alias("raw_line"))
-    return spread(lines, table.spread_by)
+    return spread(spark.read.text(str(location)).withColumnRenamed("value", "raw_line"), table.spread_by)
