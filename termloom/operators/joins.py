@@ -12,13 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, NumericType, StringType, StructType
 
+from termloom.settings import BROADCAST_BYTES, HOT_KEY_ROWS
 from termloom.sources.scratch import materialize
 
-# Session settings and their defaults: the largest table to broadcast, and the output rows that one salt takes.
-BROADCAST_BYTES = "spark.termloom.broadcastBytes"
-ROWS_PER_SALT = "spark.termloom.rowsPerSalt"
-DEFAULTS = {BROADCAST_BYTES: 48 * 2**20, ROWS_PER_SALT: 50_000}
-
 HOT_KEYS_PER_TASK = 4
 
 
@@ -34,7 +30,7 @@ class Lookup:
         self.table = materialize(table)
         row_bytes = sum(_value_bytes(F.col(field.name), field.dataType) for field in self.table.schema)
         size = self.table.agg(F.sum(row_bytes)).collect()[0][0] or 0
-        self.is_small = size < _setting(table, BROADCAST_BYTES)
+        self.is_small = size < BROADCAST_BYTES.get(table.sparkSession)
 
     def by(self, *on: str) -> "Lookup":
         """The same measured table, to be joined on other columns."""
@@ -76,7 +72,7 @@ class Lookup:
         tasks = _task_count(counts)
         partners = self.table.groupBy(*self.on).agg(F.count("*").alias("_partners"))
         output = F.col("count").cast("double") * F.coalesce("_partners", F.lit(1))
-        salts = F.least(F.ceil(output / _setting(counts, ROWS_PER_SALT)), "count", F.lit(tasks))
+        salts = F.least(F.ceil(output / HOT_KEY_ROWS.get(counts.sparkSession)), "count", F.lit(tasks))
         heavy = merge_join(counts, partners, self.on, "left").where(salts > 1)
         heaviest = heavy.orderBy(output.desc()).limit(HOT_KEYS_PER_TASK * tasks)
         return materialize(heaviest.select(*self.on, salts.alias("_salts")))
@@ -92,10 +88,6 @@ def spread_for_work(rows: DataFrame, *by: str) -> DataFrame:
     return rows.repartition(_task_count(rows), *by)
 
 
-def _setting(rows: DataFrame, name: str) -> int:
-    return int(rows.sparkSession.conf.get(name, str(DEFAULTS[name])))
-
-
 def _task_count(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

@@ -16,6 +16,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from termloom.functions.arrays import as_column, collect_in_order
 from termloom.operators.joins import Lookup
+from termloom.settings import HOT_KEY_ROWS
 from termloom.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -33,21 +34,19 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
 def rank_rows(rows: DataFrame, order: Order, by: Sequence[str] = (), size_as: str | None = None) -> DataFrame:
     """Add `rank`, from 1 within each group, and the group's size under the name `size_as` if given.
 
-    The rows are sorted across tasks, which cuts a large group into slices. Only the slices' sizes meet in
-    a window; a row's rank is its place in its slice plus the size of the slices before.
+    A window does this if no group is large. Otherwise the rows are sorted across tasks, which cuts a large
+    group into slices, and a row's rank is its place in its slice plus the sizes of the slices before.
     """
-    placed = in_order(rows, [*by, *order]).withColumn("_slice", F.spark_partition_id())
-    if not by:
-        placed, by = placed.withColumn("_group", F.lit(0)), ["_group"]
-    placed = materialize(placed)
-    if placed.rdd.getNumPartitions() <= 1:
-        # Adaptive execution found the rows few enough for one task.
-        group = Window.partitionBy("_slice", *by)
-        rank = F.row_number().over(group.orderBy("_place"))
-        ranked = placed.withColumn("_size", F.count("*").over(group))
-    else:
+    stored = materialize(rows if by else rows.withColumn("_all", F.lit(0)))
+    key = by or ["_all"]
+    if _has_large_group(stored, key):
+        placed = materialize(in_order(stored, [*by, *order]).withColumn("_slice", F.spark_partition_id()))
+        ranked = Lookup(_slice_shifts(placed, key), [*key, "_slice"]).join(placed, salt_by=None)
         rank = F.col("_place") + F.col("_shift")
-        ranked = Lookup(_slice_shifts(placed, by), [*by, "_slice"]).join(placed, salt_by=None)
+    else:
+        group = Window.partitionBy(*key)
+        ranked = stored.withColumn("_size", F.count("*").over(group))
+        rank = F.row_number().over(group.orderBy(*order))
     size = [F.col("_size").alias(size_as)] if size_as else []
     return ranked.select(*rows.columns, rank.cast("long").alias("rank"), *size)
 
@@ -89,6 +88,14 @@ def join_in_order(placed: DataFrame, item: Column | str, by: Sequence[str]) -> D
     return pieces.groupBy(*by).agg(joined.alias("joined"), F.sum("items").alias("items"))
 
 
+def _has_large_group(stored: DataFrame, by: Sequence[str]) -> bool:
+    if stored.rdd.getNumPartitions() <= 1:
+        # Adaptive execution has already found all rows together few enough for one task.
+        return False
+    largest = stored.groupBy(*by).count().agg(F.max("count")).collect()[0][0] or 0
+    return largest > HOT_KEY_ROWS.get(stored.sparkSession)
+
+
 def _slice_shifts(placed: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group and slice: what to add to a `_place` to get a rank, and the size of the group."""
     slices = placed.groupBy(*by, "_slice").agg(F.count("*").alias("_rows"), F.min("_place").alias("_first"))

@@ -29,16 +29,11 @@ def skip_blocks(postings: DataFrame, block_size: int = 128) -> DataFrame:
     )
 
 
-def heaviest_postings(postings: DataFrame, limit: int) -> DataFrame:
-    """(term, file_name, weight, rank) of each term's `limit` heaviest postings."""
-    return top_rows(postings.select("term", "file_name", "weight"), [F.desc("weight"), "file_name"], limit, ["term"])
-
-
 def best_files(postings: DataFrame, limit: int = 10) -> DataFrame:
-    """Each term's heaviest postings, with `files`, the length of its whole list."""
+    """(term, file_name, weight, rank, files): each term's heaviest postings, and the length of its list."""
     postings = materialize(postings.select("term", "file_name", "weight"))
-    lengths = list_lengths(postings).withColumnRenamed("postings", "files")
-    return merge_join(heaviest_postings(postings, limit), lengths, "term")
+    heaviest = top_rows(postings, [F.desc("weight"), "file_name"], limit, ["term"])
+    return merge_join(heaviest, list_lengths(postings).withColumnRenamed("postings", "files"), "term")
 
 
 def length_profile(postings: DataFrame) -> DataFrame:

@@ -70,6 +70,7 @@ def verify_candidates(candidates: DataFrame, postings: DataFrame, search: str) -
     A candidate is a search with its ascending `terms`, beside one of their postings. Only the other terms
     are looked up, and a search for a single term is finished as it is.
     """
+    candidates = materialize(candidates.select(search, "terms", "term", "file_name", "weight"))
     is_single = F.size("terms") == 1
     singles = candidates.where(is_single).select(search, "file_name", F.col("weight").alias("score"))
     others = candidates.where(~is_single).select(search, "terms", "file_name", F.struct("term", "weight").alias("own"))

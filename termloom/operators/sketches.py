@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.text import terms_of
-from termloom.operators.joins import merge_join
+from termloom.operators.joins import Lookup
 from termloom.operators.saved_searches import NO_VALUE
 from termloom.sources.scratch import materialize
 
@@ -79,7 +79,7 @@ def route_terms(terms: DataFrame, filters: DataFrame) -> DataFrame:
     """(term, load_ts) for each load that may hold a term, by its filter alone. None that holds it is missed."""
     words = filters.agg(F.max("words")).first()[0] or 1
     probes = _with_filter_bits(terms.select("term", F.xxhash64("term").alias("hash"), F.lit(words).alias("words")))
-    probed = merge_join(filters, probes.select("term", "word_no", "mask"), "word_no")
+    probed = Lookup(probes.select("term", "word_no", "mask"), "word_no").join(filters, salt_by="load_ts")
     return probed.where(F.col("bits").bitwiseAND(F.col("mask")) == F.col("mask")).select("term", "load_ts")
 
 

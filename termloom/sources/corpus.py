@@ -49,11 +49,12 @@ def read_corpus_folder(spark: SparkSession, path: str) -> DataFrame:
 def write_corpus_folder(corpus: DataFrame, path: str) -> None:
     """Write one UTF-8 file per row, from the executors. Rows without a legal file name are left out.
 
-    Each file gets its name only when it is complete, so a retried task or a rerun does no harm.
+    Each file gets its name only when it is complete, so a retried task or a rerun does no harm. Spark can't
+    name its output files, so these are written with PyArrow, which must be able to reach the file system.
     """
     folder = Location(corpus.sparkSession, path)
     folder.make_folder()
-    uri = quote(str(folder), safe=":/@")
+    uri = quote(str(folder), safe=":/@").replace("s3a://", "s3://", 1)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, root = pyarrow.fs.FileSystem.from_uri(uri)

@@ -35,17 +35,20 @@ class LiveIndex(TermTable):
 
     def apply(self, changes: DataFrame, label: str | None = None) -> None:
         """Merge changes in. Only the text of those that are newer than their file's version is tokenized."""
-        stored = self.versions().select("file_name", F.struct(*VERSION).alias("stored"))
+        changed_files = Lookup(changes.select("file_name").distinct(), "file_name")
+        stored = self.versions(changed_files).select("file_name", F.struct(*VERSION).alias("stored"))
         compared = merge_join(deciding_changes(changes), stored, "file_name", "left")
         is_newer = F.col("stored").isNull() | (F.struct(*VERSION) > F.col("stored"))
         newer = materialize(compared.where(is_newer).drop("stored"))
         if not newer.isEmpty():
             self.append(term_frequencies(newer).unionByName(newer.drop("body"), allowMissingColumns=True), label)
 
-    def versions(self) -> DataFrame:
-        """(file_name, changed_at, change_id): the last change applied to each file that has had one."""
-        rows = self._scan_buckets().where(F.col("bucket") == VERSIONS_BUCKET)
-        return last_per_key(rows.select("file_name", *VERSION), ["file_name"], VERSION)
+    def versions(self, files: Lookup | None = None) -> DataFrame:
+        """(file_name, changed_at, change_id): the last change applied to each file, or to each of `files`."""
+        rows = self._scan_buckets().where(F.col("bucket") == VERSIONS_BUCKET).select("file_name", *VERSION)
+        if files is not None:
+            rows = files.join(rows, "left_semi", salt_by=None)
+        return last_per_key(rows, ["file_name"], VERSION)
 
     def postings(self, terms: Sequence[str] | None = None) -> DataFrame:
         """(term, file_name, tf, change_id, df, weight), for `terms` or for all."""

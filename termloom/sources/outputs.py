@@ -18,7 +18,7 @@ COMMIT_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
     "partitionOverwriteMode": "static",
 }
-WRITERS_PER_FOLDER = 8
+WRITERS_PER_FOLDER = 16
 
 
 def check_apart(spark: SparkSession, inputs: Sequence[str], outputs: Sequence[str]) -> None:

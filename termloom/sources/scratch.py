@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,6 +29,18 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/termloom-{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_copy(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
+    """`rows` as a table in the session `spark`, in a folder that is made for the block and removed after it."""
+    path = scratch_path(spark)
+    rows.write.mode("errorifexists").parquet(path)
+    try:
+        yield spark.read.schema(rows.schema).parquet(path)
+    finally:
+        made = spark._jvm.org.apache.hadoop.fs.Path(path)
+        made.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(made, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, into a reliable checkpoint, for a result that is read several times."""
     shared_folder(rows.sparkSession)

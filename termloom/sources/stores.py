@@ -21,7 +21,7 @@ from termloom.operators.store_content import (
 )
 from termloom.sources.filesystem import Location
 from termloom.sources.segments import SegmentedTable, TermTable
-from termloom.sources.tables import TABLES, read_parquet
+from termloom.sources.tables import TABLES, as_table, read_parquet
 
 ENTRIES_PER_ROW = 10_000
 
@@ -117,16 +117,13 @@ def read_cells(
 def read_store(spark: SparkSession, path: str, terms: Sequence[str] | None = None) -> StoreContent:
     """The content of a store of either kind, for `terms` or for all."""
     if CellStore.exists(spark, path):
-        holds_rows = False
-    else:
-        holds_rows = RowStore.exists(spark, path) or "entries" in _table_columns(spark, path)
-    if holds_rows:
-        return row_content(read_row_writes(spark, path, terms), terms)
-    return cell_content(read_cell_writes(spark, path, terms), terms)
-
-
-def _table_columns(spark: SparkSession, path: str) -> list[str]:
-    return spark.read.parquet(str(Location(spark, path).require())).columns
+        return cell_content(CellStore(spark, path).read(terms), terms)
+    if RowStore.exists(spark, path):
+        return row_content(RowStore(spark, path).read(terms), terms)
+    writes = spark.read.parquet(str(Location(spark, path).require()))
+    if "entries" in writes.columns:
+        return row_content(as_table(writes, TABLES["term_rows"]), terms)
+    return cell_content(as_table(writes, TABLES["term_cells"]), terms)
 
 
 def _read_writes(
@@ -134,4 +131,4 @@ def _read_writes(
 ) -> DataFrame:
     if kind.exists(spark, path):
         return kind(spark, path).read(terms)
-    return for_terms(read_parquet(spark, str(Location(spark, path).require()), TABLES[table]), terms)
+    return for_terms(read_parquet(spark, path, TABLES[table]), terms)

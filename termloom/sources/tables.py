@@ -10,12 +10,14 @@ from termloom.sources.filesystem import Location
 
 
 class Table(NamedTuple):
-    """The columns that a table must have, and some of them whose values spread its rows evenly."""
+    """The columns that a table must have, and how to `spread` it if its rows take much work; None if not."""
 
     schema: str
-    spread_by: Sequence[str] = ()
+    spread_by: Sequence[str] | None = None
 
 
+EVENLY = ()
+
 TABLES = {
     "corpus_files": Table(
         "file_name string, origin string, modified_at timestamp, category string, body string", ["file_name"]
@@ -25,13 +27,13 @@ TABLES = {
         "body string"
     ),
     "documents": Table("doc_id bigint, text string", ["doc_id"]),
-    "index_lines": Table("load_ts bigint, raw_line string", ["raw_line"]),
-    "result_lines": Table("run_id bigint, raw_line string", ["raw_line"]),
+    "index_lines": Table("load_ts bigint, raw_line string", EVENLY),
+    "result_lines": Table("run_id bigint, raw_line string", EVENLY),
     "term_cells": Table(
         "term string, col_family string, qualifier string, cell_value string, ts bigint", ["term", "qualifier"]
     ),
     "term_rows": Table(
-        "term string, ts bigint, df string, entries array<struct<file_name:string,tf:string>>", ["entries"]
+        "term string, ts bigint, df string, entries array<struct<file_name:string,tf:string>>", EVENLY
     ),
     "withdrawn_files": Table("file_name string, withdrawn_ts bigint"),
     "search_requests": Table(
@@ -54,8 +56,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_parquet(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """The columns that `table` declares, from the Parquet file or folder at `path`."""
-    rows = require_columns(spark.read.parquet(path), table.schema)
-    return spread(rows, table.spread_by) if table.spread_by else rows
+    return as_table(spark.read.parquet(str(Location(spark, path).require())), table)
+
+
+def as_table(scan: DataFrame, table: Table) -> DataFrame:
+    """The columns that `table` declares, from a scan."""
+    rows = require_columns(scan, table.schema)
+    return rows if table.spread_by is None else spread(rows, table.spread_by)
 
 
 def require_columns(rows: DataFrame, schema: str) -> DataFrame:
@@ -72,8 +79,11 @@ def require_columns(rows: DataFrame, schema: str) -> DataFrame:
     return rows.select(*wanted)
 
 
-def spread(scan: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Repartition a scan that has too few splits to keep the cores busy. Large inputs are left alone."""
+def spread(scan: DataFrame, by: Sequence[str] = EVENLY) -> DataFrame:
+    """Repartition a scan that has too few splits to keep the cores busy. Large inputs are left alone.
+
+    Spreading `by` the columns that the rows are grouped by next saves that grouping its own shuffle.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores, *by) if scan.rdd.getNumPartitions() < cores else scan
 

@@ -59,4 +59,4 @@ def _read_lines(spark: SparkSession, path: str, table: Table) -> DataFrame:
         raise ValueError(f"{location} was left by a job that did not finish; run that job again")
     if is_parquet(location):
         return read_parquet(spark, str(location), table)
-    return spread(spark.read.text(str(location)).withColumnRenamed("value", "raw_line"), table.spread_by)
+    return spread(spark.read.text(str(location)).withColumnRenamed("value", "raw_line"))

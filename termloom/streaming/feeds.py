@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from termloom.sources.outputs import write_table
-from termloom.sources.scratch import scratch_path
-from termloom.sources.tables import TABLES
+from termloom.sources.scratch import scratch_copy
+from termloom.sources.tables import TABLES, spread
 
 
 @dataclass(frozen=True)
@@ -43,9 +43,8 @@ class Feed:
             query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
             # A batch must be computed exactly once for Spark to commit its state. Read back in the caller's
             # session, it is an ordinary table that a job may use many times, with adaptive execution.
-            path = scratch_path(spark)
-            batch.write.parquet(path)
-            take_batch(spark.read.schema(batch.schema).parquet(path), f"{query_id}-{batch_id}")
+            with scratch_copy(batch, spark) as rows:
+                take_batch(spread(rows), f"{query_id}-{batch_id}")
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", self.progress)

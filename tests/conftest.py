@@ -3,8 +3,8 @@ from pathlib import Path
 
 import pytest
 
-from termloom.operators.joins import BROADCAST_BYTES, ROWS_PER_SALT
 from termloom.session import get_session
+from termloom.settings import BROADCAST_BYTES, HOT_KEY_ROWS
 from tests.awkward_tables import AWKWARD_TABLES
 from tests.helpers import write_tables
 
@@ -27,8 +27,8 @@ def spark():
 def spark_at_scale(spark):
     """A session that treats tiny data as huge: it broadcasts no lookup, salts keys and slices groups."""
     session = spark.newSession()
-    session.conf.set(BROADCAST_BYTES, "0")
-    session.conf.set(ROWS_PER_SALT, "2")
+    session.conf.set(BROADCAST_BYTES.name, "0")
+    session.conf.set(HOT_KEY_ROWS.name, "2")
     session.conf.set("spark.sql.shuffle.partitions", "3")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")

@@ -83,6 +83,7 @@ def test_the_dictionary_numbers_even_terms_that_have_no_weight(spark, tmp_path):
 
 def test_a_corpus_folder_keeps_odd_names_and_content(spark, tmp_path):
     kept = [("50% a+b,é.txt", "\ufeffone\r\ntwo\n"), ("%20{x}[y]?.gz", "plain"), ("é" * 127, "long")]
+    kept += [(name, "x") for name in (" lead", "trail ", "back\\slash", "new\nline", "#tab\t", "a=b", "*")]
     left_out = [("../up", "x"), ("a:b", "x"), ("..", "x"), ("", "x"), ("é" * 128, "x"), ("_a=b", "x"), ("null", None)]
     folder = tmp_path / "a folder%20"
     write_corpus_folder(frame(spark, CORPUS_SCHEMA, kept + left_out), str(folder))
