@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from termloom.functions.formats import result_line
 from termloom.operators.index_lines import import_postings, lines_for_terms
-from termloom.operators.requests import CELL_BACKEND, ROW_BACKEND, answer_requests
+from termloom.operators.joins import Lookup
+from termloom.operators.requests import CELL_BACKEND, ROW_BACKEND, answer_requests, asked_terms
 from termloom.operators.results import import_scores, malformed_counts, ranked_lists
 from termloom.operators.search import query_terms, search
 from termloom.sources.live_index import LiveIndex
@@ -84,10 +85,15 @@ def search_store(spark: SparkSession, store: str, terms: Sequence[str], limit: i
     return search(read_store(spark, store, terms).postings(), terms, limit=limit)
 
 
+def postings_for_requests(store: str, requests: DataFrame) -> DataFrame:
+    """The postings that the requests need. Writes to other terms are dropped at the scan, before any merging."""
+    return read_store(requests.sparkSession, store, Lookup(asked_terms(requests), "term")).postings()
+
+
 def answer_request_log(spark: SparkSession, requests: str, row_store: str, cell_store: str, output: str) -> DataFrame:
     """Answer a table of requests, each from the store that it names; write the answers and return them."""
     check_apart(spark, [requests, row_store, cell_store], [output])
     log = read_parquet(spark, requests, TABLES["search_requests"])
     stores = {ROW_BACKEND: row_store, CELL_BACKEND: cell_store}
-    backends = {name: read_store(spark, path).postings() for name, path in stores.items()}
+    backends = {name: postings_for_requests(path, log.where(log.backend == name)) for name, path in stores.items()}
     return write_table(answer_requests(log, backends), output)

@@ -55,7 +55,7 @@ class Searcher:
         starts = sets.where(F.col("least_postings") > 0).select("set_key", "terms", F.col("rarest_term").alias("term"))
         counts = self.lengths.table.withColumnRenamed("postings", "count")
         candidates = Lookup(starts, "term").join(self.postings if among is None else among, key_counts=counts)
-        return verify_candidates(candidates, self.postings, "set_key")
+        return self._verify(materialize(candidates))
 
     def best_hits(self, requests: DataFrame, limit: int = 10) -> DataFrame:
         """(request_id, file_name, score, rank) of each request's best hits, whatever its backend."""
@@ -63,23 +63,16 @@ class Searcher:
         best = rank_hits(self.hits(self.profile(keyed)), ["set_key"], limit)
         return per_request(keyed, best)
 
-
-def verify_candidates(candidates: DataFrame, postings: DataFrame, search: str) -> DataFrame:
-    """(`search`, file_name, score) of the candidates that hold all their terms.
-
-    A candidate is a search with its ascending `terms`, beside one of their postings. Only the other terms
-    are looked up, and a search for a single term is finished as it is.
-    """
-    candidates = materialize(candidates.select(search, "terms", "term", "file_name", "weight"))
-    is_single = F.size("terms") == 1
-    singles = candidates.where(is_single).select(search, "file_name", F.col("weight").alias("score"))
-    others = candidates.where(~is_single).select(search, "terms", "file_name", F.struct("term", "weight").alias("own"))
-    slots = query_slots(others)
-    is_own = F.col("term") == F.col("own.term")
-    own = slots.where(is_own).withColumn("weight", F.col("own.weight")).drop("own")
-    probes = Lookup(slots.where(~is_own).drop("own"), ["term", "file_name"])
-    matches = materialize(own.unionByName(probes.join(postings.select("term", "file_name", "weight"), salt_by=None)))
-    return singles.unionByName(holding_all(score_files(matches, [search])))
+    def _verify(self, candidates: DataFrame) -> DataFrame:
+        """Score the candidates, each a term set beside one posting, that hold the set's other terms too."""
+        is_single = F.size("terms") == 1
+        singles = candidates.where(is_single).select("set_key", "file_name", F.col("weight").alias("score"))
+        slots = query_slots(candidates.where(~is_single).withColumnRenamed("term", "found_under"))
+        is_found = F.col("term") == F.col("found_under")
+        found = slots.where(is_found).drop("found_under")
+        probes = Lookup(slots.where(~is_found).drop("found_under", "weight"), ["term", "file_name"])
+        matches = materialize(found.unionByName(probes.join(self.postings, salt_by=None)))
+        return singles.unionByName(holding_all(score_files(matches, ["set_key"])))
 
 
 def keyed_requests(requests: DataFrame) -> DataFrame:
@@ -118,7 +111,6 @@ def answer_requests(requests: DataFrame, backends: Mapping[str, DataFrame], limi
     """
     # Terms are qualified by their backend, so that one pass answers the requests to all stores.
     qualified = [postings.withColumn("term", _qualify(F.lit(name), "term")) for name, postings in backends.items()]
-    searcher = Searcher(reduce(DataFrame.unionByName, qualified))
     distinct = requests.select("request_id", "backend", term_set("terms").alias("terms")).distinct()
     known = F.col("backend").isin(list(backends))
     status = F.when(F.size("terms") == 0, "no_terms").when(known, "ok").otherwise("bad_backend")
@@ -128,6 +120,7 @@ def answer_requests(requests: DataFrame, backends: Mapping[str, DataFrame], limi
     )
 
     is_ok = F.col("status") == "ok"
+    searcher = Searcher(reduce(DataFrame.unionByName, qualified))
     hits = materialize(searcher.hits(searcher.profile(checked.where(is_ok))))
     names = F.array_join(collect_in_order("file_name", "rank"), " ")
     best = rank_hits(hits, ["set_key"], limit).groupBy("set_key").agg(names.alias("best_files"))

@@ -13,6 +13,7 @@ from termloom.sources.scratch import materialize
 
 MAX_DISTANCE = 2
 KEY_LENGTH = 32
+GIANT_LENGTH = 4 * KEY_LENGTH
 
 
 def suggest_terms(requested: DataFrame, known: DataFrame) -> DataFrame:
@@ -48,13 +49,28 @@ def variant_groups(dictionary: DataFrame, least_letters: int = 7) -> DataFrame:
     is_word = F.col("term").rlike(r"\A\p{L}++\z") & (F.length("term") >= least_letters)
     words = spread_for_work(dictionary.where(is_word), "term")
     words = materialize(words.select("term", "df", F.monotonically_increasing_id().alias("node")))
-    members = materialize(merge_join(words, connected_components(_single_edit_links(words)), "node").drop("node"))
+    components = connected_components(_single_edit_links(_without_lone_giants(words)))
+    members = materialize(merge_join(words, components, "node").drop("node"))
     groups = members.groupBy("component").agg(
         F.min(F.struct(-F.col("df"), "term"))["term"].alias("head_term"), F.count("*").alias("group_size")
     )
     return Lookup(groups, "component").join(members, salt_by="term").drop("component")
 
 
+def _without_lone_giants(words: DataFrame) -> DataFrame:
+    """Leave out the huge words that can't have a link, since a word's patterns cost its length squared.
+
+    One edit changes the length by at most one and leaves one end of a long word as it is.
+    """
+    length = F.length("term")
+    ends = [F.substring("term", start, KEY_LENGTH) for start in (1, -KEY_LENGTH)]
+    marks = F.array_distinct(F.array(*(F.xxhash64(end, length + more) for end in ends for more in (0, 1))))
+    marked = words.where(length >= GIANT_LENGTH - 1).select("node", F.explode(marks).alias("mark"))
+    shared = Lookup(marked.groupBy("mark").count().where(F.col("count") > 1), "mark")
+    giants = merge_join(words.where(length >= GIANT_LENGTH), shared.join(marked, salt_by="node"), "node", "left_semi")
+    return words.where(length < GIANT_LENGTH).unionByName(giants)
+
+
 def _single_edit_links(words: DataFrame) -> DataFrame:
     """Enough links (a, b) to connect all words that are one edit apart.
 

@@ -20,6 +20,9 @@ from termloom.operators.ordering import last_per_key
 CELL_KEY = ("term", "col_family", "qualifier")
 CELL_COLUMNS = (*CELL_KEY, "cell_value", "ts")
 
+# The terms to read from a store: a list, a table that may be large, or None for all.
+type Terms = Sequence[str] | Lookup | None
+
 
 @dataclass(frozen=True)
 class StoreContent:
@@ -72,16 +75,16 @@ def current_cells(writes: DataFrame) -> DataFrame:
     return last_per_key(writes, CELL_KEY, ["ts", *revision_of(writes), "cell_value"])
 
 
-def cell_content(writes: DataFrame, terms: Sequence[str] | None = None) -> StoreContent:
+def cell_content(writes: DataFrame, terms: Terms = None) -> StoreContent:
     """The content of a cell store, for `terms` or for all. Only tf and df cells are part of the index."""
     writes = for_terms(writes, terms)
     entries = current_cells(writes.where(is_tf_cell())).select("term", "qualifier", "cell_value", "ts")
     dfs = current_cells(writes.where(is_df_cell())).select("term", "cell_value", "ts")
-    counts = writes.groupBy("term").count() if terms is None else None
+    counts = None if isinstance(terms, Sequence) else writes.groupBy("term").count()
     return StoreContent(entries.toDF("term", "file_name", "tf", "ts"), dfs.toDF("term", "df", "ts"), counts)
 
 
-def row_content(writes: DataFrame, terms: Sequence[str] | None = None) -> StoreContent:
+def row_content(writes: DataFrame, terms: Terms = None) -> StoreContent:
     """The content of a row store, for `terms` or for all. The greatest revision wins, then ts, then value."""
     writes = for_terms(writes, terms)
     age = [*revision_of(writes), "ts"]
@@ -91,12 +94,14 @@ def row_content(writes: DataFrame, terms: Sequence[str] | None = None) -> StoreC
     return StoreContent(
         last_per_key(entries, ["term", "file_name"], age).drop("revision"),
         last_per_key(dfs, ["term"], age).drop("revision"),
-        writes.groupBy("term").agg(size.alias("count")) if terms is None else None,
+        None if isinstance(terms, Sequence) else writes.groupBy("term").agg(size.alias("count")),
     )
 
 
-def for_terms(rows: DataFrame, terms: Sequence[str] | None) -> DataFrame:
-    """The rows of `terms`, or all rows if that is None."""
+def for_terms(rows: DataFrame, terms: Terms) -> DataFrame:
+    """The rows of `terms`. A table too large to broadcast would cost a shuffle, so then all rows are kept."""
+    if isinstance(terms, Lookup):
+        return terms.join(rows, "left_semi") if terms.is_small else rows
     return rows if terms is None else rows.where(F.col("term").isin(list(terms)))
 
 

@@ -2,50 +2,55 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termloom.functions.scoring import sum_in_term_order
-from termloom.operators.indexing import with_df, with_weight
+from termloom.operators.indexing import with_weight
 from termloom.operators.joins import Lookup, merge_join
-from termloom.operators.ordering import last_per_key, top_rows
-from termloom.operators.requests import verify_candidates
 from termloom.operators.saved_searches import search_terms, wanted_frequencies
-from termloom.operators.search import rank_hits
+from termloom.operators.search import holding_all, rank_hits, score_files
 from termloom.sources.scratch import materialize
 
 
 def nearly_best_hits(
-    searches: DataFrame, corpus: DataFrame, limit: int = 10, depth: int = 1000, proven_share: float = 0.9
+    searches: DataFrame, corpus: DataFrame, limit: int = 10, depth: int = 200, proven_share: float = 0.9
 ) -> DataFrame:
     """(search_id, file_name, score, rank): up to `limit` true hits per search, with their exact scores.
 
     Only the files among the `depth` heaviest postings of some asked term are scored. Any other file scores
-    at most the sum of the lightest weights in those tops (Fagin, Lotem and Naor, 2003). If that proves
-    `proven_share` of a full page to be among the true best, the page stands. If not, or if the search's
-    rarest term has a short list anyway, all files of that term are scored.
+    at most the sum of the greatest weights that were left out (Fagin, Lotem and Naor, 2003). A search's page
+    stands if that proves `proven_share` of a full page to be among the true best, or if one of its lists
+    was scored whole. The remaining searches are answered exactly.
     """
-    wanted = search_terms(searches)
-    postings = with_weight(with_df(wanted_frequencies(corpus, Lookup(wanted, "term")))).drop("length", "tf")
-    tops = materialize(top_rows(postings, [F.desc("weight"), "file_name"], depth, ["term"]))
-    lightest = tops.groupBy("term", "df").agg(F.min("weight").alias("weight"))
-    bounds = merge_join(wanted, lightest, "term").groupBy("search_id", "asked").agg(
-        F.sort_array(F.collect_list("term")).alias("terms"),
-        sum_in_term_order().alias("bound"),
-        F.min(F.struct("df", "term")).alias("rarest"),
-    )
-    bounds = materialize(bounds.where(F.size("terms") == F.col("asked")))
-
-    def best_among(starts: DataFrame, files: DataFrame) -> DataFrame:
-        candidates = last_per_key(Lookup(starts, "term").join(files), ["search_id", "file_name"], ["term"])
-        return rank_hits(verify_candidates(candidates, postings, "search_id"), ["search_id"], limit)
-
-    long_lists = bounds.where(F.col("rarest.df") > depth)
-    pages = materialize(best_among(long_lists.select("search_id", "terms", F.explode("terms").alias("term")), tops))
-    proof = merge_join(pages, bounds, "search_id").groupBy("search_id").agg(
-        F.count("*").alias("rows"), F.count_if(F.col("score") >= F.col("bound")).alias("proven")
-    )
-    settled = proof.where((F.col("rows") == limit) & (F.col("proven") >= math.ceil(proven_share * limit)))
-    settled = Lookup(settled.select("search_id"), "search_id")
-    others = settled.join(bounds, "left_anti", salt_by=None).select("search_id", "terms", "rarest.term")
-    return settled.join(pages, "left_semi", salt_by=None).unionByName(best_among(others, postings))
+    wanted = Lookup(search_terms(searches), "term")
+    frequencies = wanted_frequencies(corpus, wanted)
+    cuts = Lookup(_cuts(frequencies, depth), "term")
+    postings = with_weight(cuts.join(frequencies))
+
+    def best(asked: Lookup, among: DataFrame) -> DataFrame:
+        return rank_hits(holding_all(score_files(asked.join(among), ["search_id"])), ["search_id"], limit)
+
+    heavy = postings.where(F.col("tf") > F.coalesce("cut", F.lit(0)))
+    promising = Lookup(heavy.select("file_name").distinct(), "file_name")
+    pages = materialize(best(wanted, promising.join(postings, "left_semi", salt_by=None)))
+
+    left_out = cuts.join(wanted.table, salt_by=None).withColumn("weight", F.col("cut") / F.col("df")).dropna()
+    bounds = left_out.groupBy("search_id", "asked")
+    bounds = bounds.agg(F.count("*").alias("matched"), sum_in_term_order().alias("bound"))
+    proof = merge_join(holding_all(bounds), pages, "search_id", "left").groupBy("search_id")
+    proof = proof.agg(F.count("score").alias("rows"), F.count_if(F.col("score") >= F.col("bound")).alias("proven"))
+    unproven = proof.where((F.col("rows") < limit) | (F.col("proven") < math.ceil(proven_share * limit)))
+    again = Lookup(merge_join(wanted.table, unproven, "search_id", "left_semi"), "term")
+    return again.by("search_id").join(pages, "left_anti", salt_by=None).unionByName(best(again, postings))
+
+
+def _cuts(frequencies: DataFrame, depth: int) -> DataFrame:
+    """(term, df, cut): the greatest tf beyond a term's `depth` heaviest postings; null if it has no more.
+
+    It is read off a histogram of tf values, so no list is sorted.
+    """
+    histogram = frequencies.groupBy("term", "tf").count()
+    reached = histogram.withColumn("reached", F.sum("count").over(Window.partitionBy("term").orderBy(F.desc("tf"))))
+    cut = F.max(F.when(F.col("reached") > depth, F.col("tf")))
+    return reached.groupBy("term").agg(F.sum("count").alias("df"), cut.alias("cut"))

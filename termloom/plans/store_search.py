@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.functions.formats import BLANK_TERM, DF_FAMILY, TF_FAMILY
-from termloom.jobs.searching import answer_request_log, search_store
+from termloom.jobs.searching import answer_request_log, postings_for_requests, search_store
 from termloom.operators.joins import merge_join
 from termloom.operators.posting_lists import best_files, list_lengths
 from termloom.operators.requests import requested_terms, requests_without_hits
@@ -153,7 +153,8 @@ FROM search_requests LEFT JOIN answers USING (request_id)"""
 
 def zero_hit_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests that find nothing in the cell store, and why."""
-    return requests_without_hits(read_table(spark, data_dir, "search_requests"), cells_to_postings(spark, data_dir))
+    requests = read_table(spark, data_dir, "search_requests")
+    return requests_without_hits(requests, postings_for_requests(table_path(data_dir, "term_cells"), requests))
 
 
 ZERO_HIT_SEARCHES_SQL = f"""

@@ -13,6 +13,9 @@ SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Iterative jobs checkpoint at every step; Spark drops the checkpoints that are no longer in use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams and iterations repeat their plans, whose compiled code the default cache of 100 would not keep.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Streams remember every id that they have seen, which is too much for the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

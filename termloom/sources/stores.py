@@ -13,6 +13,7 @@ from termloom.operators.store_content import (
     CELL_COLUMNS,
     CELL_KEY,
     StoreContent,
+    Terms,
     cell_content,
     current_cells,
     for_terms,
@@ -114,12 +115,13 @@ def read_cells(
     return current_cells(writes).select(*CELL_COLUMNS)
 
 
-def read_store(spark: SparkSession, path: str, terms: Sequence[str] | None = None) -> StoreContent:
-    """The content of a store of either kind, for `terms` or for all."""
+def read_store(spark: SparkSession, path: str, terms: Terms = None) -> StoreContent:
+    """The content of a store of either kind, for at least `terms`."""
+    listed = terms if isinstance(terms, Sequence) else None
     if CellStore.exists(spark, path):
-        return cell_content(CellStore(spark, path).read(terms), terms)
+        return cell_content(CellStore(spark, path).read(listed), terms)
     if RowStore.exists(spark, path):
-        return row_content(RowStore(spark, path).read(terms), terms)
+        return row_content(RowStore(spark, path).read(listed), terms)
     writes = spark.read.parquet(str(Location(spark, path).require()))
     if "entries" in writes.columns:
         return row_content(as_table(writes, TABLES["term_rows"]), terms)

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from termloom.operators.indexing import corpus_vectors
+from termloom.operators.requests import estimate_hit_counts
 from termloom.operators.similarity import similar_files
 from termloom.operators.sketches import frequent_terms
 from termloom.operators.top_hits import nearly_best_hits
@@ -86,12 +87,12 @@ def test_hit_counts_of_lists_far_longer_than_the_sample(spark):
     holders = numbers.withColumn("divisor", F.explode(F.lit([2, 3, 4, 5]))).where(F.col("id") % F.col("divisor") == 0)
     postings = holders.select(F.col("divisor").cast("string").alias("term"), "file_name", F.lit(1.0).alias("weight"))
     asked = [(6, ["2", "3"]), (4, ["4", "2"]), (30, ["2", "3", "5"]), (5, ["5"])]
-    estimated = estimates.estimate_hit_counts(frame(spark, "request_id bigint, terms array<string>", asked), postings)
+    estimated = estimate_hit_counts(frame(spark, "request_id bigint, terms array<string>", asked), postings)
     for multiple, least, estimate in rows(estimated):
         assert estimate <= least and abs(estimate - 60_000 / multiple) <= 0.05 * least
 
 
-@pytest.mark.parametrize("depth", [12, 60, 1000])
+@pytest.mark.parametrize("depth", [3, 12, 60, 1000])
 def test_nearly_best_hits(spark, medium_dir, depth):
     hits = sql_rows(medium_dir, f"WITH {HITS_CTES} SELECT * FROM hits ORDER BY rank")
     bars = {search: score for search, _, score, rank in hits if rank <= 10}

@@ -7,11 +7,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from termloom.jobs.searching import postings_for_requests
 from termloom.operators.indexing import term_frequencies
 from termloom.operators.joins import Lookup
 from termloom.operators.ordering import in_order, join_in_order, last_per_key, rank_rows, top_rows
 from termloom.plans.store_search import multi_term_lookup
 from termloom.sources.scratch import SHARED_FOLDER_SETTING, scratch_path, shared_folder
+from termloom.sources.tables import read_table, table_path
 from tests.helpers import frame, plan_of, rows
 
 
@@ -102,6 +104,13 @@ def test_a_lookup_in_a_table_of_writes_reaches_the_scan(spark, small_dir):
     assert re.search(r"PushedFilters: \[[^\n]*In\(term", plan_of(multi_term_lookup(spark, small_dir)))
 
 
+def test_terms_that_nobody_requests_are_dropped_before_any_shuffle(spark, small_dir):
+    requests = read_table(spark, small_dir, "search_requests")
+    postings = postings_for_requests(table_path(small_dir, "term_cells"), requests)
+    below_the_filter = plan_of(postings).split("LeftSemi", 1)[1].split("FileScan", 1)[0]
+    assert "Exchange" not in below_the_filter
+
+
 def test_scratch_paths_lie_in_the_folder_that_the_session_names(spark):
     named = spark.conf.get(SHARED_FOLDER_SETTING, None) or shared_folder(spark)
     assert named.rstrip("/") in scratch_path(spark) != scratch_path(spark)

@@ -4,7 +4,7 @@ import random
 from itertools import combinations
 
 from termloom.operators.components import connected_components
-from termloom.operators.spelling import suggest_terms, variant_groups
+from termloom.operators.spelling import GIANT_LENGTH, suggest_terms, variant_groups
 from tests.helpers import frame, rows
 
 LETTERS = "aé𠀡"
@@ -51,7 +51,8 @@ def test_suggestions_equal_brute_force_for_short_and_huge_words(spark):
 
 def test_variant_groups_equal_brute_force(spark):
     chance = random.Random(2)
-    roots = ["".join(chance.choices(LETTERS, k=length)) for length in (7, 7, 9, 63, 64, 65)]
+    lengths = (7, 7, 9, 27, 63, 64, 65, GIANT_LENGTH - 1, GIANT_LENGTH)
+    roots = ["".join(chance.choices(LETTERS, k=length)) for length in lengths]
     df = {misspelt(chance, root, chance.randint(0, 2)): chance.randint(1, 3) for root in roots * 12}
     words = [word for word in df if len(word) >= 7]
     groups = groups_of(pair for pair in combinations(words, 2) if distance(*pair) == 1)
@@ -60,6 +61,11 @@ def test_variant_groups_equal_brute_force(spark):
     assert rows(variant_groups(frame(spark, "term string, df bigint", df.items()))) == sorted(expected)
 
 
+def test_a_lone_word_of_a_million_letters_costs_little(spark):
+    dictionary = frame(spark, "term string, df bigint", [("ab" * 500_000, 1), ("spelling", 2), ("spellings", 1)])
+    assert rows(variant_groups(dictionary)) == [("spelling", 2, "spelling", 2), ("spellings", 1, "spelling", 2)]
+
+
 def test_components_of_a_long_chain_a_star_and_pairs(spark):
     links = [*((n, n + 1) for n in range(300)), *((1000, n) for n in range(1001, 1100)), (-1, -2), (-2, -1), (-3, -4)]
     found = {}
