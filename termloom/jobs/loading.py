@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from termloom.operators.index_lines import check_lines, counted_lines, decode_lines, malformed_lines
 from termloom.operators.joins import merge_join
+from termloom.scratch import materialize
 from termloom.sources.outputs import check_apart
-from termloom.sources.scratch import materialize
 from termloom.sources.segments import SegmentedTable
 from termloom.sources.stores import CellStore, RowStore, Store
 from termloom.sources.text_folders import as_paths, read_index_lines

@@ -13,9 +13,9 @@ from termloom.operators.joins import Lookup
 from termloom.operators.requests import CELL_BACKEND, ROW_BACKEND, answer_requests, asked_terms
 from termloom.operators.results import import_scores, malformed_counts, ranked_lists
 from termloom.operators.search import query_terms, search
+from termloom.scratch import materialize
 from termloom.sources.live_index import LiveIndex
 from termloom.sources.outputs import check_apart, write_lines, write_table
-from termloom.sources.scratch import materialize
 from termloom.sources.stores import read_store
 from termloom.sources.tables import TABLES, read_parquet
 from termloom.sources.text_folders import as_paths, read_index_lines, read_result_lines

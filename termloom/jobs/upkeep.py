@@ -12,8 +12,8 @@ from termloom.jobs.indexing import quarantine_beside
 from termloom.operators.indexing import format_index_folders
 from termloom.operators.store_content import row_content
 from termloom.operators.store_upkeep import cell_versions, purge_files, repair_df
+from termloom.scratch import materialize
 from termloom.sources.outputs import check_apart, write_lines, write_table
-from termloom.sources.scratch import materialize
 from termloom.sources.stores import CellStore, read_cell_writes, read_row_writes, read_store
 from termloom.sources.tables import TABLES, read_parquet
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from termloom.functions.text import term_counts, terms_of
 from termloom.operators.joins import Lookup
-from termloom.sources.scratch import materialize
+from termloom.scratch import materialize
 
 # Every file counts as holding this term once. Its row in the model is the categories' prior.
 PRIOR = ""

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.operators.joins import Lookup
-from termloom.sources.scratch import materialize
+from termloom.scratch import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from termloom.operators.joins import merge_join
 from termloom.operators.ordering import top_rows
 from termloom.operators.search import rank_hits
-from termloom.sources.scratch import materialize
+from termloom.scratch import materialize
 
 
 def ranking_quality(

@@ -12,7 +12,7 @@ from termloom.operators.joins import Lookup, merge_join
 from termloom.operators.ordering import top_rows
 from termloom.operators.saved_searches import search_terms
 from termloom.operators.search import query_terms
-from termloom.sources.scratch import materialize
+from termloom.scratch import materialize
 
 
 def related_terms(terms: DataFrame, corpus: DataFrame, limit: int = 10, least_shared: int = 2) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from termloom.functions.formats import is_blank, line_df, line_entries, line_fault, line_term
 from termloom.operators.indexing import with_df, with_weight
 from termloom.operators.joins import Lookup
-from termloom.sources.scratch import materialize
+from termloom.scratch import materialize
 
 
 def keyed_lines(lines: DataFrame) -> DataFrame:

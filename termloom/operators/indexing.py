@@ -16,7 +16,7 @@ from termloom.functions.scoring import comparable, log_weight, ratio_weight
 from termloom.functions.text import TERM_PATTERN, term_counts, term_positions, terms_among, terms_of
 from termloom.operators.joins import Lookup
 from termloom.operators.ordering import in_order, join_in_order, last_per_key, rank_rows, top_rows
-from termloom.sources.scratch import materialize
+from termloom.scratch import materialize
 
 
 class PrunedIndex(NamedTuple):
@@ -52,9 +52,15 @@ def document_frequencies(frequencies: DataFrame) -> DataFrame:
     return frequencies.groupBy("term").agg(F.count("*").alias("df"))
 
 
-def with_df(frequencies: DataFrame) -> DataFrame:
-    """Add each term's df. The input is read twice, so it should be stored or cheap."""
-    return join_dictionary(frequencies, document_frequencies(frequencies))
+def with_df(frequencies: DataFrame, only: Sequence[str] | None = None) -> DataFrame:
+    """Add each term's df. The input is read twice, so it should be stored or cheap.
+
+    With `only`, just those terms are kept, and their few counts are broadcast without being measured.
+    """
+    if only is None:
+        return join_dictionary(frequencies, document_frequencies(frequencies))
+    listed = frequencies.where(F.col("term").isin(list(only)))
+    return listed.join(F.broadcast(document_frequencies(listed)), "term")
 
 
 def join_dictionary(frequencies: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -66,7 +72,7 @@ def join_dictionary(frequencies: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 def corpus_postings(corpus: DataFrame, only: Sequence[str] | None = None) -> DataFrame:
     """(term, file_name, tf, df). Leaving out terms with `only` changes no count of the others."""
-    return with_df(stored_frequencies(corpus, only))
+    return with_df(stored_frequencies(corpus, only), only)
 
 
 def with_weight(postings: DataFrame) -> DataFrame:

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, NumericType, StringType, StructType
 
+from termloom.scratch import materialize
 from termloom.settings import BROADCAST_BYTES, HOT_KEY_ROWS
-from termloom.sources.scratch import materialize
 
 HOT_KEYS_PER_TASK = 4
 

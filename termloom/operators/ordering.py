@@ -16,8 +16,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from termloom.functions.arrays import as_column, collect_in_order
 from termloom.operators.joins import Lookup
+from termloom.scratch import materialize
 from termloom.settings import HOT_KEY_ROWS
-from termloom.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 

@@ -18,7 +18,7 @@ from termloom.operators.joins import Lookup, merge_join
 from termloom.operators.ordering import top_rows
 from termloom.operators.posting_lists import list_lengths
 from termloom.operators.search import holding_all, query_slots, rank_hits, score_files
-from termloom.sources.scratch import materialize
+from termloom.scratch import materialize
 
 # The names by which a request asks for the row store and for the cell store.
 ROW_BACKEND = "hbase"

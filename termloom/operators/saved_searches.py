@@ -24,7 +24,7 @@ from termloom.operators.indexing import (
 from termloom.operators.joins import Lookup, merge_join
 from termloom.operators.ordering import top_rows
 from termloom.operators.search import best_first, holding_all, query_slots, rank_hits, score_files
-from termloom.sources.scratch import materialize
+from termloom.scratch import materialize
 
 FACETS = ["origin", "category", "month"]
 NO_VALUE = "(none)"

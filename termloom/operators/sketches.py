@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from termloom.functions.text import terms_of
 from termloom.operators.joins import Lookup
 from termloom.operators.saved_searches import NO_VALUE
-from termloom.sources.scratch import materialize
+from termloom.scratch import materialize
 
 # 2**14 registers give a standard error of 0.8%.
 HLL_LOG_REGISTERS = 14

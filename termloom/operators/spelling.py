@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from termloom.operators.components import connected_components
 from termloom.operators.joins import Lookup, merge_join, spread_for_work
-from termloom.sources.scratch import materialize
+from termloom.scratch import materialize
 
 MAX_DISTANCE = 2
 KEY_LENGTH = 32

@@ -20,7 +20,7 @@ from termloom.operators.store_content import (
     is_tf_cell,
     revision_of,
 )
-from termloom.sources.scratch import materialize
+from termloom.scratch import materialize
 
 LONGEST_LOAD_MILLIS = 3_600_000
 

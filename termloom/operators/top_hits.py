@@ -10,7 +10,7 @@ from termloom.operators.indexing import with_weight
 from termloom.operators.joins import Lookup, merge_join
 from termloom.operators.saved_searches import search_terms, wanted_frequencies
 from termloom.operators.search import holding_all, rank_hits, score_files
-from termloom.sources.scratch import materialize
+from termloom.scratch import materialize
 
 
 def nearly_best_hits(

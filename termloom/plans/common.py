@@ -48,6 +48,8 @@ SCORE = "list_reduce(list(tf / df ORDER BY term), lambda total, weight: total +
 
 CORPUS_CTES = corpus_ctes("corpus_files")
 
+DOCUMENT_CTES = corpus_ctes("(SELECT doc_id AS file_name, text AS body FROM documents)")
+
 VECTOR_CTES = f"""{CORPUS_CTES},
 log_weights AS (SELECT *, tf * ln((SELECT count(*) FROM corpus_files) / df) AS weight FROM postings),
 vectors AS (
@@ -125,6 +127,6 @@ row_cells AS (
     UNION ALL SELECT term, 'df', 'value', df, ts FROM row_dfs),
 row_postings AS (
     SELECT * FROM (
-        SELECT term, file_name, {number_sql("e.tf")} AS tf, {number_sql("d.df")} AS df
+        SELECT term, file_name, e.tf AS tf_text, d.df AS df_text, {number_sql("e.tf")} AS tf, {number_sql("d.df")} AS df
         FROM row_entries e JOIN row_dfs d USING (term))
     WHERE tf IS NOT NULL AND df > 0)"""

@@ -8,12 +8,12 @@ from termloom.jobs.indexing import build_index, build_live_index, build_weights,
 from termloom.operators import indexing
 from termloom.operators.ordering import rank_rows
 from termloom.operators.spelling import variant_groups
-from termloom.plans.common import CORPUS_CTES, VECTOR_CTES, corpus_ctes
-from termloom.sources.corpus import read_corpus, read_corpus_folder, write_corpus_folder
+from termloom.plans.common import CORPUS_CTES, DOCUMENT_CTES, VECTOR_CTES, corpus_ctes
+from termloom.scratch import scratch_path
+from termloom.sources.corpus import as_corpus, read_corpus, read_corpus_folder, write_corpus_folder
 from termloom.sources.outputs import write_table
-from termloom.sources.scratch import scratch_path
 from termloom.sources.stores import PositionalIndex
-from termloom.sources.tables import table_path
+from termloom.sources.tables import read_table, table_path
 from termloom.sources.text_folders import read_index_lines
 
 FITTING_FILES_SQL = r"(SELECT * FROM corpus_files WHERE regexp_full_match(file_name, '[^, \t\r\n\f]+'))"
@@ -97,6 +97,16 @@ def build_term_weights(spark: SparkSession, data_dir: str, output: str | None =
 BUILD_TERM_WEIGHTS_SQL = f"WITH {CORPUS_CTES} SELECT *, tf / df AS weight FROM postings"
 
 
+def document_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weight tf / df of every term in any table of ids and texts, here `documents`."""
+    corpus = as_corpus(read_table(spark, data_dir, "documents"), "doc_id", "text")
+    return indexing.with_weight(indexing.corpus_postings(corpus)).withColumnRenamed("file_name", "doc_id")
+
+
+DOCUMENT_WEIGHTS_SQL = f"""
+WITH {DOCUMENT_CTES} SELECT term, file_name AS doc_id, tf, df, tf / df AS weight FROM postings"""
+
+
 def log_term_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weight tf * ln(N / df) of every term in every file."""
     return indexing.log_weights(_corpus(spark, data_dir))

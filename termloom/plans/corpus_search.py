@@ -14,11 +14,11 @@ from termloom.operators.similarity import most_alike, newest_per_origin
 from termloom.plans.common import (
     ASKED_CTE,
     CORPUS_CTES,
+    DOCUMENT_CTES,
     HITS_CTES,
     SCORE,
     STANDARD_QUERY,
     VECTOR_CTES,
-    corpus_ctes,
     standard_search_sql,
 )
 from termloom.sources.corpus import as_corpus
@@ -44,7 +44,7 @@ def search_documents(spark: SparkSession, data_dir: str, terms: Sequence[str] =
 
 
 SEARCH_DOCUMENTS_SQL = f"""
-WITH {corpus_ctes("(SELECT doc_id AS file_name, text AS body FROM documents)")}
+WITH {DOCUMENT_CTES}
 SELECT file_name AS doc_id, {SCORE} AS score, row_number() OVER (ORDER BY score DESC, file_name) AS rank
 FROM postings WHERE term IN ('thble', 'thing') GROUP BY file_name HAVING count(*) = 2"""
 

@@ -10,8 +10,8 @@ from termloom.operators import index_lines
 from termloom.operators.requests import asked_terms
 from termloom.operators.search import find_hits, match_query, score_files
 from termloom.plans.common import LINE_CTES, SCORE, STANDARD_QUERY
+from termloom.scratch import materialize, scratch_path
 from termloom.sources.outputs import write_lines, write_table
-from termloom.sources.scratch import materialize, scratch_path
 from termloom.sources.tables import read_table, table_path
 from termloom.sources.text_folders import read_index_lines
 

@@ -9,8 +9,8 @@ from termloom.jobs.searching import sort_saved_results
 from termloom.operators.results import import_scores
 from termloom.operators.search import find_hits, narrow, rank_hits
 from termloom.plans.common import CELL_CTES, SCORES_CTE, STANDARD_QUERY, standard_search_sql
+from termloom.scratch import scratch_path
 from termloom.sources.outputs import write_lines
-from termloom.sources.scratch import scratch_path
 from termloom.sources.stores import read_store
 from termloom.sources.tables import table_path
 from termloom.sources.text_folders import read_result_lines

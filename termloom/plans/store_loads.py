@@ -17,7 +17,7 @@ from termloom.plans.common import (
     standard_search_sql,
 )
 from termloom.plans.corpus import FITTING_FILES_SQL
-from termloom.sources.scratch import scratch_path
+from termloom.scratch import scratch_path
 from termloom.sources.stores import CellStore, RowStore, read_cells, read_store
 from termloom.sources.tables import read_table, table_path
 

@@ -22,7 +22,7 @@ from termloom.plans.common import (
     cell_ctes,
     standard_search_sql,
 )
-from termloom.sources.scratch import scratch_path
+from termloom.scratch import scratch_path
 from termloom.sources.stores import read_cell_writes, read_cells, read_store
 from termloom.sources.tables import read_table, table_path
 
@@ -64,7 +64,7 @@ def rows_to_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return row_content(read_table(spark, data_dir, "term_rows")).postings()
 
 
-ROWS_TO_POSTINGS_SQL = f"WITH {ROW_CTES} SELECT *, tf / df AS weight FROM row_postings"
+ROWS_TO_POSTINGS_SQL = f"WITH {ROW_CTES} SELECT term, file_name, tf, df, tf / df AS weight FROM row_postings"
 
 
 def search_row_store(spark: SparkSession, data_dir: str, terms: Sequence[str] = STANDARD_QUERY) -> DataFrame:

@@ -8,8 +8,8 @@ from termloom.operators.posting_lists import length_profile, skip_blocks
 from termloom.operators.store_content import cell_content, row_content, rows_as_cells
 from termloom.operators.store_upkeep import differences, reload_outcomes, stale_cells
 from termloom.plans.common import CELL_CTES, LINE_CTES, ROW_CTES, number_sql
+from termloom.scratch import scratch_path
 from termloom.sources.outputs import write_table
-from termloom.sources.scratch import scratch_path
 from termloom.sources.stores import read_cells
 from termloom.sources.tables import read_table, table_path
 
@@ -111,16 +111,25 @@ def export_store_to_index(spark: SparkSession, data_dir: str, output: str | None
     return export_store(spark, table_path(data_dir, "term_cells"), output or scratch_path(spark))
 
 
-EXPORT_STORE_TO_INDEX_SQL = rf"""
-WITH {CELL_CTES}
+_EXPORT_SQL = r"""
 SELECT folder_no, term, if(term = ' ', '', term) || chr(9)
     || string_agg(file_name || '-' || tf_text, ',' ORDER BY file_name) || ',' || df_text AS index_line
 FROM (
     SELECT *, (row_number() OVER (PARTITION BY term ORDER BY file_name) + 9999) // 10000 AS folder_no
-    FROM cell_postings
+    FROM {postings}
     WHERE regexp_full_match(term, ' |[^ \t\r\n\f]+') AND regexp_full_match(file_name, '[^, \t\r\n\f]+'))
 GROUP BY folder_no, term, df_text"""
 
+EXPORT_STORE_TO_INDEX_SQL = f"WITH {CELL_CTES} {_EXPORT_SQL.format(postings='cell_postings')}"
+
+
+def export_rows_to_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Dump the row store in the same way."""
+    return export_store(spark, table_path(data_dir, "term_rows"), output or scratch_path(spark))
+
+
+EXPORT_ROWS_TO_INDEX_SQL = f"WITH {ROW_CTES} {_EXPORT_SQL.format(postings='row_postings')}"
+
 
 def posting_blocks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the cell store's posting lists as blocks of 128, and return the blocks' summaries."""

@@ -13,8 +13,8 @@ from termloom.plans.common import (
     corpus_ctes,
     terms_sql,
 )
+from termloom.scratch import scratch_path
 from termloom.sources.live_index import LiveIndex
-from termloom.sources.scratch import scratch_path
 from termloom.sources.stores import read_cells
 from termloom.sources.tables import read_table, table_path
 from termloom.streaming import jobs
@@ -30,7 +30,10 @@ def stream_index_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postings of an index that a stream of added, edited and removed files has kept current."""
     output = scratch_path(spark)
     jobs.follow_changes(spark, _feed(spark, data_dir, "corpus_changes"), output).awaitTermination()
-    return LiveIndex(spark, output).postings().select("term", "file_name", "tf", "df", "change_id")
+    index = LiveIndex(spark, output)
+    # A backfill replaces many files at once, so their outdated postings are dropped right away.
+    index.compact()
+    return index.postings().select("term", "file_name", "tf", "df", "change_id")
 
 
 STREAM_INDEX_UPDATES_SQL = f"""

@@ -1 +1 @@
-"""Readers and writers: tables, text folders, the keyed stores and the shared scratch folder."""
+"""Readers and writers: tables, text folders, the keyed stores and the live index."""

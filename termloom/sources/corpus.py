@@ -1,5 +1,6 @@
 """A corpus, (file_name, body), from a folder of text files or from a table; and back to a folder."""
 
+import os
 import uuid
 from collections.abc import Iterator
 from urllib.parse import quote
@@ -37,6 +38,7 @@ def read_corpus_folder(spark: SparkSession, path: str) -> DataFrame:
     folder = Location(spark, path).require()
     if folder.is_file():
         raise NotADirectoryError(f"{folder} is not a folder")
+    _require_readable_names(str(folder), spark._jvm.java.lang.System.getProperty("sun.jnu.encoding"))
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(folder))
     corpus = files.select(
         F.substr("path", F.lit(len(str(folder)) + 2)).alias("file_name"),
@@ -70,3 +72,11 @@ def write_corpus_folder(corpus: DataFrame, path: str) -> None:
     legal = name.rlike(r"\A[^/:\x00]+\z") & (F.octet_length(name) <= MAX_NAME_BYTES) & ~name.isin(".", "..")
     files = corpus.where(legal).select("file_name", F.col("body").cast("binary"))
     files.mapInArrow(write_files, "file_name string").write.format("noop").mode("append").save()
+
+
+def _require_readable_names(folder: str, jvm_encoding: str) -> None:
+    """A JVM that was started without a UTF-8 locale silently leaves local files with non-ASCII names out."""
+    if folder.startswith("file:") and jvm_encoding != "UTF-8":
+        for _, folders, files in os.walk(folder.removeprefix("file:")):
+            if not all(name.isascii() for name in folders + files):
+                raise ValueError(f"{folder} has non-ASCII file names; start Spark with LC_ALL=C.UTF-8 to read them")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from termloom.operators.indexing import deciding_changes, term_frequencies, with_df, with_weight
 from termloom.operators.joins import Lookup, merge_join
 from termloom.operators.ordering import last_per_key
-from termloom.sources.scratch import materialize
+from termloom.scratch import materialize
 from termloom.sources.segments import TermTable
 
 VERSIONS_BUCKET = -1
@@ -45,14 +45,15 @@ class LiveIndex(TermTable):
 
     def versions(self, files: Lookup | None = None) -> DataFrame:
         """(file_name, changed_at, change_id): the last change applied to each file, or to each of `files`."""
-        rows = self._scan_buckets().where(F.col("bucket") == VERSIONS_BUCKET).select("file_name", *VERSION)
+        rows = self._read_buckets([VERSIONS_BUCKET]).select("file_name", *VERSION)
         if files is not None:
             rows = files.join(rows, "left_semi", salt_by=None)
         return last_per_key(rows, ["file_name"], VERSION)
 
     def postings(self, terms: Sequence[str] | None = None) -> DataFrame:
         """(term, file_name, tf, change_id, df, weight), for `terms` or for all."""
-        return with_weight(with_df(materialize(self._current(terms).drop("changed_at"))))
+        current = self._current(terms).drop("changed_at")
+        return with_weight(with_df(materialize(current)) if terms is None else with_df(current, terms))
 
     def compact(self) -> None:
         self.replace(self._current(None).unionByName(self.versions(), allowMissingColumns=True))

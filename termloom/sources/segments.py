@@ -69,13 +69,13 @@ class SegmentedTable:
 
     def read(self) -> DataFrame:
         """The rows of the live segments."""
-        return self._scan(self.schema)
+        return self._scan([segment.folder for segment in self.live_segments()])
 
-    def _scan(self, schema: str) -> DataFrame:
-        folders = [f"{self.path}/{segment.folder}" for segment in self.live_segments()]
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).drop("segment")
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).drop("segment", "bucket")
 
     def _write(self, rows: DataFrame, label: str) -> None:
         writer = self._writer(require_columns(rows, self.schema))
@@ -126,14 +126,16 @@ class TermTable(SegmentedTable):
 
     def read(self, terms: Sequence[str] | None = None) -> DataFrame:
         """The rows of `terms`, or all rows."""
-        rows = self._scan_buckets()
-        if terms is not None:
-            buckets = [self._bucket(F.lit(term)) for term in terms]
-            rows = rows.where(F.col("bucket").isin(buckets) & F.col("term").isin(list(terms)))
-        return rows.drop("bucket")
-
-    def _scan_buckets(self) -> DataFrame:
-        return self._scan(f"{self.schema}, bucket int")
+        if terms is None:
+            return super().read()
+        listed = self.spark.range(0, 1, 1, 1).select(F.array(*(self._bucket(F.lit(term)) for term in terms)))
+        return self._read_buckets(listed.collect()[0][0]).where(F.col("term").isin(list(terms)))
+
+    def _read_buckets(self, buckets: Sequence[int]) -> DataFrame:
+        """The rows of some buckets. The files of the others aren't even listed."""
+        live = {segment.folder for segment in self.live_segments()}
+        folders = (folder for bucket in set(buckets) for folder in self.location.glob(f"segment=*/bucket={bucket}"))
+        return self._scan([folder for folder in folders if folder.split("/")[0] in live])
 
     def _bucket(self, term: Column) -> Column:
         return F.pmod(F.xxhash64(term), F.lit(self.buckets)).cast("int")

@@ -11,8 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from termloom.scratch import scratch_copy
 from termloom.sources.outputs import write_table
-from termloom.sources.scratch import scratch_copy
 from termloom.sources.tables import TABLES, spread
 
 

@@ -13,8 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 from termloom.operators.index_lines import check_lines, decode_lines, malformed_lines, sound_lines
 from termloom.operators.requests import Searcher
 from termloom.operators.saved_searches import StandingSearches
+from termloom.scratch import materialize
 from termloom.sources.live_index import LiveIndex
-from termloom.sources.scratch import materialize
 from termloom.sources.segments import SegmentedTable
 from termloom.sources.stores import CellStore, read_store
 from termloom.sources.tables import TABLES, read_parquet

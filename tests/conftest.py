@@ -15,6 +15,7 @@ def spark():
         "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "8g",
+        "spark.default.parallelism": "3",
         "spark.buffer.pageSize": "1m",
         "spark.ui.showConsoleProgress": "false",
     }

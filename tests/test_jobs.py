@@ -95,6 +95,18 @@ def test_a_corpus_folder_keeps_odd_names_and_content(spark, tmp_path):
     assert rows(read_corpus_folder(spark, str(folder))) == sorted(expected)
 
 
+def test_names_that_the_jvm_would_skip_are_refused(spark, corpus, tmp_path):
+    system = spark._jvm.java.lang.System
+    actual = system.setProperty("sun.jnu.encoding", "ANSI_X3.4-1968")
+    try:
+        assert not read_corpus_folder(spark, corpus).isEmpty()
+        (tmp_path / "corpus" / "für.txt").write_text("zip")
+        with pytest.raises(ValueError, match="LC_ALL"):
+            read_corpus_folder(spark, corpus)
+    finally:
+        system.setProperty("sun.jnu.encoding", actual)
+
+
 def test_index_folders_of_one_instant_stay_separate_loads(spark, tmp_path):
     folders = [write_text_folder(tmp_path / name, [f"zip\t{name}-1,1"]) for name in ("first", "second")]
     for folder in folders:

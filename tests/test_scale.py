@@ -12,7 +12,7 @@ from termloom.operators.indexing import term_frequencies
 from termloom.operators.joins import Lookup
 from termloom.operators.ordering import in_order, join_in_order, last_per_key, rank_rows, top_rows
 from termloom.plans.store_search import multi_term_lookup
-from termloom.sources.scratch import SHARED_FOLDER_SETTING, scratch_path, shared_folder
+from termloom.scratch import SHARED_FOLDER_SETTING, scratch_path, shared_folder
 from termloom.sources.tables import read_table, table_path
 from tests.helpers import frame, plan_of, rows
 

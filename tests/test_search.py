@@ -13,7 +13,7 @@ from termloom.operators.positional import search_by_proximity, search_phrases
 from termloom.operators.requests import Searcher, requests_without_hits
 from termloom.operators.saved_searches import all_terms_hits
 from termloom.operators.search import find_hits, narrow, search, search_corpus
-from termloom.sources.scratch import materialize
+from termloom.scratch import materialize
 from tests.helpers import CORPUS_SCHEMA, SMALL_INDEX, frame, plain_terms, rows
 
 WORDS = ["00", "ka", "lo", "mi", "nu", "po", "ra", "zip"]

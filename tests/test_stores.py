@@ -61,8 +61,9 @@ def test_loading_a_text_folder_quarantines_bad_lines_and_allows_pruned_lookups(s
     assert store.buckets == 5
     assert set(rows(store.quarantine.read(), "raw_line", "reason")) == {("cut\ta.txt-1,b.t", "bad_df")}
     assert stored(store, ["für", "unknown"]) == [("für", "e.txt", "1", "1")]
-    plan = plan_of(store.read(["zip"]))
-    assert re.search(r"PartitionFilters: \[[^\]]*bucket#\d+ = \d", plan) and "EqualTo(term,zip)" in plan
+    lookup = store.read(["zip"])
+    assert len({re.search(r"bucket=\d+", file)[0] for file in lookup.inputFiles()}) == 1
+    assert len(lookup.inputFiles()) < len(store.read().inputFiles()) and "EqualTo(term,zip)" in plan_of(lookup)
 
 
 @pytest.mark.parametrize("job", [load_rows, load_cells])
