@@ -45,7 +45,7 @@ class LiveIndex(TermTable):
 
     def versions(self, files: Lookup | None = None) -> DataFrame:
         """(file_name, changed_at, change_id): the last change applied to each file, or to each of `files`."""
-        rows = self._read_buckets([VERSIONS_BUCKET]).select("file_name", *VERSION)
+        rows = self._scan(self._bucket_folders([VERSIONS_BUCKET])).select("file_name", *VERSION)
         if files is not None:
             rows = files.join(rows, "left_semi", salt_by=None)
         return last_per_key(rows, ["file_name"], VERSION)
@@ -59,9 +59,12 @@ class LiveIndex(TermTable):
         self.replace(self._current(None).unionByName(self.versions(), allowMissingColumns=True))
 
     def _current(self, terms: Sequence[str] | None) -> DataFrame:
+        postings = self.read(terms).where(F.col("term").isNotNull())
+        if not self._bucket_folders([VERSIONS_BUCKET]):
+            return postings
         versions = Lookup(self.versions().select("file_name", F.col("change_id").alias("current")), "file_name")
-        postings = versions.join(self.read(terms).where(F.col("term").isNotNull()), "left", salt_by="term")
-        return postings.where(F.col("change_id").eqNullSafe(F.col("current"))).drop("current")
+        compared = versions.join(postings, "left", salt_by="term")
+        return compared.where(F.col("change_id").eqNullSafe(F.col("current"))).drop("current")
 
     def _bucket(self, term: Column) -> Column:
         return F.when(term.isNull(), VERSIONS_BUCKET).otherwise(super()._bucket(term))

@@ -129,13 +129,13 @@ class TermTable(SegmentedTable):
         if terms is None:
             return super().read()
         listed = self.spark.range(0, 1, 1, 1).select(F.array(*(self._bucket(F.lit(term)) for term in terms)))
-        return self._read_buckets(listed.collect()[0][0]).where(F.col("term").isin(list(terms)))
+        return self._scan(self._bucket_folders(listed.collect()[0][0])).where(F.col("term").isin(list(terms)))
 
-    def _read_buckets(self, buckets: Sequence[int]) -> DataFrame:
-        """The rows of some buckets. The files of the others aren't even listed."""
+    def _bucket_folders(self, buckets: Sequence[int]) -> list[str]:
+        """The live subfolders of some buckets, so that a scan need not even list the files of the others."""
         live = {segment.folder for segment in self.live_segments()}
         folders = (folder for bucket in set(buckets) for folder in self.location.glob(f"segment=*/bucket={bucket}"))
-        return self._scan([folder for folder in folders if folder.split("/")[0] in live])
+        return [folder for folder in folders if folder.split("/")[0] in live]
 
     def _bucket(self, term: Column) -> Column:
         return F.pmod(F.xxhash64(term), F.lit(self.buckets)).cast("int")
