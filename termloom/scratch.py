@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,3 +46,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, into a reliable checkpoint, for a result that is read several times."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def stage_table(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, for a bulky step: a Parquet table, whose readers fetch only the columns they need.
+
+    Spark frees the step's shuffle files as soon as the table is complete, so a long chain of such steps needs
+    local disk for its largest shuffle, not for all of them.
+    """
+    spark = rows.sparkSession
+    path = scratch_path(spark)
+    with _shuffle_cleanup(spark):
+        rows.write.mode("errorifexists").option("compression", "zstd").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def _shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    was_on = spark.conf.get(SHUFFLE_CLEANUP_SETTING) == "true"
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        if not was_on:
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, "false")

@@ -3,7 +3,6 @@
 import os
 import uuid
 from collections.abc import Iterator
-from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
@@ -56,7 +55,7 @@ def write_corpus_folder(corpus: DataFrame, path: str) -> None:
     """
     folder = Location(corpus.sparkSession, path)
     folder.make_folder()
-    uri = quote(str(folder), safe=":/@").replace("s3a://", "s3://", 1)
+    uri = folder.arrow_uri()
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, root = pyarrow.fs.FileSystem.from_uri(uri)

@@ -1,5 +1,7 @@
 """Looking at locations on any file system that Spark can read. Nothing here removes a file."""
 
+from urllib.parse import quote
+
 from pyspark.sql import SparkSession
 
 # Spark's output committer works in the first of these and writes the second when a job has succeeded.
@@ -21,6 +23,10 @@ class Location:
     def __str__(self) -> str:
         return self._path.toString()
 
+    def arrow_uri(self) -> str:
+        """This location as PyArrow's file systems name it, for tasks that read or write files themselves."""
+        return quote(str(self), safe=":/@").replace("s3a://", "s3://", 1)
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
