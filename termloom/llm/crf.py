@@ -1,8 +1,7 @@
 """A conditional random field on a graph with loops, solved by loopy belief propagation.
 
 A node's potential is the sum of the weights of its features. An edge adds its kind's coupling, which is never
-negative, when both ends have the same label. Label 0 is the default: if no node of a graph prefers another label by
-itself, all-default is the best labelling, and the graph needs no messages at all.
+negative, when both ends have the same label. A message then costs time linear in the labels, not quadratic.
 """
 
 from typing import NamedTuple
@@ -13,9 +12,9 @@ import numpy as np
 SWEEPS = 24
 DAMPING = 0.25
 
-TRAINING_STEPS, SWEEPS_PER_STEP = 60, 2
-LEARNING_RATE = 0.5
-WEIGHT_DECAY = 0.05
+TRAINING_STEPS = 100
+LEARNING_RATE, MEMORY = 0.4, 0.8
+WEIGHT_DECAY = 0.02
 MIN_FEATURE_COUNT = 3
 
 
@@ -35,9 +34,12 @@ class Model(NamedTuple):
     weights: np.ndarray
     couplings: np.ndarray
 
-    def potentials(self, graph: Graph) -> np.ndarray:
+    def knows(self, features: np.ndarray) -> np.ndarray:
+        return _rows_of(self.features, features) < len(self.features)
+
+    def potentials(self, features: np.ndarray, scales: np.ndarray) -> np.ndarray:
         """The log potential of each node and label."""
-        return _weigh(self.weights, _rows_of(self.features, graph.features), graph.scales)
+        return _weigh(self.weights, _rows_of(self.features, features), scales)
 
 
 def marginals(potentials: np.ndarray, edges: np.ndarray, couplings: np.ndarray) -> np.ndarray:
@@ -49,8 +51,8 @@ def marginals(potentials: np.ndarray, edges: np.ndarray, couplings: np.ndarray)
 
 
 def train(graph: Graph, labels: np.ndarray, n_labels: int, n_edge_kinds: int) -> Model:
-    """Maximum likelihood by AdaGrad, with belief propagation's marginals in the gradient (Sutton and McCallum)."""
-    features, counts = np.unique(graph.features, return_counts=True)
+    """Maximum likelihood by RMSProp, with belief propagation's marginals in the gradient (Sutton and McCallum)."""
+    features, counts = np.unique(graph.features[graph.scales > 0], return_counts=True)
     features = features[counts >= MIN_FEATURE_COUNT]
     rows = _rows_of(features, graph.features)
     weights, couplings = np.zeros((len(features) + 1, n_labels)), np.zeros(n_edge_kinds)
@@ -58,19 +60,20 @@ def train(graph: Graph, labels: np.ndarray, n_labels: int, n_edge_kinds: int) ->
     messages = np.zeros((2 * graph.edges.shape[1], n_labels))
     wanted, agreeing = np.eye(n_labels)[labels], labels[graph.edges[0]] == labels[graph.edges[1]]
 
-    for _ in range(TRAINING_STEPS):
+    # The messages carry over from step to step, so one sweep per step keeps up with the weights.
+    for rate in np.linspace(LEARNING_RATE, 0, TRAINING_STEPS, endpoint=False):
         potentials, edge_couplings = _weigh(weights, rows, graph.scales), couplings[graph.edge_kinds]
-        for _ in range(SWEEPS_PER_STEP):
-            messages, cavities = _sweep(potentials, graph.edges, edge_couplings, messages)
+        messages, cavities = _sweep(potentials, graph.edges, edge_couplings, messages)
         errors = wanted - _softmax(_beliefs(potentials, graph.edges, messages))
         per_feature = (graph.scales[:, :, None] * errors[:, None, :]).reshape(-1, n_labels)
-        _ascend(weights, _sum_into(rows.ravel(), per_feature, len(weights)) - WEIGHT_DECAY * weights, weight_squares)
+        gradient = _sum_into(rows.ravel(), per_feature, len(weights)) - WEIGHT_DECAY * weights
+        weights += rate * _rescaled(gradient, weight_squares)
         weights[-1] = 0
 
         by_chance = np.multiply(*np.split(cavities, 2)).sum(axis=1)
         agreement = np.exp(edge_couplings) * by_chance / (1 + np.expm1(edge_couplings) * by_chance)
-        _ascend(couplings, np.bincount(graph.edge_kinds, agreeing - agreement, n_edge_kinds), coupling_squares)
-        np.maximum(couplings, 0, out=couplings)
+        gradient = np.bincount(graph.edge_kinds, agreeing - agreement, n_edge_kinds)
+        couplings = np.maximum(couplings + rate * _rescaled(gradient, coupling_squares), 0)
     return Model(features, weights, couplings)
 
 
@@ -97,9 +100,9 @@ def _weigh(weights: np.ndarray, rows: np.ndarray, scales: np.ndarray) -> np.ndar
     return np.einsum("nf,nfl->nl", scales, weights[rows])
 
 
-def _ascend(values: np.ndarray, gradient: np.ndarray, squares: np.ndarray) -> None:
-    squares += gradient**2
-    values += LEARNING_RATE * gradient / np.sqrt(squares)
+def _rescaled(gradient: np.ndarray, mean_squares: np.ndarray) -> np.ndarray:
+    mean_squares += (1 - MEMORY) * (gradient**2 - mean_squares)
+    return gradient / np.sqrt(mean_squares + 1e-4)
 
 
 def _sum_into(targets: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:

@@ -53,7 +53,7 @@ LAYOUTS = {
 }
 
 
-def made_up_examples(count: int = 500, seed: int = 0) -> list[tuple[str, list[Span]]]:
+def made_up_examples(count: int = 800, seed: int = 0) -> list[tuple[str, list[Span]]]:
     """`count` texts with their spans. The same seed gives the same texts."""
     rng = random.Random(seed)
     return [_example(rng) for _ in range(count)]
@@ -61,14 +61,14 @@ def made_up_examples(count: int = 500, seed: int = 0) -> list[tuple[str, list[Sp
 
 def _example(rng: random.Random) -> tuple[str, list[Span]]:
     phrases: list[tuple[str, str, str | None]] = []
-    for kind in rng.choices(list(CUES), [3, 2, 2, 2], k=rng.randint(0, 5)):
+    for kind in rng.choices(list(CUES), [5, 2, 2, 3], k=rng.randint(0, 7)):
         value = _value(rng, kind)
         needs_cue = not (value.startswith(tuple(KEY_PREFIXES)) or value.split()[0] in GIVEN_NAMES)
         phrases.append((rng.choice(CUES[kind]) if needs_cue or rng.random() < 0.3 else "{}", value, kind))
         for _ in range(rng.choice([0, 0, 1, 2, 4] if kind == "name" else [0, 0, 0, 1])):
             again = rng.choice([value, value.split()[-1], value.split()[-1].upper()]) if kind == "name" else value
             phrases.append((rng.choice(HARMLESS["name"]), again, kind))
-    for kind in rng.choices(list(HARMLESS), [5, 5, 1], k=rng.randint(4, 9)):
+    for kind in rng.choices(list(HARMLESS), [5, 5, 1], k=rng.randint(3, 7)):
         value = " ".join(_word(rng).title() for _ in range(rng.randint(1, 2))) if kind == "name" else _value(rng, kind)
         phrases += [(rng.choice(HARMLESS[kind]), value, None) for _ in range(rng.choice([1, 1, 1, 3]))]
     rng.shuffle(phrases)

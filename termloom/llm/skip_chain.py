@@ -3,6 +3,9 @@
 The nodes are the words with a capital or a digit; all other words have the default label. Chain edges join
 neighbours. Skip edges join the mentions of one word anywhere in a document, whatever their case and hyphens, so
 "Dr. Okoro" in the first line also marks "OKORO" in the last. They form a shallow tree, not all pairs.
+
+Looks alone don't tell a person from a place or a heading. So messages are passed only in the parts of a graph that
+hold a cue, a word or context that nearly always meant an entity in training, and the rest keeps the default label.
 """
 
 from collections.abc import Sequence
@@ -25,6 +28,10 @@ JOINING_GAPS = (b" ", b".", b") ")
 GAP_BYTES = 4
 SKIP_FANOUT = 4
 KEY_LENGTH = 20
+# The first features of a node name particular words.
+LEXICAL_FEATURES = 5
+# One of those is a cue if it occurs in this many training texts, and this share of its nodes are entities.
+MIN_CUE_TEXTS, CUE_PRECISION = 7, 0.95
 
 
 class Span(NamedTuple):
@@ -55,6 +62,8 @@ def train_tagger(examples: Sequence[tuple[str, Sequence[Span]]]) -> crf.Model:
         for kind, start, end in spans:
             if kind in KINDS:
                 labels[own][(starts[own] >= start) & (starts[own] < end)] = 1 + KINDS.index(kind)
+    lexical = mentions.graph.features[:, :LEXICAL_FEATURES]
+    mentions.graph.scales[:, :LEXICAL_FEATURES] *= _are_cues(lexical, mentions.owners, labels > 0)
     return crf.train(mentions.graph, labels, 1 + len(KINDS), 2)
 
 
@@ -62,15 +71,15 @@ def tag(texts: pa.Array, model: crf.Model) -> dict[int, list[Span]]:
     """The spans of each text that has any, by its place in `texts`."""
     texts = plain_marks(texts)
     mentions = _mentions(texts)
-    edges, kinds = mentions.graph.edges, mentions.graph.edge_kinds
-    potentials = model.potentials(mentions.graph)
-    is_open = np.isin(mentions.owners, mentions.owners[potentials.argmax(axis=1) > 0])
+    features, scales, edges, kinds = mentions.graph
+    is_open = _within_reach(model.knows(features[:, :LEXICAL_FEATURES]).any(axis=1), edges)
     if not is_open.any():
         return {}
-    open_edges = is_open[edges[0]]
+    open_edges = is_open[edges].all(axis=0)
     renumbered = (np.cumsum(is_open) - 1)[edges[:, open_edges]]
+    potentials = model.potentials(features[is_open], scales[is_open])
     labels = np.zeros(len(is_open), np.int64)
-    labels[is_open] = crf.marginals(potentials[is_open], renumbered, model.couplings[kinds[open_edges]]).argmax(axis=1)
+    labels[is_open] = crf.marginals(potentials, renumbered, model.couplings[kinds[open_edges]]).argmax(axis=1)
 
     continues = np.zeros(len(labels) + 1, bool)
     continues[edges[1, (kinds == CHAIN) & (labels[edges[0]] == labels[edges[1]])]] = True
@@ -83,35 +92,54 @@ def tag(texts: pa.Array, model: crf.Model) -> dict[int, list[Span]]:
     return found
 
 
+def _are_cues(features: np.ndarray, owners: np.ndarray, is_entity: np.ndarray) -> np.ndarray:
+    *_, numbers, counts = np.unique_all(features)
+    entities = np.bincount(numbers[is_entity].ravel(), minlength=len(counts))
+    texts = np.bincount(np.unique(owners[:, None] * len(counts) + numbers) % len(counts))
+    return ((texts >= MIN_CUE_TEXTS) & (entities >= CUE_PRECISION * counts))[numbers]
+
+
+def _within_reach(reached: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """The nodes that a message from one of `reached` can arrive at."""
+    for _ in range(crf.SWEEPS):
+        frontier = edges[:, reached[edges[0]] != reached[edges[1]]]
+        if not frontier.size:
+            break
+        reached[frontier] = True
+    return reached
+
+
 def _mentions(texts: pa.Array) -> Mentions:
     words = split_words(texts, TOKENS)
     is_marked = pc.match_substring_regex(words.vocabulary, r"[\p{Lu}0-9]").to_numpy(zero_copy_only=False)
-    marked = words.vocabulary.filter(is_marked)
-    shapes, identities, forms = np.zeros((3, len(is_marked) + 1), np.uint64)
-    shapes[:-1][is_marked], identities[:-1][is_marked], forms[:-1][is_marked] = map(hash_strings, _describe(marked))
+    # The extra last column stands for the places before and after a text.
+    described = np.zeros((4, len(is_marked) + 1), np.uint64)
+    described[:, np.flatnonzero(is_marked)] = list(map(hash_strings, _describe(words.vocabulary.filter(is_marked))))
+    shapes, outlines, identities, forms = described
 
     places = np.flatnonzero(is_marked[words.codes])
     owners = words.bounds.searchsorted(places, "right") - 1
-    near = places[:, None] + np.arange(-2, 2)
+    near = places[:, None] + np.arange(-3, 2)
     inside = (near >= words.bounds[owners, None]) & (near < words.bounds[owners + 1, None])
     near = np.where(inside, near, places[:, None])
-    second_last, last, this, following = np.where(inside, words.codes[near], -1).T
+    third_last, second_last, last, this, following = np.where(inside, words.codes[near], -1).T
     data = bytes_of(texts)[0]
-    gap = _gap(data, words.ends[near[:, 1]], words.starts[places])
-    next_gap = _gap(data, words.ends[places], words.starts[near[:, 3]])
+    gap = _gap(data, words.ends[near[:, 2]], words.starts[places])
+    next_gap = _gap(data, words.ends[places], words.starts[near[:, 4]])
 
     lowered, shape = np.append(hash_strings(pc.utf8_lower(words.vocabulary)), np.uint64(0)), shapes[this]
-    cues = [
-        (lowered[last], gap, shape),
-        (lowered[second_last], lowered[last], shape),
-        (lowered[second_last], shapes[last], gap, shape),
+    contexts = [
+        (lowered[last], gap, outlines[this]),
+        (lowered[second_last], lowered[last], outlines[this]),
+        (lowered[second_last], outlines[last], gap, outlines[this]),
+        (lowered[third_last], lowered[second_last], outlines[last], gap, outlines[this]),
     ]
-    looks = [(shape,), (identities[this],), (shapes[last], gap, shape), (shape, next_gap, shapes[following])]
-    features = [combine(*parts) + number for number, parts in enumerate([*cues, *looks, (np.zeros_like(shape),)])]
+    looks = [(identities[this],), (shape,), (shapes[last], gap, shape), (shape, next_gap, shapes[following])]
+    features = [combine(*parts) + number for number, parts in enumerate([*contexts, *looks, (np.zeros_like(shape),)])]
 
     skips, repeats = _skip_edges(combine(owners.astype(np.uint64), forms[this]))
     # The mentions of a word share the potential of its looks, so that ten plain ones don't outvote one with a cue.
-    scales = np.where(np.arange(len(features)) < len(cues), 1.0, 1.0 / repeats[:, None])
+    scales = np.where(np.arange(len(features)) < len(contexts), 1.0, 1.0 / repeats[:, None])
     joined = np.flatnonzero((np.diff(places) == 1) & np.isin(gap[1:], [int.from_bytes(each) for each in JOINING_GAPS]))
     edges = np.concatenate([np.stack([joined, joined + 1]), skips], axis=1)
     kinds = np.repeat([CHAIN, SKIP], [len(joined), skips.shape[1]])
@@ -119,19 +147,21 @@ def _mentions(texts: pa.Array) -> Mentions:
     return Mentions(owners, words.starts[places], words.ends[places], graph)
 
 
-def _describe(words: pa.Array) -> tuple[pa.Array, pa.Array, pa.Array]:
-    """Each word's shape, like `Aa` or `000-0000`; what it is known by; and the form that its mentions share.
+def _describe(words: pa.Array) -> tuple[pa.Array, ...]:
+    """Each word's shape, its outline, what it is known by, and the form that its mentions share.
 
-    A long mix of letters and digits has the shape `key` and is known by its first letters.
+    A shape is like `Aa` or `000-0000`, and an outline is the same with any number as `0`. A long mix of letters and
+    digits has the shape `key` and is known by its first letters.
     """
     shapes = words
     for pattern, mark in ((r"\p{Lu}+", "A"), (r"[^A0-9_-]+", "a"), (r"[1-9]", "0")):
         shapes = pc.replace_substring_regex(shapes, pattern, mark)
     is_mixed = pc.match_substring_regex(shapes, "[Aa].*0|0.*[Aa]")
     is_key = pc.and_(is_mixed, pc.greater_equal(pc.binary_length(words), KEY_LENGTH))
-    lowered = pc.utf8_lower(words)
+    shapes, lowered = pc.if_else(is_key, "key", pc.if_else(is_mixed, "mixed", shapes)), pc.utf8_lower(words)
     return (
-        pc.if_else(is_key, "key", pc.if_else(is_mixed, "mixed", shapes)),
+        shapes,
+        pc.replace_substring_regex(shapes, "0[0-]*", "0"),
         pc.if_else(is_key, pc.utf8_slice_codeunits(words, 0, 3), pc.utf8_replace_slice(lowered, 0, 0, "=")),
         pc.replace_substring(lowered, "-", ""),
     )
