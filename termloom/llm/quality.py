@@ -30,9 +30,9 @@ from termloom.operators.joins import Lookup
 
 BUCKETS = 2**14
 # Added to both the seen and the expected count of a bucket, so that a bucket with few n-grams says little.
-PSEUDO_COUNT = 2.0
-# A document goes if its n-grams are, on geometric average, less than 70% as likely among the trusted documents.
-MIN_SCORE = float(np.log(0.7))
+PSEUDO_COUNT = 5.0
+# A document goes if its n-grams are, on geometric average, less than 65% as likely among the trusted documents.
+MIN_SCORE = float(np.log(0.65))
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50

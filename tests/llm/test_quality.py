@@ -40,8 +40,8 @@ def test_the_score_is_the_mean_smoothed_log_ratio(either_spark):
     docs = frame(either_spark, DOCS, [(1, "a a"), (2, "b b"), (None, None)])
     trusted = frame(either_spark, "doc_id bigint", [(1,), (1,), (None,), (99,)])
     scores = by_id(judge_quality(docs, fit_log_ratios(docs, trusted)).select("doc_id", "score"))
-    assert scores[1].score == pytest.approx((2 * np.log(4 / 3) + np.log(3 / 2.5)) / 3)
-    assert scores[2].score == pytest.approx((2 * np.log(2 / 3) + np.log(2 / 2.5)) / 3)
+    assert scores[1].score == pytest.approx((2 * np.log(7 / 6) + np.log(6 / 5.5)) / 3)
+    assert scores[2].score == pytest.approx((2 * np.log(5 / 6) + np.log(5 / 5.5)) / 3)
     assert scores[None].score == 0
 
 
