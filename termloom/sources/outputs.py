@@ -31,12 +31,12 @@ def check_apart(spark: SparkSession, inputs: Sequence[str], outputs: Sequence[st
         taken.append(output)
 
 
-def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), one_file_each: bool = False) -> DataFrame:
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), arranged: bool = False) -> DataFrame:
     """Write a Parquet table and return it as read back.
 
-    `one_file_each` gives each subfolder to a single task, and is only for subfolders of a bounded size.
+    Rows for subfolders are shuffled to make few files, unless the caller has `arranged` their tasks and order already.
     """
-    _writer(rows, path, partition_by, one_file_each).parquet(path)
+    _writer(rows, path, partition_by, arranged).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
@@ -54,12 +54,12 @@ def gather_by_folder(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return salted.hint("rebalance", *partition_by, "_salt").drop("_salt")
 
 
-def _writer(rows: DataFrame, path: str, partition_by: Sequence[str], one_file_each: bool = False) -> DataFrameWriter:
+def _writer(rows: DataFrame, path: str, partition_by: Sequence[str], arranged: bool = False) -> DataFrameWriter:
     target = Location(rows.sparkSession, path)
     if target.exists() and not _is_replaceable(target):
         raise FileExistsError(f"{target} holds data that is not the output of an earlier run")
-    if partition_by:
-        rows = rows.repartition(*partition_by) if one_file_each else gather_by_folder(rows, partition_by)
+    if partition_by and not arranged:
+        rows = gather_by_folder(rows, partition_by)
     return rows.write.mode("overwrite").options(**COMMIT_OPTIONS).partitionBy(*partition_by)
 
 
