@@ -44,7 +44,7 @@ def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
 
 def write_shards(docs: DataFrame, folder: str, max_bytes: int = SHARD_BYTES) -> DataFrame:
     """Write each shard of `assign_shards` as one Parquet file in `folder`/shard=N. Returns the rows as read back."""
-    return write_table(assign_shards(docs, max_bytes), folder, ["shard"], one_file_each=True)
+    return write_table(assign_shards(docs, max_bytes).repartition("shard"), folder, ["shard"], arranged=True)
 
 
 def _directory(sizes: DataFrame, max_bytes: int) -> list[tuple[int, Lookup]]:
