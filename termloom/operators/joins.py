@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, NumericType, StringType, StructType
 
-from termloom.scratch import materialize
+from termloom.scratch import materialize, measure
 from termloom.settings import BROADCAST_BYTES, HOT_KEY_ROWS
 
 HOT_KEYS_PER_TASK = 4
@@ -27,9 +27,8 @@ class Lookup:
 
     def __init__(self, table: DataFrame, on: str | Sequence[str]):
         self.on = [on] if isinstance(on, str) else list(on)
-        self.table = materialize(table)
-        row_bytes = sum(_value_bytes(F.col(field.name), field.dataType) for field in self.table.schema)
-        size = self.table.agg(F.sum(row_bytes)).collect()[0][0] or 0
+        row_bytes = sum(_value_bytes(F.col(field.name), field.dataType) for field in table.schema)
+        self.table, size = measure(table, F.sum(row_bytes))
         self.is_small = size < BROADCAST_BYTES.get(table.sparkSession)
 
     def by(self, *on: str) -> "Lookup":
@@ -38,6 +37,12 @@ class Lookup:
         other.on = list(on)
         return other
 
+    def where(self, condition: Column) -> "Lookup":
+        """Part of the measured table, which can be no larger."""
+        other = copy.copy(self)
+        other.table = self.table.where(condition)
+        return other
+
     def join(
         self,
         rows: DataFrame,

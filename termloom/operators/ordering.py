@@ -16,7 +16,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from termloom.functions.arrays import as_column, collect_in_order
 from termloom.operators.joins import Lookup
-from termloom.scratch import materialize
+from termloom.scratch import materialize, measure
 from termloom.settings import HOT_KEY_ROWS
 
 Order = Sequence[Column | str]
@@ -37,9 +37,9 @@ def rank_rows(rows: DataFrame, order: Order, by: Sequence[str] = (), size_as: st
     A window does this if no group is large. Otherwise the rows are sorted across tasks, which cuts a large
     group into slices, and a row's rank is its place in its slice plus the sizes of the slices before.
     """
-    stored = materialize(rows if by else rows.withColumn("_all", F.lit(0)))
-    key = by or ["_all"]
-    if _has_large_group(stored, key):
+    stored, count = measure(rows if by else rows.withColumn("_all", F.lit(0)), F.count("*"))
+    key, most = by or ["_all"], HOT_KEY_ROWS.get(rows.sparkSession)
+    if count > most and stored.groupBy(*key).count().agg(F.max("count")).first()[0] > most:
         placed = materialize(in_order(stored, [*by, *order]).withColumn("_slice", F.spark_partition_id()))
         ranked = Lookup(_slice_shifts(placed, key), [*key, "_slice"]).join(placed, salt_by=None)
         rank = F.col("_place") + F.col("_shift")
@@ -88,14 +88,6 @@ def join_in_order(placed: DataFrame, item: Column | str, by: Sequence[str]) -> D
     return pieces.groupBy(*by).agg(joined.alias("joined"), F.sum("items").alias("items"))
 
 
-def _has_large_group(stored: DataFrame, by: Sequence[str]) -> bool:
-    if stored.rdd.getNumPartitions() <= 1:
-        # Adaptive execution has already found all rows together few enough for one task.
-        return False
-    largest = stored.groupBy(*by).count().agg(F.max("count")).collect()[0][0] or 0
-    return largest > HOT_KEY_ROWS.get(stored.sparkSession)
-
-
 def _slice_shifts(placed: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group and slice: what to add to a `_place` to get a rank, and the size of the group."""
     slices = placed.groupBy(*by, "_slice").agg(F.count("*").alias("_rows"), F.min("_place").alias("_first"))

@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -48,6 +48,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def measure(rows: DataFrame, total: Column) -> tuple[DataFrame, int]:
+    """`materialize(rows)`, and an aggregate of them that is taken as they are written rather than by another job."""
+    observed = rows.observe("measured", total.cast("long"))
+    stored = materialize(observed)
+    metrics = observed._jdf.queryExecution().observedMetrics().get("measured")
+    # Spark reports nothing for a plan that it has found to be empty, so 0 is confirmed on the stored rows.
+    return stored, (metrics.isDefined() and metrics.get().get(0)) or stored.agg(total).first()[0] or 0
+
+
 def stage_table(rows: DataFrame) -> DataFrame:
     """Like `materialize`, for a bulky step: a Parquet table, whose readers fetch only the columns they need.
 
