@@ -1,59 +1,58 @@
 """Labelling files by subject with multinomial naive Bayes.
 
-The model is a table with a row per term, so it is never held on one machine and no term is hashed or cut.
+The model is a table with a row for each term and category that occur together. It is never held on one machine, no
+term is hashed or cut, and there may be any number of categories.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.text import term_counts, terms_of
-from termloom.operators.joins import Lookup
+from termloom.operators.joins import Lookup, merge_join
 from termloom.scratch import materialize
 
-# Every file counts as holding this term once. Its row in the model is the categories' prior.
-PRIOR = ""
-MAX_CATEGORIES = 1000
+# Every file counts as holding this term once, so its count in a category is the number of files there.
+EVERY_FILE = ""
 # Log probabilities are kept as whole millionths. Their sums are exact, so equal texts get equal labels.
 SCALE = 1_000_000
 
 
 def train_labeller(labelled: DataFrame, smoothing: float = 0.3) -> DataFrame:
-    """The model for (file_name, body, category): (term, scores), a log probability per category."""
+    """The model for (file_name, body, category): (term, category, prior, unseen, gain), all as logarithms.
+
+    A term's probability in a category is `unseen` if they have no row, and `gain` more if they have.
+    """
     counts = materialize(_counts(labelled, "category").groupBy("term", "category").agg(F.sum("tf").alias("tf")))
-    is_prior = F.col("term") == PRIOR
-    sizes = counts.groupBy("category").agg(F.sum(F.when(is_prior, 0).otherwise(F.col("tf"))))
-    sizes = dict(sizes.limit(MAX_CATEGORIES + 1).collect())
-    if len(sizes) > MAX_CATEGORIES:
-        raise ValueError(f"more than {MAX_CATEGORIES} categories")
+    is_word = F.col("term") != EVERY_FILE
     vocabulary = counts.select("term").distinct().count()
+    words, files = (F.sum(F.when(wanted, F.col("tf")).otherwise(0)) for wanted in (is_word, ~is_word))
+    unseen = _scaled_log(smoothing / (words + smoothing * vocabulary)).alias("unseen")
+    totals = Lookup(counts.groupBy("category").agg(_scaled_log(files + smoothing).alias("prior"), unseen), "category")
+    gains = counts.where(is_word).select("term", "category", _scaled_log(1 + F.col("tf") / smoothing).alias("gain"))
+    commonest = totals.table.orderBy(F.desc("prior"), "category").limit(1)
+    fallback = commonest.withColumns({"term": F.lit(EVERY_FILE), "gain": F.lit(0)})
+    return totals.join(gains, salt_by="term").unionByName(fallback)
 
-    def score(category: Column, log_size: Column) -> Column:
-        seen = F.coalesce(F.col("seen")[category], F.lit(0))
-        log_probability = F.log(seen + smoothing) - F.when(is_prior, 0).otherwise(log_size)
-        return (log_probability * SCALE).cast("long")
 
-    categories = sorted(sizes)
-    log_sizes = [math.log(sizes[category] + smoothing * vocabulary) for category in categories]
-    by_category = F.map_from_arrays(F.lit(categories).cast("array<string>"), F.lit(log_sizes).cast("array<double>"))
-    terms = counts.groupBy("term").agg(F.map_from_entries(F.collect_list(F.struct("category", "tf"))).alias("seen"))
-    return terms.select("term", F.transform_values(by_category, score).alias("scores"))
+def predict_labels(files: DataFrame, model: DataFrame) -> DataFrame:
+    """The files with `predicted` in place of `body`; null only if the model is empty.
 
+    The choice is among the categories that share a term with the file, and the commonest one.
+    """
+    rows = Lookup(model, "term")
+    known = materialize(rows.join(_counts(files, "file_name"), "left_semi"))
+    lengths = known.groupBy("file_name").agg((F.sum("tf") - 1).alias("length"))
+    gains = rows.join(known).groupBy("file_name", "category", "prior", "unseen")
+    gains = gains.agg(F.sum(F.col("tf") * F.col("gain")).alias("gain"))
+    score = F.col("prior") + F.col("length") * F.col("unseen") + F.col("gain")
+    best = F.min(F.struct(-score, "category"))["category"].alias("predicted")
+    labels = merge_join(gains, lengths, "file_name").groupBy("file_name").agg(best)
+    return merge_join(files.drop("body"), labels, "file_name", "left")
 
-def predict_labels(files: DataFrame, model: DataFrame) -> DataFrame:
-    """The files with `predicted` in place of `body`. A file without known terms gets the commonest category."""
-    kept = [name for name in files.columns if name != "body"]
-    prior = model.where(F.col("term") == PRIOR).select(F.map_keys("scores")).first()
-    if prior is None:
-        return files.select(*kept, F.lit(None).cast("string").alias("predicted"))
-    categories = prior[0]
-    known = Lookup(model.withColumn("scores", F.map_values("scores")), "term").join(_counts(files, *kept))
-    sums = (F.sum(F.col("tf") * F.col("scores")[index]) for index in range(len(categories)))
-    scored = known.groupBy(*kept).agg(F.array(*sums).alias("sums"))
-    best = F.array_position("sums", F.array_max("sums")).cast("int")
-    return scored.select(*kept, F.element_at(F.lit(categories), best).alias("predicted"))
-
-
-def _counts(files: DataFrame, *kept: str) -> DataFrame:
-    return files.select(*kept, F.inline(term_counts(F.concat(F.array(F.lit(PRIOR)), terms_of("body")))))
+
+def _scaled_log(value: Column) -> Column:
+    return (F.log(value) * SCALE).cast("long")
+
+
+def _counts(files: DataFrame, key: str) -> DataFrame:
+    return files.select(key, F.inline(term_counts(F.concat(F.array(F.lit(EVERY_FILE)), terms_of("body")))))

@@ -7,11 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from termloom.models import concepts as concepts_module
+from termloom.models import matrices
+from termloom.models.clusters import find_clusters
 from termloom.models.concepts import find_concepts, search_by_concepts
 from termloom.models.labels import predict_labels, train_labeller
+from termloom.models.topics import find_topics
 from termloom.operators.indexing import corpus_vectors
 from termloom.plans import learning
-from tests.helpers import CORPUS_SCHEMA, frame, plain_vectors, rows, sql_rows
+from tests.helpers import CORPUS_SCHEMA, frame, plain_terms, plain_vectors, rows, sql_rows
 
 
 def dense_vectors(data_dir):
@@ -47,7 +50,8 @@ def test_a_matrix_of_low_rank_has_few_concepts(spark):
 
 
 def test_concept_search_finds_related_wording(spark, monkeypatch):
-    monkeypatch.setattr(concepts_module, "SEARCHES_PER_SCAN", 1)
+    monkeypatch.setattr(concepts_module, "SEARCHES_PER_TILE", 1)
+    monkeypatch.setattr(concepts_module, "FILES_PER_TILE", 2)
     texts = ["car engine", "automobile engine", "car automobile"]
     texts += ["rose petal", "tulip petal", "rose tulip", "rose petal"]
     searches = frame(spark, "saved_searches", [(1, ["car"], None), (2, ["tulip", "new"], None), (3, ["new"], None)])
@@ -56,6 +60,48 @@ def test_concept_search_finds_related_wording(spark, monkeypatch):
     assert rows(found, "search_id", "file_name") == [(1 if number < 3 else 2, f"f{number}") for number in range(7)]
 
 
+def test_concept_search_agrees_with_a_dense_decomposition(spark, medium_dir):
+    names, terms, matrix = dense_vectors(medium_dir)
+    squares, by_file = (part[..., -100:] for part in np.linalg.eigh(matrix @ matrix.T))
+    loadings = dict(zip(terms, matrix.T @ by_file / np.sqrt(squares)))
+    files = matrices.directions(by_file * np.sqrt(squares))
+    bodies = sql_rows(medium_dir, "SELECT body FROM corpus_files")
+    df = Counter(term for (body,) in bodies for term in set(plain_terms(body)))
+    expected = set()
+    for search_id, asked in sql_rows(medium_dir, "SELECT search_id, terms FROM saved_searches"):
+        if known := df.keys() & set(asked or []):
+            scores = files @ sum(np.log(len(bodies) / df[term]) * loadings[term] for term in known)
+            expected |= {(search_id, name) for _, name in sorted(zip(-scores.round(9), names))[:10]}
+    found = set(rows(learning.search_latent_concepts(spark, medium_dir), "search_id", "file_name"))
+    assert len(found) == len(expected) and len(found & expected) >= 0.9 * len(expected)
+
+
+def subjects(files=200):
+    """Four clear subjects, each of whose words is in a quarter of the files."""
+    chance = np.random.default_rng(0)
+    words = ([f"s{number % 4}w{word}" for word in chance.integers(10, size=40)] for number in range(files))
+    return [(f"f{number:03d}", " ".join(["the"] * 20 + own)) for number, own in enumerate(words)]
+
+
+def test_concepts_do_not_depend_on_the_blocks(spark, monkeypatch):
+    vectors, outcomes = corpus_vectors(frame(spark, CORPUS_SCHEMA, subjects())), []
+    for entries in (500, 250):
+        monkeypatch.setattr(matrices, "ENTRIES_PER_BLOCK", entries)
+        outcomes.append([vector for _, vector in rows(find_concepts(vectors, 8, spare=2, tolerance=0.2).files)])
+    np.testing.assert_allclose(*np.abs(outcomes), atol=1e-7)
+
+
+def test_no_iteration_gives_up_silently(spark):
+    corpus = frame(spark, CORPUS_SCHEMA, subjects(12))
+    for fit in (
+        lambda: find_concepts(corpus_vectors(corpus), 4, max_passes=1),
+        lambda: find_clusters(corpus_vectors(corpus), 1, settled=1.1, max_passes=1),
+        lambda: find_topics(corpus, 1, max_passes=1),
+    ):
+        with pytest.raises(matrices.NotConvergedError):
+            fit()
+
+
 def test_clusters_are_settled_and_follow_the_subjects(spark, medium_dir, tmp_path):
     names, terms, matrix = dense_vectors(medium_dir)
     result = learning.cluster_files(spark, medium_dir, str(tmp_path)).toPandas().set_index("file_name")
@@ -78,6 +124,29 @@ def test_topics_follow_the_subjects(spark, medium_dir, tmp_path):
     assert purity(medium_dir, shares.idxmax(axis=1).to_dict()) >= 0.6
 
 
+def test_topics_cover_every_file_and_every_term_however_common_or_rare(spark):
+    corpus = [(name, f"{body} {name}") for name, body in subjects()] + [("void", None)]
+    topics = find_topics(frame(spark, CORPUS_SCHEMA, corpus), count=4)
+    shares = topics.files.toPandas().pivot(index="file_name", columns="topic", values="share")
+    assert len(shares) == 201 and list(shares.loc["void"]) == [0.25] * 4
+    leading = {(topic, term[:2]) for topic, term in rows(topics.terms, "topic", "term")}
+    assert leading == {(topic, f"s{number % 4}") for number, topic in enumerate(shares.idxmax(axis=1)[:200])}
+    assert len(leading) == 4 and topics.model.count() == 1 + 40 + 200
+
+
+def test_the_topic_model_has_no_limit_on_its_vocabulary(spark):
+    corpus = [(f"f{number}", " ".join(f"f{number}w{word}" for word in range(20_000))) for number in range(2)]
+    model = find_topics(frame(spark, CORPUS_SCHEMA, corpus), count=1).model
+    assert model.agg(F.count("*"), F.sum(F.col("probabilities")[0])).first() == (40_000, pytest.approx(1))
+
+
+def test_there_may_be_any_number_of_categories(spark):
+    examples = [(f"f{number}", f"word{number} shared", f"c{number}") for number in range(1500)]
+    labelled = frame(spark, "file_name string, body string, category string", examples)
+    predicted = predict_labels(labelled, train_labeller(labelled))
+    assert rows(predicted) == sorted((name, category, category) for name, _, category in examples)
+
+
 def test_labels_of_unseen_files(spark, medium_dir):
     unseen = "SELECT file_name, category FROM corpus_files WHERE category IS NULL OR modified_at >= '2024-10-01'"
     result = rows(learning.classify_files(spark, medium_dir))
