@@ -27,10 +27,12 @@ def suggest_terms(requested: DataFrame, known: DataFrame) -> DataFrame:
     unknown = materialize(unknown.withColumnRenamed("term", "typed_term"))
     typed = Lookup(_remainders(unknown, "typed_term").select("remainder", "typed_term").distinct(), "remainder")
 
-    # Known terms that differ only in their deleted code points are equally near to whatever shares the
-    # remainder. Keeping the best of each such family loses no answer and bounds the join's fan-out.
+    # If an edit script turns a term into a typed one, it does the same for all terms that differ only in the code
+    # points that it deletes or replaces. So the best of each such family is enough, which bounds the join's fan-out.
+    # That holds only where both whole words made the remainder; each term that may meet a cut key stands alone.
     offers = typed.join(_remainders(known, "term"), "left_semi", salt_by="term")
-    families = offers.groupBy("remainder", "first_gap", "second_gap", F.substr("term", F.lit(KEY_LENGTH + 1)))
+    long_term = F.when(F.length("term") + MAX_DISTANCE > KEY_LENGTH, F.col("term"))
+    families = offers.groupBy("remainder", "first_gap", "second_gap", long_term)
     leaders = families.agg(F.min(F.struct(-F.col("postings"), "term")).alias("leader"))
     distance = F.levenshtein("typed_term", "leader.term", MAX_DISTANCE)
     near = typed.join(leaders, salt_by="leader").withColumn("distance", distance).where(F.col("distance") >= 0)

@@ -35,11 +35,7 @@ def groups_of(links):
     return groups
 
 
-def test_suggestions_equal_brute_force_for_short_and_huge_words(spark):
-    chance = random.Random(1)
-    roots = ["".join(chance.choices(LETTERS, k=length)) for length in (1, 2, 3, 5, 8, 31, 32, 33, 34, 70)]
-    known = {misspelt(chance, root, 1): chance.randint(1, 3) for root in roots * 4}
-    typed = {misspelt(chance, root, chance.randint(1, 4)) for root in roots * 12}
+def assert_suggestions_equal_brute_force(spark, typed, known):
     expected = []
     for word in sorted(typed - known.keys() - {""}):
         edits, _, term = min((distance(word, term), -postings, term) for term, postings in known.items())
@@ -49,6 +45,23 @@ def test_suggestions_equal_brute_force_for_short_and_huge_words(spark):
     assert {row[2] for row in expected} == {1, 2, None}
 
 
+def test_suggestions_equal_brute_force_for_short_and_huge_words(spark):
+    chance = random.Random(1)
+    roots = ["".join(chance.choices(LETTERS, k=length)) for length in (1, 2, 3, 5, 8, 31, 32, 33, 34, 70)]
+    known = {misspelt(chance, root, 1): chance.randint(1, 3) for root in roots * 4}
+    typed = {misspelt(chance, root, chance.randint(1, 4)) for root in roots * 12}
+    assert_suggestions_equal_brute_force(spark, typed, known)
+
+
+def test_a_more_frequent_rival_that_differs_near_the_end_of_the_key_hides_no_suggestion(spark):
+    chance = random.Random(3)
+    roots = ["".join(chance.choices("abcdefghijkl", k=length)) for length in range(29, 37)]
+    known = {f"{root[:place]}9{root[place + 1 :]}": 2 for root in roots for place in range(28, len(root))}
+    fronts = [("xy", 0), ("x", 0), ("", 1), ("", 2), ("x", 1), ("xyz", 0)]
+    typed = {added + root[dropped:] for root in roots for added, dropped in fronts}
+    assert_suggestions_equal_brute_force(spark, typed, known | dict.fromkeys(roots, 1))
+
+
 def test_variant_groups_equal_brute_force(spark):
     chance = random.Random(2)
     lengths = (7, 7, 9, 27, 63, 64, 65, GIANT_LENGTH - 1, GIANT_LENGTH)
