@@ -9,7 +9,8 @@ from termloom.functions.scoring import bm25_rarity, bm25_saturation
 from termloom.operators.indexing import document_frequencies, join_dictionary
 from termloom.operators.joins import Lookup, merge_join
 from termloom.operators.ordering import rank_rows
-from termloom.operators.saved_searches import corpus_lengths, search_terms, wanted_frequencies
+from termloom.operators.saved_searches import corpus_lengths, counted_files, search_terms, wanted_frequencies
+from termloom.scratch import materialize
 
 # No feature depends on which search is asked, or on the size of the corpus, so a model carries over to others.
 FEATURES = ("holds_any", "holds_all", "term_share", "rarity_share", "saturation", "bm25_share")
@@ -29,10 +30,11 @@ def graded_pairs(searches: DataFrame, corpus: DataFrame, judgments: DataFrame, h
 
 def with_features(pairs: DataFrame, searches: DataFrame, corpus: DataFrame) -> DataFrame:
     """Add `FEATURES` to (search_id, file_name). All are 0 for a file that holds no asked term."""
-    wanted, lengths = search_terms(searches), corpus_lengths(corpus)
-    frequencies = wanted_frequencies(corpus, Lookup(wanted, "term"))
+    wanted = Lookup(search_terms(searches), "term")
+    files = materialize(counted_files(corpus, wanted))
+    lengths, frequencies = corpus_lengths(files), wanted_frequencies(files, wanted)
     rarities = document_frequencies(frequencies).withColumn("rarity", bm25_rarity(lengths.files))
-    terms = merge_join(wanted, rarities, "term")
+    terms = merge_join(wanted.table, rarities, "term")
     terms = merge_join(terms, terms.groupBy("search_id").agg(F.sum("rarity").alias("all_rarity")), "search_id")
     matches = merge_join(join_dictionary(frequencies, terms), pairs, ["search_id", "file_name"], "left_semi")
     rarity_share, saturation = F.col("rarity") / F.col("all_rarity"), bm25_saturation(lengths.mean)

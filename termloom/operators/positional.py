@@ -43,11 +43,11 @@ def search_by_proximity(searches: DataFrame, corpus: DataFrame) -> DataFrame:
     is_first = ~F.lag("term").over(by_term).eqNullSafe(F.col("term"))
     following = F.when(F.lead("term").over(by_term) == F.col("term"), F.lead("position").over(by_term))
     linked = found.withColumns({"first": F.when(is_first, F.col("position")), "next": following.otherwise(NEVER)})
+    hits = linked.withColumn("held", F.count("first").over(in_file)).where(F.col("held") == F.col("asked"))
 
     behind = in_file.orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
     end = F.greatest(F.max("first").over(in_file), F.max("next").over(behind))
-    stretches = linked.withColumns({"end": end, "held": F.count("first").over(in_file)})
-    whole = stretches.where((F.col("held") == F.col("asked")) & (F.col("end") < NEVER))
+    whole = hits.withColumn("end", end).where(F.col("end") < NEVER)
     stretch = F.struct((F.col("end") - F.col("position") + 1).alias("span"), F.col("position").alias("first_position"))
     shortest = whole.groupBy("search_id", "file_name").agg(F.min(stretch).alias("shortest"))
     return rank_rows(shortest.select("search_id", "file_name", "shortest.*"), ["span", "file_name"], ["search_id"])

@@ -28,6 +28,7 @@ from termloom.scratch import materialize
 
 FACETS = ["origin", "category", "month"]
 NO_VALUE = "(none)"
+MAX_LISTED_TERMS = 1000
 
 
 class CorpusLengths(NamedTuple):
@@ -54,17 +55,27 @@ def wanted_and_unwanted(searches: DataFrame) -> DataFrame:
     return search_terms(searches).withColumn("bars", F.lit(False)).unionByName(unwanted)
 
 
-def wanted_frequencies(corpus: DataFrame, wanted: Lookup) -> DataFrame:
-    """(file_name, length, term, tf) for the terms in `wanted`; `length` is that of the whole file."""
-    files = corpus.select("file_name", terms_of("body").alias("terms")).withColumn("length", F.size("terms"))
-    frequencies = files.select("file_name", "length", F.inline(term_counts(F.col("terms"))))
-    return materialize(wanted.join(frequencies, "left_semi"))
+def counted_files(corpus: DataFrame, wanted: Lookup) -> DataFrame:
+    """(file_name, length, counts): each whole file's length, and (term, tf) for at least the terms in `wanted`.
+
+    Where those are few, all other terms are dropped before the counting, which has to sort.
+    """
+    listed = [term for (term,) in wanted.table.select("term").coalesce(1).take(MAX_LISTED_TERMS + 1)]
+    terms = F.col("terms")
+    counted = F.filter(terms, lambda term: term.isin(set(listed))) if len(listed) <= MAX_LISTED_TERMS else terms
+    files = corpus.select("file_name", terms_of("body").alias("terms"))
+    return files.select("file_name", F.size(terms).alias("length"), term_counts(counted).alias("counts"))
+
+
+def wanted_frequencies(files: DataFrame, wanted: Lookup) -> DataFrame:
+    """(file_name, length, term, tf) of `counted_files`, for just the terms in `wanted`."""
+    return materialize(wanted.join(files.select("file_name", "length", F.inline("counts")), "left_semi"))
 
 
 def match_terms(corpus: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows of `wanted`, each beside (file_name, length, tf, df, weight) of every file with its term."""
     lookup = Lookup(wanted, "term")
-    return with_weight(lookup.join(with_df(wanted_frequencies(corpus, lookup))))
+    return with_weight(lookup.join(with_df(wanted_frequencies(counted_files(corpus, lookup), lookup))))
 
 
 def all_terms_hits(searches: DataFrame, corpus: DataFrame) -> DataFrame:
@@ -88,18 +99,19 @@ def search_excluding(searches: DataFrame, corpus: DataFrame) -> DataFrame:
     return rank_hits(holding_all(score_files(matches, ["search_id"])).where(F.col("score") >= 0), ["search_id"])
 
 
-def corpus_lengths(corpus: DataFrame) -> CorpusLengths:
-    """The corpus statistics of BM25."""
-    lengths = corpus.select(F.size(terms_of("body")).alias("length"))
-    files, total = lengths.agg(F.count_if(F.col("length") > 0), F.sum("length")).first()
-    return CorpusLengths(files, total / files if files else 1.0)
+def corpus_lengths(files: DataFrame) -> CorpusLengths:
+    """The corpus statistics of BM25, from `counted_files`."""
+    count, total = files.agg(F.count_if(F.col("length") > 0), F.sum("length")).first()
+    return CorpusLengths(count, total / count if count else 1.0)
 
 
 def search_bm25(searches: DataFrame, corpus: DataFrame, limit: int = 10) -> DataFrame:
     """(search_id, file_name, score, rank) of the best files with any term, under BM25."""
-    lengths = corpus_lengths(corpus)
+    wanted = Lookup(search_terms(searches), "term")
+    files = materialize(counted_files(corpus, wanted))
+    lengths, matches = corpus_lengths(files), wanted.join(with_df(wanted_frequencies(files, wanted)))
     weight = bm25_rarity(lengths.files) * bm25_saturation(lengths.mean)
-    scored = score_files(match_terms(corpus, search_terms(searches)).withColumn("weight", weight), ["search_id"])
+    scored = score_files(matches.withColumn("weight", weight), ["search_id"])
     return top_rows(scored.drop("asked", "matched"), [comparable("score").desc(), "file_name"], limit, ["search_id"])
 
 

@@ -1,56 +1,71 @@
-"""Nearly the best hits of many searches, without scoring the whole of their long posting lists."""
+"""The best hits of many searches in one pass, without storing or shuffling their long posting lists."""
 
-import math
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termloom.functions.scoring import sum_in_term_order
-from termloom.operators.indexing import with_weight
-from termloom.operators.joins import Lookup, merge_join
-from termloom.operators.saved_searches import search_terms, wanted_frequencies
-from termloom.operators.search import holding_all, rank_hits, score_files
+from termloom.functions.text import term_set, terms_of
+from termloom.operators.saved_searches import all_terms_hits
+from termloom.operators.search import rank_hits
 from termloom.scratch import materialize
 
+# Every task gets all searches, so with more terms than this they are answered by joins instead.
+MAX_ASKED_TERMS = 2_000
+CONTENDERS = "search_id bigint, file_name string, terms array<bigint>, counts array<bigint>"
 
-def nearly_best_hits(
-    searches: DataFrame, corpus: DataFrame, limit: int = 10, depth: int = 200, proven_share: float = 0.9
-) -> DataFrame:
+
+def nearly_best_hits(searches: DataFrame, corpus: DataFrame, limit: int = 10, depth: int = 64) -> DataFrame:
     """(search_id, file_name, score, rank): up to `limit` true hits per search, with their exact scores.
 
-    Only the files among the `depth` heaviest postings of some asked term are scored. Any other file scores
-    at most the sum of the greatest weights that were left out (Fagin, Lotem and Naor, 2003). A search's page
-    stands if that proves `proven_share` of a full page to be among the true best, or if one of its lists
-    was scored whole. The remaining searches are answered exactly.
+    Scores need the df of the whole corpus, but a file can be ruled out without: it loses to any file that has each
+    asked term at least as often. Each batch drops the hits that `limit` of its `depth` fullest ones beat in that way,
+    and counts its df. Only those few hits and counts are stored, scored and ranked. The answer can differ from the
+    exact one only where two scores are too close for a double to tell apart.
     """
-    wanted = Lookup(search_terms(searches), "term")
-    frequencies = wanted_frequencies(corpus, wanted)
-    cuts = Lookup(_cuts(frequencies, depth), "term")
-    postings = with_weight(cuts.join(frequencies))
+    asked = searches.select("search_id", F.explode(term_set("terms"))).coalesce(1).take(MAX_ASKED_TERMS + 1)
+    if len(asked) > MAX_ASKED_TERMS:
+        return rank_hits(all_terms_hits(searches, corpus), ["search_id"], limit)
+    vocabulary = sorted({term for _, term in asked})
+    wanted: dict[int, list[int]] = {}
+    for search_id, term in sorted(asked):
+        wanted.setdefault(search_id, []).append(vocabulary.index(term))
 
-    def best(asked: Lookup, among: DataFrame) -> DataFrame:
-        return rank_hits(holding_all(score_files(asked.join(among), ["search_id"])), ["search_id"], limit)
+    def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = pa.list_(pa.int64())
+        row = pa.struct({"search_id": pa.int64(), "file_name": pa.string(), "terms": numbers, "counts": numbers})
+        for batch in (batch.sort_by("file_name") for batch in batches):
+            tf = _count_terms(batch["terms"], vocabulary)
+            found = [(None, None, range(len(vocabulary)), np.count_nonzero(tf, axis=1))]
+            for search_id, terms in wanted.items():
+                files = _unbeaten(tf[terms].T, limit, depth)
+                found += [(search_id, batch["file_name"][file].as_py(), terms, tf[terms, file]) for file in files]
+            yield pa.RecordBatch.from_struct_array(pa.array([(*key, list(a), b.tolist()) for *key, a, b in found], row))
 
-    heavy = postings.where(F.col("tf") > F.coalesce("cut", F.lit(0)))
-    promising = Lookup(heavy.select("file_name").distinct(), "file_name")
-    pages = materialize(best(wanted, promising.join(postings, "left_semi", salt_by=None)))
+    kept = materialize(corpus.select("file_name", terms_of("body").alias("terms")).mapInArrow(prune, CONTENDERS))
+    counts = kept.where(F.col("search_id").isNull()).select(F.posexplode("counts")).groupBy("pos").sum("col")
+    df = F.expr(f"array({', '.join(f'{count}L' for _, count in sorted(counts.collect()))})").cast("array<bigint>")
+    weights = F.zip_with("terms", "counts", lambda term, tf: tf / df[term])
+    score = F.aggregate(weights, F.lit(0.0), lambda total, weight: total + weight).alias("score")
+    return rank_hits(kept.dropna(subset="search_id").select("search_id", "file_name", score), ["search_id"], limit)
 
-    left_out = cuts.join(wanted.table, salt_by=None).withColumn("weight", F.col("cut") / F.col("df")).dropna()
-    bounds = left_out.groupBy("search_id", "asked")
-    bounds = bounds.agg(F.count("*").alias("matched"), sum_in_term_order().alias("bound"))
-    proof = merge_join(holding_all(bounds), pages, "search_id", "left").groupBy("search_id")
-    proof = proof.agg(F.count("score").alias("rows"), F.count_if(F.col("score") >= F.col("bound")).alias("proven"))
-    unproven = proof.where((F.col("rows") < limit) | (F.col("proven") < math.ceil(proven_share * limit)))
-    again = Lookup(merge_join(wanted.table, unproven, "search_id", "left_semi"), "term")
-    return again.by("search_id").join(pages, "left_anti", salt_by=None).unionByName(best(again, postings))
 
+def _count_terms(files: pa.ListArray, vocabulary: list[str]) -> np.ndarray:
+    """tf as a matrix with a row per term of `vocabulary` and a column per file."""
+    terms = pc.index_in(files.flatten(), pa.array(vocabulary, files.type.value_type))
+    tf = np.zeros((len(vocabulary), len(files)), np.int32)
+    np.add.at(tf, (terms.drop_null().to_numpy(), files.value_parent_indices().filter(terms.is_valid()).to_numpy()), 1)
+    return tf
 
-def _cuts(frequencies: DataFrame, depth: int) -> DataFrame:
-    """(term, df, cut): the greatest tf beyond a term's `depth` heaviest postings; null if it has no more.
 
-    It is read off a histogram of tf values, so no list is sorted.
-    """
-    histogram = frequencies.groupBy("term", "tf").count()
-    reached = histogram.withColumn("reached", F.sum("count").over(Window.partitionBy("term").orderBy(F.desc("tf"))))
-    cut = F.max(F.when(F.col("reached") > depth, F.col("tf")))
-    return reached.groupBy("term").agg(F.sum("count").alias("df"), cut.alias("cut"))
+def _unbeaten(tf: np.ndarray, limit: int, depth: int) -> np.ndarray:
+    """The files with all terms that fewer than `limit` others beat. Files are in name order, which breaks ties."""
+    hits = np.flatnonzero(tf.all(axis=1))
+    hits = hits[np.argsort(-tf[hits].sum(axis=1), kind="stable")]
+    counts, defeats = tf[hits], np.zeros(len(hits), np.int64)
+    for place, rival in enumerate(counts[:depth], 1):
+        defeats[place:] += (counts[place:] <= rival).all(axis=1)
+    return hits[defeats < limit]

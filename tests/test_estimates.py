@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from termloom.operators import similarity, top_hits
 from termloom.operators.indexing import corpus_vectors
 from termloom.operators.requests import estimate_hit_counts
 from termloom.operators.similarity import similar_files
@@ -68,6 +69,12 @@ def test_load_routing(spark, data_dir, tmp_path):
     assert len(reported) - len(present) <= 5 + 0.02 * len(pairs - present)
 
 
+def test_routing_summaries_are_far_smaller_than_the_lines(spark, medium_dir, tmp_path):
+    estimates.approx_load_routing(spark, medium_dir, str(tmp_path))
+    [(line_bytes,)] = sql_rows(medium_dir, "SELECT sum(strlen(raw_line)) FROM index_lines")
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < line_bytes / 4
+
+
 def test_hit_counts(spark, data_dir):
     exact = f"""
         WITH {CELL_CTES}, {REQUESTED_CTE},
@@ -103,6 +110,12 @@ def test_nearly_best_hits(spark, medium_dir, depth):
     assert max(Counter(search for search, _, score, _ in found if score < bars[search]).values(), default=0) <= 1
 
 
+def test_searches_too_many_for_the_tasks_get_the_same_hits_from_joins(spark, small_dir, monkeypatch):
+    pruned = rows(estimates.approx_top_hits(spark, small_dir))
+    monkeypatch.setattr(top_hits, "MAX_ASKED_TERMS", 5)
+    assert rows(estimates.approx_top_hits(spark, small_dir)) == pruned
+
+
 def measured_recall(spark, corpus, **options):
     names, _, matrix = plain_vectors(corpus)
     place = {name: number for number, name in enumerate(names)}
@@ -120,7 +133,14 @@ def test_similar_files_where_a_third_are_copies_of_a_long_text(spark, medium_dir
     assert measured_recall(spark, corpus + copies) >= 0.9
 
 
-def test_the_search_for_similar_files_widens_when_no_shared_term_is_heavy(spark):
+def test_the_search_for_similar_files_widens_when_no_shared_term_is_heavy_and_scores_no_pair_twice(spark, monkeypatch):
+    def recorded(pairs, files):
+        scored.append(rows(pairs))
+        return score(pairs, files)
+
+    score, scored = similarity._similarities, []
+    monkeypatch.setattr(similarity, "_similarities", recorded)
     chance = np.random.default_rng(1)
     texts = (" ".join(f"s{no % 8}w{word}" for word in chance.choice(150, 60, replace=False)) for no in range(80))
     assert measured_recall(spark, [(f"f{no}", text) for no, text in enumerate(texts)]) >= 0.9
+    assert len(scored) > 1 and len(set().union(*scored)) == sum(map(len, scored))
