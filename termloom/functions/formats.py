@@ -53,10 +53,14 @@ def second_field(line: Column | str) -> Column:
     return F.regexp_extract(line, f"{_LINE_START}{_FIELD}{_GAP}({_FIELD})", 1)
 
 
+def is_one_field(text: Column | str) -> Column:
+    """Whether a text is neither empty nor holds white space, so that a results line can carry it."""
+    return as_column(text).rlike(rf"\A{_FIELD}\z")
+
+
 def term_fits(term: Column | str) -> Column:
     """Whether an index line can carry the term."""
-    term = as_column(term)
-    return (term == BLANK_TERM) | term.rlike(rf"\A{_FIELD}\z")
+    return (as_column(term) == BLANK_TERM) | is_one_field(term)
 
 
 def name_fits(file_name: Column | str) -> Column:
@@ -109,6 +113,17 @@ def line_entries(line: Column | str) -> Column:
     return let(F.transform(_posting_items(line_payload(line)), entry), _last_per_file)
 
 
+def reads_as_exponent(file_name: Column | str, tf: Column | str) -> Column:
+    """Whether a posting would be misread: `scan-1e` with tf 2 makes `scan-1e-2`, which is `scan` with 0.01."""
+    is_whole = as_column(tf).cast("string").rlike(r"\A[0-9]++\z")
+    return as_column(file_name).rlike(r"(?s).-[0-9]++(?:\.[0-9]++)?[eE]\z") & is_whole
+
+
+def unambiguous_tf(file_name: Column | str, tf: Column | str) -> Column:
+    """tf as text, with `.0` added where the posting would otherwise be misread."""
+    return F.concat(as_column(tf).cast("string"), F.when(reads_as_exponent(file_name, tf), ".0").otherwise(""))
+
+
 def posting_item(file_name: Column | str, tf: Column | str) -> Column:
     """One `file-tf` item of an index line."""
     return F.concat(file_name, F.lit("-"), as_column(tf).cast("string"))

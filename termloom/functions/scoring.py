@@ -30,13 +30,13 @@ def bm25_saturation(mean_length: float) -> Column:
     return (BM25_K1 + 1) * F.col("tf") / (F.col("tf") + damping)
 
 
-def sum_in_term_order() -> Column:
+def sum_in_term_order(order: str = "term") -> Column:
     """Aggregate: the sum of `weight` by ascending `term`, over the terms that one query finds in one file.
 
     A plain sum adds in arrival order, so its last bits, and with them the order of tied files, would
-    change from run to run.
+    change from run to run. `order` may also name a column that numbers the terms.
     """
-    return F.aggregate(collect_in_order("weight", "term"), F.lit(0.0), lambda total, weight: total + weight)
+    return F.aggregate(collect_in_order("weight", order), F.lit(0.0), lambda total, weight: total + weight)
 
 
 def sum_in_slot_order(slots: int) -> Column:

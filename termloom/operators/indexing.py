@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termloom.functions.arrays import collect_in_order
-from termloom.functions.formats import index_line, posting_item
+from termloom.functions.formats import index_line, posting_item, unambiguous_tf
 from termloom.functions.scoring import comparable, log_weight, ratio_weight
 from termloom.functions.text import TERM_PATTERN, term_counts, term_positions, terms_among, terms_of
 from termloom.operators.joins import Lookup
@@ -40,10 +40,11 @@ def term_frequencies(corpus: DataFrame, pattern: str = TERM_PATTERN) -> DataFram
 def stored_frequencies(corpus: DataFrame, only: Sequence[str] | None = None) -> DataFrame:
     """(file_name, term, tf) for repeated use; if `only` is given, for those terms alone.
 
-    What is stored is one row per file, which is far smaller and faster to read than one per posting.
+    For all terms, one row per file is stored, which is far smaller and faster to read than one per posting.
     """
-    terms = terms_of("body") if only is None else terms_among("body", only)
-    files = materialize(corpus.select("file_name", term_counts(terms).alias("counts")))
+    if only is not None:
+        return materialize(corpus.select("file_name", F.inline(term_counts(terms_among("body", only)))))
+    files = materialize(corpus.select("file_name", term_counts(terms_of("body")).alias("counts")))
     return files.select("file_name", F.inline("counts"))
 
 
@@ -158,8 +159,15 @@ def format_index(corpus: DataFrame) -> DataFrame:
     return lists.select("term", F.col("items").alias("df"), index_line("term", "joined", "items").alias("index_line"))
 
 
-def format_index_folders(postings: DataFrame, postings_per_line: int) -> DataFrame:
-    """(folder_no, term, index_line): a text form with lines of bounded length, a term's nth in folder n."""
+def format_index_folders(postings: DataFrame, postings_per_line: int, verbatim: bool = False) -> DataFrame:
+    """(folder_no, term, index_line): a text form with lines of bounded length, a term's nth in folder n.
+
+    Every posting reads back as it is, unless `verbatim` forbids to write an ambiguous tf of 2 as 2.0.
+    """
+    if postings_per_line < 1:
+        raise ValueError("a line must hold at least one posting")
+    if not verbatim:
+        postings = postings.withColumn("tf", unambiguous_tf("file_name", "tf"))
     items = F.transform("postings", lambda posting: posting_item(posting["file_name"], posting["tf"]))
     line = index_line("term", F.array_join(items, ","), "df")
     blocks = posting_lists(postings, postings_per_line)

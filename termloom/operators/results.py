@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termloom.functions.arrays import collect_in_order
 from termloom.functions.formats import answer_line, first_field, is_blank, number, second_field
 from termloom.operators.joins import merge_join
 from termloom.operators.ordering import in_order, join_in_order
-from termloom.operators.search import best_first
+from termloom.operators.search import best_first, rank_hits
 
 
 def counted_results(lines: DataFrame) -> DataFrame:
@@ -29,8 +30,23 @@ def malformed_counts(lines: DataFrame) -> DataFrame:
 
 
 def ranked_lists(hits: DataFrame, groups: DataFrame) -> DataFrame:
-    """For each row of `groups`, also one without hits: `files`, and `ranked_line`, their names best first."""
+    """For each row of `groups`, also one without hits: `files`, and `ranked_line`, their names best first.
+
+    A whole list passes through one task and ends at 2 GB. `ranked_parts` has no such limit.
+    """
     lists = join_in_order(in_order(hits, [*groups.columns, *best_first()]), "file_name", groups.columns)
     return merge_join(groups, lists, groups.columns, "left").select(
         *groups.columns, F.coalesce("items", F.lit(0)).alias("files"), answer_line("joined").alias("ranked_line")
     )
+
+
+def ranked_parts(hits: DataFrame, groups: DataFrame, files_per_line: int) -> DataFrame:
+    """`ranked_lists` cut into lines of bounded length, with `part_no` from 1; `files` counts those of the part."""
+    if files_per_line < 1:
+        raise ValueError("a line must hold at least one file")
+    part_no = (F.floor((F.col("rank") - 1) / files_per_line) + 1).alias("part_no")
+    names = F.array_join(collect_in_order("file_name", "rank"), ",").alias("names")
+    parts = rank_hits(hits, groups.columns).groupBy(*groups.columns, part_no).agg(F.count("*").alias("files"), names)
+    firsts = groups.withColumn("part_no", F.lit(1).cast("long"))
+    lines = merge_join(firsts, parts, firsts.columns, "full").fillna(0, "files")
+    return lines.select(*firsts.columns, "files", answer_line("names").alias("ranked_line"))

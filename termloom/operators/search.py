@@ -46,15 +46,20 @@ def match_query(postings: DataFrame, terms: Iterable[str]) -> DataFrame:
     return postings.where(F.col("term").isin(terms)).withColumns({"asked": F.lit(len(terms)), "slot": slot})
 
 
-def score_files(matches: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """(asked, file_name, matched, score): the number of a file's matching postings and their summed weight."""
+def score_files(matches: DataFrame, by: Sequence[str] = (), asked: int | None = None) -> DataFrame:
+    """(asked, file_name, matched, score): the number of a file's matching postings and their summed weight.
+
+    Short and long queries are scored apart, unless `asked` says that all have that many terms.
+    """
 
     def scored(rows: DataFrame, score: Column) -> DataFrame:
         return rows.groupBy(*by, "asked", "file_name").agg(F.count("*").alias("matched"), score.alias("score"))
 
+    if asked is not None:
+        return scored(matches, sum_in_slot_order(asked) if asked <= SHORT_QUERY else sum_in_term_order("slot"))
     is_short = F.col("asked") <= SHORT_QUERY
     short = scored(matches.where(is_short), sum_in_slot_order(SHORT_QUERY))
-    return short.unionByName(scored(matches.where(~is_short), sum_in_term_order()))
+    return short.unionByName(scored(matches.where(~is_short), sum_in_term_order("slot")))
 
 
 def holding_all(scored: DataFrame) -> DataFrame:
@@ -64,7 +69,8 @@ def holding_all(scored: DataFrame) -> DataFrame:
 
 def find_hits(postings: DataFrame, terms: Iterable[str], by: Sequence[str] = ()) -> DataFrame:
     """(file_name, score) of the files with a weighted posting under every term."""
-    return holding_all(score_files(match_query(postings, terms), by))
+    terms = query_terms(terms)
+    return holding_all(score_files(match_query(postings, terms), by, len(terms)))
 
 
 def rank_hits(hits: DataFrame, by: Sequence[str] = (), limit: int | None = None) -> DataFrame:

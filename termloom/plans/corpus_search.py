@@ -8,7 +8,7 @@ from termloom.operators import expansion, positional, saved_searches
 from termloom.operators.evaluation import ranking_quality
 from termloom.operators.indexing import corpus_vectors
 from termloom.operators.requests import asked_terms
-from termloom.operators.results import ranked_lists
+from termloom.operators.results import ranked_parts
 from termloom.operators.search import rank_hits, search_corpus
 from termloom.operators.similarity import most_alike, newest_per_origin
 from termloom.plans.common import (
@@ -57,17 +57,17 @@ def search_many(spark: SparkSession, data_dir: str) -> DataFrame:
 SEARCH_MANY_SQL = f"WITH {HITS_CTES} SELECT * FROM hits"
 
 
-def saved_search_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The one-line answer of every saved search, also of those that find nothing."""
+def saved_search_answers(spark: SparkSession, data_dir: str, files_per_line: int = 1000) -> DataFrame:
+    """Every saved search's whole answer, best file first, in numbered lines; one without hits has a line too."""
     searches, corpus = _searches_and_corpus(spark, data_dir)
-    return ranked_lists(saved_searches.all_terms_hits(searches, corpus), searches.select("search_id"))
+    return ranked_parts(saved_searches.all_terms_hits(searches, corpus), searches.select("search_id"), files_per_line)
 
 
 SAVED_SEARCH_ANSWERS_SQL = f"""
 WITH {HITS_CTES}
-SELECT search_id, count(file_name) AS files,
+SELECT search_id, (coalesce(rank, 1) + 999) // 1000 AS part_no, count(file_name) AS files,
     'output' || chr(9) || coalesce(string_agg(file_name, ',' ORDER BY rank), 'Nothing relative found') AS ranked_line
-FROM saved_searches LEFT JOIN hits USING (search_id) GROUP BY search_id"""
+FROM saved_searches LEFT JOIN hits USING (search_id) GROUP BY search_id, part_no"""
 
 
 def search_any_terms(spark: SparkSession, data_dir: str) -> DataFrame:
