@@ -10,7 +10,7 @@ from termloom.operators.index_lines import check_lines, counted_lines, decode_li
 from termloom.operators.joins import merge_join
 from termloom.scratch import materialize
 from termloom.sources.outputs import check_apart
-from termloom.sources.segments import SegmentedTable
+from termloom.sources.segments import SegmentedTable, buckets_for
 from termloom.sources.stores import CellStore, RowStore, Store
 from termloom.sources.text_folders import as_paths, read_index_lines
 
@@ -38,7 +38,7 @@ def _load[S: Store](
 ) -> S:
     check_apart(spark, as_paths(index), [path])
     lines = read_index_lines(spark, index)
-    store = kind.open_or_create(spark, path, buckets)
+    store = kind.open_or_create(spark, path, buckets_for(spark, as_paths(index)) if buckets is None else buckets)
     load_lines(lines, [store])
     return store
 

@@ -6,8 +6,9 @@ an older value never stands in for a bad one. Writes may carry a `revision`, the
 that brought them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,6 +63,24 @@ class StoreContent:
         return Lookup(dfs, "term").join(entries, how, key_counts=self.write_counts)
 
 
+def qualified(store: Column | str, term: Column | str) -> Column:
+    """A term of one of several stores."""
+    return F.concat(store, F.lit("\t"), term)
+
+
+def combine_stores(stores: Mapping[str, StoreContent]) -> StoreContent:
+    """Several stores as one whose terms are `qualified` by their names, so that one pass can search them all."""
+
+    def combined(part: str) -> DataFrame | None:
+        tables = {name: getattr(content, part) for name, content in stores.items()}
+        if any(table is None for table in tables.values()):
+            return None
+        renamed = (table.withColumn("term", qualified(F.lit(name), "term")) for name, table in tables.items())
+        return reduce(DataFrame.unionByName, renamed)
+
+    return StoreContent(combined("entries"), combined("dfs"), combined("write_counts"))
+
+
 def is_tf_cell() -> Column:
     return F.col("col_family") == TF_FAMILY
 
@@ -76,8 +95,7 @@ def current_cells(writes: DataFrame) -> DataFrame:
 
 
 def cell_content(writes: DataFrame, terms: Terms = None) -> StoreContent:
-    """The content of a cell store, for `terms` or for all. Only tf and df cells are part of the index."""
-    writes = for_terms(writes, terms)
+    """The content of a cell store, given its writes to `terms` or to all. Only tf and df cells count."""
     entries = current_cells(writes.where(is_tf_cell())).select("term", "qualifier", "cell_value", "ts")
     dfs = current_cells(writes.where(is_df_cell())).select("term", "cell_value", "ts")
     counts = None if isinstance(terms, Sequence) else writes.groupBy("term").count()
@@ -85,8 +103,7 @@ def cell_content(writes: DataFrame, terms: Terms = None) -> StoreContent:
 
 
 def row_content(writes: DataFrame, terms: Terms = None) -> StoreContent:
-    """The content of a row store, for `terms` or for all. The greatest revision wins, then ts, then value."""
-    writes = for_terms(writes, terms)
+    """The same for a row store. The greatest revision wins, then ts, then value."""
     age = [*revision_of(writes), "ts"]
     entries = writes.select("term", F.inline("entries"), *age).where(F.col("file_name").isNotNull())
     dfs = writes.select("term", "df", *age).where(F.col("df").isNotNull())

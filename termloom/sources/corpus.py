@@ -1,19 +1,22 @@
 """A corpus, (file_name, body), from a folder of text files or from a table; and back to a folder."""
 
-import os
 import uuid
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termloom.operators.joins import spread_for_work
+from termloom.scratch import measure
 from termloom.sources.filesystem import Location
 from termloom.sources.tables import Table, is_parquet, read_parquet
 
 CORPUS = Table("file_name string, body string", ["file_name"])
 MAX_NAME_BYTES = 255
+BATCH_BYTES = 8 * 2**20
 
 
 def as_corpus(table: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -23,7 +26,7 @@ def as_corpus(table: DataFrame, id_column: str, text_column: str) -> DataFrame:
 
 def read_corpus(spark: SparkSession, path: str) -> DataFrame:
     """The corpus at `path`, which is a Parquet table with file_name and body, or a folder of text files."""
-    if is_parquet(Location(spark, path).require()):
+    if is_parquet(spark, path):
         return read_parquet(spark, path, CORPUS)
     return read_corpus_folder(spark, path).select("file_name", "body")
 
@@ -33,18 +36,31 @@ def read_corpus_folder(spark: SparkSession, path: str) -> DataFrame:
 
     A file is named by its path relative to the folder. It is read as bytes, so that its content stays
     as it is whatever the name ends in; only bytes that aren't UTF-8 are replaced.
+
+    The executors list the folders, level by level, and read the files, both with PyArrow. Spark's own file source
+    would hold the whole listing on one machine and leave out some legal names.
     """
     folder = Location(spark, path).require()
     if folder.is_file():
         raise NotADirectoryError(f"{folder} is not a folder")
-    _require_readable_names(str(folder), spark._jvm.java.lang.System.getProperty("sun.jnu.encoding"))
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(folder))
-    corpus = files.select(
-        F.substr("path", F.lit(len(str(folder)) + 2)).alias("file_name"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
-        F.col("length").alias("n_bytes"),
-    )
-    return corpus.where((F.col("n_bytes") > 0) & ~F.col("file_name").rlike(r"(\A|/)[_.]"))
+    uri = folder.arrow_uri()
+
+    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, root = pyarrow.fs.FileSystem.from_uri(uri)
+        held, size = [], 0
+        for name in (name for batch in batches for name in batch["name"].to_pylist()):
+            with filesystem.open_input_stream(root + name, compression=None) as stream:
+                held.append({"file_name": name[1:], "content": stream.read()})
+            size += len(held[-1]["content"])
+            if size >= BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(held)
+                held, size = [], 0
+        if held:
+            yield pa.RecordBatch.from_pylist(held)
+
+    files = spread_for_work(_list_files(spark, uri), "name").mapInArrow(read_files, "file_name string, content binary")
+    body = F.make_valid_utf8(F.col("content").cast("string")).alias("body")
+    return files.select("file_name", body, F.octet_length("content").cast("long").alias("n_bytes"))
 
 
 def write_corpus_folder(corpus: DataFrame, path: str) -> None:
@@ -73,9 +89,25 @@ def write_corpus_folder(corpus: DataFrame, path: str) -> None:
     files.mapInArrow(write_files, "file_name string").write.format("noop").mode("append").save()
 
 
-def _require_readable_names(folder: str, jvm_encoding: str) -> None:
-    """A JVM that was started without a UTF-8 locale silently leaves local files with non-ASCII names out."""
-    if folder.startswith("file:") and jvm_encoding != "UTF-8":
-        for _, folders, files in os.walk(folder.removeprefix("file:")):
-            if not all(name.isascii() for name in folders + files):
-                raise ValueError(f"{folder} has non-ASCII file names; start Spark with LC_ALL=C.UTF-8 to read them")
+def _list_files(spark: SparkSession, uri: str) -> DataFrame:
+    """(name): the path from the folder, with a leading slash, of each file that is neither empty nor hidden."""
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, root = pyarrow.fs.FileSystem.from_uri(uri)
+        for parent in (name for batch in batches for name in batch["name"].to_pylist()):
+            children = [
+                {"name": f"{parent}/{child.base_name}", "is_folder": not child.is_file}
+                for child in filesystem.get_file_info(pyarrow.fs.FileSelector(root + parent))
+                if (child.size or child.type == pyarrow.fs.FileType.Directory) and child.base_name[0] not in "_."
+            ]
+            if children:
+                yield pa.RecordBatch.from_pylist(children)
+
+    folders, levels = spark.range(0, 1, 1, 1).select(F.lit("").alias("name")), []
+    while True:
+        listing = folders.mapInArrow(list_folders, "name string, is_folder boolean")
+        level, subfolders = measure(listing, F.count_if("is_folder"))
+        levels.append(level.where(~F.col("is_folder")).select("name"))
+        if not subfolders:
+            return reduce(DataFrame.union, levels)
+        folders = spread_for_work(level.where("is_folder"), "name")

@@ -42,6 +42,18 @@ class Location:
     def modified_millis(self) -> int:
         return self._fs.getFileStatus(self._path).getModificationTime()
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
+    def read_bytes(self, offset: int, count: int) -> bytes:
+        stream = self._fs.open(self._path)
+        try:
+            stream.seek(offset)
+            return bytes(stream.readNBytes(count))
+        finally:
+            stream.close()
+
     def has(self, name: str) -> bool:
         """Whether this folder has a child of that name."""
         return self._fs.exists(self._path_class(self._path, name))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from termloom.operators.indexing import deciding_changes, term_frequencies, with_df, with_weight
 from termloom.operators.joins import Lookup, merge_join
 from termloom.operators.ordering import last_per_key
+from termloom.operators.store_content import Terms
 from termloom.scratch import materialize
 from termloom.sources.segments import TermTable
 
@@ -50,15 +51,15 @@ class LiveIndex(TermTable):
             rows = files.join(rows, "left_semi", salt_by=None)
         return last_per_key(rows, ["file_name"], VERSION)
 
-    def postings(self, terms: Sequence[str] | None = None) -> DataFrame:
-        """(term, file_name, tf, change_id, df, weight), for `terms` or for all."""
+    def postings(self, terms: Terms = None) -> DataFrame:
+        """(term, file_name, tf, change_id, df, weight), for at least `terms`, or for all."""
         current = self._current(terms).drop("changed_at")
-        return with_weight(with_df(materialize(current)) if terms is None else with_df(current, terms))
+        return with_weight(with_df(current, terms) if isinstance(terms, Sequence) else with_df(materialize(current)))
 
     def compact(self) -> None:
         self.replace(self._current(None).unionByName(self.versions(), allowMissingColumns=True))
 
-    def _current(self, terms: Sequence[str] | None) -> DataFrame:
+    def _current(self, terms: Terms) -> DataFrame:
         postings = self.read(terms).where(F.col("term").isNotNull())
         if not self._bucket_folders([VERSIONS_BUCKET]):
             return postings

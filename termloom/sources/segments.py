@@ -4,30 +4,50 @@ Every write goes to a subfolder of its own, `segment=<number>-<label>`, and coun
 success marker there. So an update costs as much as its own rows, a stopped one never shows, and one that
 is repeated under the same label is skipped. A snapshot stands for all segments before it. Those stay on
 disk, for running readers and for the site's retention rules. A table has one writer at a time.
+
+Once there are many segments, they go onto shelves, `shelf=<number>`. A write lists only the last two shelves, and a
+read only those back to the newest snapshot, so neither costs more as the table's history grows.
 """
 
 import uuid
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Iterator, Sequence
+from itertools import islice
 from typing import ClassVar, NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from termloom.operators.joins import Lookup
+from termloom.operators.store_content import Terms, for_terms
 from termloom.sources.filesystem import SUCCESS_MARKER, Location
 from termloom.sources.outputs import COMMIT_OPTIONS, gather_by_folder
 from termloom.sources.tables import require_columns
 
 SNAPSHOT = "snapshot"
+SEGMENTS_PER_SHELF = 128
+MAX_SHELVES = 2**24
 MAX_DEFAULT_BUCKETS = 1024
+BYTES_PER_BUCKET = 2**30
 
 
 class Segment(NamedTuple):
     number: int
     label: str
 
+    @property
+    def shelf(self) -> str:
+        return _shelf(self.number // SEGMENTS_PER_SHELF)
+
     @property
     def folder(self) -> str:
-        return f"segment={self.number:08d}-{self.label}"
+        return f"{self.shelf}segment={self.number:08d}-{self.label}"
+
+
+def buckets_for(spark: SparkSession, inputs: Sequence[str] = ()) -> int:
+    """A bucket count for a table made from `inputs`: one per core, or per `BYTES_PER_BUCKET` if that is more."""
+    size = sum(Location(spark, path).require().size() for path in inputs)
+    return max(min(spark.sparkContext.defaultParallelism, MAX_DEFAULT_BUCKETS), size // BYTES_PER_BUCKET)
 
 
 class SegmentedTable:
@@ -41,26 +61,27 @@ class SegmentedTable:
 
     def segments(self) -> list[Segment]:
         """All finished segments, oldest first."""
-        markers = self.location.glob(f"segment=*/{SUCCESS_MARKER}")
-        names = (marker.split("/")[0].removeprefix("segment=").split("-", 1) for marker in markers)
-        return sorted(Segment(int(number), label) for number, label in names)
+        return sorted(self._newest_first())
 
     def live_segments(self) -> list[Segment]:
         """The segments that make up the table: the newest snapshot and all after it."""
-        segments = self.segments()
-        start = max((segment.number for segment in segments if segment.label == SNAPSHOT), default=0)
-        return [segment for segment in segments if segment.number >= start]
+        live = []
+        for segment in self._newest_first():
+            live.append(segment)
+            if segment.label == SNAPSHOT:
+                break
+        return live[::-1]
 
     def next_number(self) -> int:
-        return max((segment.number for segment in self.segments()), default=0) + 1
+        return next((segment.number for segment in self._newest_first()), 0) + 1
 
-    def has(self, label: str | None) -> bool:
-        """Whether a write under that label has finished."""
-        return any(segment.label == label for segment in self.segments())
+    def has(self, label: str | None, among_last: int | None = None) -> bool:
+        """Whether a write under that label has finished, ever or as one of the last so many."""
+        return any(segment.label == label for segment in islice(self._newest_first(), among_last))
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
-        """Add rows, unless a write under the same label has already finished."""
-        if not self.has(label):
+        """Add rows, unless this repeats one of the last `SEGMENTS_PER_SHELF` writes under the same label."""
+        if label is None or not self.has(label, SEGMENTS_PER_SHELF):
             self._write(rows, label or uuid.uuid4().hex)
 
     def replace(self, rows: DataFrame) -> None:
@@ -71,11 +92,20 @@ class SegmentedTable:
         """The rows of the live segments."""
         return self._scan([segment.folder for segment in self.live_segments()])
 
+    def _newest_first(self) -> Iterator[Segment]:
+        def is_absent(shelf: int) -> bool:
+            return not self.location.has(_shelf(shelf))
+
+        for shelf in reversed(range(1 if is_absent(1) else bisect_left(range(MAX_SHELVES), True, 1, key=is_absent))):
+            markers = self.location.glob(f"{_shelf(shelf)}segment=*/{SUCCESS_MARKER}")
+            names = (marker.split("/")[-2].removeprefix("segment=").split("-", 1) for marker in markers)
+            yield from sorted((Segment(int(number), label) for number, label in names), reverse=True)
+
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return self.spark.createDataFrame([], self.schema).limit(0)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).drop("segment", "bucket")
+        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
 
     def _write(self, rows: DataFrame, label: str) -> None:
         writer = self._writer(require_columns(rows, self.schema))
@@ -118,24 +148,28 @@ class TermTable(SegmentedTable):
             if location.is_file() or location.glob("*"):
                 raise FileExistsError(f"{location} is in use, but not as a {cls.KIND}")
             if buckets is None:
-                buckets = min(spark.sparkContext.defaultParallelism, MAX_DEFAULT_BUCKETS)
+                buckets = buckets_for(spark)
             if buckets < 1:
                 raise ValueError("a table needs at least one bucket")
             location.touch(f"_{cls.KIND}-buckets-{buckets}")
         return cls(spark, path)
 
-    def read(self, terms: Sequence[str] | None = None) -> DataFrame:
-        """The rows of `terms`, or all rows."""
+    def read(self, terms: Terms = None) -> DataFrame:
+        """The rows of at least `terms`, from their buckets alone; or all rows."""
         if terms is None:
             return super().read()
-        listed = self.spark.range(0, 1, 1, 1).select(F.array(*(self._bucket(F.lit(term)) for term in terms)))
-        return self._scan(self._bucket_folders(listed.collect()[0][0])).where(F.col("term").isin(list(terms)))
+        if isinstance(terms, Lookup):
+            buckets = terms.table.agg(F.collect_set(self._bucket(F.col("term"))))
+        else:
+            buckets = self.spark.sql("VALUES (0)").select(F.array(*(self._bucket(F.lit(term)) for term in terms)))
+        return for_terms(self._scan(self._bucket_folders(buckets.collect()[0][0])), terms)
 
     def _bucket_folders(self, buckets: Sequence[int]) -> list[str]:
         """The live subfolders of some buckets, so that a scan need not even list the files of the others."""
-        live = {segment.folder for segment in self.live_segments()}
-        folders = (folder for bucket in set(buckets) for folder in self.location.glob(f"segment=*/bucket={bucket}"))
-        return [folder for folder in folders if folder.split("/")[0] in live]
+        live = {segment.folder: segment.shelf for segment in self.live_segments()}
+        patterns = {f"{shelf}segment=*/bucket={bucket}" for shelf in live.values() for bucket in buckets}
+        folders = (folder for pattern in patterns for folder in self.location.glob(pattern))
+        return [folder for folder in folders if folder.rsplit("/", 1)[0] in live]
 
     def _bucket(self, term: Column) -> Column:
         return F.pmod(F.xxhash64(term), F.lit(self.buckets)).cast("int")
@@ -143,3 +177,8 @@ class TermTable(SegmentedTable):
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         bucketed = gather_by_folder(rows.withColumn("bucket", self._bucket(F.col("term"))), ["bucket"])
         return bucketed.sortWithinPartitions("bucket", *self.SORT_BY).write.partitionBy("bucket")
+
+
+def _shelf(number: int) -> str:
+    """The first shelf is the table's own folder."""
+    return f"shelf={number}/" if number else ""

@@ -22,7 +22,7 @@ from termloom.operators.store_content import (
 )
 from termloom.sources.filesystem import Location
 from termloom.sources.segments import SegmentedTable, TermTable
-from termloom.sources.tables import TABLES, as_table, read_parquet
+from termloom.sources.tables import TABLES, require_columns, spread
 
 ENTRIES_PER_ROW = 10_000
 
@@ -95,6 +95,22 @@ class PositionalIndex(TermTable):
     SORT_BY = ("term", "file_name")
 
 
+class PhraseIndex(TermTable):
+    """The postings of set phrases, each of which is stored as one term."""
+
+    KIND = "phrase-index"
+    SCHEMA = "term string, file_name string, tf bigint, df bigint, weight double, lift double"
+    SORT_BY = ("term", "file_name")
+
+
+class WeightedPostings(TermTable):
+    """Postings that are merged and weighed already, for many searches of a store as it was at one time."""
+
+    KIND = "weighted-postings"
+    SCHEMA = "term string, file_name string, weight double"
+    SORT_BY = ("term", "file_name")
+
+
 def read_cell_writes(spark: SparkSession, path: str, terms: Sequence[str] | None = None) -> DataFrame:
     """The writes to a cell store, for `terms` or for all."""
     return _read_writes(spark, path, terms, CellStore, "term_cells")
@@ -117,15 +133,14 @@ def read_cells(
 
 def read_store(spark: SparkSession, path: str, terms: Terms = None) -> StoreContent:
     """The content of a store of either kind, for at least `terms`."""
-    listed = terms if isinstance(terms, Sequence) else None
     if CellStore.exists(spark, path):
-        return cell_content(CellStore(spark, path).read(listed), terms)
+        return cell_content(CellStore(spark, path).read(terms), terms)
     if RowStore.exists(spark, path):
-        return row_content(RowStore(spark, path).read(listed), terms)
-    writes = spark.read.parquet(str(Location(spark, path).require()))
-    if "entries" in writes.columns:
-        return row_content(as_table(writes, TABLES["term_rows"]), terms)
-    return cell_content(as_table(writes, TABLES["term_cells"]), terms)
+        return row_content(RowStore(spark, path).read(terms), terms)
+    scan = spark.read.parquet(str(Location(spark, path).require()))
+    if "entries" in scan.columns:
+        return row_content(_dumped_writes(scan, "term_rows", terms), terms)
+    return cell_content(_dumped_writes(scan, "term_cells", terms), terms)
 
 
 def _read_writes(
@@ -133,4 +148,10 @@ def _read_writes(
 ) -> DataFrame:
     if kind.exists(spark, path):
         return kind(spark, path).read(terms)
-    return for_terms(read_parquet(spark, path, TABLES[table]), terms)
+    return _dumped_writes(spark.read.parquet(str(Location(spark, path).require())), table, terms)
+
+
+def _dumped_writes(scan: DataFrame, table: str, terms: Terms) -> DataFrame:
+    """The writes in a plain table. Those of a listed few terms aren't worth a shuffle to spread them."""
+    writes = for_terms(require_columns(scan, TABLES[table].schema), terms)
+    return writes if isinstance(terms, Sequence) else spread(writes, TABLES[table].spread_by)

@@ -17,6 +17,7 @@ class Table(NamedTuple):
 
 
 EVENLY = ()
+PARQUET_MAGIC = b"PAR1"
 
 TABLES = {
     "corpus_files": Table(
@@ -56,12 +57,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_parquet(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """The columns that `table` declares, from the Parquet file or folder at `path`."""
-    return as_table(spark.read.parquet(str(Location(spark, path).require())), table)
-
-
-def as_table(scan: DataFrame, table: Table) -> DataFrame:
-    """The columns that `table` declares, from a scan."""
-    rows = require_columns(scan, table.schema)
+    rows = require_columns(spark.read.parquet(str(Location(spark, path).require())), table.schema)
     return rows if table.spread_by is None else spread(rows, table.spread_by)
 
 
@@ -88,8 +84,19 @@ def spread(scan: DataFrame, by: Sequence[str] = EVENLY) -> DataFrame:
     return scan.repartition(cores, *by) if scan.rdd.getNumPartitions() < cores else scan
 
 
-def is_parquet(location: Location) -> bool:
-    """Whether an existing location is a Parquet table, as opposed to text."""
-    if str(location).endswith(".parquet"):
-        return True
-    return not location.is_file() and (location.first_file() or "").endswith(".parquet")
+def is_parquet(spark: SparkSession, path: str) -> bool:
+    """Whether a location is a Parquet table, as opposed to text, by the content of its first file.
+
+    A Parquet file starts with the magic bytes, and ends with the length of its footer and the same bytes.
+    """
+    file = Location(spark, path).require()
+    if not file.is_file():
+        first = file.first_file()
+        if first is None:
+            return False
+        file = Location(spark, f"{file}/{first}")
+    size = file.size()
+    if size < 12 or file.read_bytes(0, 4) != PARQUET_MAGIC:
+        return False
+    end = file.read_bytes(size - 8, 8)
+    return end[4:] == PARQUET_MAGIC and int.from_bytes(end[:4], "little") < size

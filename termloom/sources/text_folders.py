@@ -57,6 +57,6 @@ def _read_lines(spark: SparkSession, path: str, table: Table) -> DataFrame:
     location = Location(spark, path).require()
     if location.has(UNFINISHED_MARKER) and not location.has(SUCCESS_MARKER):
         raise ValueError(f"{location} was left by a job that did not finish; run that job again")
-    if is_parquet(location):
+    if is_parquet(spark, path):
         return read_parquet(spark, str(location), table)
     return spread(spark.read.text(str(location)).withColumnRenamed("value", "raw_line"))
