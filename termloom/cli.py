@@ -37,6 +37,7 @@ COMMANDS: dict[str, Callable] = {
     "index": indexing.build_index,
     "weights": indexing.build_weights,
     "vectors": indexing.export_vectors,
+    "phrases": indexing.build_phrase_index,
     "live-index": indexing.build_live_index,
     "update-index": indexing.update_live_index,
     "load-rows": loading.load_rows,
@@ -46,12 +47,17 @@ COMMANDS: dict[str, Callable] = {
     "search-store": searching.search_store,
     "sort-results": searching.sort_saved_results,
     "answer-requests": searching.answer_request_log,
+    "saved-searches": searching.run_saved_searches,
+    "search-blocks": searching.answer_from_blocks,
+    "compare-stores": searching.compare_stores,
     "chain": chain.index_load_search,
     "compact": upkeep.compact_cells,
     "repair": upkeep.repair_cells,
     "purge": upkeep.purge_cells,
     "migrate": upkeep.migrate_rows,
     "export": upkeep.export_store,
+    "split": upkeep.split_store,
+    "blocks": upkeep.write_blocks,
     "follow-changes": streams.follow_changes,
     "follow-files": streams.follow_files,
     "follow-lines": streams.follow_index_lines,

@@ -19,6 +19,7 @@ from termloom.sources.text_folders import read_index_lines
 LOG = logging.getLogger(__name__)
 
 INDEX_LABEL = "index"
+POSTINGS_PER_LINE = 100_000
 
 
 class PathsDisagreeError(RuntimeError):
@@ -37,7 +38,7 @@ def index_load_search(spark: SparkSession, corpus: str, output: str, terms: Sequ
     if Location(spark, index).has(SUCCESS_MARKER):
         LOG.info("%s is finished already", index)
     else:
-        build_index(spark, corpus, index)
+        build_index(spark, corpus, index, postings_per_line=POSTINGS_PER_LINE)
 
     lines = read_index_lines(spark, index)
     stores = {

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termloom.functions.formats import name_fits
+from termloom.functions.formats import name_fits, reads_as_exponent
 from termloom.functions.scoring import log_weight
 from termloom.operators.indexing import (
     corpus_postings,
     format_index,
+    format_index_folders,
     join_dictionary,
     log_weights,
     numbered_dictionary,
@@ -15,10 +16,13 @@ from termloom.operators.indexing import (
     unit_vectors,
     with_weight,
 )
+from termloom.operators.phrases import phrase_postings
 from termloom.session import job_title
 from termloom.sources.corpus import read_corpus
 from termloom.sources.live_index import LiveIndex
 from termloom.sources.outputs import check_apart, write_lines, write_table
+from termloom.sources.segments import buckets_for
+from termloom.sources.stores import PhraseIndex
 from termloom.sources.tables import TABLES, read_parquet
 
 
@@ -28,19 +32,34 @@ def quarantine_beside(output: str) -> str:
 
 
 def build_index(
-    spark: SparkSession, corpus: str, output: str, title: str = "build index", quarantine: str | None = None
+    spark: SparkSession,
+    corpus: str,
+    output: str,
+    title: str = "build index",
+    quarantine: str | None = None,
+    postings_per_line: int | None = None,
 ) -> None:
     """Write the inverted index of a corpus as a text folder, one line per term.
 
     Files whose name holds a comma or white space don't fit the format. They count nowhere, and are written
     to the quarantine table instead.
+
+    A whole list on one line passes through one task and ends at 2 GB. For a large corpus, give `postings_per_line`:
+    a term's nth line then goes to `output`/folder_no=<n>, and the loaders read all folders as one index. That form
+    also keeps a name like `scan-1e` from being misread; in the other, such files are indexed and listed in quarantine.
     """
     quarantine = quarantine or quarantine_beside(output)
     check_apart(spark, [corpus], [output, quarantine])
     with job_title(spark, title):
         files, fits = read_corpus(spark, corpus), name_fits("file_name")
-        write_table(files.where(~fits).withColumn("reason", F.lit("unfit_name")), quarantine)
-        write_lines(format_index(files.where(fits)), "index_line", output)
+        is_ambiguous = reads_as_exponent("file_name", F.lit(1)) & F.lit(postings_per_line is None)
+        reason = F.when(~fits, "unfit_name").when(is_ambiguous, "written_but_ambiguous")
+        write_table(files.withColumn("reason", reason).dropna(subset="reason"), quarantine)
+        if postings_per_line is None:
+            write_lines(format_index(files.where(fits)), "index_line", output)
+        else:
+            lines = format_index_folders(corpus_postings(files.where(fits)), postings_per_line)
+            write_lines(lines, "index_line", output, ["folder_no"])
 
 
 def build_weights(
@@ -69,11 +88,22 @@ def export_vectors(spark: SparkSession, corpus: str, output: str) -> DataFrame:
     return write_table(unit_vectors(weights.select("file_name", "term_id", "term", "weight")), f"{output}/vectors")
 
 
+def build_phrase_index(
+    spark: SparkSession, corpus: str, output: str, least_files: int = 5, least_lift: int = 10
+) -> DataFrame:
+    """Find the corpus's two-word set phrases, write their postings keyed by phrase, and return them as read back."""
+    check_apart(spark, [corpus], [output])
+    postings = phrase_postings(read_corpus(spark, corpus), least_files, least_lift)
+    index = PhraseIndex.open_or_create(spark, output, buckets_for(spark, [corpus]))
+    index.replace(postings)
+    return index.read().withColumnRenamed("term", "phrase")
+
+
 def build_live_index(spark: SparkSession, corpus: str, index: str, buckets: int | None = None) -> LiveIndex:
     """Index a corpus into a stored index that can be updated."""
     check_apart(spark, [corpus], [index])
     files = read_corpus(spark, corpus)
-    live = LiveIndex.open_or_create(spark, index, buckets)
+    live = LiveIndex.open_or_create(spark, index, buckets_for(spark, [corpus]) if buckets is None else buckets)
     live.build(files)
     return live
 

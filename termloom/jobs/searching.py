@@ -7,12 +7,16 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termloom.functions.formats import result_line
+from termloom.functions.formats import is_one_field, result_line
+from termloom.jobs.indexing import quarantine_beside
+from termloom.operators.block_search import search_blocks
 from termloom.operators.index_lines import import_postings, lines_for_terms
 from termloom.operators.joins import Lookup
-from termloom.operators.requests import CELL_BACKEND, ROW_BACKEND, answer_requests, asked_terms
-from termloom.operators.results import import_scores, malformed_counts, ranked_lists
-from termloom.operators.search import query_terms, search
+from termloom.operators.requests import CELL_BACKEND, ROW_BACKEND, answer_requests, asked_terms, compare_answers
+from termloom.operators.results import import_scores, malformed_counts, ranked_lists, ranked_parts
+from termloom.operators.saved_searches import search_terms
+from termloom.operators.search import holding_all, query_terms, rank_hits, score_files, search
+from termloom.operators.store_content import for_terms
 from termloom.scratch import materialize
 from termloom.sources.live_index import LiveIndex
 from termloom.sources.outputs import check_apart, write_lines, write_table
@@ -24,7 +28,7 @@ LOG = logging.getLogger(__name__)
 
 
 class SortedResults(NamedTuple):
-    """`answers` is (run_id, files, ranked_line)."""
+    """`answers` is (run_id, files, ranked_line), with part_no after run_id if the lines are bounded."""
 
     answers: DataFrame
     malformed_lines: int
@@ -37,11 +41,13 @@ def search_index(
     results: str,
     answers: str,
     strict: bool = False,
+    files_per_line: int | None = None,
 ) -> DataFrame:
     """Scan each load of an index for the files that hold all terms; return (load_ts, file_name, score, rank).
 
     Each load's scored files go to a text folder under `results`, and then its one-line answer to one under
     `answers`. With `strict`, a malformed line of an asked term fails the search, and nothing is written.
+    For answers too long for one line, give `files_per_line`: each then continues in subfolders part_no=<n>.
     """
     terms = query_terms(terms)
     check_apart(spark, as_paths(index), [results, answers])
@@ -52,28 +58,47 @@ def search_index(
     except Exception:
         LOG.error("the search for %s in %s failed; no answer was written", terms, index)
         raise
-    write_lines(ranked_lists(hits, lines.select("load_ts").distinct()), "ranked_line", answers, ["load_ts"])
+    listed, key = _answers(hits, lines.select("load_ts").distinct(), files_per_line)
+    write_lines(listed, "ranked_line", answers, key)
     return hits
 
 
+def save_results(hits: DataFrame, output: str, quarantine: str | None = None) -> DataFrame:
+    """Write (file_name, score) as a results folder. Returns the hits that are in the quarantine table instead.
+
+    Those are the files whose name is empty or holds white space, which a results line can't carry.
+    """
+    quarantine = quarantine or quarantine_beside(output)
+    check_apart(hits.sparkSession, [], [output, quarantine])
+    hits, fits = materialize(hits), is_one_field("file_name")
+    unfit = write_table(hits.where(~fits).withColumn("reason", F.lit("unfit_name")), quarantine)
+    write_lines(hits.where(fits), result_line("file_name", "score"), output)
+    return unfit
+
+
 def sort_saved_results(
-    spark: SparkSession, results: str | Sequence[str], output: str, folder_per_run: bool = True
+    spark: SparkSession,
+    results: str | Sequence[str],
+    output: str,
+    folder_per_run: bool = True,
+    files_per_line: int | None = None,
 ) -> SortedResults:
     """Write each results folder's one-line answer to `output`/run_id=<number>, and count the malformed lines.
 
     For very many runs, turn `folder_per_run` off: all answers then share one folder, each after its run_id
-    and a tab.
+    and a tab. For runs too long for one line, give `files_per_line`: a part_no then follows each run_id.
     """
     check_apart(spark, as_paths(results), [output])
     lines = read_result_lines(spark, results)
     runs = materialize(malformed_counts(lines))
     malformed = runs.agg(F.sum("malformed")).first()[0] or 0
     LOG.log(logging.WARNING if malformed else logging.INFO, "skipped %d malformed lines in %s", malformed, results)
-    answers = materialize(ranked_lists(import_scores(lines), runs.select("run_id")))
+    answers, key = _answers(import_scores(lines), runs.select("run_id"), files_per_line)
+    answers = materialize(answers)
     if folder_per_run:
-        write_lines(answers, "ranked_line", output, ["run_id"])
+        write_lines(answers, "ranked_line", output, key)
     else:
-        write_lines(answers, F.concat_ws("\t", "run_id", "ranked_line"), output)
+        write_lines(answers, F.concat_ws("\t", *key, "ranked_line"), output)
     return SortedResults(answers, malformed)
 
 
@@ -85,6 +110,19 @@ def search_store(spark: SparkSession, store: str, terms: Sequence[str], limit: i
     return search(read_store(spark, store, terms).postings(), terms, limit=limit)
 
 
+def run_saved_searches(spark: SparkSession, index: str, searches: str) -> DataFrame:
+    """Answer a table of searches from a live index alone; return (search_id, file_name, score, rank) of all hits."""
+    wanted = Lookup(search_terms(read_parquet(spark, searches, TABLES["saved_searches"])), "term")
+    matches = wanted.join(LiveIndex(spark, index).postings(wanted))
+    return rank_hits(holding_all(score_files(matches, ["search_id"])), ["search_id"])
+
+
+def answer_from_blocks(spark: SparkSession, blocks: str, requests: str, limit: int = 10) -> DataFrame:
+    """Give each request its best files from a table of posting blocks, and count the blocks that were skipped."""
+    log = read_parquet(spark, requests, TABLES["search_requests"])
+    return search_blocks(log, for_terms(spark.read.parquet(blocks), Lookup(asked_terms(log), "term")), limit)
+
+
 def postings_for_requests(store: str, requests: DataFrame) -> DataFrame:
     """The postings that the requests need. Writes to other terms are dropped at the scan, before any merging."""
     return read_store(requests.sparkSession, store, Lookup(asked_terms(requests), "term")).postings()
@@ -94,6 +132,21 @@ def answer_request_log(spark: SparkSession, requests: str, row_store: str, cell_
     """Answer a table of requests, each from the store that it names; write the answers and return them."""
     check_apart(spark, [requests, row_store, cell_store], [output])
     log = read_parquet(spark, requests, TABLES["search_requests"])
-    stores = {ROW_BACKEND: row_store, CELL_BACKEND: cell_store}
-    backends = {name: postings_for_requests(path, log.where(log.backend == name)) for name, path in stores.items()}
+    terms = Lookup(asked_terms(log), "term")
+    backends = {ROW_BACKEND: read_store(spark, row_store, terms), CELL_BACKEND: read_store(spark, cell_store, terms)}
     return write_table(answer_requests(log, backends), output)
+
+
+def compare_stores(spark: SparkSession, live: str, staged: str, requests: str, output: str) -> DataFrame:
+    """Replay a table of requests on two stores of either kind; write and return how each answer changes."""
+    check_apart(spark, [live, staged, requests], [output])
+    log = read_parquet(spark, requests, TABLES["search_requests"])
+    terms = Lookup(asked_terms(log), "term")
+    return write_table(compare_answers(log, read_store(spark, live, terms), read_store(spark, staged, terms)), output)
+
+
+def _answers(hits: DataFrame, groups: DataFrame, files_per_line: int | None) -> tuple[DataFrame, list[str]]:
+    """Answer lines, whole or in parts, and the columns that tell them apart."""
+    if files_per_line is None:
+        return ranked_lists(hits, groups), groups.columns
+    return ranked_parts(hits, groups, files_per_line), [*groups.columns, "part_no"]

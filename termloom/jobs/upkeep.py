@@ -7,10 +7,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termloom.functions.formats import name_fits, term_fits
+from termloom.functions.formats import name_fits, reads_as_exponent, term_fits
 from termloom.jobs.indexing import quarantine_beside
 from termloom.operators.indexing import format_index_folders
-from termloom.operators.store_content import row_content
+from termloom.operators.posting_lists import skip_blocks
+from termloom.operators.regions import assign_regions, key_ranges
+from termloom.operators.store_content import CELL_KEY, row_content
 from termloom.operators.store_upkeep import cell_versions, purge_files, repair_df
 from termloom.scratch import materialize
 from termloom.sources.outputs import check_apart, write_lines, write_table
@@ -49,19 +51,46 @@ def migrate_rows(spark: SparkSession, store: str, output: str) -> CellStore:
     return cells
 
 
+def split_store(spark: SparkSession, store: str, output: str, regions: int = 32) -> DataFrame:
+    """Cut a store into up to `regions` ranges of terms of near-equal size; write and return `output`/ranges.
+
+    Each region's current cells go to `output`/regions/region_no=<n>. Its files, taken in the order of their names, are
+    in key order. Many tasks may write one region, so a frequent term is no bottleneck.
+    """
+    check_apart(spark, [store], [output])
+    placed = assign_regions(materialize(read_store(spark, store).cells()), regions)
+    ordered = placed.repartitionByRange(*CELL_KEY).sortWithinPartitions("region_no", *CELL_KEY)
+    written = write_table(ordered, f"{output}/regions", ["region_no"], arranged=True)
+    return write_table(key_ranges(written), f"{output}/ranges")
+
+
+def write_blocks(spark: SparkSession, store: str, output: str, block_size: int = 128) -> DataFrame:
+    """Write a store's posting lists as blocks with their name range and top weight; return them as read back."""
+    check_apart(spark, [store], [output])
+    return write_table(skip_blocks(read_store(spark, store).postings(), block_size), output)
+
+
 def export_store(
-    spark: SparkSession, store: str, output: str, postings_per_line: int = 10_000, quarantine: str | None = None
+    spark: SparkSession,
+    store: str,
+    output: str,
+    postings_per_line: int = 10_000,
+    quarantine: str | None = None,
+    verbatim: bool = False,
 ) -> DataFrame:
     """Dump a store as index folders `output`/folder_no=<n>; return (folder_no, term, index_line).
 
     A long list continues in further folders, because a folder can have only one line per term. Postings
-    whose term or file name doesn't fit the format go to the quarantine table.
+    whose term or file name doesn't fit the format go to the quarantine table. After a name such as `scan-1e`, a tf
+    of 2 is written as 2.0, or it would be read as an exponent. With `verbatim` it is written as stored, and
+    listed in the quarantine table as well.
     """
     quarantine = quarantine or quarantine_beside(output)
     check_apart(spark, [store], [output, quarantine])
-    reason = F.when(~term_fits("term"), "unfit_term").when(~name_fits("file_name"), "unfit_name")
-    postings = materialize(read_store(spark, store).sound().withColumn("reason", reason))
-    write_table(postings.where(F.col("reason").isNotNull()), quarantine)
-    lines = materialize(format_index_folders(postings.where(F.col("reason").isNull()), postings_per_line))
+    unfit = F.when(~term_fits("term"), "unfit_term").when(~name_fits("file_name"), "unfit_name")
+    reason = unfit.when(reads_as_exponent("file_name", "tf"), "written_but_ambiguous") if verbatim else unfit
+    postings = materialize(read_store(spark, store).sound())
+    write_table(postings.withColumn("reason", reason).dropna(subset="reason"), quarantine)
+    lines = materialize(format_index_folders(postings.where(unfit.isNull()), postings_per_line, verbatim))
     write_lines(lines, "index_line", output, ["folder_no"])
     return lines

@@ -3,10 +3,10 @@
 Joining each request to all postings of all its terms would cost requests times files, because most
 requests hold a frequent term. Instead, equal term sets are answered once, and each starts from its rarest
 term: only that term's files are looked up under the other terms, by the well-spread key (term, file).
+Those probes carry a set's number, not its terms, and are never stored.
 """
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,8 @@ from termloom.functions.times import utc_hour
 from termloom.operators.joins import Lookup, merge_join
 from termloom.operators.ordering import top_rows
 from termloom.operators.posting_lists import list_lengths
-from termloom.operators.search import holding_all, query_slots, rank_hits, score_files
+from termloom.operators.search import holding_all, rank_hits, score_files
+from termloom.operators.store_content import StoreContent, combine_stores, qualified
 from termloom.scratch import materialize
 
 # The names by which a request asks for the row store and for the cell store.
@@ -26,53 +27,71 @@ CELL_BACKEND = "cassandra"
 
 
 class Searcher:
-    """Weighted postings and the lengths of their lists, prepared once for any number of term sets."""
+    """Weighted postings, stored once for any number of term sets."""
 
     def __init__(self, postings: DataFrame):
         self.postings = materialize(postings.select("term", "file_name", "weight"))
-        self.lengths = Lookup(list_lengths(self.postings), "term")
 
     def profile(self, requests: DataFrame) -> DataFrame:
-        """(set_key, terms, rarest_term, least_postings, unknown_terms) per term set of `keyed_requests`."""
+        """(set_key, set_no, terms, term, least_postings, unknown_terms) per term set; `term` is its rarest.
+
+        The numbers hold once the rows are stored. Both sides of the join are plain rows, so that adaptive execution
+        can split a term that very many sets ask for.
+        """
         asked = requests.select("set_key", "terms").distinct().select("set_key", F.explode("terms").alias("term"))
-        sized = self.lengths.join(asked, "left", salt_by="set_key").fillna(0, "postings")
+        lengths = list_lengths(self.postings).hint("rebalance")
+        sized = merge_join(asked, lengths, "term", "left").fillna(0, "postings")
         sets = sized.groupBy("set_key").agg(F.sort_array(F.collect_list(F.struct("postings", "term"))).alias("lists"))
-        return materialize(
-            sets.select(
-                "set_key",
-                F.sort_array("lists.term").alias("terms"),
-                F.col("lists")[0]["term"].alias("rarest_term"),
-                F.col("lists")[0]["postings"].alias("least_postings"),
-                F.size(F.filter("lists.postings", lambda length: length == 0)).cast("long").alias("unknown_terms"),
-            )
+        return sets.select(
+            "set_key",
+            F.monotonically_increasing_id().alias("set_no"),
+            F.sort_array("lists.term").alias("terms"),
+            F.col("lists")[0]["term"].alias("term"),
+            F.col("lists")[0]["postings"].alias("least_postings"),
+            F.size(F.filter("lists.postings", lambda length: length == 0)).cast("long").alias("unknown_terms"),
         )
 
-    def hits(self, sets: DataFrame, among: DataFrame | None = None) -> DataFrame:
-        """(set_key, file_name, score) of the profiled sets' hits.
+    def hits(self, sets: Lookup, among: DataFrame | None = None) -> DataFrame:
+        """(set_no, file_name, score) of the hits of profiled sets of several terms, looked up by `term`.
 
         With `among`, some of the postings, only the files that it lists under a set's rarest term are tried.
         """
-        starts = sets.where(F.col("least_postings") > 0).select("set_key", "terms", F.col("rarest_term").alias("term"))
-        counts = self.lengths.table.withColumnRenamed("postings", "count")
-        candidates = Lookup(starts, "term").join(self.postings if among is None else among, key_counts=counts)
-        return self._verify(materialize(candidates))
+        several = sets.where((F.size("terms") > 1) & (F.col("least_postings") > 0))
+        found = several.join(self.postings if among is None else among).select(
+            "set_no",
+            "file_name",
+            F.size("terms").alias("asked"),
+            (F.array_position("terms", F.col("term")) - 1).cast("int").alias("found_slot"),
+            F.col("weight").alias("found_weight"),
+            F.posexplode("terms").alias("slot", "term"),
+        )
+        confirmed = merge_join(found.where(F.col("slot") != F.col("found_slot")), self.postings, ["term", "file_name"])
+        # The first probe of a file also brings the posting under which the file was found.
+        own = F.struct("slot", "weight")
+        first = F.struct(F.col("found_slot").alias("slot"), F.col("found_weight").alias("weight"))
+        is_first = F.col("slot") == (F.col("found_slot") == 0).cast("int")
+        matches = F.inline(F.when(is_first, F.array(own, first)).otherwise(F.array(own)))
+        return holding_all(score_files(confirmed.select("set_no", "file_name", "asked", matches), ["set_no"]))
+
+    def pages(self, requests: DataFrame, limit: int = 10) -> DataFrame:
+        """(set_key, hits, page) for each term set of `keyed_requests` with hits; `page` lists (file_name, score).
+
+        A set of one term is answered by the length and the head of that term's list.
+        """
+        sets = Lookup(self.profile(requests), "term")
+        singles = sets.where(F.size("terms") == 1).join(self.postings)
+        hits = self.hits(sets).unionByName(singles.select("set_no", "file_name", F.col("weight").alias("score")))
+        page = collect_in_order(F.struct("file_name", "score"), "rank").alias("page")
+        best = rank_hits(hits, ["set_no"], limit).groupBy("set_no").agg(page)
+        # Counting scores rather than rows gives both uses of the hits one plan, whose shuffles Spark runs once.
+        counted = merge_join(hits.groupBy("set_no").agg(F.count("score").alias("hits")), best, "set_no")
+        return merge_join(sets.table.select("set_key", "set_no"), counted, "set_no").drop("set_no")
 
     def best_hits(self, requests: DataFrame, limit: int = 10) -> DataFrame:
         """(request_id, file_name, score, rank) of each request's best hits, whatever its backend."""
         keyed = keyed_requests(requests)
-        best = rank_hits(self.hits(self.profile(keyed)), ["set_key"], limit)
-        return per_request(keyed, best)
-
-    def _verify(self, candidates: DataFrame) -> DataFrame:
-        """Score the candidates, each a term set beside one posting, that hold the set's other terms too."""
-        is_single = F.size("terms") == 1
-        singles = candidates.where(is_single).select("set_key", "file_name", F.col("weight").alias("score"))
-        slots = query_slots(candidates.where(~is_single).withColumnRenamed("term", "found_under"))
-        is_found = F.col("term") == F.col("found_under")
-        found = slots.where(is_found).drop("found_under")
-        probes = Lookup(slots.where(~is_found).drop("found_under", "weight"), ["term", "file_name"])
-        matches = materialize(found.unionByName(probes.join(self.postings, salt_by=None)))
-        return singles.unionByName(holding_all(score_files(matches, ["set_key"])))
+        listed = per_request(keyed, self.pages(keyed, limit)).select("request_id", F.posexplode("page"))
+        return listed.select("request_id", "col.*", (F.col("pos") + 1).cast("long").alias("rank"))
 
 
 def keyed_requests(requests: DataFrame) -> DataFrame:
@@ -81,9 +100,9 @@ def keyed_requests(requests: DataFrame) -> DataFrame:
     return asking.distinct().withColumn("set_key", _set_key("terms"))
 
 
-def per_request(keyed: DataFrame, per_set: DataFrame) -> DataFrame:
+def per_request(keyed: DataFrame, per_set: DataFrame, how: str = "inner") -> DataFrame:
     """Hand the rows of each term set to all requests that asked for it."""
-    return Lookup(per_set, "set_key").join(keyed.drop("terms"), salt_by="request_id").drop("set_key")
+    return Lookup(per_set, "set_key").join(keyed.drop("terms"), how, salt_by="request_id").drop("set_key")
 
 
 def requested_terms(requests: DataFrame) -> DataFrame:
@@ -104,35 +123,54 @@ def hourly_requests(distinct_requests: DataFrame) -> DataFrame:
     return asked.groupBy("hour_start", "term").agg(F.count("*").alias("requests"))
 
 
-def answer_requests(requests: DataFrame, backends: Mapping[str, DataFrame], limit: int = 10) -> DataFrame:
-    """(request_id, status, hits, best_files), each request answered from the postings of its backend.
+def answer_requests(requests: DataFrame, backends: Mapping[str, StoreContent], limit: int = 10) -> DataFrame:
+    """(request_id, status, hits, best_files), each request answered from the store of its backend.
 
     A request without terms, or for a backend that isn't in `backends`, gets a status and no answer.
     """
-    # Terms are qualified by their backend, so that one pass answers the requests to all stores.
-    qualified = [postings.withColumn("term", _qualify(F.lit(name), "term")) for name, postings in backends.items()]
-    distinct = requests.select("request_id", "backend", term_set("terms").alias("terms")).distinct()
+    typed = requests.select("request_id", "backend", term_set("terms").alias("terms"))
     known = F.col("backend").isin(list(backends))
     status = F.when(F.size("terms") == 0, "no_terms").when(known, "ok").otherwise("bad_backend")
-    terms = F.transform("terms", lambda term: _qualify("backend", term))
-    checked = materialize(
-        distinct.select("request_id", status.alias("status"), terms.alias("terms"), _set_key(terms).alias("set_key"))
-    )
+    terms = F.transform("terms", lambda term: qualified("backend", term))
+    checked = typed.select("request_id", status.alias("status"), terms.alias("terms"), _set_key(terms).alias("set_key"))
 
     is_ok = F.col("status") == "ok"
-    searcher = Searcher(reduce(DataFrame.unionByName, qualified))
-    hits = materialize(searcher.hits(searcher.profile(checked.where(is_ok))))
-    names = F.array_join(collect_in_order("file_name", "rank"), " ")
-    best = rank_hits(hits, ["set_key"], limit).groupBy("set_key").agg(names.alias("best_files"))
-    answers = Lookup(merge_join(best, hits.groupBy("set_key").count(), "set_key"), "set_key")
-    return answers.join(checked, "left", salt_by="request_id").select(
+    pages = Searcher(combine_stores(backends).postings()).pages(checked.where(is_ok), limit)
+    answers = Lookup(pages.select("set_key", "hits", F.array_join("page.file_name", " ").alias("best")), "set_key")
+    return answers.join(checked.drop("terms").distinct(), "left", salt_by="request_id").select(
         "request_id",
         "status",
-        F.when(is_ok, F.coalesce("count", F.lit(0))).alias("hits"),
-        F.when(is_ok, F.coalesce("best_files", F.lit(""))).alias("best_files"),
+        F.when(is_ok, F.coalesce("hits", F.lit(0))).alias("hits"),
+        F.when(is_ok, F.coalesce("best", F.lit(""))).alias("best_files"),
     )
 
 
+def compare_answers(requests: DataFrame, live: StoreContent, staged: StoreContent, limit: int = 10) -> DataFrame:
+    """(request_id, hits_live, hits_staged, page_kept, outcome) for each request that asks for a term.
+
+    page_kept counts the files among the first `limit` hits of both stores. The outcome is 'same' if those pages are
+    equal, 'reordered' if they differ in order alone, and else 'changed'.
+    """
+    keyed, stores = keyed_requests(requests), {"live": live, "staged": staged}
+    twice = keyed.withColumn("store", F.explode(F.lit(list(stores))))
+    terms = F.transform("terms", lambda term: qualified("store", term)).alias("terms")
+    searcher = Searcher(combine_stores(stores).postings())
+    pages = searcher.pages(twice.select(F.struct("set_key", "store").alias("set_key"), terms), limit)
+
+    def of(store: str, value: str, default: Column) -> Column:
+        return F.coalesce(F.max(F.when(F.col("set_key.store") == store, F.col(value))), default)
+
+    before, after = (of(store, "page.file_name", F.array()) for store in stores)
+    reordered = F.when(F.sort_array(before) == F.sort_array(after), "reordered").otherwise("changed")
+    report = pages.groupBy(F.col("set_key.set_key").alias("key")).agg(
+        *(of(store, "hits", F.lit(0)).alias(f"hits_{store}") for store in stores),
+        F.size(F.array_intersect(before, after)).cast("long").alias("page_kept"),
+        F.when(before == after, "same").otherwise(reordered).alias("outcome"),
+    )
+    reported = per_request(keyed, report.withColumnRenamed("key", "set_key"), "left")
+    return reported.fillna({"hits_live": 0, "hits_staged": 0, "page_kept": 0, "outcome": "same"})
+
+
 def requests_without_hits(requests: DataFrame, postings: DataFrame, first_try: int = 1000) -> DataFrame:
     """(request_id, reason, unknown_terms, rarest_term) of the requests that no file satisfies.
 
@@ -140,14 +178,12 @@ def requests_without_hits(requests: DataFrame, postings: DataFrame, first_try: i
     whole list only if none of those is a hit.
     """
     searcher, keyed = Searcher(postings), keyed_requests(requests)
-    sets = searcher.profile(keyed).where((F.size("terms") > 1) | (F.col("unknown_terms") > 0))
-    early_hits = searcher.hits(sets, _sample_lists(searcher.postings, first_try))
-    sets = materialize(_without_hits(sets, early_hits))
-    unsettled = sets.where(F.col("least_postings") > first_try)
-    if not unsettled.isEmpty():
-        sets = _without_hits(sets, searcher.hits(unsettled))
-    reason = F.when(F.col("unknown_terms") > 0, "unknown_term").otherwise("no_common_file")
-    return per_request(keyed, sets.select("set_key", reason.alias("reason"), "unknown_terms", "rarest_term"))
+    doubtful = Lookup(searcher.profile(keyed).where((F.size("terms") > 1) | (F.col("unknown_terms") > 0)), "term")
+    left = Lookup(_without_hits(doubtful, searcher.hits(doubtful, _sample_lists(searcher.postings, first_try))), "term")
+    unsettled = left.where(F.col("least_postings") > first_try)
+    sets = left.table if unsettled.table.isEmpty() else _without_hits(left, searcher.hits(unsettled))
+    reason = F.when(F.col("unknown_terms") > 0, "unknown_term").otherwise("no_common_file").alias("reason")
+    return per_request(keyed, sets.select("set_key", reason, "unknown_terms", F.col("term").alias("rarest_term")))
 
 
 def estimate_hit_counts(requests: DataFrame, postings: DataFrame, sample_size: int = 1000) -> DataFrame:
@@ -157,27 +193,23 @@ def estimate_hit_counts(requests: DataFrame, postings: DataFrame, sample_size: i
     `sample_size`; beyond, its standard error is at most least_postings / (2 * sqrt(sample_size)).
     """
     searcher, keyed = Searcher(postings), keyed_requests(requests)
-    sets = searcher.profile(keyed)
-    several = F.size("terms") > 1
-    found = searcher.hits(sets.where(several), _sample_lists(searcher.postings, sample_size)).groupBy("set_key").count()
+    sets = Lookup(searcher.profile(keyed), "term")
+    found = searcher.hits(sets, _sample_lists(searcher.postings, sample_size)).groupBy("set_no").count()
     scale = F.greatest(F.col("least_postings") / sample_size, F.lit(1.0))
     scaled = F.round(F.coalesce("count", F.lit(0)) * scale).cast("long")
-    estimate = F.when(several, scaled).otherwise(F.col("least_postings")).alias("estimated_hits")
-    return per_request(keyed, merge_join(sets, found, "set_key", "left").select("set_key", "least_postings", estimate))
+    estimate = F.when(F.size("terms") > 1, scaled).otherwise(F.col("least_postings")).alias("estimated_hits")
+    counted = merge_join(sets.table, found, "set_no", "left")
+    return per_request(keyed, counted.select("set_key", "least_postings", estimate))
 
 
 def _set_key(terms: Column | str) -> Column:
     return F.unhex(F.sha2(F.to_json(terms), 256))
 
 
-def _qualify(backend: Column | str, term: Column | str) -> Column:
-    return F.concat(backend, F.lit("\t"), term)
-
-
 def _sample_lists(postings: DataFrame, size: int) -> DataFrame:
     """A repeatable, uniform sample of up to `size` files from each term's list."""
     return top_rows(postings, [F.xxhash64("term", "file_name"), "file_name"], size, ["term"])
 
 
-def _without_hits(sets: DataFrame, hits: DataFrame) -> DataFrame:
-    return merge_join(sets, hits.select("set_key").distinct(), "set_key", "left_anti")
+def _without_hits(sets: Lookup, hits: DataFrame) -> DataFrame:
+    return merge_join(sets.table, hits.select("set_no").distinct(), "set_no", "left_anti")

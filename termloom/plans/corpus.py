@@ -4,11 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.functions.formats import line_df, line_term
-from termloom.jobs.indexing import build_index, build_live_index, build_weights, export_vectors, update_live_index
+from termloom.jobs.indexing import (
+    build_index,
+    build_live_index,
+    build_phrase_index,
+    build_weights,
+    export_vectors,
+    update_live_index,
+)
+from termloom.jobs.searching import run_saved_searches
 from termloom.operators import indexing
 from termloom.operators.ordering import rank_rows
 from termloom.operators.spelling import variant_groups
-from termloom.plans.common import CORPUS_CTES, DOCUMENT_CTES, VECTOR_CTES, corpus_ctes
+from termloom.plans.common import ASKED_CTE, CORPUS_CTES, DOCUMENT_CTES, SCORE, VECTOR_CTES, corpus_ctes
 from termloom.scratch import scratch_path
 from termloom.sources.corpus import as_corpus, read_corpus, read_corpus_folder, write_corpus_folder
 from termloom.sources.outputs import write_table
@@ -223,3 +231,37 @@ present AS (
     UNION ALL SELECT file_name, body FROM deciding WHERE NOT deleted),
 {corpus_ctes("present")}
 SELECT *, tf / df AS weight FROM postings"""
+
+
+def search_live_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the corpus's index, merge the later changes into it, and answer all saved searches from it alone."""
+    output = output or scratch_path(spark)
+    build_live_index(spark, table_path(data_dir, "corpus_files"), output)
+    update_live_index(spark, table_path(data_dir, "corpus_changes"), output)
+    return run_saved_searches(spark, output, table_path(data_dir, "saved_searches"))
+
+
+SEARCH_LIVE_INDEX_SQL = f"""
+WITH {ASKED_CTE}
+SELECT search_id, file_name, {SCORE} AS score,
+    row_number() OVER (PARTITION BY search_id ORDER BY score DESC, file_name) AS rank
+FROM asked JOIN ({UPDATE_INDEX_INCREMENTALLY_SQL}) USING (term)
+GROUP BY search_id, file_name, asked HAVING count(*) = asked"""
+
+
+def discover_phrases(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Index the corpus's two-word set phrases like terms, with a weight for every file that holds one."""
+    return build_phrase_index(spark, table_path(data_dir, "corpus_files"), output or scratch_path(spark))
+
+
+DISCOVER_PHRASES_SQL = f"""
+WITH {CORPUS_CTES},
+counted AS (SELECT *, count(*) OVER (PARTITION BY term) AS a, count(*) OVER () AS total FROM occurrences),
+pairs AS (
+    SELECT term || ' ' || lead(term) OVER in_file AS phrase, file_name, a * lead(a) OVER in_file AS chance, total
+    FROM counted WINDOW in_file AS (PARTITION BY file_name ORDER BY position))
+SELECT phrase, file_name, tf, df, tf / df AS weight, n * total / chance AS lift
+FROM (
+    SELECT *, count(*) OVER (PARTITION BY phrase) AS df, sum(tf) OVER (PARTITION BY phrase) AS n
+    FROM (SELECT *, count(*) AS tf FROM pairs WHERE phrase IS NOT NULL GROUP BY ALL))
+WHERE df >= 5 AND n * total >= 10 * chance"""

@@ -3,14 +3,13 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from termloom.functions.formats import result_line
-from termloom.jobs.searching import sort_saved_results
+from termloom.jobs.searching import save_results, sort_saved_results
 from termloom.operators.results import import_scores
 from termloom.operators.search import find_hits, narrow, rank_hits
 from termloom.plans.common import CELL_CTES, SCORES_CTE, STANDARD_QUERY, standard_search_sql
 from termloom.scratch import scratch_path
-from termloom.sources.outputs import write_lines
 from termloom.sources.stores import read_store
 from termloom.sources.tables import table_path
 from termloom.sources.text_folders import read_result_lines
@@ -27,14 +26,21 @@ RESULTS_IMPORT_SQL = f"WITH {SCORES_CTE} SELECT * FROM scores"
 def results_export(
     spark: SparkSession, data_dir: str, output: str | None = None, terms: Sequence[str] = STANDARD_QUERY
 ) -> DataFrame:
-    """Save a search of the cell store as a results folder, and return the scores as read back."""
+    """Save a search of the cell store as a results folder, and return all hits as read back.
+
+    A hit whose name a results line can't carry is `quarantined`: it comes from the table beside the folder.
+    """
     output = output or scratch_path(spark)
     hits = find_hits(read_store(spark, table_path(data_dir, "term_cells"), terms).postings(), terms)
-    write_lines(hits, result_line("file_name", "score"), output)
-    return import_scores(read_result_lines(spark, output)).drop("run_id")
+    unfit = save_results(hits, output).drop("reason").withColumn("quarantined", F.lit(True))
+    saved = import_scores(read_result_lines(spark, output)).drop("run_id")
+    return saved.withColumn("quarantined", F.lit(False)).unionByName(unfit)
 
 
-RESULTS_EXPORT_SQL = f"WITH {CELL_CTES} SELECT file_name, score FROM ({standard_search_sql('cell_postings')})"
+RESULTS_EXPORT_SQL = rf"""
+WITH {CELL_CTES}
+SELECT file_name, score, NOT regexp_full_match(file_name, '[^ \t\r\n\f]+') AS quarantined
+FROM ({standard_search_sql("cell_postings")})"""
 
 
 def rank_results(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termloom.jobs.chain import index_load_search
 from termloom.jobs.loading import load_cells, load_rows, resume_load
-from termloom.jobs.searching import search_store
+from termloom.jobs.searching import compare_stores, search_store
 from termloom.plans.common import (
     CELL_CTES,
     LINE_CTES,
+    REQUESTED_CTE,
     ROW_CTES,
+    SCORE,
     STANDARD_QUERY,
     cell_ctes,
     corpus_ctes,
@@ -72,6 +74,34 @@ SELECT * EXCLUDE (incoming) FROM (SELECT *, 0 AS incoming FROM cells UNION ALL S
 QUALIFY row_number() OVER (PARTITION BY term, col_family, qualifier ORDER BY ts DESC, incoming DESC) = 1"""
 
 
+def ranking_regression(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Stage a reload of the cell store, and report how it would change the answer to every logged request."""
+    output = output or scratch_path(spark)
+    reload_cell_store(spark, data_dir, f"{output}/staged")
+    live, requests = table_path(data_dir, "term_cells"), table_path(data_dir, "search_requests")
+    return compare_stores(spark, live, f"{output}/staged", requests, f"{output}/report")
+
+
+RANKING_REGRESSION_SQL = f"""
+WITH {CELL_CTES}, {cell_ctes(f"({RELOAD_CELL_STORE_SQL})", "staged_cell")}, {REQUESTED_CTE},
+answers AS (
+    SELECT request_id, staged, count(*) AS hits, list(file_name ORDER BY score DESC, file_name)[:10] AS page
+    FROM (
+        SELECT request_id, staged, file_name, {SCORE} AS score
+        FROM requested JOIN (
+            SELECT *, false AS staged FROM cell_postings UNION ALL SELECT *, true FROM staged_cell_postings
+        ) USING (term)
+        GROUP BY request_id, staged, file_name, asked HAVING count(*) = asked)
+    GROUP BY ALL)
+SELECT request_id, coalesce(a.hits, 0) AS hits_live, coalesce(b.hits, 0) AS hits_staged,
+    coalesce(len(list_intersect(a.page, b.page)), 0) AS page_kept,
+    CASE WHEN a.page IS NOT DISTINCT FROM b.page THEN 'same'
+        WHEN list_sort(a.page) = list_sort(b.page) THEN 'reordered' ELSE 'changed' END AS outcome
+FROM (SELECT DISTINCT request_id FROM requested)
+LEFT JOIN (FROM answers WHERE NOT staged) AS a USING (request_id)
+LEFT JOIN (FROM answers WHERE staged) AS b USING (request_id)"""
+
+
 def resume_store_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load a cell store in two attempts, of which the first stops halfway, and account for every load."""
     index, store = table_path(data_dir, "index_lines"), output or scratch_path(spark)

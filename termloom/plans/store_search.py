@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.functions.formats import BLANK_TERM, DF_FAMILY, TF_FAMILY
-from termloom.jobs.searching import answer_request_log, postings_for_requests, search_store
+from termloom.jobs.searching import answer_from_blocks, answer_request_log, postings_for_requests, search_store
+from termloom.jobs.upkeep import write_blocks
 from termloom.operators.joins import merge_join
 from termloom.operators.posting_lists import best_files, list_lengths
 from termloom.operators.requests import requested_terms, requests_without_hits
@@ -22,6 +23,7 @@ from termloom.plans.common import (
     cell_ctes,
     standard_search_sql,
 )
+from termloom.plans.store_upkeep import POSTING_BLOCKS_SQL
 from termloom.scratch import scratch_path
 from termloom.sources.stores import read_cell_writes, read_cells, read_store
 from termloom.sources.tables import read_table, table_path
@@ -151,6 +153,34 @@ SELECT DISTINCT request_id,
 FROM search_requests LEFT JOIN answers USING (request_id)"""
 
 
+def search_with_skip_blocks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the cell store as posting blocks, and find every request's ten best files in as few of them as it takes."""
+    output = output or scratch_path(spark)
+    write_blocks(spark, table_path(data_dir, "term_cells"), output)
+    return answer_from_blocks(spark, output, table_path(data_dir, "search_requests"))
+
+
+SEARCH_WITH_SKIP_BLOCKS_SQL = f"""
+WITH {CELL_CTES}, {REQUESTED_CTE},
+blocks AS MATERIALIZED (SELECT * FROM requested JOIN ({POSTING_BLOCKS_SQL}) USING (term)),
+opened AS (
+    SELECT a.request_id, a.asked FROM blocks a JOIN blocks b
+        ON a.request_id = b.request_id AND a.first_file <= b.last_file AND b.first_file <= a.last_file
+    GROUP BY a.request_id, a.asked, a.term, a.block_no HAVING count(DISTINCT b.term) = a.asked),
+pages AS (
+    SELECT request_id, file_name, {SCORE} AS score,
+        row_number() OVER (PARTITION BY request_id ORDER BY score DESC, file_name) AS rank
+    FROM requested JOIN cell_postings USING (term)
+    GROUP BY request_id, file_name, asked HAVING count(*) = asked QUALIFY rank <= 10),
+counts AS (
+    SELECT *, (SELECT count(*) FROM blocks WHERE request_id = r.request_id) AS blocks_total,
+        (SELECT count(*) FROM opened WHERE request_id = r.request_id) AS overlapping
+    FROM (SELECT DISTINCT request_id, asked FROM requested) AS r)
+SELECT request_id, coalesce(rank, 0) AS rank, file_name, score, blocks_total,
+    blocks_total - if(asked = 1, least(overlapping, 10), overlapping) AS blocks_skipped
+FROM counts LEFT JOIN pages USING (request_id)"""
+
+
 def zero_hit_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests that find nothing in the cell store, and why."""
     requests = read_table(spark, data_dir, "search_requests")

@@ -2,14 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termloom.jobs.upkeep import compact_cells, export_store, migrate_rows, purge_cells, repair_cells
+from termloom.jobs.upkeep import (
+    compact_cells,
+    export_store,
+    migrate_rows,
+    purge_cells,
+    repair_cells,
+    split_store,
+    write_blocks,
+)
 from termloom.operators.index_lines import check_lines, counted_lines, decode_lines
-from termloom.operators.posting_lists import length_profile, skip_blocks
+from termloom.operators.posting_lists import length_profile
 from termloom.operators.store_content import cell_content, row_content, rows_as_cells
 from termloom.operators.store_upkeep import differences, reload_outcomes, stale_cells
 from termloom.plans.common import CELL_CTES, LINE_CTES, ROW_CTES, number_sql
 from termloom.scratch import scratch_path
-from termloom.sources.outputs import write_table
 from termloom.sources.stores import read_cells
 from termloom.sources.tables import read_table, table_path
 
@@ -107,34 +114,35 @@ MIGRATE_ROWS_TO_CELLS_SQL = f"WITH {ROW_CTES} SELECT * FROM row_cells"
 
 
 def export_store_to_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Dump the cell store as index folders that the loaders can read, and return their lines."""
-    return export_store(spark, table_path(data_dir, "term_cells"), output or scratch_path(spark))
+    """Dump the cell store as index folders, with tf and df exactly as stored, and return their lines."""
+    return export_store(spark, table_path(data_dir, "term_cells"), output or scratch_path(spark), verbatim=True)
 
 
 _EXPORT_SQL = r"""
 SELECT folder_no, term, if(term = ' ', '', term) || chr(9)
-    || string_agg(file_name || '-' || tf_text, ',' ORDER BY file_name) || ',' || df_text AS index_line
+    || string_agg(file_name || '-' || {tf}, ',' ORDER BY file_name) || ',' || df_text AS index_line
 FROM (
     SELECT *, (row_number() OVER (PARTITION BY term ORDER BY file_name) + 9999) // 10000 AS folder_no
     FROM {postings}
     WHERE regexp_full_match(term, ' |[^ \t\r\n\f]+') AND regexp_full_match(file_name, '[^, \t\r\n\f]+'))
 GROUP BY folder_no, term, df_text"""
 
-EXPORT_STORE_TO_INDEX_SQL = f"WITH {CELL_CTES} {_EXPORT_SQL.format(postings='cell_postings')}"
+EXPORT_STORE_TO_INDEX_SQL = f"WITH {CELL_CTES} {_EXPORT_SQL.format(postings='cell_postings', tf='tf_text')}"
 
 
 def export_rows_to_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Dump the row store in the same way."""
+    """Dump the row store as index folders from which the loaders read the same postings again."""
     return export_store(spark, table_path(data_dir, "term_rows"), output or scratch_path(spark))
 
 
-EXPORT_ROWS_TO_INDEX_SQL = f"WITH {ROW_CTES} {_EXPORT_SQL.format(postings='row_postings')}"
+_UNAMBIGUOUS_TF = r"tf_text || if(regexp_matches(file_name || ' ' || tf_text, '.-\d+(\.\d+)?[eE] \d+$'), '.0', '')"
+
+EXPORT_ROWS_TO_INDEX_SQL = f"WITH {ROW_CTES} {_EXPORT_SQL.format(postings='row_postings', tf=_UNAMBIGUOUS_TF)}"
 
 
 def posting_blocks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the cell store's posting lists as blocks of 128, and return the blocks' summaries."""
-    blocks = skip_blocks(cell_content(read_table(spark, data_dir, "term_cells")).postings())
-    return write_table(blocks, output or scratch_path(spark)).drop("df", "entries")
+    return write_blocks(spark, table_path(data_dir, "term_cells"), output or scratch_path(spark)).drop("df", "entries")
 
 
 POSTING_BLOCKS_SQL = f"""
@@ -158,3 +166,17 @@ FROM (SELECT term, count(*) AS length FROM cell_postings GROUP BY term)
 JOIN (SELECT 1::BIGINT << bit AS size_class FROM range(62) AS bits(bit))
     ON length >= size_class AND length < 2 * size_class
 GROUP BY size_class"""
+
+
+def split_store_regions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the row store as up to 32 key ranges of near-equal size, ready for bulk loading; return the ranges."""
+    return split_store(spark, table_path(data_dir, "term_rows"), output or scratch_path(spark))
+
+
+SPLIT_STORE_REGIONS_SQL = f"""
+WITH {ROW_CTES}
+SELECT region_no, min(term) AS first_term, max(term) AS last_term, count(*) AS term_count, sum(size)::BIGINT AS cells
+FROM (
+    SELECT *, (1 + 32 * (sum(size) OVER (ORDER BY term) - size) // sum(size) OVER ())::INT AS region_no
+    FROM (SELECT term, count(*) AS size FROM row_cells GROUP BY term))
+GROUP BY region_no"""

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from termloom.operators.index_lines import check_lines, decode_lines, malformed_lines, sound_lines
-from termloom.operators.requests import Searcher
+from termloom.operators.joins import Lookup
+from termloom.operators.requests import Searcher, asked_terms
 from termloom.operators.saved_searches import StandingSearches
-from termloom.scratch import materialize
+from termloom.scratch import materialize, scratch_path
 from termloom.sources.live_index import LiveIndex
-from termloom.sources.segments import SegmentedTable
-from termloom.sources.stores import CellStore, read_store
+from termloom.sources.segments import SegmentedTable, buckets_for
+from termloom.sources.stores import CellStore, WeightedPostings, read_store
 from termloom.sources.tables import TABLES, read_parquet
 from termloom.streaming.feeds import Feed
 from termloom.streaming.totals import HourlyDemand, StoredDictionary
@@ -67,11 +68,19 @@ def answers_table(spark: SparkSession, path: str) -> SegmentedTable:
     return SegmentedTable(spark, path, "request_id bigint, file_name string, score double, rank bigint")
 
 
-def answer_feed(spark: SparkSession, feed: Feed, store: str, output: str, limit: int = 10) -> StreamingQuery:
-    """Answer each request of a feed once, with its best files in the store as it is at the start."""
-    searcher, answers = Searcher(read_store(spark, store).postings()), answers_table(spark, output)
+def answer_feed(
+    spark: SparkSession, feed: Feed, store: str, output: str, limit: int = 10, buckets: int | None = None
+) -> StreamingQuery:
+    """Answer each request of a feed once, with its best files in the store as it is at the start.
+
+    The store's postings are merged and weighed once. A batch reads only the buckets of the terms that it asks for.
+    """
+    answers = answers_table(spark, output)
+    postings = WeightedPostings.open_or_create(spark, scratch_path(spark), buckets or buckets_for(spark, [store]))
+    postings.replace(read_store(spark, store).postings())
 
     def answer(requests: DataFrame, label: str) -> None:
+        searcher = Searcher(postings.read(Lookup(asked_terms(requests), "term")))
         answers.append(searcher.best_hits(requests, limit), label)
 
     requests = feed.read(spark, "search_requests").select("request_id", "terms")
