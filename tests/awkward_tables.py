@@ -6,6 +6,8 @@ EIGHT_WORDS = ["zip", "00", "ka", "lo", "mi", "nu", "po", "ra"]
 # These two names order one way by code point and the other way in UTF-16.
 WIDE_NAME, ASTRAL_NAME = "ｅ.txt", "𠀡.txt"
 HUGE_WORD = "lo" * 60
+# Names that the line formats would misread: as an exponent, as a name and a score, and as a name without a score.
+TRICKY_NAMES = ("scan-1e", "report 7", "my notes.txt")
 OLD, NEW = 1_700_000_000_000, 1_730_000_000_000
 
 CORPUS_FILES = [
@@ -21,6 +23,7 @@ CORPUS_FILES = [
     (".hidden", "mail", at("2024-02-01T00:00"), "y", f"spellings spellin spelli spelling1 spéllinks {HUGE_WORD}x"),
     ("n" * 255, "web", at("2024-02-01T00:00"), "x", "data zipper zipper zi"),
     ("line\u2028end", "web", at("2024-01-01T00:00"), "x", "zip 00 data"),
+    ("scan-1e", "web", at("2024-01-01T00:00"), "x", "zip zip 00"),
     ("empty", "void", at("2024-12-31T00:00"), "x", ""),
     ("null", "void", at("2024-12-31T00:00"), None, None),
     ("wordless", "web", at("2024-12-31T00:00"), None, "... 📎 --"),

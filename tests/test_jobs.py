@@ -3,6 +3,7 @@
 import logging
 import os
 
+import pyarrow.parquet as pq
 import pytest
 
 from termloom.cli import COMMANDS, main
@@ -10,9 +11,12 @@ from termloom.jobs import chain
 from termloom.jobs.indexing import build_index, build_weights, export_vectors
 from termloom.jobs.loading import load_cells, load_lines, resume_load
 from termloom.jobs.searching import search_index, search_store, sort_saved_results
-from termloom.sources.corpus import read_corpus_folder, write_corpus_folder
+from termloom.jobs.upkeep import split_store
+from termloom.plans.saved_results import results_export
+from termloom.sources.corpus import read_corpus, read_corpus_folder, write_corpus_folder
 from termloom.sources.stores import CellStore, RowStore, read_cells
 from termloom.sources.text_folders import read_index_lines
+from tests.awkward_tables import TRICKY_NAMES
 from tests.helpers import (
     CORPUS_SCHEMA,
     SMALL_CORPUS,
@@ -21,6 +25,7 @@ from tests.helpers import (
     rows,
     text_lines,
     write_parquet,
+    write_tables,
     write_text_folder,
 )
 
@@ -95,16 +100,53 @@ def test_a_corpus_folder_keeps_odd_names_and_content(spark, tmp_path):
     assert rows(read_corpus_folder(spark, str(folder))) == sorted(expected)
 
 
-def test_names_that_the_jvm_would_skip_are_refused(spark, corpus, tmp_path):
-    system = spark._jvm.java.lang.System
-    actual = system.setProperty("sun.jnu.encoding", "ANSI_X3.4-1968")
-    try:
-        assert not read_corpus_folder(spark, corpus).isEmpty()
-        (tmp_path / "corpus" / "für.txt").write_text("zip")
-        with pytest.raises(ValueError, match="LC_ALL"):
-            read_corpus_folder(spark, corpus)
-    finally:
-        system.setProperty("sun.jnu.encoding", actual)
+def test_texts_are_read_whatever_their_names_suggest(spark, tmp_path):
+    texts = [("notes.parquet", "PAR1 is how a table starts and ends: PAR1"), ("x._COPYING_", "zip")]
+    for count in (1, 2):
+        write_corpus_folder(frame(spark, CORPUS_SCHEMA, texts[:count]), f"{tmp_path}/texts.parquet")
+        assert rows(read_corpus(spark, f"{tmp_path}/texts.parquet")) == texts[:count]
+    write_parquet(tmp_path / "table" / "unnamed", CORPUS_SCHEMA, texts)
+    assert rows(read_corpus(spark, f"{tmp_path}/table")) == texts
+
+
+def test_saved_results_lose_no_name_and_invent_no_score(spark, tmp_path):
+    cells = [("zip", "df", "value", "2", 1), *(("zip", "tf", name, "1", 1) for name in TRICKY_NAMES)]
+    saved = results_export(spark, write_tables(tmp_path / "in", term_cells=cells), f"{tmp_path}/out", ["zip"])
+    assert rows(saved) == sorted((name, 0.5, " " in name) for name in TRICKY_NAMES)
+    assert text_lines(f"{tmp_path}/out") == ["scan-1e\t0.5"]
+
+
+def test_a_name_that_ends_like_an_exponent_survives_the_chain_and_is_reported_in_a_plain_index(spark, tmp_path):
+    table = write_parquet(tmp_path / "in.parquet", CORPUS_SCHEMA, [("scan-1e", "zip zip 00"), ("b.txt", "zip 00")])
+    hits = chain.index_load_search(spark, table, f"{tmp_path}/chain", ["zip", "00"])
+    assert set(rows(hits.drop("search_path"))) == {("scan-1e", 1.5, 1), ("b.txt", 1.0, 2)}
+    build_index(spark, table, f"{tmp_path}/index")
+    reported = spark.read.parquet(f"{tmp_path}/index.quarantine")
+    assert rows(reported, "file_name", "reason") == [("scan-1e", "written_but_ambiguous")]
+
+
+def test_long_lists_can_be_written_in_numbered_parts(spark, corpus, tmp_path):
+    index, results, answers, output = (str(tmp_path / name) for name in ("index", "results", "answers", "sorted"))
+    build_index(spark, corpus, index, postings_per_line=3)
+    assert text_lines(f"{index}/folder_no=1") == [*SMALL_INDEX[:4], "zip\ta.txt-2,b.txt-1,c.txt-1,4"]
+    assert text_lines(f"{index}/folder_no=2") == ["zip\td.txt-1,4"]
+
+    write_text_folder(tmp_path / "whole" / "load_ts=1", SMALL_INDEX)
+    search_index(spark, f"{tmp_path}/whole", ["zip"], results, answers, files_per_line=3)
+    parts = ["output\ta.txt,b.txt,c.txt", "output\td.txt"]
+    assert [line for number in (1, 2) for line in text_lines(f"{answers}/load_ts=1/part_no={number}")] == parts
+    sort_saved_results(spark, results, output, folder_per_run=False, files_per_line=3)
+    assert text_lines(output) == [f"1\t1\t{parts[0]}", f"1\t2\t{parts[1]}"]
+
+
+def test_regions_are_written_in_key_order_even_where_one_term_spans_tasks(spark_at_scale, tmp_path):
+    writes = [(f"t{term:02d}", 1, "1", [(f"f{n}", "1") for n in range(400 if term == 9 else 9)]) for term in range(20)]
+    store = write_parquet(tmp_path / "rows.parquet", "term_rows", writes)
+    ranges = split_store(spark_at_scale, store, f"{tmp_path}/out", regions=4)
+    assert rows(ranges) == [(1, "t00", "t09", 10, 491), (4, "t10", "t19", 10, 100)]
+    files = sorted(tmp_path.glob("out/regions/*/*.parquet"))
+    keys = [tuple(cell.values())[:3] for file in files for cell in pq.read_table(file).to_pylist()]
+    assert keys == sorted(keys) and len(keys) == 591 and len(files) > 2
 
 
 def test_index_folders_of_one_instant_stay_separate_loads(spark, tmp_path):

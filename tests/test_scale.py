@@ -8,10 +8,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from termloom.jobs.searching import postings_for_requests
-from termloom.operators.indexing import term_frequencies
+from termloom.operators.indexing import format_index_folders, term_frequencies
 from termloom.operators.joins import Lookup
 from termloom.operators.ordering import in_order, join_in_order, last_per_key, rank_rows, top_rows
-from termloom.plans.store_search import multi_term_lookup
+from termloom.operators.results import ranked_parts
+from termloom.plans.store_search import answer_search_requests, multi_term_lookup
 from termloom.scratch import SHARED_FOLDER_SETTING, scratch_path, shared_folder
 from termloom.sources.tables import read_table, table_path
 from tests.helpers import frame, plan_of, rows
@@ -69,6 +70,27 @@ def test_ranking_spreads_a_hot_group_over_tasks(many_tasks):
     assert largest_task_share(rank_rows(skewed(many_tasks), ["file_name"], ["term"])) < 0.4
 
 
+def test_bounded_lines_spread_a_hot_list_over_tasks_and_lose_nothing(many_tasks):
+    postings = skewed(many_tasks).withColumns({"df": F.lit(1), "score": F.lit(1.0)})
+    names = [name for (name,) in rows(postings.where("term = 'hot'"), "file_name")]
+    index = format_index_folders(postings, 100)
+    answers = ranked_parts(postings, postings.select("term").distinct(), 100)
+    for lines, part, line in [(index, "folder_no", "index_line"), (answers, "part_no", "ranked_line")]:
+        assert largest_task_share(lines) < 0.4
+        assert re.findall(r"f\d+", str(rows(lines.where("term = 'hot'"), part, line))) == names
+
+
+def test_a_request_log_is_answered_with_five_checkpoints(spark, small_dir, monkeypatch):
+    def counted(rows_to_store):
+        stored.append(rows_to_store.columns)
+        return checkpoint(rows_to_store)
+
+    checkpoint, stored = type(spark.range(0)).checkpoint, []
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", counted)
+    answer_search_requests(spark, small_dir)
+    assert len(stored) == 5
+
+
 @pytest.mark.parametrize("limit", [3, 2500])
 def test_top_rows_are_the_first_ranks(spark, limit):
     ranked = rank_rows(skewed(spark), ["file_name"], ["term"])

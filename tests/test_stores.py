@@ -9,11 +9,27 @@ from termloom.jobs.loading import load_cells, load_lines, load_rows
 from termloom.jobs.searching import search_store
 from termloom.jobs.upkeep import compact_cells, export_store, migrate_rows, purge_cells, repair_cells
 from termloom.operators.indexing import corpus_postings, with_weight
+from termloom.plans.common import CELL_CTES, LINE_CTES
+from termloom.plans.index_folders import index_term_filter
+from termloom.plans.store_upkeep import posting_blocks
+from termloom.sources import segments as segments_module
+from termloom.sources.filesystem import Location
 from termloom.sources.live_index import LiveIndex
 from termloom.sources.segments import SegmentedTable
 from termloom.sources.stores import ENTRIES_PER_ROW, CellStore, RowStore, read_cells, read_store
 from tests.awkward_tables import CORPUS_CHANGES
-from tests.helpers import CORPUS_SCHEMA, SMALL_CORPUS, SMALL_INDEX, frame, plan_of, rows, write_text_folder
+from tests.helpers import (
+    CORPUS_SCHEMA,
+    SMALL_CORPUS,
+    SMALL_INDEX,
+    frame,
+    plan_of,
+    rows,
+    sql_rows,
+    text_lines,
+    write_parquet,
+    write_text_folder,
+)
 
 both_kinds = pytest.mark.parametrize("kind", [RowStore, CellStore])
 
@@ -159,3 +175,56 @@ def test_an_export_loads_back_but_for_what_it_quarantined(spark, awkward_dir, tm
     assert [row[:2] for row in unfit] == [("two words", "a"), ("zip", ""), ("zip", "com,ma")]
     reloaded = load_cells(spark, index, str(tmp_path / "store"))
     assert sorted(stored(reloaded) + unfit) == rows(read_store(spark, source).sound())
+
+
+def test_a_name_that_ends_like_an_exponent_is_exported_safely_or_reported(spark, tmp_path):
+    entries = [("scan-1e", "2"), ("scan-2.5E", "1e1"), ("scene", "3")]
+    source, index = write_parquet(tmp_path / "rows.parquet", "term_rows", [("k", 1, "4", entries)]), f"{tmp_path}/index"
+    export_store(spark, source, index)
+    reloaded = load_rows(spark, index, str(tmp_path / "store"))
+    assert rows(read_store(spark, reloaded.path).postings()) == rows(read_store(spark, source).postings())
+    export_store(spark, source, index, verbatim=True)
+    assert text_lines(f"{index}/folder_no=1") == ["k\tscan-1e-2,scan-2.5E-1e1,scene-3,4"]
+    assert rows(spark.read.parquet(f"{index}.quarantine"), "file_name") == [("scan-1e",)]
+
+
+def test_an_append_and_a_read_list_no_more_as_the_history_grows(spark, tmp_path, monkeypatch):
+    def counting_glob(location, pattern):
+        listed.extend(found := glob(location, pattern))
+        return found
+
+    glob, listed, costs = Location.glob, [], []
+    monkeypatch.setattr(Location, "glob", counting_glob)
+    monkeypatch.setattr(segments_module, "SEGMENTS_PER_SHELF", 4)
+    table = SegmentedTable(spark, str(tmp_path), "id bigint")
+    for batch in range(14):
+        listed.clear()
+        table.append(spark.range(batch, batch + 1), f"batch-{batch}")
+        table.replace(table.read())
+        table.append(spark.range(100), f"batch-{batch}")
+        costs.append(len(listed))
+    assert costs[-2:] == costs[4:6] and len(table.segments()) == 28
+    assert rows(table.read()) == [(batch,) for batch in range(14)]
+
+
+def test_a_lookup_of_terms_reads_their_buckets_on_all_shelves(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(segments_module, "SEGMENTS_PER_SHELF", 2)
+    store = CellStore.open_or_create(spark, str(tmp_path))
+    for ts in (1, 2, 3, 4):
+        store.upsert(frame(spark, "term_cells", [("k", "tf", f"f{ts}", "1", ts)]))
+    assert rows(store.read(["k"]), "ts", "revision") == [(ts, ts) for ts in (1, 2, 3, 4)]
+
+
+def test_written_blocks_hold_every_posting_in_name_order(spark, medium_dir, tmp_path):
+    posting_blocks(spark, medium_dir, str(tmp_path))
+    blocks = rows(spark.read.parquet(str(tmp_path)), "term", "block_no", "df", "entries")
+    postings = [(term, name, tf, df) for term, _, df, entries in blocks for name, tf in entries]
+    expected = sql_rows(medium_dir, f"WITH {CELL_CTES} SELECT term, file_name, tf, df FROM cell_postings")
+    assert postings == sorted(expected)
+
+
+def test_filtered_index_folders_hold_the_counted_lines_of_the_asked_terms(spark, small_dir, tmp_path):
+    index_term_filter(spark, small_dir, str(tmp_path))
+    asked = "SELECT unnest(terms) FROM search_requests"
+    kept = sql_rows(small_dir, f"WITH {LINE_CTES} SELECT load_ts, raw_line FROM counted_lines WHERE term IN ({asked})")
+    assert rows(spark.read.text(str(tmp_path)), "load_ts", "value") == sorted(kept) != []

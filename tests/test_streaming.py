@@ -80,6 +80,19 @@ def test_answers(spark, awkward_dir, run_with_stops, assert_equals_sql):
     assert_equals_sql(jobs.answers_table(spark, output).read(), streams.STREAM_ANSWER_REQUESTS_SQL)
 
 
+def test_a_batch_of_requests_reads_only_the_buckets_of_its_terms(spark, small_dir, tmp_path, monkeypatch):
+    def recorded(postings):
+        buckets.append({file.split("/")[-2] for file in postings.inputFiles()})
+        return searcher(postings)
+
+    searcher, buckets = jobs.Searcher, []
+    monkeypatch.setattr(jobs, "Searcher", recorded)
+    write_parquet(tmp_path / "feed" / "0.parquet", "search_requests", [(1, None, None, None, ["zip", "00"])])
+    feed, output = Feed(f"{tmp_path}/feed", f"{tmp_path}/progress"), f"{tmp_path}/answers"
+    jobs.answer_feed(spark, feed, f"{small_dir}/term_cells.parquet", output, buckets=32).awaitTermination()
+    assert [len(read) for read in buckets] == [2] and jobs.answers_table(spark, output).read().count() == 10
+
+
 def test_alerts(spark, awkward_dir, run_with_stops, assert_equals_sql):
     searches = f"{awkward_dir}/saved_searches.parquet"
     output = run_with_stops("corpus_changes", lambda feed, to: jobs.raise_alerts(spark, feed, searches, to))
