@@ -39,7 +39,7 @@ def jaccard_components(docs: DataFrame, percent: int = 80, width: int = 5, page_
     that links lead to, the row's own included, and null only if all those ids are. n_links counts the other rows
     that this one links with, copies and repeats of the row among them. A null or wordless text links with nothing.
     """
-    loners, others = _classify(docs, percent, width, page_sets)
+    loners, others = _classify(docs, percent, width, page_sets, count_links=True)
     alone = loners.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"), F.lit(0).alias("n_links"))
     component_id = F.col("leader.doc_id").alias("component_id")
     return others.select("row_key.doc_id", "n_shingles", component_id, "n_links").unionByName(alone)
@@ -47,7 +47,7 @@ def jaccard_components(docs: DataFrame, percent: int = 80, width: int = 5, page_
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, page_sets: int = PAGE_SETS) -> DataFrame:
     """One unchanged row of each component of `jaccard_components`: that with the least doc_id, nulls last."""
-    linked = _classify(docs, percent, width, page_sets)[1].where(F.col("n_links") > 0)
+    linked = _classify(docs, percent, width, page_sets, count_links=False)[1].where(F.col("n_links") > 0)
     leaders = linked.select(F.col("leader").alias("row_key")).distinct()
     return rows_without(docs, linked).union(one_row_each(docs, leaders))
 
@@ -71,7 +71,9 @@ def shingle_set(width: int, share: float = 1.0) -> Column:
     return mapped(text_of(), "n_shingles bigint, shingles array<bigint>", lambda: shingle)
 
 
-def _classify(docs: DataFrame, percent: int, width: int, page_sets: int) -> tuple[DataFrame, DataFrame]:
+def _classify(
+    docs: DataFrame, percent: int, width: int, page_sets: int, count_links: bool
+) -> tuple[DataFrame, DataFrame]:
     """The proven loners as (doc_id, n_shingles), and all other rows as (row_key, n_shingles, n_links, leader)."""
     if not 0 < percent <= 100 or min(width, page_sets) < 1:
         raise ValueError("percent must be 1 to 100, and width and page_sets positive")
@@ -83,7 +85,8 @@ def _classify(docs: DataFrame, percent: int, width: int, page_sets: int) -> tupl
     sets = texts.select("text_key", "copies", shingle_set(width).alias("set"))
     sets = stage_table(sets.select(F.monotonically_increasing_id().alias("set_no"), "text_key", "copies", "set.*"))
 
-    rows = materialize(merge_join(others.drop("text"), _cluster_sets(sets, percent, page_sets), "text_key"))
+    clustered = _cluster_sets(sets, percent, page_sets, count_links)
+    rows = materialize(merge_join(others.drop("text"), clustered, "text_key"))
     first = F.min(F.struct(F.col("row_key.doc_id").isNull(), "row_key"))["row_key"].alias("leader")
     leaders = materialize(rows.where(F.col("n_links") > 0).groupBy("cluster").agg(first))
     led = merge_join(rows, leaders, "cluster", "left")
@@ -116,13 +119,13 @@ def _cores(sets: DataFrame, percent: int) -> DataFrame:
     return cores.where(F.size("core") >= least_overlap(F.col("size"), percent)).withColumn("twin_key", twin_key)
 
 
-def _cluster_sets(sets: DataFrame, percent: int, page_sets: int) -> DataFrame:
+def _cluster_sets(sets: DataFrame, percent: int, page_sets: int, count_links: bool) -> DataFrame:
     """(text_key, n_shingles, n_links, cluster) for every distinct text."""
     cores = stage_table(_cores(sets, percent))
     nodes = cores.groupBy("twin_key", "size", "core").agg(F.min("set_no").alias("node"), F.sum("copies").alias("rows"))
     twins_link = is_similar(F.size("core").cast("long"), F.col("size"), F.col("size"), percent)
     nodes = stage_table(nodes.withColumn("twins_link", twins_link))
-    linked = merge_join(nodes.drop("size", "core"), link_sets(nodes, percent, page_sets), "node", "left")
+    linked = merge_join(nodes.drop("size", "core"), link_sets(nodes, percent, page_sets, count_links), "node", "left")
     members = merge_join(cores.select("set_no", "twin_key"), materialize(linked), "twin_key")
 
     inner_links = F.when(F.col("twins_link"), F.col("rows")).otherwise(F.col("copies")) - 1

@@ -6,7 +6,8 @@ pages that share a prefix element with it: with all sets ordered alike, rarest e
 share one of their first few (Bayardo, Ma and Srikant, 2007). Every pair that can be similar thus meets exactly once.
 
 Tasks emit no pairs, only one row per linked set. A family of near copies is spread over as many tasks as it has
-pairs of pages; counting its links exactly takes work in proportion to the square of its distinct members.
+pairs of pages. Counting its links exactly takes work in proportion to the square of its distinct members. Where only
+the clusters are wanted, each page first meets just the next, and what that has connected is not compared again.
 """
 
 import numpy as np
@@ -29,53 +30,91 @@ def least_overlap(size: Column, percent: int) -> Column:
     return F.floor((percent * size + 99) / 100)
 
 
-def link_sets(sets: DataFrame, percent: int, page_sets: int = PAGE_SETS) -> DataFrame:
+def link_sets(sets: DataFrame, percent: int, page_sets: int = PAGE_SETS, count_links: bool = True) -> DataFrame:
     """(node, cluster, linked_rows) for each of `sets` that is similar to another.
 
     `sets` is a stored table of (node, size, core, rows). core lists the elements that other sets have too, rarest
-    first. rows is how many documents the set stands for, and linked_rows the sum of that over its partners.
-    Sets that are connected by links have equal values of `cluster`.
+    first. rows is how many documents the set stands for, and linked_rows the sum of that over its partners; without
+    `count_links`, it is merely above 0. Sets that are connected by links have equal values of `cluster`.
 
-    All joins here have stored tables on both sides, which lets adaptive execution split their hot keys.
+    The joins here have stored tables on both sides, which lets adaptive execution split their hot keys.
     """
+    page_places = page_sets * SET_ELEMENTS
+    shared = _shared_prefixes(sets, percent)
+    members = materialize(shared.groupBy("node", "places").agg(F.min("relative").alias("family")))
+    homes = _deal_onto_pages(members.withColumn("is_cluster", F.lit(False)), page_places)
+
+    def join_pages(pages: DataFrame, meetings: DataFrame) -> DataFrame:
+        return _join_tiles(sets, merge_join(pages, _seats(meetings, page_places), "page"), percent)
+
+    if count_links or homes.where(F.col("page.part") > 1).isEmpty():
+        return _connect(join_pages(homes, _meetings(shared, homes)))
+    chained = join_pages(homes, _neighbours(homes))
+    homes = _deal_onto_pages(_with_large_clusters(members, _connect(chained), page_places), page_places)
+    return _connect(chained.union(join_pages(homes, _meetings(shared, homes))))
+
+
+def _shared_prefixes(sets: DataFrame, percent: int) -> DataFrame:
+    """(element, node, places, relative) for the prefix elements of several sets; `relative` is the least of those."""
     prefix = F.slice("core", 1, (F.size("core") - least_overlap(F.col("size"), percent) + 1).cast("int"))
     places = F.greatest(F.size("core"), F.lit(SET_ELEMENTS)).alias("places")
     prefixes = sets.select("node", places, F.explode(prefix).alias("element"))
     holders = prefixes.groupBy("element").agg(F.min("node").alias("relative"), F.count("*").alias("holders"))
-    shared = materialize(merge_join(prefixes, materialize(holders.where("holders > 1")), "element"))
-    homes = _deal_onto_pages(shared, page_sets * SET_ELEMENTS)
-    seats = _seats(shared, homes, page_sets * SET_ELEMENTS)
-
-    def join_tile(tile: pa.Table) -> pa.Table:
-        return _link_tile(tile.sort_by([("is_host", "descending")]), percent)
-
-    tiles = merge_join(sets.select("node", "size", "core", "rows"), merge_join(homes, seats, "page"), "node")
-    tiles = spread_for_work(tiles.drop("page"), "host", "sitting").groupBy("host", "sitting")
-    return _connect(materialize(tiles.applyInArrow(join_tile, "node bigint, root bigint, linked_rows bigint")))
+    return materialize(merge_join(prefixes, materialize(holders.where("holders > 1").drop("holders")), "element"))
 
 
-def _deal_onto_pages(shared: DataFrame, page_places: int) -> DataFrame:
-    """(node, page). Sets with the same least relative are a family, which is hashed onto as many pages as it fills."""
-    members = materialize(shared.groupBy("node", "places").agg(F.min("relative").alias("family")))
-    families = materialize(members.groupBy("family").agg(F.sum("places").alias("total")))
+def _deal_onto_pages(members: DataFrame, page_places: int) -> DataFrame:
+    """(node, page). Each family is hashed onto as many pages as it fills."""
+    families = materialize(members.groupBy("family", "is_cluster").agg(F.sum("places").alias("total")))
     pages = F.ceil(F.col("total") / page_places)
     part = F.pmod(F.xxhash64("node"), pages).alias("part")
-    page = F.struct(F.ceil(F.col("total") / pages).alias("places"), "family", part)
-    return materialize(merge_join(members, families, "family").select("node", page.alias("page")))
+    page = F.struct(F.ceil(F.col("total") / pages).alias("places"), "family", "is_cluster", part)
+    return materialize(merge_join(members, families, ["family", "is_cluster"]).select("node", page.alias("page")))
+
 
+def _with_large_clusters(members: DataFrame, linked: DataFrame, page_places: int) -> DataFrame:
+    """`members`, with each cluster that fills a page made a family of its own."""
+    placed = materialize(merge_join(members, linked, "node", "left"))
+    clusters = placed.groupBy("cluster").agg(F.min("node").alias("head"), F.sum("places").alias("total"))
+    known = merge_join(placed, materialize(clusters.where(F.col("total") >= page_places)), "cluster", "left")
+    regrouped = known.withColumns({"family": F.coalesce("head", "family"), "is_cluster": F.col("head").isNotNull()})
+    return materialize(regrouped.select("node", "places", "family", "is_cluster"))
 
-def _seats(shared: DataFrame, homes: DataFrame, page_places: int) -> DataFrame:
-    """(host, sitting, page, is_host). The smaller page is the guest, and a sitting has about one page of guests."""
+
+def _meetings(shared: DataFrame, homes: DataFrame) -> DataFrame:
+    """(host, page) for the pages that share a prefix element, but not one cluster. The smaller is the guest."""
     held = materialize(merge_join(shared, homes, "node").select("element", "page").distinct())
-    meetings = merge_join(held, held.toDF("element", "host"), "element").where(F.col("page") <= F.col("host"))
+    pairs = merge_join(held, held.toDF("element", "host"), "element").select("host", "page")
+    in_one_cluster = pairs.host.is_cluster & pairs.page.is_cluster & (pairs.host.family == pairs.page.family)
+    return pairs.where((pairs.page <= pairs.host) & ~in_one_cluster).distinct()
+
+
+def _neighbours(homes: DataFrame) -> DataFrame:
+    """(host, page) for every page with itself and with the one before it in its family."""
+    previous = F.col("host").withField("part", F.col("host.part") - 1)
+    hosts = homes.select(F.col("page").alias("host")).distinct()
+    return hosts.withColumn("page", F.explode(F.array("host", previous))).where(F.col("page.part") >= 0)
+
+
+def _seats(meetings: DataFrame, page_places: int) -> DataFrame:
+    """(host, sitting, page, is_host). A sitting has the host and about one page of its guests."""
     is_host = F.col("page") == F.col("host")
     places = F.when(is_host, 0).otherwise(F.col("page.places"))
     earlier = F.sum(places).over(Window.partitionBy("host").orderBy(F.desc("page"))) - places
-    guests = meetings.select("host", "page").distinct().withColumn("sitting", F.floor(earlier / page_places))
+    guests = meetings.withColumn("sitting", F.floor(earlier / page_places))
     both = guests.select("host", "sitting", F.explode(F.array("page", "host")).alias("page")).distinct()
     return materialize(both.withColumn("is_host", is_host))
 
 
+def _join_tiles(sets: DataFrame, seated: DataFrame, percent: int) -> DataFrame:
+    def join_tile(tile: pa.Table) -> pa.Table:
+        return _link_tile(tile.sort_by([("is_host", "descending")]), percent)
+
+    tiles = merge_join(sets.select("node", "size", "core", "rows"), seated.drop("page"), "node")
+    tiles = spread_for_work(tiles, "host", "sitting").groupBy("host", "sitting")
+    return materialize(tiles.applyInArrow(join_tile, "node bigint, root bigint, linked_rows bigint"))
+
+
 def _link_tile(tile: pa.Table, percent: int) -> pa.Table:
     """Links guests with hosts, and in the first sitting hosts with each other. `root` names a connected part."""
     nodes, sizes, rows = (tile[name].to_numpy() for name in ("node", "size", "rows"))

@@ -6,7 +6,7 @@ import re
 import numpy as np
 import pytest
 
-from termloom.llm import queries
+from termloom.llm import queries, set_join
 from termloom.llm.count_tree import GROUPS, CountTree, is_similar
 from termloom.llm.near_duplicates import drop_near_duplicates, jaccard_components
 from tests.helpers import assert_same_table, frame, rows, run_sql
@@ -80,6 +80,19 @@ def test_one_row_of_each_group_stays(spark):
     assert rows(drop_near_duplicates(frame(spark, DOCS, near + apart))) == sorted([near[1], *apart])
 
 
+def test_removal_is_exact_without_comparing_a_large_cluster_with_itself(spark, monkeypatch):
+    def recorded(meetings, page_places):
+        met.append(meetings.collect())
+        return seats(meetings, page_places)
+
+    seats, met, docs = set_join._seats, [], list(enumerate(families()))
+    monkeypatch.setattr(set_join, "_seats", recorded)
+    kept = rows(drop_near_duplicates(frame(spark, DOCS, docs), page_sets=8), "doc_id")
+    assert kept == [(doc_id,) for doc_id, _, least, _ in all_pairs_answer(docs) if doc_id == least]
+    of_clusters = [(host, page) for host, page in met[1] if host.is_cluster or page.is_cluster]
+    assert of_clusters and not any(host[:3] == page[:3] for host, page in of_clusters)
+
+
 def test_the_tree_finds_exactly_the_pairs_within_the_bound():
     rng = np.random.default_rng(0)
     points = (rng.poisson(2, (12, GROUPS)).repeat(50, axis=0) + rng.poisson(0.2, (600, GROUPS))).astype(np.int32)
