@@ -46,7 +46,9 @@ def ranked_parts(hits: DataFrame, groups: DataFrame, files_per_line: int) -> Dat
         raise ValueError("a line must hold at least one file")
     part_no = (F.floor((F.col("rank") - 1) / files_per_line) + 1).alias("part_no")
     names = F.array_join(collect_in_order("file_name", "rank"), ",").alias("names")
-    parts = rank_hits(hits, groups.columns).groupBy(*groups.columns, part_no).agg(F.count("*").alias("files"), names)
-    firsts = groups.withColumn("part_no", F.lit(1).cast("long"))
-    lines = merge_join(firsts, parts, firsts.columns, "full").fillna(0, "files")
-    return lines.select(*firsts.columns, "files", answer_line("names").alias("ranked_line"))
+    key = groups.columns
+    ranked = rank_hits(hits.select(*key, "file_name", "score"), key)
+    parts = ranked.groupBy(*key, part_no).agg(F.count("*").alias("files"), names)
+    empty = merge_join(groups, ranked.where(F.col("rank") == 1), key, "left_anti")
+    lines = parts.unionByName(empty, allowMissingColumns=True).fillna({"part_no": 1, "files": 0})
+    return lines.select(*key, "part_no", "files", answer_line("names").alias("ranked_line"))
