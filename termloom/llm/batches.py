@@ -1,33 +1,31 @@
 """Running array code over a column, a few megabytes at a time."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 # Array code needs some tens of bytes for each byte of text, so this bounds the memory of a Python worker.
 SLICE_BYTES = 2**20
-CACHED_VALUES = 2**19
+# About 100 MB of words and their ids.
+CACHED_VALUES, CACHED_LENGTH = 650_000, 32
 
-Kernel = Callable[[pa.Array], Sequence]
 
-
-def mapped(values: Column, fields: str, start: Callable[[], Kernel]) -> Column:
+def mapped(values: Column, fields: str, kernel: Callable[[pa.Array], Sequence]) -> Column:
     """A struct with `fields` for every value, which must not be null.
 
-    Each task calls `start` once for its kernel. That takes a slice of values and returns one array per field.
+    `kernel` takes a slice of values and returns one array per field.
     """
     schema = StructType.fromDDL(fields)
     arrow_fields = list(to_arrow_type(schema))
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        kernel = start()
         for batch in batches:
             for part in slices(batch):
                 columns = [pa.array(column, field.type) for column, field in zip(kernel(part), arrow_fields)]
@@ -86,23 +84,27 @@ def run_starts(values: np.ndarray) -> np.ndarray:
 
 
 class Memo:
-    """Applies a costly function of strings to each distinct string only, and remembers the answers.
+    """The answers of one costly function of strings, remembered by each Python worker from task to task.
 
-    It starts afresh when it holds `CACHED_VALUES`, which costs time but changes no result.
+    They live in the worker's copy of a broadcast that starts empty, so Spark drops them along with the job. Past
+    `CACHED_VALUES`, the newest quarter goes: what came first is mostly what comes often. Losing any changes no result.
     """
 
-    def __init__(self, compute: Callable[[list[str]], pa.Array]):
-        self._compute = compute
-        self._forget()
-
-    def __call__(self, strings: pa.Array) -> pa.Array:
-        if len(self._known) > CACHED_VALUES:
-            self._forget()
-        known = len(self._known)
-        coded = pc.dictionary_encode(pa.concat_arrays([self._known, strings]))
-        self._known = coded.dictionary
-        self._answers = pa.concat_arrays([self._answers, self._compute(self._known[known:].to_pylist())])
-        return self._answers.take(coded.indices[known:])
-
-    def _forget(self) -> None:
-        self._known, self._answers = pa.array([], pa.large_string()), self._compute([])
+    def __init__(self, spark: SparkSession, answer_type: pa.DataType):
+        self._answers, self._answer_type = spark.sparkContext.broadcast({}), answer_type
+
+    def apply(self, compute: Callable[[list[str]], Iterable], strings: pa.Array) -> pa.Array:
+        """The answer for each string. `compute` gets those that are new, each once."""
+        known, coded = self._answers.value, pc.dictionary_encode(strings)
+        if len(known) > CACHED_VALUES:
+            for _ in range(len(known) - CACHED_VALUES * 3 // 4):
+                known.popitem()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        answers = list(map(known.get, distinct))
+        places = [place for place, answer in enumerate(answers) if answer is None]
+        new = distinct[places].tolist()
+        for place, string, answer in zip(places, new, compute(new), strict=True):
+            answers[place] = answer
+            if len(string) <= CACHED_LENGTH:
+                known[string] = answer
+        return pa.array(answers, self._answer_type).take(coded.indices)

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termloom.llm.batches import Kernel, Memo, bounds_of, bytes_of, mapped, strings_of
+from termloom.llm.batches import Memo, bounds_of, bytes_of, mapped, strings_of
 from termloom.llm.documents import text_of
 from termloom.llm.pretokens import PreTokenizer, ids_by_pieces, read_vocabulary
 
@@ -25,26 +25,14 @@ def encode(docs: DataFrame, ranks_path: str, packed: bool = False) -> DataFrame:
 
     `ids` is an array of int or, if `packed`, binary: little-endian unsigned 32-bit integers, as trainers read them.
     """
-    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
-    pre_tokens = PreTokenizer()
+    encoder, memo = Encoder(read_ranks(ranks_path)), Memo(docs.sparkSession, pa.large_binary())
 
-    def start() -> Kernel:
-        known = ranks.value
+    def encode_texts(texts: pa.Array) -> list:
+        ids = ids_by_pieces(texts, encoder.encode_pieces, memo)
+        return [ids.value_lengths(), _pack(ids) if packed else ids]
 
-        def encode_pieces(pieces: list[str]) -> pa.Array:
-            ids = [[rank for word in pre_tokens(piece) for rank in merge_bytes(word, known)] for piece in pieces]
-            return pa.array(ids, pa.list_(pa.int32()))
-
-        memo = Memo(encode_pieces)
-
-        def encode_texts(texts: pa.Array) -> list:
-            ids = ids_by_pieces(texts, memo)
-            return [ids.value_lengths(), _pack(ids) if packed else ids]
-
-        return encode_texts
-
-    fields = f"n_tokens bigint, ids {'binary' if packed else 'array<int>'}"
-    return docs.select("doc_id", mapped(text_of(), fields, start).alias("encoded")).select("doc_id", "encoded.*")
+    encoded = mapped(text_of(), f"n_tokens bigint, ids {'binary' if packed else 'array<int>'}", encode_texts)
+    return docs.select("doc_id", encoded.alias("encoded")).select("doc_id", "encoded.*")
 
 
 def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
@@ -63,7 +51,7 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
         return [strings_of(data, ends[bounds], pa.large_binary())]
 
     nothing = F.lit(b"") if dict(encoded.dtypes)["ids"] == "binary" else F.array()
-    decoded = mapped(F.coalesce("ids", nothing), "decoded binary", lambda: decode_ids)
+    decoded = mapped(F.coalesce("ids", nothing), "decoded binary", decode_ids)
     return encoded.withColumn("decoded", decoded["decoded"])
 
 
@@ -76,6 +64,18 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return ranks
 
 
+class Encoder:
+    """A vocabulary of ranks."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self._ranks, self._pre_tokens = ranks, PreTokenizer()
+
+    def encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        """The ids of each piece of text, as the bytes of 32-bit integers."""
+        merged = ([merge_bytes(word, self._ranks) for word in self._pre_tokens(piece)] for piece in pieces)
+        return [np.concatenate(ids).astype(np.int32).tobytes() for ids in merged]
+
+
 def merge_bytes(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     """The ids of one pre-token: adjacent symbols are merged while they can be, lowest rank first, leftmost first.
 

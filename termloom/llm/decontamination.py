@@ -124,7 +124,7 @@ def _seeds(choose: Callable[[np.ndarray], np.ndarray]) -> Column:
         found = pa.StructArray.from_arrays(fields, ["seed", "at", "around"])
         return [np.diff(words.bounds), lists_of(found, bounds_of(np.bincount(owners, minlength=len(texts))))]
 
-    return mapped(text_of(), SEEDS, lambda: find)
+    return mapped(text_of(), SEEDS, find)
 
 
 def _best_window() -> Column:

@@ -67,7 +67,7 @@ def _parse(pages: DataFrame) -> DataFrame:
         layouts, blocks = zip(*map(parse_page, htmls.to_pylist()))
         return [list(map(json.dumps, layouts)), blocks]
 
-    parsed = pages.select("page_id", "url", mapped(text_of("html"), PARSED, lambda: parse_all).alias("page"))
+    parsed = pages.select("page_id", "url", mapped(text_of("html"), PARSED, parse_all).alias("page"))
     article = F.filter("blocks", lambda block: block["in_article"])
     version = F.xxhash64(F.when(F.size(article) > 0, article).otherwise(F.col("blocks"))["text"])
     parsed = parsed.select("page_id", "url", "page.*").withColumn("version", version)
@@ -83,7 +83,7 @@ def _align(layouts: DataFrame) -> Lookup:
         return [[list(slots_of(*map(load_layout, pair.split("\n")))) for pair in pairs.to_pylist()]]
 
     models = layouts.groupBy("site").agg(F.max(F.struct("pages", "layout"))["layout"].alias("model"))
-    slots = mapped(F.concat_ws("\n", "layout", "model"), "slots array<bigint>", lambda: align_all)["slots"]
+    slots = mapped(F.concat_ws("\n", "layout", "model"), "slots array<bigint>", align_all)["slots"]
     aligned = Lookup(models, "site").join(layouts, salt_by="layout_key").withColumn("slots", slots)
     nodes = materialize(aligned.select("layout_key", "site", "pages", F.posexplode("slots").alias("node", "slot")))
     totals = Lookup(nodes.groupBy("site", "slot").agg(F.sum("pages").alias("slot_pages")), ["site", "slot"])
@@ -118,7 +118,7 @@ def _wrappers(layouts: DataFrame, nodes: DataFrame, statistics: DataFrame) -> Da
     stats = F.struct(F.col("slot_pages").alias("pages"), "own_texts", "chars", "link_chars").alias("stats")
     by_layout = described.groupBy("layout_key").agg(collect_in_order(F.struct(stats, "constants"), "node").alias("nodes"))
     request = F.concat_ws("\n", "layout", F.to_json("nodes.stats"))
-    roles = mapped(request, "roles array<struct<role string, is_known boolean>>", lambda: decide_all)["roles"]
+    roles = mapped(request, "roles array<struct<role string, is_known boolean>>", decide_all)["roles"]
 
     def entry(decided: Column, constants: Column) -> Column:
         return F.struct(decided["role"].alias("role"), F.when(decided["is_known"], constants).alias("constants"))

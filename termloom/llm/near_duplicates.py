@@ -68,7 +68,7 @@ def shingle_set(width: int, share: float = 1.0) -> Column:
             parts.append(own[: own.searchsorted(limit, "right")])
         return [sizes, lists_of(np.concatenate(parts).view(np.int64), bounds_of([len(part) for part in parts]))]
 
-    return mapped(text_of(), "n_shingles bigint, shingles array<bigint>", lambda: shingle)
+    return mapped(text_of(), "n_shingles bigint, shingles array<bigint>", shingle)
 
 
 def _classify(

@@ -58,7 +58,7 @@ def find_personal_data(docs: DataFrame, tagger: Model | None = None) -> DataFram
         found = _spans(texts, model)
         return [[found.get(row, []) for row in range(len(texts))]]
 
-    return docs.select("doc_id", mapped(text_of(), SPANS, lambda: find)["spans"].alias("spans"))
+    return docs.select("doc_id", mapped(text_of(), SPANS, find)["spans"].alias("spans"))
 
 
 def redact(docs: DataFrame, tagger: Model | None = None) -> DataFrame:
@@ -72,7 +72,7 @@ def redact(docs: DataFrame, tagger: Model | None = None) -> DataFrame:
         changed = {row: _redacted(texts[row].as_py(), spans) for row, spans in _spans(texts, model).items()}
         return [[changed.get(row) for row in range(len(texts))]]
 
-    return docs.withColumn("text", F.coalesce(mapped(text_of(), "text string", lambda: replace)["text"], "text"))
+    return docs.withColumn("text", F.coalesce(mapped(text_of(), "text string", replace)["text"], "text"))
 
 
 def _spans(texts: pa.Array, model: Model) -> dict[int, list[Span]]:

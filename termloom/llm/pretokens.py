@@ -2,7 +2,7 @@
 
 import os
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import numpy as np
@@ -10,11 +10,19 @@ import pyarrow as pa
 import regex
 import tiktoken
 
-from termloom.llm.batches import bytes_of, lists_of, strings_of
+from termloom.llm.batches import Memo, bytes_of, lists_of, strings_of
 
 # The split pattern of GPT-2's byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The bytes that a byte-level tokenizer.json spells as themselves. The others take the code points from 256, in order.
+PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_STAND_INS = iter(range(256, 512))
+BYTE_SPELLINGS = "".join(chr(byte if byte in PRINTABLE_BYTES else next(_STAND_INS)) for byte in range(256))
+
+# By the size of a UTF-8 character: a range of first bytes with which no white space starts.
+VISIBLE_LEADS = {1: (0x21, 0x7E), 2: (0xC3, 0xDF), 3: (0xE4, 0xEF)}
+
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 MAX_VOCABULARY_BYTES = 64 * 2**20
 
@@ -44,6 +52,7 @@ def splits_like_gpt2(tokenizer: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+        and not any(is_one_word(token["content"]) for token in added)
         and len(pieces) == len(added)
     )
 
@@ -52,31 +61,51 @@ def cut_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Word-sized pieces of all texts, and the offsets between the texts' pieces.
 
     Pieces repeat, so a tokenizer needs to see only the distinct ones. Cuts are made only where `SPLIT_PATTERN`
-    starts a match whatever surrounds the place: before white space that follows a visible character, and before a
-    comma or full stop that follows a letter. Tokenizing the pieces therefore equals tokenizing the text.
+    starts a match whatever surrounds the place: before white space that follows a visible character, after a lone line
+    break, and before a comma or full stop that follows a letter. Tokenizing the pieces thus equals tokenizing the text.
     """
     data, text_bounds = bytes_of(texts)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[text_bounds] = True
-    before = np.concatenate([np.zeros(3, np.uint8), data])
+    padded = np.append(data, np.zeros(3, np.uint8))
+
+    def starts_visible(places: np.ndarray, size: int) -> np.ndarray:
+        return _within(padded[places], *VISIBLE_LEADS[size])
+
     spaces = np.flatnonzero((data == 0x20) | _within(data, 0x09, 0x0D))
-    # No white space character starts with one of the UTF-8 lead bytes C3 to DF or E4 to EF.
-    is_cut[spaces] |= (
-        _within(before[spaces + 2], 0x21, 0x7E)
-        | _within(before[spaces + 1], 0xC3, 0xDF)
-        | _within(before[spaces], 0xE4, 0xEF)
-    )
+    is_cut[spaces] |= np.any([starts_visible(spaces - size, size) for size in VISIBLE_LEADS], axis=0)
+    after_breaks = spaces[is_cut[spaces] & (data[spaces] != 0x20)] + 1
+    is_cut[after_breaks] |= np.any([starts_visible(after_breaks, size) for size in VISIBLE_LEADS], axis=0)
     stops = np.flatnonzero((data == ord(",")) | (data == ord(".")))
-    is_cut[stops] |= _within(before[stops + 2], ord("a"), ord("z"))
+    is_cut[stops] |= _within(padded[stops - 1], ord("a"), ord("z"))
     cuts = np.flatnonzero(is_cut)
     return strings_of(data, cuts), cuts.searchsorted(text_bounds)
 
 
-def ids_by_pieces(texts: pa.Array, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
-    """The ids of each text, put together from the ids that `encode` gives its pieces."""
+def is_one_word(piece: str) -> bool:
+    """A quick test for the commonest kind of piece, which is a single pre-token."""
+    return piece.removeprefix(" ").isalpha()
+
+
+def ids_by_pieces(texts: pa.Array, encode: Callable[[list[str]], Iterable[bytes]], memo: Memo) -> pa.ListArray:
+    """The ids of each text, put together from those that `encode` gives each piece as the bytes of 32-bit integers."""
     pieces, bounds = cut_pieces(texts)
-    ids = encode(pieces)
-    return lists_of(ids.values, ids.offsets.to_numpy()[bounds])
+    data, offsets = bytes_of(memo.apply(encode, pieces))
+    return lists_of(data.view(np.int32), offsets[bounds] // 4)
+
+
+class PairRanks:
+    """The merge rank of pairs of ids, looked up many at a time. Other pairs, and the id `none`, get the rank `none`."""
+
+    def __init__(self, lefts: np.ndarray, rights: np.ndarray, ranks: np.ndarray, none: int):
+        self.none = none
+        self._pairs, firsts = np.unique(np.append(lefts, none) << 32 | np.append(rights, none), return_index=True)
+        self._ranks = np.append(ranks, none)[firsts]
+
+    def __call__(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
+        pairs = lefts << 32 | rights
+        found = self._pairs.searchsorted(pairs)
+        return np.where(self._pairs[found] == pairs, self._ranks[found], self.none)
 
 
 class PreTokenizer:
@@ -96,6 +125,8 @@ class PreTokenizer:
 
     def __call__(self, text: str) -> list[bytes]:
         """The matches in `text`, as UTF-8."""
+        if is_one_word(text):
+            return [text.encode()]
         if text.isascii():
             return [match.encode() for match in self._pattern.findall(text)]
         return [text[slice(*match.span())].encode() for match in self._pattern.finditer(text.translate(self._newer))]

@@ -105,7 +105,7 @@ def _verdict(log_ratios: np.ndarray, min_score: float) -> Column:
         score = np.bincount(owners, log_ratios[grams], len(texts)) / np.maximum(n_grams, 1)
         return [*counts, base_failed, ~base_failed & (score >= min_score), score]
 
-    return mapped(text_of(), VERDICT, lambda: judge)
+    return mapped(text_of(), VERDICT, judge)
 
 
 def _hashed_ngrams(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:

@@ -12,14 +12,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termloom.llm.batches import Kernel, Memo, bounds_of, mapped, owners_of, run_starts, sums_by
+from termloom.llm.batches import Memo, bounds_of, mapped, owners_of, run_starts, sums_by
 from termloom.llm.documents import text_of
-from termloom.llm.pretokens import PreTokenizer, cut_pieces, read_vocabulary, splits_like_gpt2
-
-NO_MERGE = np.iinfo(np.int32).max
-
-# The bytes that byte-level vocabularies spell as themselves. The others take the code points from 256, in order.
-PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+from termloom.llm.pretokens import BYTE_SPELLINGS, PairRanks, PreTokenizer, cut_pieces, read_vocabulary, splits_like_gpt2
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 512) -> DataFrame:
@@ -28,17 +23,13 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 512) -> Data
     Nothing is added, truncated or padded. A special token spelt out in a text counts as that one token.
     """
     counter = TokenCounter(json.loads(read_vocabulary(tokenizer_path)))
+    memo = Memo(docs.sparkSession, pa.int64())
 
-    def start() -> Kernel:
-        memo = Memo(counter.count)
-
-        def count_texts(texts: pa.Array) -> list:
-            pieces, bounds = cut_pieces(texts)
-            return [sums_by(memo(pieces).to_numpy(), bounds)]
+    def count_texts(texts: pa.Array) -> list:
+        pieces, bounds = cut_pieces(texts)
+        return [sums_by(memo.apply(counter.count, pieces).to_numpy(), bounds)]
 
-        return count_texts
-
-    n_tokens = mapped(text_of(), "n_tokens bigint", start)["n_tokens"]
+    n_tokens = mapped(text_of(), "n_tokens bigint", count_texts)["n_tokens"]
     counts = docs.select("doc_id", F.octet_length(text_of()).cast("long").alias("n_bytes"), n_tokens.alias("n_tokens"))
     return counts.withColumn("over_limit", F.col("n_tokens") > limit)
 
@@ -54,20 +45,17 @@ class TokenCounter:
         ids = model["vocab"]
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
         left, right, self._merged = np.array([(ids[a], ids[b], ids[a + b]) for a, b in merges]).T
-        self._width = max(ids.values()) + 1
-        made_by = np.full(self._width, -1)
+        made_by = np.full(max(ids.values()) + 1, -1)
         made_by[self._merged] = np.arange(len(merges))
         if (np.maximum(made_by[left], made_by[right]) >= np.arange(len(merges))).any():
             raise ValueError("token counts need each merge to be listed after those that make its parts")
-        self._pairs, self._ranks = np.unique(left * self._width + right, return_index=True)
-
-        others = iter(range(256, 512))
-        self._byte_ids = np.array([ids[chr(byte if byte in PRINTABLE_BYTES else next(others))] for byte in range(256)])
+        self._ranks = PairRanks(left, right, np.arange(len(merges)), max(len(made_by), len(merges)))
+        self._byte_ids = np.array([ids[spelling] for spelling in BYTE_SPELLINGS])
         specials = sorted((token["content"] for token in tokenizer.get("added_tokens") or []), key=len, reverse=True)
         self._specials = re.compile("|".join(map(re.escape, specials)) or "(?!)")
         self._pre_tokens = PreTokenizer()
 
-    def count(self, pieces: list[str]) -> pa.Array:
+    def count(self, pieces: list[str]) -> list[int]:
         """The number of tokens in each piece of text."""
         words, word_ends, specials = [], [0], []
         for piece in pieces:
@@ -76,7 +64,7 @@ class TokenCounter:
                 words += self._pre_tokens(stretch)
             word_ends.append(len(words))
             specials.append(len(stretches) - 1)
-        return pa.array(sums_by(self.survivors(words), np.array(word_ends)) + np.array(specials, np.int64))
+        return (sums_by(self.survivors(words), np.array(word_ends)) + specials).tolist()
 
     def survivors(self, words: list[bytes]) -> np.ndarray:
         """How many symbols are left of each pre-token when none of its pairs can merge."""
@@ -89,7 +77,7 @@ class TokenCounter:
             sizes = np.diff(firsts, append=len(owners))
             counts[owners[firsts]] = sizes
             lowest = np.repeat(np.minimum.reduceat(ranks, firsts), sizes)
-            stays = lowest != NO_MERGE
+            stays = lowest != self._ranks.none
             merging = _without_overlaps(np.flatnonzero(stays & (ranks == lowest)))
             symbols[merging] = self._merged[ranks[merging]]
             stays[merging + 1] = False
@@ -103,10 +91,8 @@ class TokenCounter:
 
     def _pair_ranks(self, symbols: np.ndarray, owners: np.ndarray, lefts: np.ndarray) -> np.ndarray:
         rights = np.minimum(lefts + 1, len(symbols) - 1)
-        pairs = symbols[lefts] * self._width + symbols[rights]
-        found = np.minimum(self._pairs.searchsorted(pairs), len(self._pairs) - 1)
-        merges = (self._pairs[found] == pairs) & (owners[lefts] == owners[rights]) & (lefts < rights)
-        return np.where(merges, self._ranks[found], NO_MERGE)
+        adjacent = (owners[lefts] == owners[rights]) & (lefts < rights)
+        return self._ranks(symbols[lefts], np.where(adjacent, symbols[rights], self._ranks.none))
 
 
 def _without_overlaps(places: np.ndarray) -> np.ndarray:

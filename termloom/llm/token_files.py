@@ -9,7 +9,9 @@ unlisted files behind, but no gap and no document twice.
 
 import json
 import uuid
+from array import array
 from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import chain, pairwise
 
 import numpy as np
@@ -23,7 +25,7 @@ from tokenizers import Tokenizer
 from termloom.llm.batches import SLICE_BYTES, Memo, bounds_of, lists_of, run_starts, slices, strings_of
 from termloom.llm.documents import text_of
 from termloom.llm.plane_file import DOCUMENT, ID, PlaneReader, PlaneWriter
-from termloom.llm.pretokens import ids_by_pieces, read_vocabulary, splits_like_gpt2
+from termloom.llm.pretokens import BYTE_SPELLINGS, ids_by_pieces, is_one_word, read_vocabulary, splits_like_gpt2
 from termloom.operators.joins import spread_for_work
 from termloom.sources.filesystem import Location
 from termloom.sources.outputs import write_table
@@ -44,7 +46,7 @@ def write_token_files(
         raise ValueError("chunks and files must hold at least one id")
     spark = docs.sparkSession
     definition = read_vocabulary(tokenizer_path)
-    by_pieces = splits_like_gpt2(json.loads(definition))
+    memo = Memo(spark, pa.large_binary()) if splits_like_gpt2(json.loads(definition)) else None
     shared_definition = spark.sparkContext.broadcast(definition)
     target = Location(spark, f"{folder}/ids")
     target.make_folder()
@@ -53,7 +55,7 @@ def write_token_files(
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, root = pyarrow.fs.FileSystem.from_uri(uri)
         task = TaskContext.get().partitionId()
-        stretches = _encoded(batches, _library_encoder(shared_definition.value, by_pieces), end_id)
+        stretches = _encoded(batches, _library_encoder(shared_definition.value, memo), end_id)
         for place, first in enumerate(stretches):
             name = f"{task:06d}-{place:04d}-{uuid.uuid4().hex}.tok"
             with filesystem.open_output_stream(f"{root}/{name}", compression=None) as stream:
@@ -95,23 +97,28 @@ def read_token_files(spark: SparkSession, folder: str, packed: bool = False) ->
     return spread_for_work(manifest).mapInArrow(read_files, schema)
 
 
-def _library_encoder(definition: str, by_pieces: bool) -> Callable[[pa.Array], pa.ListArray]:
-    """The tokenizers library's ids for whole texts. Where that is safe, it is shown each distinct word once."""
+def _library_encoder(definition: str, memo: Memo | None) -> Callable[[pa.Array], pa.ListArray]:
+    """The tokenizers library's ids for whole texts.
+
+    Where that is safe, it is shown each distinct piece once, and a plain word goes straight to its model.
+    """
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    model = tokenizer.model
 
     def encode_whole(texts: pa.Array) -> pa.ListArray:
         ids = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
         return pa.array(ids, pa.list_(pa.int32()))
 
-    def encode_pieces(pieces: list[str]) -> pa.ListArray:
-        encoding = tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
-        sizes = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(pieces))
-        return lists_of(np.array(encoding.ids, np.int32), bounds_of(sizes))
+    def encode_piece(piece: str) -> bytes:
+        if is_one_word(piece):
+            ids = [token.id for token in model.tokenize(piece.encode().decode("latin-1").translate(BYTE_SPELLINGS))]
+        else:
+            ids = tokenizer.encode(piece, add_special_tokens=False).ids
+        return array("i", ids).tobytes()
 
-    memo = Memo(encode_pieces)
-    return (lambda texts: ids_by_pieces(texts, memo)) if by_pieces else encode_whole
+    return partial(ids_by_pieces, encode=partial(map, encode_piece), memo=memo) if memo else encode_whole
 
 
 def _encoded(
