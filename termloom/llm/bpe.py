@@ -1,7 +1,7 @@
 """Byte-level BPE encoding and decoding by a file of ranks, with a segment tree over byte positions.
 
 Both directions work row by row and need no shuffle. A pre-token of n bytes takes O(n log n), so a megabyte without
-a space is no threat.
+a space is no threat. The many short ones have their trees side by side in one array, and are merged in step.
 """
 
 import base64
@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from termloom.llm.batches import Memo, bounds_of, bytes_of, mapped, strings_of
 from termloom.llm.documents import text_of
-from termloom.llm.pretokens import PreTokenizer, ids_by_pieces, read_vocabulary
+from termloom.llm.pretokens import PairRanks, PreTokenizer, ids_by_pieces, read_vocabulary
 
 NO_PAIR = sys.maxsize
+# The numbers of leaves of the trees that share an array. Longer pre-tokens are few, and go one by one.
+FOREST_WIDTHS = (8, 16, 32, 64)
 PACKED_ID = np.dtype("<u4")
 
 
@@ -65,15 +67,51 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 class Encoder:
-    """A vocabulary of ranks."""
+    """A vocabulary of ranks, also as a table of the pairs of tokens that spell a token."""
 
     def __init__(self, ranks: dict[bytes, int]):
+        halves = ((token[:cut], token[cut:], rank) for token, rank in ranks.items() for cut in range(1, len(token)))
+        merges = [(ranks[left], ranks[right], rank) for left, right, rank in halves if left in ranks and right in ranks]
+        self._pairs = PairRanks(*np.array(merges, np.int64).reshape(-1, 3).T, max(ranks.values()) + 1)
+        self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)])
         self._ranks, self._pre_tokens = ranks, PreTokenizer()
 
     def encode_pieces(self, pieces: list[str]) -> list[bytes]:
         """The ids of each piece of text, as the bytes of 32-bit integers."""
-        merged = ([merge_bytes(word, self._ranks) for word in self._pre_tokens(piece)] for piece in pieces)
-        return [np.concatenate(ids).astype(np.int32).tobytes() for ids in merged]
+        split = list(map(self._pre_tokens, pieces))
+        waiting, ids = {word for words in split for word in words}, {}
+        for width in FOREST_WIDTHS:
+            fitting = [word for word in waiting if len(word) <= width and word not in self._ranks]
+            ids.update(zip(fitting, self._merge_forest(fitting, width)))
+            waiting.difference_update(fitting)
+        ids.update((word, np.array(merge_bytes(word, self._ranks), np.int32).tobytes()) for word in waiting)
+        return [b"".join([ids[word] for word in words]) for words in split]
+
+    def _merge_forest(self, words: list[bytes], width: int) -> np.ndarray:
+        """`merge_bytes` for many pre-tokens at once, with a row of each array for each of them."""
+        none, places, rows = self._pairs.none, np.arange(width + 1), np.arange(len(words))
+        symbols = np.full((len(words), width + 1), none)
+        sizes = np.fromiter(map(len, words), np.int64)
+        symbols[places < sizes[:, None]] = self._byte_ids[np.frombuffer(b"".join(words), np.uint8)]
+        after, before = np.tile(places + 1, (len(words), 1)), np.tile(np.maximum(places - 1, 0), (len(words), 1))
+        tree = np.tile(self._pairs(symbols[:, :-1], symbols[:, 1:]) * width + places[:-1], 2)
+        for node in range(width - 1, 0, -1):
+            tree[:, node] = np.minimum(tree[:, 2 * node], tree[:, 2 * node + 1])
+
+        while len(rows := rows[tree[rows, 1] < none * width]):
+            merged, left = np.divmod(tree[rows, 1], width)
+            absorbed = after[rows, left]
+            end = after[rows, left] = after[rows, absorbed]
+            symbols[rows, left], symbols[rows, absorbed], before[rows, end] = merged, none, left
+            for place in (absorbed, left, before[rows, left]):
+                node = width + place
+                least = self._pairs(symbols[rows, place], symbols[rows, after[rows, place]]) * width + place
+                for _ in range(width.bit_length()):
+                    tree[rows, node] = least
+                    least, node = np.minimum(least, tree[rows, node ^ 1]), node >> 1
+        live = symbols != none
+        ids = strings_of(symbols[live].astype(np.int32), 4 * bounds_of(live.sum(axis=1)), pa.large_binary())
+        return ids.to_numpy(zero_copy_only=False)
 
 
 def merge_bytes(word: bytes, ranks: dict[bytes, int]) -> list[int]:
