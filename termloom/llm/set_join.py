@@ -68,7 +68,8 @@ def _deal_onto_pages(members: DataFrame, page_places: int) -> DataFrame:
     families = materialize(members.groupBy("family", "is_cluster").agg(F.sum("places").alias("total")))
     pages = F.ceil(F.col("total") / page_places)
     part = F.pmod(F.xxhash64("node"), pages).alias("part")
-    page = F.struct(F.ceil(F.col("total") / pages).alias("places"), "family", "is_cluster", part)
+    places = F.ceil(F.col("total") / pages).alias("places")
+    page = F.struct(places, "family", "is_cluster", part, pages.alias("parts"))
     return materialize(merge_join(members, families, ["family", "is_cluster"]).select("node", page.alias("page")))
 
 
@@ -83,10 +84,18 @@ def _with_large_clusters(members: DataFrame, linked: DataFrame, page_places: int
 
 def _meetings(shared: DataFrame, homes: DataFrame) -> DataFrame:
     """(host, page) for the pages that share a prefix element, but not one cluster. The smaller is the guest."""
-    held = materialize(merge_join(shared, homes, "node").select("element", "page").distinct())
+
+    def with_all_parts(page: Column) -> Column:
+        parts = F.transform(F.sequence(F.lit(0), page["parts"] - 1), lambda part: page.withField("part", part))
+        return F.explode(F.when(page["is_cluster"], parts).otherwise(F.array(page)))
+
+    # In the join, a cluster's first page stands for all of its pages.
+    page, host = F.col("page"), F.col("host")
+    standing = F.when(page["is_cluster"], page.withField("part", F.lit(0).cast("long"))).otherwise(page)
+    held = materialize(merge_join(shared, homes, "node").select("element", standing.alias("page")).distinct())
     pairs = merge_join(held, held.toDF("element", "host"), "element").select("host", "page")
-    in_one_cluster = pairs.host.is_cluster & pairs.page.is_cluster & (pairs.host.family == pairs.page.family)
-    return pairs.where((pairs.page <= pairs.host) & ~in_one_cluster).distinct()
+    pairs = pairs.where((page < host) | ((page == host) & ~page["is_cluster"])).distinct()
+    return pairs.withColumn("host", with_all_parts(host)).withColumn("page", with_all_parts(page))
 
 
 def _neighbours(homes: DataFrame) -> DataFrame:
