@@ -111,3 +111,12 @@ def test_matching_keeps_slots_across_an_inserted_node_and_changed_names():
     other = '<div>new</div><div><h1>a</h1><ul><li>b</ul></div><div class="box blue">c</div>'
     inserted, *matched = slots(other, model)
     assert matched == slots(model, model) and inserted not in matched
+
+
+def test_the_query_returns_exactly_the_generated_articles(spark, medium_dir):
+    def known_article(markup):
+        blocks = re.split("</?(?:h1|p)>", re.sub("<b>|<br>", "", re.search("(?s)<article>(.*)</article>", markup)[1]))
+        return "\n\n".join(" ".join(html.unescape(block).split()) for block in blocks if block.strip())
+
+    expected = sorted((page["page_id"], known_article(page["html"])) for page in table_rows(medium_dir, "pages"))
+    assert rows(queries.page_texts(spark, medium_dir), "page_id", "text") == expected

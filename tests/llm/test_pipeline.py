@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from termloom.llm import bpe, pii, queries
+from termloom.llm.__main__ import main
 from termloom.llm.decontamination import flag_contaminated
 from termloom.llm.documents import TABLES
 from termloom.llm.extraction import extract_main_text
@@ -120,3 +121,9 @@ def test_each_stage_acts_on_what_the_one_before_has_kept_and_a_run_can_resume(sp
     assert written[3].where("n_chars <> length(text)").isEmpty()
     decoded = dict(rows(bpe.decode(encoded, RANKS), "doc_id", "decoded"))
     assert (decoded[6].decode(), decoded[10].decode()) == (f"{clean(6)} [EMAIL]", clean(10))
+
+
+def test_the_command_line_writes_token_files_and_their_listing(spark, tables, tmp_path):
+    main(["token-files", tables, str(tmp_path)])
+    listed, stored = spark.read.parquet(f"{tmp_path}/result"), read_token_files(spark, f"{tmp_path}/data")
+    assert rows(listed.drop("ids_crc32")) == rows(stored.drop("ids")) and listed.count() == 37
