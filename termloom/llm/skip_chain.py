@@ -62,17 +62,17 @@ def train_tagger(examples: Sequence[tuple[str, Sequence[Span]]]) -> crf.Model:
         for kind, start, end in spans:
             if kind in KINDS:
                 labels[own][(starts[own] >= start) & (starts[own] < end)] = 1 + KINDS.index(kind)
-    lexical = mentions.graph.features[:, :LEXICAL_FEATURES]
-    mentions.graph.scales[:, :LEXICAL_FEATURES] *= _are_cues(lexical, mentions.owners, labels > 0)
-    return crf.train(mentions.graph, labels, 1 + len(KINDS), 2)
+    is_cue = _are_cues(mentions.graph.features[:, :LEXICAL_FEATURES], mentions.owners, labels > 0)
+    return crf.train(_with_cues(mentions.graph, is_cue), labels, 1 + len(KINDS), 2)
 
 
 def tag(texts: pa.Array, model: crf.Model) -> dict[int, list[Span]]:
     """The spans of each text that has any, by its place in `texts`."""
     texts = plain_marks(texts)
     mentions = _mentions(texts)
-    features, scales, edges, kinds = mentions.graph
-    is_open = _within_reach(model.knows(features[:, :LEXICAL_FEATURES]).any(axis=1), edges)
+    is_cue = model.knows(mentions.graph.features[:, :LEXICAL_FEATURES])
+    features, scales, edges, kinds = _with_cues(mentions.graph, is_cue)
+    is_open = _within_reach(is_cue.any(axis=1), edges)
     if not is_open.any():
         return {}
     open_edges = is_open[edges].all(axis=0)
@@ -99,6 +99,13 @@ def _are_cues(features: np.ndarray, owners: np.ndarray, is_entity: np.ndarray) -
     return ((texts >= MIN_CUE_TEXTS) & (entities >= CUE_PRECISION * counts))[numbers]
 
 
+def _with_cues(graph: crf.Graph, is_cue: np.ndarray) -> crf.Graph:
+    """Of the lexical features only the cues count. A node takes their mean, so each learns to be enough by itself."""
+    scales = graph.scales.copy()
+    scales[:, :LEXICAL_FEATURES] *= is_cue / np.maximum(is_cue.sum(axis=1, keepdims=True), 1)
+    return graph._replace(scales=scales)
+
+
 def _within_reach(reached: np.ndarray, edges: np.ndarray) -> np.ndarray:
     """The nodes that a message from one of `reached` can arrive at."""
     for _ in range(crf.SWEEPS):
@@ -150,14 +157,14 @@ def _mentions(texts: pa.Array) -> Mentions:
 def _describe(words: pa.Array) -> tuple[pa.Array, ...]:
     """Each word's shape, its outline, what it is known by, and the form that its mentions share.
 
-    A shape is like `Aa` or `000-0000`, and an outline is the same with any number as `0`. A long mix of letters and
-    digits has the shape `key` and is known by its first letters.
+    A shape is like `Aa` or `000-0000`, and an outline is the same with any number as `0`. A long run of capitals, or
+    of letters and digits, has the shape `key` and is known by its first letters.
     """
     shapes = words
     for pattern, mark in ((r"\p{Lu}+", "A"), (r"[^A0-9_-]+", "a"), (r"[1-9]", "0")):
         shapes = pc.replace_substring_regex(shapes, pattern, mark)
     is_mixed = pc.match_substring_regex(shapes, "[Aa].*0|0.*[Aa]")
-    is_key = pc.and_(is_mixed, pc.greater_equal(pc.binary_length(words), KEY_LENGTH))
+    is_key = pc.and_(pc.or_(is_mixed, pc.equal(shapes, "A")), pc.greater_equal(pc.binary_length(words), KEY_LENGTH))
     shapes, lowered = pc.if_else(is_key, "key", pc.if_else(is_mixed, "mixed", shapes)), pc.utf8_lower(words)
     return (
         shapes,
