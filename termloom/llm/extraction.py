@@ -21,7 +21,7 @@ from termloom.llm.batches import mapped
 from termloom.llm.documents import text_of
 from termloom.llm.html_pages import parse_page
 from termloom.llm.urls import host_of
-from termloom.llm.wrappers import CONTENT, MIN_PAGES, SlotStats, assign_roles, load_layout, slots_of
+from termloom.llm.wrappers import CONTENT, MIN_PAGES, TEMPLATE, SlotStats, assign_roles, load_layout, slots_of
 from termloom.operators.joins import Lookup, merge_join
 from termloom.scratch import materialize, stage_table
 
@@ -53,7 +53,8 @@ def classify_blocks(pages: DataFrame) -> DataFrame:
     def with_role(block: Column) -> Column:
         node = F.col("wrapper")[block["node"]]
         is_constant = F.array_contains(node["constants"], F.xxhash64(block["text"]))
-        return F.struct(F.when(is_constant, "template").otherwise(node["role"]).alias("role"), block["text"].alias("text"))
+        role = F.when(is_constant, TEMPLATE).otherwise(node["role"])
+        return F.struct(role.alias("role"), block["text"].alias("text"))
 
     page_counts = layouts.select("layout_key", F.col("pages").alias("count"))
     wrapped = wrappers.join(parsed, salt_by="page_id", key_counts=page_counts)
@@ -116,7 +117,8 @@ def _wrappers(layouts: DataFrame, nodes: DataFrame, statistics: DataFrame) -> Da
 
     described = Lookup(statistics, ["site", "slot"]).join(nodes, "left", "layout_key").fillna(0)
     stats = F.struct(F.col("slot_pages").alias("pages"), "own_texts", "chars", "link_chars").alias("stats")
-    by_layout = described.groupBy("layout_key").agg(collect_in_order(F.struct(stats, "constants"), "node").alias("nodes"))
+    in_preorder = collect_in_order(F.struct(stats, "constants"), "node").alias("nodes")
+    by_layout = described.groupBy("layout_key").agg(in_preorder)
     request = F.concat_ws("\n", "layout", F.to_json("nodes.stats"))
     roles = mapped(request, "roles array<struct<role string, is_known boolean>>", decide_all)["roles"]
 

@@ -102,7 +102,7 @@ class _PageParser(HTMLParser):
         top, values = self._stack[-1], dict(attrs)
         element, block = top.element, top.block
         if tag in BLOCK_LEVEL:
-            block, names = len(self._stack), _names(values)
+            block, names = len(self._stack), _names(tag, values)
             if (names or tag == "h1" or tag not in PROSE) and element.depth < MAX_DEPTH:
                 element = _Element(tag, names, element.depth + 1)
                 top.element.children.append(element)
@@ -152,10 +152,11 @@ class _PageParser(HTMLParser):
         self._parts, self._link_chars = [], 0
 
 
-def _names(attributes: dict[str, str | None]) -> tuple[str, ...]:
+def _names(tag: str, attributes: dict[str, str | None]) -> tuple[str, ...]:
     if not attributes:
         return ()
-    text = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
+    # The id of a heading or paragraph is a link target, made from its own words.
+    text = " ".join(attributes.get(name) or "" for name in ("class", "role", "id") if name != "id" or tag not in PROSE)
     return tuple(sorted({word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", text)}))
 
 

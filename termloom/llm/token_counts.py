@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 
 from termloom.llm.batches import Memo, bounds_of, mapped, owners_of, run_starts, sums_by
 from termloom.llm.documents import text_of
-from termloom.llm.pretokens import BYTE_SPELLINGS, PairRanks, PreTokenizer, cut_pieces, read_vocabulary, splits_like_gpt2
+from termloom.llm.pretokens import (
+    BYTE_SPELLINGS,
+    PairRanks,
+    PreTokenizer,
+    cut_pieces,
+    read_vocabulary,
+    splits_like_gpt2,
+)
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 512) -> DataFrame:

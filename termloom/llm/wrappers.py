@@ -19,6 +19,8 @@ MIN_PAGES, MIN_PAGES_IN_ARTICLE = 2, 4
 MAX_LINK_SHARE = 0.5
 # The main region narrows to a child with the first share of its text, or to an <article> or <main> with the second.
 DOMINANT_SHARE, DECLARED_SHARE = 0.6, 0.2
+# It stops narrowing at a node that holds more than this share of its text directly.
+MAX_DIRECT_SHARE = 0.1
 
 # Tags, and words in classes, ids and roles, that declare an element to be no part of the article.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
@@ -131,13 +133,18 @@ def _role_by_statistics(slot: SlotStats, is_known: bool) -> str:
 
 
 def _furniture(nodes: list[_Node], masses: list[float]) -> list[bool]:
-    """A declaration is void on a wrapper of the whole page, such as <form> or <div class="with-sidebar">."""
+    """A declaration is void on a wrapper of the whole page, such as <form> or <div class="with-sidebar">.
+
+    So it is on the body and the first article, whose classes often list subjects.
+    """
     totals = _roll_up(nodes, masses)
     anchors = _roll_up(nodes, [node.layout.tag in ("h1", "main") for node in nodes])
     prose = _roll_up(nodes, [mass if node.layout.tag != "h1" else 0.0 for node, mass in zip(nodes, masses)])
+    articles = [number for number, node in enumerate(nodes) if node.layout.tag == "article"]
     declared = [
         (node.layout.tag in FURNITURE_TAGS or not FURNITURE_NAMES.isdisjoint(node.layout.names))
         and node.layout.tag != "body"
+        and number not in articles[:1]
         and not (anchors[number] and prose[number] > totals[0] / 2)
         for number, node in enumerate(nodes)
     ]
@@ -151,7 +158,7 @@ def _main_region(nodes: list[_Node], masses: list[float]) -> int:
         declared = [number for number, node in enumerate(nodes) if node.layout.tag == tag]
         heaviest = max(declared, key=totals.__getitem__, default=region)
         region = heaviest if totals[heaviest] > DECLARED_SHARE * totals[0] else region
-    while nodes[region].layout.tag != "article" and masses[region] <= (1 - DOMINANT_SHARE) * totals[region] / 4:
+    while nodes[region].layout.tag != "article" and masses[region] <= MAX_DIRECT_SHARE * totals[region]:
         parts = [number for number, node in enumerate(nodes) if node.parent == region]
         heaviest = max(parts, key=totals.__getitem__, default=None)
         if heaviest is None or totals[heaviest] <= DOMINANT_SHARE * totals[region]:

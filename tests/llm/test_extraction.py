@@ -80,11 +80,12 @@ def test_odd_pages_lone_pages_and_copies(spark):
         (5, "http://long.org/", f"<nav>menu</nav><p>{long_text}"),
         (6, "http://deep.org/", "<div>" * 5_000 + "deep"),
         (7, "http://empty.org/", "<nav>menu</nav><footer>legal</footer>"),
+        (8, "http://tags.org/", '<article class="tag-ads"><h2 id="social-ads">Social ads</h2></article>'),
     ]
-    texts = {1: "", 2: "", None: "just text", 5: long_text, 6: "deep", 7: ""}
+    texts = {1: "", 2: "", None: "just text", 5: long_text, 6: "deep", 7: "", 8: "Social ads"}
     texts |= {number: "\n\n".join(article(number)) for number in (3, 4)}
     found = rows(extract_main_text(frame(spark, PAGES, pages)), "page_id", "text", "n_chars")
-    assert found == [(number, texts[number], len(texts[number])) for number in [None, 1, 2, 3, 4, 4, 4, 4, 4, 5, 6, 7]]
+    assert found == [(number, texts[number], len(texts[number])) for number in [None, 1, 2, 3, *[4] * 5, 5, 6, 7, 8]]
 
 
 @pytest.mark.parametrize(

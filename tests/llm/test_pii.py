@@ -54,7 +54,8 @@ def test_pattern_spans_equal_a_plain_search(spark):
 
 
 def test_very_long_runs_take_linear_time(spark):
-    texts = ["x" * 10**6 + " a@b.cc", "9" * 10**6 + " " + "0" * 9_000 + "1.2.3.4", "Dr. Okoro. " + "Then Then. " * 50_000]
+    texts = ["x" * 10**6 + " a@b.cc", "9" * 10**6 + " " + "0" * 9_000 + "1.2.3.4"]
+    texts.append("Dr. Okoro. " + "Then Then. " * 50_000)
     assert [[span.kind for span in spans] for _, spans in rows(pii.find_personal_data(documents(spark, texts)))] == [
         ["email"],
         ["ip"],

@@ -84,9 +84,13 @@ def awkward_outcomes(spark, tables):
     odd = [(1, clean(1)), (1, clean(1)), (1, clean(2)), (None, clean(3)), (2, None), (3, ""), (None, None)]
     plain = frame(spark, DOCS, odd)
     inputs = (plain, plain.withColumns(dict.fromkeys(CLASHING, F.lit("extra"))), frame(spark, DOCS, []))
-    steps = OPERATORS | {f"stage {name}": lambda docs, f=stage: f(spark, docs, tables) for name, stage in STAGES.items()}
-    pool = ThreadPoolExecutor(6)
-    yield {name: [pool.submit(lambda f, docs: rows(f(docs)), step, docs) for docs in inputs] for name, step in steps.items()}
+
+    def run(name, docs):
+        stage = STAGES.get(name.removeprefix("stage "))
+        return rows(OPERATORS[name](docs) if name in OPERATORS else stage(spark, docs, tables))
+
+    pool, names = ThreadPoolExecutor(6), [*OPERATORS, *(f"stage {name}" for name in STAGES)]
+    yield {name: [pool.submit(run, name, docs) for docs in inputs] for name in names}
     pool.shutdown(cancel_futures=True)
 
 

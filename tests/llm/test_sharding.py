@@ -27,7 +27,8 @@ def test_only_oversized_buckets_are_split(spark, limit):
     given += [(None, "no id"), (-1, None), (-2, ""), (-3, "long " * 300_000), *[(7, "repeated row")] * 100]
     docs = frame(spark, DOCS, given)
     text = F.coalesce("text", F.lit(""))
-    expected = split_recursively(docs.select("doc_id", F.octet_length(text), F.xxhash64("doc_id", text)).collect(), limit)
+    hashed = docs.select("doc_id", F.octet_length(text), F.xxhash64("doc_id", text))
+    expected = split_recursively(hashed.collect(), limit)
     assert Counter(rows(assign_shards(docs, limit).drop("text"))) == Counter(expected)
 
 

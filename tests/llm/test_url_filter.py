@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from termloom.llm import queries
 from termloom.llm.url_filter import TreeSettings, judge_urls
-from tests.helpers import assert_same_table, frame, rows, write_parquet
+from tests.helpers import assert_same_table, frame, write_parquet
 from tests.llm.samples import PAGES, prose, run_sql_on_pages
 
 LABELLED = "page_id bigint, url string, is_bad boolean"
