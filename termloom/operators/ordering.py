@@ -45,7 +45,8 @@ def rank_rows(rows: DataFrame, order: Order, by: Sequence[str] = (), size_as: st
         rank = F.col("_place") + F.col("_shift")
     else:
         group = Window.partitionBy(*key)
-        ranked = stored.withColumn("_size", F.count("*").over(group))
+        # Rows that are few enough for one task all together need no shuffle.
+        ranked = (stored if count > most else stored.coalesce(1)).withColumn("_size", F.count("*").over(group))
         rank = F.row_number().over(group.orderBy(*order))
     size = [F.col("_size").alias(size_as)] if size_as else []
     return ranked.select(*rows.columns, rank.cast("long").alias("rank"), *size)

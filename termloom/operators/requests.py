@@ -11,20 +11,21 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termloom.functions.arrays import collect_in_order
 from termloom.functions.text import term_set
 from termloom.functions.times import utc_hour
 from termloom.operators.joins import Lookup, merge_join
 from termloom.operators.ordering import top_rows
 from termloom.operators.posting_lists import list_lengths
-from termloom.operators.search import holding_all, rank_hits, score_files
 from termloom.operators.store_content import StoreContent, combine_stores, qualified
 from termloom.scratch import materialize
+from termloom.settings import HOT_KEY_ROWS
 
 # The names by which a request asks for the row store and for the cell store.
 ROW_BACKEND = "hbase"
 CELL_BACKEND = "cassandra"
 
+HIT = ("set_no", "least_postings", "file_name")
+
 
 class Searcher:
     """Weighted postings, stored once for any number of term sets."""
@@ -52,46 +53,45 @@ class Searcher:
         )
 
     def hits(self, sets: Lookup, among: DataFrame | None = None) -> DataFrame:
-        """(set_no, file_name, score) of the hits of profiled sets of several terms, looked up by `term`.
+        """(set_no, least_postings, file_name, score) for profiled sets of several terms, looked up by `term`.
 
         With `among`, some of the postings, only the files that it lists under a set's rarest term are tried.
         """
         several = sets.where((F.size("terms") > 1) & (F.col("least_postings") > 0))
-        found = several.join(self.postings if among is None else among).select(
-            "set_no",
-            "file_name",
-            F.size("terms").alias("asked"),
-            (F.array_position("terms", F.col("term")) - 1).cast("int").alias("found_slot"),
-            F.col("weight").alias("found_weight"),
-            F.posexplode("terms").alias("slot", "term"),
+        probes = several.join(self.postings if among is None else among).selectExpr(
+            *HIT,
+            "size(terms) - 1 AS others",
+            "struct(int(array_position(terms, term) - 1) AS slot, weight) AS found",
+            "posexplode(terms) AS (slot, term)",
         )
-        confirmed = merge_join(found.where(F.col("slot") != F.col("found_slot")), self.postings, ["term", "file_name"])
-        # The first probe of a file also brings the posting under which the file was found.
-        own = F.struct("slot", "weight")
-        first = F.struct(F.col("found_slot").alias("slot"), F.col("found_weight").alias("weight"))
-        is_first = F.col("slot") == (F.col("found_slot") == 0).cast("int")
-        matches = F.inline(F.when(is_first, F.array(own, first)).otherwise(F.array(own)))
-        return holding_all(score_files(confirmed.select("set_no", "file_name", "asked", matches), ["set_no"]))
+        confirmed = merge_join(probes.where("slot <> found.slot"), self.postings, ["term", "file_name"])
+        files = confirmed.groupBy(*HIT, "others", "found").agg(F.expr("collect_list(struct(slot, weight)) AS rest"))
+        score = "aggregate(sort_array(array_append(rest, found)).weight, 0D, (total, weight) -> total + weight)"
+        return files.where("size(rest) = others").selectExpr(*HIT, f"{score} AS score")
 
     def pages(self, requests: DataFrame, limit: int = 10) -> DataFrame:
-        """(set_key, hits, page) for each term set of `keyed_requests` with hits; `page` lists (file_name, score).
+        """(set_key, hits, page) for each term set of `keyed_requests` with hits; `page` has the best, in order.
 
-        A set of one term is answered by the length and the head of that term's list.
+        The hits of a set of one term are that term's list, and need no probes. All hits are counted and cut down to a
+        page in shares of a bounded size, of which a set has as many as its shortest list calls for.
         """
         sets = Lookup(self.profile(requests), "term")
-        singles = sets.where(F.size("terms") == 1).join(self.postings)
-        hits = self.hits(sets).unionByName(singles.select("set_no", "file_name", F.col("weight").alias("score")))
-        page = collect_in_order(F.struct("file_name", "score"), "rank").alias("page")
-        best = rank_hits(hits, ["set_no"], limit).groupBy("set_no").agg(page)
-        # Counting scores rather than rows gives both uses of the hits one plan, whose shuffles Spark runs once.
-        counted = merge_join(hits.groupBy("set_no").agg(F.count("score").alias("hits")), best, "set_no")
-        return merge_join(sets.table.select("set_key", "set_no"), counted, "set_no").drop("set_no")
+        singles = sets.where(F.size("terms") == 1).join(self.postings).selectExpr(*HIT, "weight AS score")
+        share = F.expr(f"pmod(xxhash64(file_name), ceil(least_postings / {HOT_KEY_ROWS.get(requests.sparkSession)}))")
+
+        def page_of(hits: Column) -> Column:
+            return F.slice(F.sort_array(hits), 1, limit).alias("page")
+
+        best = page_of(F.expr("collect_list(struct(-score, file_name, score))"))
+        shares = self.hits(sets).union(singles).groupBy("set_no", share).agg(F.count("*").alias("hits"), best)
+        pages = shares.groupBy("set_no").agg(F.sum("hits").alias("hits"), page_of(F.flatten(F.collect_list("page"))))
+        return sets.by("set_no").join(pages, salt_by=None).select("set_key", "hits", "page")
 
     def best_hits(self, requests: DataFrame, limit: int = 10) -> DataFrame:
         """(request_id, file_name, score, rank) of each request's best hits, whatever its backend."""
         keyed = keyed_requests(requests)
         listed = per_request(keyed, self.pages(keyed, limit)).select("request_id", F.posexplode("page"))
-        return listed.select("request_id", "col.*", (F.col("pos") + 1).cast("long").alias("rank"))
+        return listed.selectExpr("request_id", "col.file_name", "col.score", "pos + 1L AS rank")
 
 
 def keyed_requests(requests: DataFrame) -> DataFrame:

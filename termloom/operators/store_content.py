@@ -96,7 +96,8 @@ def current_cells(writes: DataFrame) -> DataFrame:
 
 def cell_content(writes: DataFrame, terms: Terms = None) -> StoreContent:
     """The content of a cell store, given its writes to `terms` or to all. Only tf and df cells count."""
-    entries = current_cells(writes.where(is_tf_cell())).select("term", "qualifier", "cell_value", "ts")
+    tf_cells = _by_file(writes.where(is_tf_cell()), "qualifier", terms)
+    entries = current_cells(tf_cells).select("term", "qualifier", "cell_value", "ts")
     dfs = current_cells(writes.where(is_df_cell())).select("term", "cell_value", "ts")
     counts = None if isinstance(terms, Sequence) else writes.groupBy("term").count()
     return StoreContent(entries.toDF("term", "file_name", "tf", "ts"), dfs.toDF("term", "df", "ts"), counts)
@@ -109,7 +110,7 @@ def row_content(writes: DataFrame, terms: Terms = None) -> StoreContent:
     dfs = writes.select("term", "df", *age).where(F.col("df").isNotNull())
     size = F.sum(F.coalesce(F.array_size("entries"), F.lit(0)))
     return StoreContent(
-        last_per_key(entries, ["term", "file_name"], age).drop("revision"),
+        last_per_key(_by_file(entries, "file_name", terms), ["term", "file_name"], age).drop("revision"),
         last_per_key(dfs, ["term"], age).drop("revision"),
         None if isinstance(terms, Sequence) else writes.groupBy("term").agg(size.alias("count")),
     )
@@ -137,3 +138,8 @@ def rows_as_cells(rows: DataFrame) -> DataFrame:
 def revision_of(writes: DataFrame) -> list[str]:
     """The revision column, if the writes have one, for use in an ordering."""
     return ["revision"] if "revision" in writes.columns else []
+
+
+def _by_file(writes: DataFrame, file_column: str, terms: Terms) -> DataFrame:
+    """One query's terms are next summed by file. Shuffled by file alone, they can be merged and summed in one go."""
+    return writes.repartition(file_column) if isinstance(terms, Sequence) else writes

@@ -154,4 +154,4 @@ def _read_writes(
 def _dumped_writes(scan: DataFrame, table: str, terms: Terms) -> DataFrame:
     """The writes in a plain table. Those of a listed few terms aren't worth a shuffle to spread them."""
     writes = for_terms(require_columns(scan, TABLES[table].schema), terms)
-    return writes if isinstance(terms, Sequence) else spread(writes, TABLES[table].spread_by)
+    return writes if isinstance(terms, Sequence) else spread(scan, TABLES[table].spread_by, writes)

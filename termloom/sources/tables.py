@@ -75,13 +75,14 @@ def require_columns(rows: DataFrame, schema: str) -> DataFrame:
     return rows.select(*wanted)
 
 
-def spread(scan: DataFrame, by: Sequence[str] = EVENLY) -> DataFrame:
+def spread(scan: DataFrame, by: Sequence[str] = EVENLY, kept: DataFrame | None = None) -> DataFrame:
     """Repartition a scan that has too few splits to keep the cores busy. Large inputs are left alone.
 
     Spreading `by` the columns that the rows are grouped by next saves that grouping its own shuffle.
+    If only some rows of the scan are `kept`, those are what is repartitioned and returned.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *by) if scan.rdd.getNumPartitions() < cores else scan
+    cores, rows = scan.sparkSession.sparkContext.defaultParallelism, scan if kept is None else kept
+    return rows.repartition(cores, *by) if scan.rdd.getNumPartitions() < cores else rows
 
 
 def is_parquet(spark: SparkSession, path: str) -> bool:
