@@ -43,9 +43,8 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, filter_bits: int = FILT
     with as many substitutions as `words_needed` allows; under `MIN_ITEM_WORDS` words, or null, it overlaps nothing.
     Too few `filter_bits` for a large benchmark cost time but change no result.
     """
-    return _overlaps(docs, benchmark, filter_bits).withColumn("row_key", F.col("row_key.doc_id")).toDF(
-        "doc_id", "item_id", "first_word", "last_word", "equal_words"
-    )
+    found = _overlaps(docs, benchmark, filter_bits)
+    return found.select("row_key.doc_id", "item_id", "first_word", "last_word", "equal_words")
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, filter_bits: int = FILTER_BITS) -> DataFrame:

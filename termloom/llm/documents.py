@@ -4,19 +4,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.operators.joins import Lookup
-from termloom.sources.tables import EVENLY, Table, read_parquet, table_path
+from termloom.sources.tables import spread, table_path
 
+# The columns that the operators need from each table.
 TABLES = {
-    "documents": Table("doc_id bigint, text string, lang string, source string, n_chars bigint", EVENLY),
-    "pages": Table("page_id bigint, url string, html string", EVENLY),
-    "labels": Table("doc_id bigint, quality int"),
-    "benchmark": Table("item_id bigint, text string"),
+    "documents": {"doc_id": "bigint", "text": "string"},
+    "pages": {"page_id": "bigint", "url": "string", "html": "string"},
+    "labels": {"doc_id": "bigint", "quality": "int"},
+    "benchmark": {"item_id": "bigint", "text": "string"},
 }
+COSTLY_TABLES = ("documents", "pages")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of `TABLES`, from a folder of tables."""
-    return read_parquet(spark, table_path(data_dir, name), TABLES[name])
+    """One of `TABLES`, from a folder of tables, with the needed columns in their types and all others as they are."""
+    scan = spark.read.parquet(table_path(data_dir, name))
+    typed = scan.withColumns({column: F.col(column).cast(kind) for column, kind in TABLES[name].items()})
+    return spread(typed) if name in COSTLY_TABLES else typed
 
 
 def text_of(column: str = "text") -> Column:

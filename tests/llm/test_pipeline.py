@@ -9,7 +9,6 @@ import corpus_pipeline
 from termloom.llm import bpe, pii, queries
 from termloom.llm.__main__ import main
 from termloom.llm.decontamination import flag_contaminated
-from termloom.llm.documents import TABLES
 from termloom.llm.extraction import extract_main_text
 from termloom.llm.near_duplicates import jaccard_components
 from termloom.llm.pretokens import vocabulary_path
@@ -72,8 +71,8 @@ def tables(spark, tmp_path_factory):
         **{number: clean(number) for number in range(10, 40)},
     }
     docs = [(number, text, "en", "web", text and len(text)) for number, text in texts.items()]
-    write_parquet(folder / "documents.parquet", TABLES["documents"].schema, docs)
-    write_parquet(folder / "labels.parquet", TABLES["labels"].schema, [(number, 1) for number in range(10, 30)])
+    write_parquet(folder / "documents.parquet", f"{DOCS}, lang string, source string, n_chars bigint", docs)
+    write_parquet(folder / "labels.parquet", "doc_id int, quality bigint", [(number, 1) for number in range(10, 30)])
     write_parquet(folder / "benchmark.parquet", BENCHMARK, [(1, LEAK)])
     return str(folder)
 
