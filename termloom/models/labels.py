@@ -39,7 +39,8 @@ def predict_labels(files: DataFrame, model: DataFrame) -> DataFrame:
 
     The choice is among the categories that share a term with the file, and the commonest one.
     """
-    rows = Lookup(model, "term")
+    # Renaming tells Catalyst that the model's `category` is not that of `files`, should they be its training set.
+    rows = Lookup(model.toDF(*model.columns), "term")
     known = materialize(rows.join(_counts(files, "file_name"), "left_semi"))
     lengths = known.groupBy("file_name").agg((F.sum("tf") - 1).alias("length"))
     gains = rows.join(known).groupBy("file_name", "category", "prior", "unseen")
