@@ -32,17 +32,23 @@ from termloom.scratch import materialize, stage_table
 PROOF_MARGIN = 1.5
 
 
-def jaccard_components(docs: DataFrame, percent: int = 80, width: int = 5, page_sets: int = PAGE_SETS) -> DataFrame:
+def jaccard_components(
+    docs: DataFrame, percent: int = 80, width: int = 5, page_sets: int = PAGE_SETS, count_links: bool = True
+) -> DataFrame:
     """(doc_id, n_shingles, component_id, n_links) for every row.
 
     Two rows link if their sets have a Jaccard similarity of `percent` or more. component_id is the least doc_id
     that links lead to, the row's own included, and null only if all those ids are. n_links counts the other rows
     that this one links with, copies and repeats of the row among them. A null or wordless text links with nothing.
+
+    Without `count_links` there is no n_links, and the same components are found without comparing a large one with
+    itself.
     """
-    loners, others = _classify(docs, percent, width, page_sets, count_links=True)
+    loners, others = _classify(docs, percent, width, page_sets, count_links)
     alone = loners.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"), F.lit(0).alias("n_links"))
     component_id = F.col("leader.doc_id").alias("component_id")
-    return others.select("row_key.doc_id", "n_shingles", component_id, "n_links").unionByName(alone)
+    found = others.select("row_key.doc_id", "n_shingles", component_id, "n_links").unionByName(alone)
+    return found if count_links else found.drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, page_sets: int = PAGE_SETS) -> DataFrame:
@@ -85,11 +91,12 @@ def _classify(
     sets = texts.select("text_key", "copies", shingle_set(width).alias("set"))
     sets = stage_table(sets.select(F.monotonically_increasing_id().alias("set_no"), "text_key", "copies", "set.*"))
 
-    clustered = _cluster_sets(sets, percent, page_sets, count_links)
-    rows = materialize(merge_join(others.drop("text"), clustered, "text_key"))
+    clustered = Lookup(_cluster_sets(sets, percent, page_sets, count_links), "text_key")
+    copies = sets.select("text_key", F.col("copies").alias("count"))
+    rows = materialize(clustered.join(others.drop("text"), salt_by="row_key", key_counts=copies))
     first = F.min(F.struct(F.col("row_key.doc_id").isNull(), "row_key"))["row_key"].alias("leader")
-    leaders = materialize(rows.where(F.col("n_links") > 0).groupBy("cluster").agg(first))
-    led = merge_join(rows, leaders, "cluster", "left")
+    leaders = Lookup(rows.where(F.col("n_links") > 0).groupBy("cluster").agg(first), "cluster")
+    led = leaders.join(rows, "left", salt_by="row_key")
     return loners.table, led.select("row_key", "n_shingles", "n_links", F.coalesce("leader", "row_key").alias("leader"))
 
 
@@ -113,6 +120,7 @@ def _cores(sets: DataFrame, percent: int) -> DataFrame:
     shingles = sets.select("set_no", F.explode("shingles").alias("shingle"))
     shared = stage_table(shingles.groupBy("shingle").count().where(F.col("count") > 1))
     core = collect_in_order("shingle", "count").alias("core")
+    # Both sides come from stored tables, so adaptive execution can split a shingle that very many sets have.
     cores = merge_join(shingles, shared, "shingle").groupBy("set_no").agg(core)
     cores = merge_join(cores, sets.select("set_no", "copies", F.col("n_shingles").alias("size")), "set_no")
     twin_key = F.unhex(F.sha2(F.concat_ws(" ", "size", F.col("core").cast("string")), 256))
@@ -126,11 +134,11 @@ def _cluster_sets(sets: DataFrame, percent: int, page_sets: int, count_links: bo
     twins_link = is_similar(F.size("core").cast("long"), F.col("size"), F.col("size"), percent)
     nodes = stage_table(nodes.withColumn("twins_link", twins_link))
     linked = merge_join(nodes.drop("size", "core"), link_sets(nodes, percent, page_sets, count_links), "node", "left")
-    members = merge_join(cores.select("set_no", "twin_key"), materialize(linked), "twin_key")
+    members = Lookup(linked, "twin_key").join(cores.select("set_no", "twin_key"), salt_by="set_no")
 
     inner_links = F.when(F.col("twins_link"), F.col("rows")).otherwise(F.col("copies")) - 1
     n_links = F.when(F.col("n_shingles") > 0, inner_links + F.coalesce("linked_rows", F.lit(0))).otherwise(0)
     own_node = F.when(F.col("twins_link"), F.col("node")).otherwise(F.col("set_no")).alias("node")
     cluster = F.coalesce("cluster", F.struct(F.lit(None).cast("long").alias("component"), own_node))
     known = merge_join(sets.drop("shingles"), members, "set_no", "left")
-    return materialize(known.select("text_key", "n_shingles", n_links.alias("n_links"), cluster.alias("cluster")))
+    return known.select("text_key", "n_shingles", n_links.alias("n_links"), cluster.alias("cluster"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from termloom.llm.count_tree import similar_pairs
 from termloom.operators.components import connected_components
-from termloom.operators.joins import merge_join, spread_for_work
+from termloom.operators.joins import Lookup, merge_join, spread_for_work
 from termloom.scratch import materialize
 
 PAGE_SETS = 2048
@@ -37,7 +37,7 @@ def link_sets(sets: DataFrame, percent: int, page_sets: int = PAGE_SETS, count_l
     first. rows is how many documents the set stands for, and linked_rows the sum of that over its partners; without
     `count_links`, it is merely above 0. Sets that are connected by links have equal values of `cluster`.
 
-    The joins here have stored tables on both sides, which lets adaptive execution split their hot keys.
+    An element, family or cluster may hold a large share of the sets, so what is known of each is joined with salt.
     """
     page_places = page_sets * SET_ELEMENTS
     shared = _shared_prefixes(sets, percent)
@@ -60,24 +60,25 @@ def _shared_prefixes(sets: DataFrame, percent: int) -> DataFrame:
     places = F.greatest(F.size("core"), F.lit(SET_ELEMENTS)).alias("places")
     prefixes = sets.select("node", places, F.explode(prefix).alias("element"))
     holders = prefixes.groupBy("element").agg(F.min("node").alias("relative"), F.count("*").alias("holders"))
-    return materialize(merge_join(prefixes, materialize(holders.where("holders > 1").drop("holders")), "element"))
+    return materialize(Lookup(holders.where("holders > 1").drop("holders"), "element").join(prefixes, salt_by="node"))
 
 
 def _deal_onto_pages(members: DataFrame, page_places: int) -> DataFrame:
     """(node, page). Each family is hashed onto as many pages as it fills."""
-    families = materialize(members.groupBy("family", "is_cluster").agg(F.sum("places").alias("total")))
+    key = ["family", "is_cluster"]
+    families = Lookup(members.groupBy(*key).agg(F.sum("places").alias("total")), key)
     pages = F.ceil(F.col("total") / page_places)
     part = F.pmod(F.xxhash64("node"), pages).alias("part")
     places = F.ceil(F.col("total") / pages).alias("places")
     page = F.struct(places, "family", "is_cluster", part, pages.alias("parts"))
-    return materialize(merge_join(members, families, ["family", "is_cluster"]).select("node", page.alias("page")))
+    return materialize(families.join(members, salt_by="node").select("node", page.alias("page")))
 
 
 def _with_large_clusters(members: DataFrame, linked: DataFrame, page_places: int) -> DataFrame:
     """`members`, with each cluster that fills a page made a family of its own."""
     placed = materialize(merge_join(members, linked, "node", "left"))
     clusters = placed.groupBy("cluster").agg(F.min("node").alias("head"), F.sum("places").alias("total"))
-    known = merge_join(placed, materialize(clusters.where(F.col("total") >= page_places)), "cluster", "left")
+    known = Lookup(clusters.where(F.col("total") >= page_places), "cluster").join(placed, "left", salt_by="node")
     regrouped = known.withColumns({"family": F.coalesce("head", "family"), "is_cluster": F.col("head").isNotNull()})
     return materialize(regrouped.select("node", "places", "family", "is_cluster"))
 
@@ -150,6 +151,6 @@ def _connect(parts: DataFrame) -> DataFrame:
     """Parts from different tiles are connected where they share a set. Most clusters lie within one tile."""
     nodes = materialize(parts.groupBy("node").agg(F.min("root").alias("a"), F.sum("linked_rows").alias("linked_rows")))
     bridges = merge_join(nodes, parts.select("node", F.col("root").alias("b")), "node")
-    joined = materialize(connected_components(bridges).toDF("a", "component"))
+    joined = Lookup(connected_components(bridges).toDF("a", "component"), "a")
     cluster = F.struct("component", F.when(F.col("component").isNull(), F.col("a")).alias("node"))
-    return merge_join(nodes, joined, "a", "left").select("node", cluster.alias("cluster"), "linked_rows")
+    return joined.join(nodes, "left", salt_by="node").select("node", cluster.alias("cluster"), "linked_rows")

@@ -73,6 +73,12 @@ def test_odd_rows_ties_and_very_long_texts(spark_at_scale):
     assert rows(jaccard_components(frame(spark_at_scale, DOCS, docs))) == expected
 
 
+def test_components_are_the_same_without_link_counts(spark):
+    docs = list(enumerate(families()))
+    found = jaccard_components(frame(spark, DOCS, docs), page_sets=32, count_links=False)
+    assert rows(found) == [row[:3] for row in all_pairs_answer(docs)]
+
+
 def test_one_row_of_each_group_stays(spark):
     words = prose(3, 60)
     near = [(9, " ".join(words)), (4, " ".join(words[1:])), (4, " ".join(words[1:])), (None, " ".join(words[2:]))]
