@@ -23,6 +23,7 @@ from termloom.llm.batches import bounds_of, lists_of, mapped
 from termloom.llm.documents import row_key, rows_without, text_of
 from termloom.llm.words import WORDS_ONLY, plain_marks, split_words, window_hashes
 from termloom.operators.joins import Lookup
+from termloom.scratch import stage_table
 
 WINDOW, SUBSTITUTIONS = 16, 3
 MASKS = ("1110111", "110010000111")
@@ -59,8 +60,12 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, filter_bits: int =
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, filter_bits: int = FILTER_BITS) -> DataFrame:
-    """The rows that overlap no item, with all their columns unchanged."""
-    return rows_without(docs, _overlaps(docs, benchmark, filter_bits))
+    """The rows that overlap no item, with all their columns unchanged.
+
+    It doesn't matter here which item leaked, so a prompt that thousands of items share is verified as one.
+    """
+    unnamed = benchmark.select(F.lit(0).alias("item_id"), "text")
+    return rows_without(docs, _overlaps(docs, unnamed, filter_bits))
 
 
 @cache
@@ -81,7 +86,9 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, filter_bits: int) -> DataFr
     items = Lookup(_item_seeds(benchmark), "seed")
     bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(items.table, filter_bits))
     found = _seeds(lambda seeds: _may_hold(bloom.value, seeds))["seeds"]
-    hits = items.join(docs.select(row_key(), found.alias("seeds")).select("row_key", F.inline("seeds")), salt_by=None)
+    probes = docs.select(row_key(), found.alias("seeds")).select("row_key", F.inline("seeds"))
+    # Salting the seeds of a much-copied leak takes a count of the probes, which must not hash the corpus again.
+    hits = items.join(probes if items.is_small else stage_table(probes), salt_by="row_key")
     # An empty list for a failed check drops the row without Catalyst repeating the check in a filter.
     good = F.filter(F.array(_best_window()), lambda window: window["equal_words"] >= F.col("needed"))
     windows = hits.select("row_key", "item_id", (F.col("at") + int(AROUND[0])).alias("origin"), F.inline(good))

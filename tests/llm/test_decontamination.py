@@ -5,7 +5,7 @@ from itertools import combinations
 
 import pytest
 
-from termloom.llm import queries
+from termloom.llm import decontamination, queries
 from termloom.llm.decontamination import (
     MIN_ITEM_WORDS,
     SUBSTITUTIONS,
@@ -15,7 +15,7 @@ from termloom.llm.decontamination import (
     flag_contaminated,
     words_needed,
 )
-from tests.helpers import frame, rows
+from tests.helpers import frame, plan_of, rows
 from tests.llm.samples import BENCHMARK, DOCS, documents, prose, table_rows
 
 
@@ -73,6 +73,26 @@ def test_null_and_repeated_rows_on_both_sides(spark):
     assert drop_contaminated(docs, benchmark.limit(0)).count() == 6
 
 
+def test_a_much_copied_leak_is_salted_when_the_benchmark_is_too_large_to_broadcast(spark_at_scale):
+    item = prose(6, 20)
+    found = find_overlaps(documents(spark_at_scale, [" ".join(item)] * 30), benchmark_of(spark_at_scale, [item]))
+    assert rows(found) == [(number, 0, 0, 19, 16) for number in range(30)]
+    assert "_salt" in plan_of(found) and "ArrowEvalPython" not in plan_of(found)
+
+
+def test_removal_verifies_a_prompt_that_many_items_share_as_one(spark, monkeypatch):
+    def recorded(benchmark):
+        made.append(item_seeds(benchmark))
+        return made[-1]
+
+    item_seeds, made, prompt = decontamination._item_seeds, [], prose("prompt", 300)
+    monkeypatch.setattr(decontamination, "_item_seeds", recorded)
+    benchmark = benchmark_of(spark, [prompt + prose(number, 16) for number in range(40)])
+    docs = documents(spark, [" ".join(prompt[:20]), " ".join(prose(39, 16)), "clean"])
+    assert rows(drop_contaminated(docs, benchmark)) == [(2, "clean")]
+    assert made[0].count() < item_seeds(benchmark).count() / 5
+
+
 def test_the_query_flags_the_generated_leaks_and_nothing_else(spark, medium_dir):
     items = [row["text"] for row in table_rows(medium_dir, "benchmark")]
     leaks = [(row["doc_id"], any(item in row["text"] for item in items)) for row in table_rows(medium_dir, "documents")]
