@@ -22,15 +22,19 @@ FOREST_WIDTHS = (8, 16, 32, 64)
 PACKED_ID = np.dtype("<u4")
 
 
-def encode(docs: DataFrame, ranks_path: str, packed: bool = False) -> DataFrame:
+def encode(docs: DataFrame, ranks_path: str, packed: bool = False, verify: bool = False) -> DataFrame:
     """(doc_id, n_tokens, ids) for every row. There are no special tokens; a null or empty text has no ids.
 
     `ids` is an array of int or, if `packed`, binary: little-endian unsigned 32-bit integers, as trainers read them.
+    With `verify`, each task decodes its ids again, and fails the job unless they give back the bytes of every text.
     """
-    encoder, memo = Encoder(read_ranks(ranks_path)), Memo(docs.sparkSession, pa.large_binary())
+    ranks = read_ranks(ranks_path)
+    encoder, decoder, memo = Encoder(ranks), Decoder(ranks), Memo(docs.sparkSession, pa.large_binary())
 
     def encode_texts(texts: pa.Array) -> list:
         ids = ids_by_pieces(texts, encoder.encode_pieces, memo)
+        if verify and not decoder(ids).equals(texts.cast(pa.large_binary())):
+            raise ValueError(f"the ids from {ranks_path} don't decode to their text")
         return [ids.value_lengths(), _pack(ids) if packed else ids]
 
     encoded = mapped(text_of(), f"n_tokens bigint, ids {'binary' if packed else 'array<int>'}", encode_texts)
@@ -43,17 +47,9 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
     They are binary because a stretch of ids may end inside a character. Null for `ids` gives no bytes.
     An id that the vocabulary lacks, or a null among the ids, gives the replacement character U+FFFD.
     """
-    tokens = {rank: token for token, rank in read_ranks(ranks_path).items()}
-    unknown = max(tokens) + 1
-    spellings = pa.array([tokens.get(rank, "\ufffd".encode()) for rank in range(unknown + 1)], pa.large_binary())
-
-    def decode_ids(ids: pa.Array) -> list:
-        flat, bounds = _unpack(ids)
-        data, ends = bytes_of(spellings.take(np.minimum(flat, unknown)))
-        return [strings_of(data, ends[bounds], pa.large_binary())]
-
+    decoder = Decoder(read_ranks(ranks_path))
     nothing = F.lit(b"") if dict(encoded.dtypes)["ids"] == "binary" else F.array()
-    decoded = mapped(F.coalesce("ids", nothing), "decoded binary", decode_ids)
+    decoded = mapped(F.coalesce("ids", nothing), "decoded binary", lambda ids: [decoder(ids)])
     return encoded.withColumn("decoded", decoded["decoded"])
 
 
@@ -66,6 +62,21 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return ranks
 
 
+class Decoder:
+    """The spelling of every id of a vocabulary, and after those U+FFFD for all other ids."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        tokens = {rank: token for token, rank in ranks.items()}
+        spellings = [tokens.get(rank, "\ufffd".encode()) for rank in range(max(tokens) + 2)]
+        self._spellings = pa.array(spellings, pa.large_binary())
+
+    def __call__(self, ids: pa.Array) -> pa.Array:
+        """The bytes that each list of ids, packed or not, stands for."""
+        flat, bounds = _unpack(ids)
+        data, ends = bytes_of(self._spellings.take(np.minimum(flat, len(self._spellings) - 1)))
+        return strings_of(data, ends[bounds], pa.large_binary())
+
+
 class Encoder:
     """A vocabulary of ranks, also as a table of the pairs of tokens that spell a token."""
 

@@ -14,6 +14,7 @@ import tiktoken
 import zstandard
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
 from termloom.llm import bpe, queries
@@ -64,6 +65,17 @@ def test_encoding_equals_tiktoken_and_decodes_to_the_text(spark, name):
         assert tuple(found[number]) == (number, len(ids), ids, (text or "").encode())
 
 
+def test_verified_encoding_gives_the_same_ids_and_refuses_a_vocabulary_that_loses_text(spark, tmp_path):
+    texts = tricky_texts(200)
+    verified = bpe.encode(documents(spark, texts), RANKS, verify=True)
+    assert [row.ids for row in sorted(verified.collect())] == tiktoken_ids(texts)
+    # Damaged on purpose for the test: a made-up token, qqqqqq, takes the id of the letter a.
+    damaged = tmp_path / "damaged.tiktoken"
+    damaged.write_text(Path(RANKS).read_text().strip() + "\ncXFxcXFx 64\n")
+    with pytest.raises(PythonException, match="don't decode to their text"):
+        bpe.encode(documents(spark, ["a"]), str(damaged), verify=True).collect()
+
+
 def test_unknown_and_null_ids_decode_to_the_replacement_character(spark):
     given_ids = [(1, None, "x"), (2, [], "x"), (3, [64, None, -5, 10**6, 65], "x")]
     decoded = bpe.decode(frame(spark, "doc_id bigint, ids array<int>, decoded string", given_ids), RANKS)
