@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+MAX_ESTIMATED_BYTES = 2**128
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,9 +44,23 @@ def scratch_copy(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once, into a reliable checkpoint, for a result that is read several times."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute `rows` once, into a reliable checkpoint, for a result that is read several times.
+
+    A checkpoint inherits Spark's estimate of its size, and a join multiplies those of its sides. In a loop the number
+    soon has millions of digits and stalls the planner, so an estimate beyond `MAX_ESTIMATED_BYTES` is dropped.
+    """
+    spark = rows.sparkSession
+    shared_folder(spark)
+    stored = rows.checkpoint()
+    if estimated_bytes(stored) <= MAX_ESTIMATED_BYTES:
+        return stored
+    scan = stored._jdf.queryExecution().analyzed()
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(scan.rdd(), scan.schema(), False), spark)
+
+
+def estimated_bytes(stored: DataFrame) -> int:
+    """The size that Spark's planner assumes for a checkpoint."""
+    return stored._jdf.queryExecution().analyzed().stats().sizeInBytes()
 
 
 def measure(rows: DataFrame, total: Column) -> tuple[DataFrame, int]:
