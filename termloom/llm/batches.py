@@ -61,6 +61,20 @@ def lists_of(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def dealt(buckets: int, **columns: np.ndarray) -> pa.Table:
+    """Integer columns as a row of lists per `bucket`, the first column modulo `buckets`, for a cheap shuffle."""
+    bucket = (next(iter(columns.values())) % buckets).astype(np.min_scalar_type(buckets))
+    order = bucket.argsort(kind="stable")
+    firsts = run_starts(bucket[order])
+    lists = {name: lists_of(values[order], np.append(firsts, len(order))) for name, values in columns.items()}
+    return pa.table({"bucket": bucket[order[firsts]].astype(np.int64), **lists})
+
+
+def gathered(bucket: pa.Table) -> list[np.ndarray]:
+    """The inverse of `dealt`, for the rows that a bucket has received."""
+    return [pc.list_flatten(column).to_numpy() for column in bucket.drop_columns("bucket").columns]
+
+
 def bounds_of(sizes: Sequence[int] | np.ndarray) -> np.ndarray:
     """The offsets between consecutive groups of these sizes: `[2, 3]` gives `[0, 2, 5]`."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

@@ -11,16 +11,17 @@ The R-trees of `set_join` find the links. Three exact reductions come first, eac
    million names, are twins and become one node.
 """
 
-from itertools import pairwise
+import math
+from collections.abc import Iterator
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from termloom.functions.arrays import collect_in_order
-from termloom.llm.batches import bounds_of, lists_of, mapped, run_starts
+from termloom.llm.batches import bounds_of, dealt, gathered, lists_of, mapped, owners_of, run_starts, slices
 from termloom.llm.count_tree import is_similar
 from termloom.llm.documents import one_row_each, row_key, rows_without, text_of
 from termloom.llm.set_join import PAGE_SETS, least_overlap, link_sets
@@ -30,6 +31,10 @@ from termloom.scratch import materialize, stage_table
 
 # The part of the hash range that step 1 looks at, as a multiple of the share of own shingles that rules out a link.
 PROOF_MARGIN = 1.5
+# Step 1 deals the shingles of this many slices at once, into buckets that each stand for this many bytes of text.
+SLICES_PER_DEAL, BUCKET_BYTES = 8, 2**22
+# Step 3 works on buckets of about this many shingles.
+BUCKET_SHINGLES = 2**19
 
 
 def jaccard_components(
@@ -60,21 +65,21 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, pag
 
 def shingle_set(width: int, share: float = 1.0) -> Column:
     """(n_shingles, shingles) of the text: the size of its set, and its hashes within the first `share` of the range."""
-    limit = np.uint64(min(int(share * 2**64), 2**64 - 1))
+    return mapped(text_of(), "n_shingles bigint, shingles array<bigint>", lambda texts: _shingle(texts, width, share))
 
-    def shingle(texts: pa.Array) -> list:
-        words = split_words(pc.ascii_lower(texts), BETWEEN_SPACES)
-        hashes, firsts = words.hashes(), words.windows(width)
-        by_text = np.split(window_hashes(hashes, firsts, range(width)), firsts.searchsorted(words.bounds[1:-1]))
-        sizes, parts = [], []
-        for own, (first, end) in zip(by_text, pairwise(words.bounds.tolist())):
-            own = combine(*hashes[first:end, None]) if 0 < end - first < width else np.sort(own)
-            own = own[run_starts(own)]
-            sizes.append(len(own))
-            parts.append(own[: own.searchsorted(limit, "right")])
-        return [sizes, lists_of(np.concatenate(parts).view(np.int64), bounds_of([len(part) for part in parts]))]
 
-    return mapped(text_of(), "n_shingles bigint, shingles array<bigint>", shingle)
+def _shingle(texts: pa.Array, width: int, share: float) -> tuple[list[int], pa.ListArray]:
+    limit = np.uint64(min(int(share * 2**64), 2**64 - 1))
+    words = split_words(pc.ascii_lower(texts), BETWEEN_SPACES)
+    hashes, firsts = words.hashes(), words.windows(width)
+    by_text = np.split(window_hashes(hashes, firsts, range(width)), firsts.searchsorted(words.bounds[1:-1]))
+    sizes, parts = [], []
+    for own, (first, end) in zip(by_text, pairwise(words.bounds.tolist())):
+        own = combine(*hashes[first:end, None]) if 0 < end - first < width else np.sort(own)
+        own = own[run_starts(own)]
+        sizes.append(len(own))
+        parts.append(own[: own.searchsorted(limit, "right")])
+    return sizes, lists_of(np.concatenate(parts).view(np.int64), bounds_of([len(part) for part in parts]))
 
 
 def _classify(
@@ -102,27 +107,102 @@ def _classify(
 
 def _loners(docs: DataFrame, percent: int, width: int) -> DataFrame:
     """All documents emit the same part of the hash range, so a shingle seen once there is unique in the corpus."""
-    parts = docs.select("doc_id", shingle_set(width, PROOF_MARGIN * (100 - percent) / 100).alias("set"))
-    shingles = parts.select("doc_id", "set.n_shingles", F.explode("set.shingles").alias("shingle"))
-    holders = shingles.groupBy("shingle").agg(
-        F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n_shingles")
-    )
-    own = holders.where(F.col("holders") == 1).groupBy("doc_id").agg(
-        F.count("*").alias("own"), F.min("n_shingles").alias("n_shingles")
-    )
+    docs = docs.withColumn("id", F.xxhash64("doc_id"))
+    own = _own_shingles(docs.select("id", "text"), width, PROOF_MARGIN * (100 - percent) / 100)
     proven = own.where(F.col("n_shingles") - F.col("own") < least_overlap(F.col("n_shingles"), percent))
-    unique_ids = docs.groupBy("doc_id").count().where(F.col("count") == 1)
-    return merge_join(proven, unique_ids, "doc_id", "left_semi").select("doc_id", "n_shingles")
+    ids = docs.groupBy("id").agg(F.count("*").alias("rows"), F.min("doc_id").alias("doc_id"))
+    return merge_join(proven, ids.where("rows = 1 AND doc_id IS NOT NULL"), "id").select("doc_id", "n_shingles")
+
+
+def _own_shingles(docs: DataFrame, width: int, share: float) -> DataFrame:
+    """(id, n_shingles, own): how many shingles in the first `share` of the hash range no other row has.
+
+    Shingles meet by their hashes and go back by their ids, both ways as lists, since a row for each would cost several
+    times the work on it. A size of 0 marks a shingle that is nobody's own, so a common one travels once per deal.
+    """
+    text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = math.ceil(text_bytes * min(share, 1) / BUCKET_BYTES) or 1
+
+    def held(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+        for batch in batches:
+            done = 0
+            for texts in slices(batch["text"]):
+                ids, done = batch["id"].slice(done, len(texts)).to_numpy(), done + len(texts)
+                sizes, sets = _shingle(texts, width, share)
+                counts = sets.value_lengths().to_numpy()
+                yield sets.values.to_numpy(), ids.repeat(counts), np.array(sizes, np.int32).repeat(counts)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for parts in batched(held(batches), SLICES_PER_DEAL):
+            shingles, ids, sizes = _once_each(*map(np.concatenate, zip(*parts)))
+            yield from dealt(buckets, shingles=shingles, ids=ids, sizes=sizes).to_batches()
+
+    def find_own(bucket: pa.Table) -> pa.Table:
+        _, ids, sizes = _once_each(*gathered(bucket))
+        ids, firsts, own = np.unique(ids[sizes > 0], return_index=True, return_counts=True)
+        return dealt(buckets, ids=ids, sizes=sizes[sizes > 0][firsts], own=own.astype(np.int32))
+
+    def sum_own(bucket: pa.Table) -> pa.Table:
+        parts = pa.table(gathered(bucket), ["id", "size", "own"]).group_by("id", use_threads=False)
+        sums = parts.aggregate([("size", "min"), ("own", "sum")])
+        return pa.table({"id": sums["id"], "n_shingles": sums["size_min"].cast("int64"), "own": sums["own_sum"]})
+
+    lists = "ids array<bigint>, sizes array<int>"
+    shingles = docs.mapInArrow(deal, f"bucket bigint, shingles array<bigint>, {lists}")
+    own = shingles.groupBy("bucket").applyInArrow(find_own, f"bucket bigint, {lists}, own array<int>")
+    return own.groupBy("bucket").applyInArrow(sum_own, "id bigint, n_shingles bigint, own bigint")
+
+
+def _once_each(shingles: np.ndarray, ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
+    """One holder of each shingle, in the given order, with a size of 0 where there were several."""
+    order = shingles.argsort()
+    firsts = run_starts(shingles[order])
+    holders = np.zeros(len(order), np.int32)
+    holders[order[firsts]] = np.diff(firsts, append=len(order))
+    kept = holders > 0
+    return shingles[kept], ids[kept], (sizes * (holders == 1))[kept]
 
 
 def _cores(sets: DataFrame, percent: int) -> DataFrame:
-    """The sets that share enough to have a link, each with its shared shingles, rarest first, and its `twin_key`."""
-    shingles = sets.select("set_no", F.explode("shingles").alias("shingle"))
-    shared = stage_table(shingles.groupBy("shingle").count().where(F.col("count") > 1))
-    core = collect_in_order("shingle", "count").alias("core")
-    # Both sides come from stored tables, so adaptive execution can split a shingle that very many sets have.
-    cores = merge_join(shingles, shared, "shingle").groupBy("set_no").agg(core)
-    cores = merge_join(cores, sets.select("set_no", "copies", F.col("n_shingles").alias("size")), "set_no")
+    """The sets that share enough to have a link, each with its shared shingles, rarest first, and its `twin_key`.
+
+    The sets are hashed into bounded groups. Each group reports how often it has each shingle and is told the totals of
+    the shared ones, so a shingle that very many sets have travels once per group.
+    """
+    buckets = math.ceil((sets.agg(F.sum("n_shingles")).first()[0] or 1) / BUCKET_SHINGLES)
+
+    def report(group: pa.Table) -> pa.Table:
+        shingles, counts = np.unique(pc.list_flatten(group["shingles"]).to_numpy(), return_counts=True)
+        askers = np.full(len(shingles), group["group"][0].as_py(), np.int32)
+        return dealt(buckets, shingles=shingles, askers=askers, counts=counts)
+
+    def answer(bucket: pa.Table) -> pa.Table:
+        shingles, askers, counts = gathered(bucket)
+        numbers = pc.dictionary_encode(pa.array(shingles)).indices.to_numpy()
+        totals = np.bincount(numbers, counts).astype(np.int64)[numbers]
+        return dealt(buckets, askers=askers[totals > 1], shingles=shingles[totals > 1], totals=totals[totals > 1])
+
+    def keep_shared(group: pa.Table, answers: pa.Table) -> pa.Table:
+        shingles, totals = gathered(answers)
+        by_rarity, held = shingles[np.lexsort((shingles, totals))], group["shingles"].combine_chunks()
+        ranks = pc.index_in(held.flatten(), pa.array(by_rarity)).fill_null(-1).to_numpy()
+        owners = owners_of(bounds_of(held.value_lengths().to_numpy()))[ranks >= 0]
+        ordered = by_rarity[np.sort(owners << 32 | ranks[ranks >= 0]).astype(np.uint32)]
+        cores = lists_of(ordered, bounds_of(np.bincount(owners, minlength=len(group))))
+        kept = {"set_no": group["set_no"], "copies": group["copies"], "size": group["n_shingles"], "core": cores}
+        return pa.table(kept).filter(pc.field("size") > 0)
+
+    def groups(*columns: str) -> GroupedData:
+        return sets.select(F.pmod(F.xxhash64("set_no"), F.lit(buckets)).alias("group"), *columns).groupBy("group")
+
+    reports = groups("shingles").applyInArrow(
+        report, "bucket bigint, shingles array<bigint>, askers array<int>, counts array<bigint>"
+    )
+    answers = reports.groupBy("bucket").applyInArrow(
+        answer, "bucket bigint, askers array<int>, shingles array<bigint>, totals array<bigint>"
+    )
+    told = groups("set_no", "copies", "n_shingles", "shingles").cogroup(answers.drop("askers").groupBy("bucket"))
+    cores = told.applyInArrow(keep_shared, "set_no bigint, copies bigint, size bigint, core array<bigint>")
     twin_key = F.unhex(F.sha2(F.concat_ws(" ", "size", F.col("core").cast("string")), 256))
     return cores.where(F.size("core") >= least_overlap(F.col("size"), percent)).withColumn("twin_key", twin_key)
 

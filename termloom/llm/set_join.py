@@ -49,7 +49,7 @@ def link_sets(sets: DataFrame, percent: int, page_sets: int = PAGE_SETS, count_l
 
     if count_links or homes.where(F.col("page.part") > 1).isEmpty():
         return _connect(join_pages(homes, _meetings(shared, homes)))
-    chained = join_pages(homes, _neighbours(homes))
+    chained = join_pages(homes, _neighbours(homes.where(F.col("page.parts") > 1)))
     homes = _deal_onto_pages(_with_large_clusters(members, _connect(chained), page_places), page_places)
     return _connect(chained.union(join_pages(homes, _meetings(shared, homes))))
 

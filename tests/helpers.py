@@ -1,9 +1,11 @@
 """Building small inputs, and comparing results with SQL or with plain Python."""
 
 import math
+import uuid
 from collections import Counter
 from datetime import UTC, datetime
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 import numpy as np
@@ -124,3 +126,19 @@ def plain_vectors(corpus):
     lengths = np.linalg.norm(matrix, axis=1)
     names = [name for (name, _), length in zip(corpus, lengths) if length]
     return names, list(df), matrix[lengths > 0] / lengths[lengths > 0, None]
+
+
+def shuffled(spark, action):
+    """What `action` returns, and the rows and bytes that its Spark jobs write to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        result = action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    ids = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    stages = [store.lastStageAttempt(stage) for stage in ids if tracker.getStageInfo(stage)]
+    written = [(stage.shuffleWriteRecords(), stage.shuffleWriteBytes()) for stage in stages]
+    return SimpleNamespace(result=result, rows=sum(n for n, _ in written), bytes=sum(n for _, n in written))

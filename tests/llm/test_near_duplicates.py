@@ -6,10 +6,10 @@ import re
 import numpy as np
 import pytest
 
-from termloom.llm import queries, set_join
+from termloom.llm import near_duplicates, queries, set_join
 from termloom.llm.count_tree import GROUPS, CountTree, is_similar
 from termloom.llm.near_duplicates import drop_near_duplicates, jaccard_components
-from tests.helpers import assert_same_table, frame, rows, run_sql
+from tests.helpers import assert_same_table, frame, rows, run_sql, shuffled
 from tests.llm.samples import DOCS, documents, prose
 
 
@@ -99,6 +99,14 @@ def test_removal_is_exact_without_comparing_a_large_cluster_with_itself(spark, m
     assert of_clusters and not any(host[:3] == page[:3] for host, page in of_clusters)
 
 
+def test_loners_are_proven_without_shuffling_a_row_per_shingle(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BUCKET_BYTES", 50_000, raising=False)
+    texts = [" ".join(f"d{number}w{word}" for word in range(5004)) for number in range(20)]
+    docs = frame(spark, DOCS, [*enumerate(texts[:18]), (18, texts[0]), (1, texts[18]), (None, texts[19])])
+    run = shuffled(spark, lambda: rows(near_duplicates._loners(docs, 80, 5)))
+    assert run.result == [(number, 5000) for number in range(2, 18)] and 0 < run.rows < 1000
+
+
 def test_the_tree_finds_exactly_the_pairs_within_the_bound():
     rng = np.random.default_rng(0)
     points = (rng.poisson(2, (12, GROUPS)).repeat(50, axis=0) + rng.poisson(0.2, (600, GROUPS))).astype(np.int32)
