@@ -1,21 +1,25 @@
 """Exact top-k search over the blocks of `posting_lists.skip_blocks`, opening only those that can matter.
 
-Which blocks to open is decided from their summaries alone. A search for one term opens the blocks with the greatest
-top weights. A search for several starts from the blocks of its shortest list, finds the blocks of the other terms that
-overlap them by name, and opens those that overlap some block of every asked term. No two lists are ever paired off:
-a name's place in a list comes from sorting it in among the ends of the list's blocks.
+No block's postings are read to decide whether to open it. A search for one term opens the blocks with the greatest top
+weights. A search for several opens those blocks of its shortest list that overlap some block of every asked term by
+name. Only their files can be hits, and only if every other term has a block whose range holds the file; just those
+blocks are opened too. So a search costs what its shortest list has, although one block of a rare term overlaps nearly
+all blocks of a frequent one. No two lists are ever paired off: a name's place in a list comes from sorting it in among
+the starts of the list's blocks.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termloom.operators.joins import Lookup, merge_join
-from termloom.operators.ordering import rank_rows, top_rows
+from termloom.operators.ordering import top_rows
 from termloom.operators.requests import keyed_requests, per_request
 from termloom.operators.search import holding_all, rank_hits, score_files
 from termloom.scratch import materialize
 
 BLOCK = ["term", "block_no"]
+# A long list is cut into runs of this many blocks, which are searched apart.
+BLOCKS_PER_RUN = 64
 
 
 def search_blocks(requests: DataFrame, blocks: DataFrame, limit: int = 10) -> DataFrame:
@@ -24,58 +28,77 @@ def search_blocks(requests: DataFrame, blocks: DataFrame, limit: int = 10) -> Da
     A request without hits gets one row, with rank 0. One that asks for no term gets none.
     """
     keyed, summaries = keyed_requests(requests), blocks.drop("df", "entries")
-    sets = _term_sets(keyed, summaries)
-    findable = sets.where(F.col("least_blocks") > 0).select("set_no", "terms", "term")
+    sets, directory = _term_sets(keyed, summaries), _Directory(summaries)
+    findable = sets.where(F.col("least_postings") > 0).select("set_no", "terms", "term")
     heaviest = top_rows(summaries, [F.desc("max_weight"), "block_no"], limit, ["term"])
     singles = merge_join(findable.where(F.size("terms") == 1), heaviest, "term").select("set_no", "terms", *BLOCK)
-    opened = Lookup(singles.unionByName(_overlapping(findable.where(F.size("terms") > 1), summaries)), BLOCK)
-
-    slot = (F.array_position("terms", F.col("term")) - 1).alias("slot")
-    postings = opened.join(blocks.select(*BLOCK, "df", "entries"), salt_by=None)
-    postings = postings.select("set_no", F.size("terms").alias("asked"), slot, "df", F.inline("entries"))
-    hits = holding_all(score_files(postings.withColumn("weight", F.col("tf") / F.col("df")), ["set_no"]))
-    counted = merge_join(sets, opened.table.groupBy("set_no").count(), "set_no", "left")
+    leading = Lookup(singles.unionByName(_overlapping(findable.where(F.size("terms") > 1), directory)), BLOCK)
+
+    contents, slot = blocks.select(*BLOCK, "df", "entries"), F.array_position("terms", F.col("term")) - 1
+    files = leading.join(contents, salt_by=None).withColumns({"asked": F.size("terms"), "slot": slot})
+    files = files.select("set_no", "terms", "term", "asked", "slot", "df", F.inline("entries"))
+    sought = materialize(_places(files.where(F.col("asked") > 1), directory))
+    entry = F.get("entries", (F.array_position("entries.file_name", F.col("file_name")) - 1).cast("int"))
+    found = merge_join(sought, contents, BLOCK).withColumn("tf", entry["tf"]).dropna(subset="tf")
+
+    match = ("set_no", "asked", "slot", "file_name", "tf / df AS weight")
+    hits = holding_all(score_files(files.selectExpr(*match).union(found.selectExpr(*match)), ["set_no"]))
+    opened = leading.table.select("set_no").union(sought.select("set_no", "slot", "block_no").distinct()[["set_no"]])
+    counted = merge_join(sets, opened.groupBy("set_no").count(), "set_no", "left")
     pages = merge_join(counted, rank_hits(hits, ["set_no"], limit), "set_no", "left").fillna(0, ["count", "rank"])
     skipped = (F.col("blocks_total") - F.col("count")).alias("blocks_skipped")
     return per_request(keyed, pages.select("set_key", "rank", "file_name", "score", "blocks_total", skipped))
 
 
+class _Directory:
+    """The blocks' name ranges, in which any number of names can be placed with one shuffle."""
+
+    def __init__(self, summaries: DataFrame):
+        self.ranges = summaries.select(*BLOCK, "first_file", "last_file")
+        heads = self.ranges.where(F.col("block_no") % BLOCKS_PER_RUN == 0).groupBy("term")
+        self._runs = Lookup(heads.agg(F.sort_array(F.collect_list("first_file")).alias("heads")), "term")
+        self._most_runs = self._runs.table.agg(F.max(F.size("heads"))).first()[0] or 0
+
+    def place(self, names: DataFrame) -> DataFrame:
+        """Add `block`, (block_no, last_file): the last of the blocks of `term` to start at or before `file_name`."""
+        rows = self._runs.join(names, "left").withColumn("run", F.lit(0))
+        # A binary search for the number of the term's runs that start at or before the name.
+        for power in reversed(range(self._most_runs.bit_length())):
+            passed = F.get("heads", F.col("run") + (2**power - 1)) <= F.col("file_name")
+            rows = rows.withColumn("run", F.col("run") + F.when(passed, 2**power).otherwise(0))
+        run = f"block_no DIV {BLOCKS_PER_RUN} AS run"
+        starts = self.ranges.selectExpr("term", run, "first_file AS file_name", "struct(block_no, last_file) AS start")
+        mixed = rows.drop("heads").unionByName(starts, allowMissingColumns=True)
+        by_name = Window.partitionBy("term", "run").orderBy("file_name", F.col("start").isNull())
+        block = F.last("start", ignorenulls=True).over(by_name.rowsBetween(Window.unboundedPreceding, 0))
+        return mixed.withColumn("block", block).where(F.col("start").isNull()).select(*names.columns, "block")
+
+
 def _term_sets(keyed: DataFrame, summaries: DataFrame) -> DataFrame:
-    """(set_key, terms, blocks_total, set_no, least_blocks, term), where `term` has the fewest blocks."""
+    """(set_key, terms, blocks_total, set_no, least_postings, term), where `term` has the shortest list."""
     asked = keyed.select("set_key", "terms").distinct().select("set_key", F.explode("terms").alias("term"))
-    lengths = Lookup(summaries.groupBy("term").agg(F.count("*").alias("least_blocks")), "term")
-    sets = lengths.join(asked, "left", salt_by="set_key").fillna(0).groupBy("set_key").agg(
+    lengths = summaries.groupBy("term").agg(F.count("*").alias("blocks"), F.sum("postings").alias("least_postings"))
+    sets = Lookup(lengths, "term").join(asked, "left", salt_by="set_key").fillna(0).groupBy("set_key").agg(
         F.sort_array(F.collect_list("term")).alias("terms"),
-        F.sum("least_blocks").alias("blocks_total"),
-        F.min(F.struct("least_blocks", "term")).alias("least"),
+        F.sum("blocks").alias("blocks_total"),
+        F.min(F.struct("least_postings", "term")).alias("least"),
     )
     return materialize(sets.select("*", F.monotonically_increasing_id().alias("set_no"), "least.*").drop("least"))
 
 
-def _overlapping(sets: DataFrame, summaries: DataFrame) -> DataFrame:
-    """(set_no, terms, term, block_no): the blocks whose names overlap a block of every term of the set."""
-    ranges = summaries.select(*BLOCK, "first_file", "last_file")
-    spans = _spans(Lookup(sets, "term").join(ranges, salt_by="block_no"), ranges)
-    numbers = F.explode(F.sequence("lowest", "highest")).alias("block_no")
-    near = Lookup(spans.select("set_no", "terms", F.col("other").alias("term"), numbers).distinct(), BLOCK)
-    partners = _spans(near.join(ranges, salt_by=None), ranges).groupBy("set_no", "terms", *BLOCK).count()
-    return partners.where(F.col("count") == F.size("terms")).drop("count")
-
-
-def _spans(blocks: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Each of `blocks` beside every `other` of its `terms` that has blocks overlapping it: `lowest` to `highest`."""
-    spans = blocks.withColumn("other", F.explode("terms"))
-    names = spans.select("other", F.explode(F.array("first_file", "last_file")).alias("name")).distinct()
-    places = Lookup(_ends_passed(names, ranges), ["other", "name"])
-    for end, bound, lead in (("first_file", "lowest", 2), ("last_file", "highest", 1)):
-        placed = places.join(spans.withColumn("name", F.col(end)), salt_by="set_no")
-        spans = placed.withColumn(bound, F.floor((F.col("passed") + lead) / 2)).drop("passed")
-    return spans.where(F.col("lowest") <= F.col("highest"))
-
-
-def _ends_passed(names: DataFrame, ranges: DataFrame) -> DataFrame:
-    """(other, name, passed): how many blocks of the term `other` start at or before the name, plus end before it."""
-    asked = rank_rows(names.withColumn("tie", F.lit(1)), ["name"], ["other"]).withColumnRenamed("rank", "own")
-    ends = ranges.select("term", F.stack(F.lit(2), "first_file", F.lit(0), "last_file", F.lit(2)), F.lit(None))
-    mixed = rank_rows(asked.union(ends), ["name", "tie"], ["other"]).dropna(subset="own")
-    return mixed.select("other", "name", (F.col("rank") - F.col("own")).alias("passed"))
+def _overlapping(sets: DataFrame, directory: _Directory) -> DataFrame:
+    """(set_no, terms, term, block_no): the blocks of a set's `term` whose names overlap a block of every other."""
+    own = Lookup(sets, "term").join(directory.ranges, salt_by="block_no")
+    others = "explode(array_remove(terms, term)) AS term"
+    ends = own.selectExpr("set_no", "terms", "term AS own", "block_no", "first_file", "last_file AS file_name", others)
+    met = directory.place(ends).where(F.col("block.last_file") >= F.col("first_file"))
+    partners = met.groupBy("set_no", "terms", F.col("own").alias("term"), "block_no").count()
+    return partners.where(F.col("count") == F.size("terms") - 1).drop("count")
+
+
+def _places(files: DataFrame, directory: _Directory) -> DataFrame:
+    """(set_no, asked, slot, file_name, term, block_no) for the `files` within a block of each of their other terms."""
+    probes = files.selectExpr("set_no", "asked", "file_name", "slot AS own", "posexplode(terms) AS (slot, term)")
+    placed = directory.place(probes.where("slot <> own").drop("own")).where("file_name <= block.last_file")
+    counted = placed.withColumn("others", F.count("*").over(Window.partitionBy("set_no", "file_name")))
+    return counted.where("others = asked - 1").select("set_no", "asked", "slot", "file_name", "term", "block.block_no")

@@ -163,10 +163,20 @@ def search_with_skip_blocks(spark: SparkSession, data_dir: str, output: str | No
 SEARCH_WITH_SKIP_BLOCKS_SQL = f"""
 WITH {CELL_CTES}, {REQUESTED_CTE},
 blocks AS MATERIALIZED (SELECT * FROM requested JOIN ({POSTING_BLOCKS_SQL}) USING (term)),
-opened AS (
-    SELECT a.request_id, a.asked FROM blocks a JOIN blocks b
+shortest AS (
+    SELECT request_id, first(term ORDER BY length, term) AS term
+    FROM (SELECT request_id, term, sum(postings) AS length FROM blocks GROUP BY ALL) GROUP BY request_id),
+started AS MATERIALIZED (
+    SELECT a.request_id, a.asked, a.term, a.block_no, a.first_file, a.last_file
+    FROM (SELECT * FROM blocks SEMI JOIN shortest USING (request_id, term)) AS a JOIN blocks b
         ON a.request_id = b.request_id AND a.first_file <= b.last_file AND b.first_file <= a.last_file
-    GROUP BY a.request_id, a.asked, a.term, a.block_no HAVING count(DISTINCT b.term) = a.asked),
+    GROUP BY ALL HAVING count(DISTINCT b.term) = a.asked),
+opened AS (
+    SELECT request_id, term, block_no FROM started
+    UNION SELECT a.request_id, b.term, b.block_no FROM started a
+    JOIN cell_postings p ON p.term = a.term AND p.file_name BETWEEN a.first_file AND a.last_file
+    JOIN blocks b ON b.request_id = a.request_id AND p.file_name BETWEEN b.first_file AND b.last_file
+    WHERE a.asked > 1 QUALIFY count(*) OVER (PARTITION BY a.request_id, p.file_name) = a.asked),
 pages AS (
     SELECT request_id, file_name, {SCORE} AS score,
         row_number() OVER (PARTITION BY request_id ORDER BY score DESC, file_name) AS rank
@@ -174,10 +184,10 @@ pages AS (
     GROUP BY request_id, file_name, asked HAVING count(*) = asked QUALIFY rank <= 10),
 counts AS (
     SELECT *, (SELECT count(*) FROM blocks WHERE request_id = r.request_id) AS blocks_total,
-        (SELECT count(*) FROM opened WHERE request_id = r.request_id) AS overlapping
+        (SELECT count(*) FROM opened WHERE request_id = r.request_id) AS examined
     FROM (SELECT DISTINCT request_id, asked FROM requested) AS r)
 SELECT request_id, coalesce(rank, 0) AS rank, file_name, score, blocks_total,
-    blocks_total - if(asked = 1, least(overlapping, 10), overlapping) AS blocks_skipped
+    blocks_total - if(asked = 1, least(examined, 10), examined) AS blocks_skipped
 FROM counts LEFT JOIN pages USING (request_id)"""
 
 

@@ -7,9 +7,12 @@ import pytest
 
 from termloom.models import matrices
 from termloom.models.concepts import find_concepts
+from termloom.operators.block_search import search_blocks
 from termloom.operators.indexing import corpus_vectors
+from termloom.operators.posting_lists import skip_blocks
+from termloom.scratch import materialize
 from termloom.settings import BROADCAST_BYTES, HOT_KEY_ROWS
-from tests.helpers import CORPUS_SCHEMA, frame, plain_vectors, shuffled
+from tests.helpers import CORPUS_SCHEMA, frame, plain_vectors, rows, shuffled
 
 FILES, SUBJECTS, SUBJECT_TERMS = 800, 4, 40
 ENTRIES = FILES * 31
@@ -51,3 +54,18 @@ def test_a_concept_of_light_terms_alone_is_found(cramped, monkeypatch):
     loadings = np.array([by_term[term] for term in terms])
     np.testing.assert_allclose(matrix @ loadings, [by_file[name] for name in names], atol=1e-8)
     np.testing.assert_allclose(loadings.T @ loadings, np.eye(5), atol=1e-8)
+
+
+def requests(spark, term_lists):
+    return frame(spark, "request_id bigint, terms array<string>", enumerate(term_lists))
+
+
+def test_a_rare_term_opens_only_the_blocks_of_a_frequent_one_that_can_hold_its_files(spark):
+    postings = [("all", f"f{no:04d}", 1.0, 1.0) for no in range(2000)]
+    postings += [(f"rare{no}", f"f{file:04d}", 2.0, 1.0) for no in range(200) for file in (4 * no, 1999 - 4 * no)]
+    postings = frame(spark, "term string, file_name string, tf double, df double", postings)
+    blocks, asked = materialize(skip_blocks(postings, 4)), requests(spark, (["all", f"rare{no}"] for no in range(200)))
+    run = shuffled(spark, lambda: rows(search_blocks(asked, blocks)))
+    hits = ((no, rank, file) for no in range(200) for rank, file in ((1, 4 * no), (2, 1999 - 4 * no)))
+    assert run.result == [(no, rank, f"f{file:04d}", 3.0, 501, 498) for no, rank, file in hits]
+    assert run.rows < 20_000

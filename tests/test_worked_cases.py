@@ -95,12 +95,12 @@ def test_a_phrase_needs_its_files_and_at_least_its_lift(spark):
 
 
 def test_blocks_are_skipped_by_their_names_and_top_weights(either_spark):
-    # In blocks of two: r is a-z; x is a-b, c-d and y-z; y is b-bb and z. Only c-d overlaps no block of y.
+    # In blocks of two: r is a-z; x is a-b, c-d and y-z; y is b-bb and z. Of r, only z lies in a block of y.
     lists = {"r": ["a", "z"], "x": ["a", "b", "c", "d", "y", "z"], "y": ["b", "bb", "z"]}
     postings = [(term, name, 2.0 if name == "d" else 1.0, 1.0) for term, names in lists.items() for name in names]
     blocks = skip_blocks(frame(either_spark, "term string, file_name string, tf double, df double", postings), 2)
     found = search_blocks(requests(either_spark, ["r", "x", "y"], ["x"], ["x", "new"], []), materialize(blocks), 1)
-    assert rows(found) == [(0, 1, "z", 3.0, 6, 1), (1, 1, "d", 2.0, 3, 2), (2, 0, None, None, 3, 3)]
+    assert rows(found) == [(0, 1, "z", 3.0, 6, 3), (1, 1, "d", 2.0, 3, 2), (2, 0, None, None, 3, 3)]
 
 
 def test_changes_between_two_stores(spark):
