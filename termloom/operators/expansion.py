@@ -1,12 +1,17 @@
 """Reaching beyond a query's own terms: related terms, relevance feedback and spreading activation."""
 
 from collections.abc import Iterable
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.arrays import collect_in_order
-from termloom.functions.scoring import comparable, ratio_weight
+from termloom.functions.scoring import comparable
+from termloom.models.matrices import Block, BlockedMatrix, sum_by_term
 from termloom.operators.indexing import document_frequencies, log_weights, stored_frequencies, term_statistics
 from termloom.operators.joins import Lookup, merge_join
 from termloom.operators.ordering import top_rows
@@ -73,33 +78,30 @@ def spread_relevance(corpus: DataFrame, terms: Iterable[str], steps: int = 10, r
     share `restart` of the mass is back on those of the query's terms that occur.
     """
     frequencies = stored_frequencies(corpus)
-    dictionary = Lookup(term_statistics(frequencies).drop("max_tf"), "term")
-    counts = dictionary.table.select("term", F.col("df").alias("count"))
-    seeds = dictionary.table.where(F.col("term").isin(query_terms(terms)))
-    start = seeds.select("term", F.lit(1 / max(seeds.count(), 1)).alias("mass"))
-
-    by_file = Window.partitionBy("file_name")
-    links = dictionary.join(frequencies, key_counts=counts).select(
-        "file_name",
-        "term",
-        (F.col("tf") / F.col("total_tf")).alias("to_file"),
-        (ratio_weight() / F.sum(ratio_weight()).over(by_file)).alias("to_term"),
-    )
-
-    def flows(masses: DataFrame) -> DataFrame:
-        loaded = Lookup(masses, "term").join(links, "left", key_counts=counts)
-        return loaded.withColumn("flow", F.col("mass") * F.col("to_file"))
-
-    # Cached rather than checkpointed, which keeps the links partitioned and sorted by file: as long as the
-    # terms' masses can be broadcast, a step shuffles nothing but one partial sum per term and task.
-    links.persist()
-    try:
-        masses = start
+    vector = F.array("total_tf", "df", F.lit(0.0)).alias("vector")
+    state = Lookup(term_statistics(frequencies).select("term", vector), "term")
+    seeds = state.table.where(F.col("term").isin(query_terms(terms))).toArrow()["term"].combine_chunks()
+    step = _Step(seeds, 1.0)
+    with BlockedMatrix(frequencies.select("file_name", "term", F.col("tf").cast("double").alias("weight"))) as matrix:
         for _ in range(steps - 1):
-            returned = (1 - restart) * F.sum("flow").over(by_file) * F.col("to_term")
-            parts = flows(masses).select("term", returned.alias("mass")).dropna()
-            parts = parts.unionByName(start.withColumn("mass", restart * F.col("mass")))
-            masses = parts.groupBy("term").agg(F.sum("mass").alias("mass"))
-        return materialize(flows(masses).groupBy("file_name").agg(F.sum("flow").alias("score")).dropna())
-    finally:
-        links.unpersist()
+            state, step = sum_by_term(matrix.apply(state, step.to_terms, "term"), 3), _Step(seeds, restart)
+        scores = matrix.apply(state, step.to_files, "file_name").select("file_name", F.col("vector")[0].alias("score"))
+        return materialize(scores.where(F.col("score") > 0))
+
+
+class _Step(NamedTuple):
+    """A step of the walk within a block of tf. The state has each term's total tf, its df and the mass that it got."""
+
+    seeds: pa.Array
+    restart: float
+
+    def to_files(self, block: Block, state: np.ndarray) -> np.ndarray:
+        total_tf, _, got = state.T
+        start = pc.is_in(block.terms, self.seeds).to_numpy(zero_copy_only=False) / max(len(self.seeds), 1)
+        return block.to_files((((1 - self.restart) * got + self.restart * start) / total_tf)[:, None])
+
+    def to_terms(self, block: Block, state: np.ndarray) -> np.ndarray:
+        """The block's part of the next state."""
+        rarity = 1 / state[:, 1:2]
+        got = rarity * block.to_terms(self.to_files(block, state) / block.to_files(rarity))
+        return np.column_stack([np.bincount(block.columns, block.weights), np.bincount(block.columns), got])

@@ -8,6 +8,7 @@ import pytest
 from termloom.models import matrices
 from termloom.models.concepts import find_concepts
 from termloom.operators.block_search import search_blocks
+from termloom.operators.expansion import spread_relevance
 from termloom.operators.indexing import corpus_vectors
 from termloom.operators.posting_lists import skip_blocks
 from termloom.scratch import materialize
@@ -69,3 +70,18 @@ def test_a_rare_term_opens_only_the_blocks_of_a_frequent_one_that_can_hold_its_f
     hits = ((no, rank, file) for no in range(200) for rank, file in ((1, 4 * no), (2, 1999 - 4 * no)))
     assert run.result == [(no, rank, f"f{file:04d}", 3.0, 501, 498) for no, rank, file in hits]
     assert run.rows < 20_000
+
+
+def test_the_steps_of_a_walk_do_not_shuffle_the_index(cramped):
+    corpus = frame(cramped, CORPUS_SCHEMA, texts())
+    seeds = [*(f"s{subject}w0" for subject in range(SUBJECTS)), "own7"]
+    run = shuffled(cramped, lambda: rows(spread_relevance(corpus, seeds, steps=4)))
+    held = [set(body.split()) for _, body in texts()]
+    terms = sorted(set().union(*held))
+    tf = np.array([[term in own for term in terms] for own in held], float)
+    shares, start = tf / tf.sum(axis=0), np.isin(terms, seeds) / len(seeds)
+    scores = shares @ start
+    for _ in range(3):
+        scores = shares @ (0.85 * (scores / shares.sum(axis=1)) @ shares + 0.15 * start)
+    np.testing.assert_allclose([score for _, score in run.result], scores, rtol=1e-10)
+    assert run.rows < 3 * ENTRIES
