@@ -7,6 +7,7 @@ where one side may be small or a key may be hot, `merge_join` where both are lar
 
 import copy
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ from termloom.scratch import materialize, measure
 from termloom.settings import BROADCAST_BYTES, HOT_KEY_ROWS
 
 HOT_KEYS_PER_TASK = 4
+# A table's Bloom filter has a 64-bit word for so many of its bytes, and at least so many words.
+BYTES_PER_FILTER_WORD, LEAST_FILTER_WORDS = 256, 4096
 
 
 class Lookup:
@@ -27,9 +30,8 @@ class Lookup:
 
     def __init__(self, table: DataFrame, on: str | Sequence[str]):
         self.on = [on] if isinstance(on, str) else list(on)
-        row_bytes = sum(_value_bytes(F.col(field.name), field.dataType) for field in table.schema)
-        self.table, size = measure(table, F.sum(row_bytes))
-        self.is_small = size < BROADCAST_BYTES.get(table.sparkSession)
+        self.table, self.size = measure(table, _table_bytes(table))
+        self.is_small = self.size < BROADCAST_BYTES.get(table.sparkSession)
 
     def by(self, *on: str) -> "Lookup":
         """The same measured table, to be joined on other columns."""
@@ -68,6 +70,21 @@ class Lookup:
         copies = copies.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), salts - 1)))
         return merge_join(salted.drop("_salts"), copies.drop("_salts"), [*self.on, "_salt"], how).drop("_salt")
 
+    def screen(self, rows: DataFrame) -> DataFrame:
+        """All `rows` that have a partner in the table and few others, found without shuffling them.
+
+        A table that is too large to broadcast is stood in for by a Bloom filter that isn't.
+        """
+        if self.is_small:
+            return self.join(rows, "left_semi")
+        words = min(self.size // BYTES_PER_FILTER_WORD, BROADCAST_BYTES.get(rows.sparkSession) // 16)
+        word = F.pmod(F.xxhash64(*self.on), F.lit(max(words, LEAST_FILTER_WORDS)))
+        ones = (F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(F.lit(no), *self.on)) for no in range(3))
+        bits = reduce(lambda some, one: some.bitwiseOR(one), ones)
+        bloom = self.table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+        is_held = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bits) == bits)
+        return rows.join(F.broadcast(bloom), is_held, "left_semi")
+
     def _hot_keys(self, counts: DataFrame) -> DataFrame:
         """The keys that give most output, each with the number of tasks to spread it over.
 
@@ -97,6 +114,11 @@ def _task_count(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _table_bytes(table: DataFrame) -> Column:
+    """Aggregate: about how many bytes the rows take."""
+    return F.sum(sum(_value_bytes(F.col(field.name), field.dataType) for field in table.schema))
+
+
 def _value_bytes(value: Column, kind: DataType) -> Column:
     """About how many bytes a value takes in Spark's row format."""
     slot = F.lit(8).cast("long")

@@ -30,10 +30,13 @@ def suggest_terms(requested: DataFrame, known: DataFrame) -> DataFrame:
     # If an edit script turns a term into a typed one, it does the same for all terms that differ only in the code
     # points that it deletes or replaces. So the best of each such family is enough, which bounds the join's fan-out.
     # That holds only where both whole words made the remainder; each term that may meet a cut key stands alone.
-    offers = typed.join(_remainders(known, "term"), "left_semi", salt_by="term")
+    offers = typed.screen(_remainders(known, "term"))
     long_term = F.when(F.length("term") + MAX_DISTANCE > KEY_LENGTH, F.col("term"))
     families = offers.groupBy("remainder", "first_gap", "second_gap", long_term)
     leaders = families.agg(F.min(F.struct(-F.col("postings"), "term")).alias("leader"))
+    if not typed.is_small:
+        # A salted join reads its rows twice, which must not make the remainders again.
+        leaders = materialize(leaders)
     distance = F.levenshtein("typed_term", "leader.term", MAX_DISTANCE)
     near = typed.join(leaders, salt_by="leader").withColumn("distance", distance).where(F.col("distance") >= 0)
     best = near.groupBy("typed_term").agg(F.min(F.struct("distance", "leader")).alias("best"))

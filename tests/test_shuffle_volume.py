@@ -11,6 +11,7 @@ from termloom.operators.block_search import search_blocks
 from termloom.operators.expansion import spread_relevance
 from termloom.operators.indexing import corpus_vectors
 from termloom.operators.posting_lists import skip_blocks
+from termloom.operators.spelling import suggest_terms
 from termloom.scratch import materialize
 from termloom.settings import BROADCAST_BYTES, HOT_KEY_ROWS
 from tests.helpers import CORPUS_SCHEMA, frame, plain_vectors, rows, shuffled
@@ -85,3 +86,14 @@ def test_the_steps_of_a_walk_do_not_shuffle_the_index(cramped):
         scores = shares @ (0.85 * (scores / shares.sum(axis=1)) @ shares + 0.15 * start)
     np.testing.assert_allclose([score for _, score in run.result], scores, rtol=1e-10)
     assert run.rows < 3 * ENTRIES
+
+
+def test_terms_far_from_every_typed_one_shuffle_no_remainders(cramped):
+    # The words and their misspellings are made up.
+    chance = random.Random(0)
+    words = sorted("".join(chance.choices("abcdefghijklmnop", k=12)) for _ in range(2000))
+    known = frame(cramped, "term string, postings bigint", [(word, 1) for word in words])
+    typed = frame(cramped, "term string, requests bigint", [(f"{word}xy", 1) for word in words[::50]])
+    run = shuffled(cramped, lambda: rows(suggest_terms(typed, known)))
+    assert run.result == [(f"{word}xy", word, 2, 1) for word in words[::50]]
+    assert run.rows < 20 * len(words)
