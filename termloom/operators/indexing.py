@@ -65,10 +65,17 @@ def with_df(frequencies: DataFrame, only: Sequence[str] | None = None) -> DataFr
 
 
 def join_dictionary(frequencies: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Join one row per term and file to rows about terms, whose `df` tells which terms are hot."""
+    """Join one row per term and file to rows about terms, whose `df` tells which terms are hot.
+
+    Most rows belong to a few frequent terms. Those are broadcast however large the dictionary is, so only the rows of
+    rare terms are shuffled. `frequencies` may be read twice.
+    """
     lookup = Lookup(dictionary, "term")
-    counts = lookup.table.groupBy("term").agg(F.max("df").alias("count"))
-    return lookup.join(frequencies, key_counts=counts)
+    if lookup.is_small:
+        return lookup.join(frequencies)
+    frequent, rare = lookup.split("df")
+    counts = rare.table.groupBy("term").agg(F.max("df").alias("count"))
+    return frequent.join(frequencies).unionByName(rare.join(frequent.join(frequencies, "left_anti"), key_counts=counts))
 
 
 def corpus_postings(corpus: DataFrame, only: Sequence[str] | None = None) -> DataFrame:

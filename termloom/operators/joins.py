@@ -45,6 +45,21 @@ class Lookup:
         other.table = self.table.where(condition)
         return other
 
+    def split(self, count: str) -> tuple["Lookup", "Lookup"]:
+        """The part of the table with the most frequent keys, which is small, and the rest.
+
+        The column `count` tells how many rows have each key. The first part is broadcast both to join its rows and to
+        set the others apart, so it takes a quarter of `BROADCAST_BYTES` at most.
+        """
+        grade, room, too_rare = F.length(F.bin(count)), BROADCAST_BYTES.get(self.table.sparkSession) // 4, 0
+        for each, size in sorted(self.table.groupBy(grade).agg(_table_bytes(self.table)).collect(), reverse=True):
+            if (room := room - size) < 0:
+                too_rare = each
+                break
+        frequent = self.where(grade > too_rare)
+        frequent.is_small = True
+        return frequent, self.where(grade <= too_rare)
+
     def join(
         self,
         rows: DataFrame,

@@ -9,7 +9,7 @@ from termloom.models import matrices
 from termloom.models.concepts import find_concepts
 from termloom.operators.block_search import search_blocks
 from termloom.operators.expansion import spread_relevance
-from termloom.operators.indexing import corpus_vectors
+from termloom.operators.indexing import corpus_postings, corpus_vectors
 from termloom.operators.posting_lists import skip_blocks
 from termloom.operators.spelling import suggest_terms
 from termloom.scratch import materialize
@@ -97,3 +97,9 @@ def test_terms_far_from_every_typed_one_shuffle_no_remainders(cramped):
     run = shuffled(cramped, lambda: rows(suggest_terms(typed, known)))
     assert run.result == [(f"{word}xy", word, 2, 1) for word in words[::50]]
     assert run.rows < 20 * len(words)
+
+
+def test_a_large_dictionary_shuffles_only_the_postings_of_rare_terms(spark, cramped):
+    run = shuffled(cramped, lambda: rows(corpus_postings(frame(cramped, CORPUS_SCHEMA, texts()))))
+    assert run.result == rows(corpus_postings(frame(spark, CORPUS_SCHEMA, texts())))
+    assert run.rows < ENTRIES / 2
