@@ -7,6 +7,7 @@ import pytest
 
 from termloom.models import matrices
 from termloom.models.concepts import find_concepts
+from termloom.models.topics import find_topics
 from termloom.operators.block_search import search_blocks
 from termloom.operators.expansion import spread_relevance
 from termloom.operators.indexing import corpus_postings, corpus_vectors
@@ -103,3 +104,10 @@ def test_a_large_dictionary_shuffles_only_the_postings_of_rare_terms(spark, cram
     run = shuffled(cramped, lambda: rows(corpus_postings(frame(cramped, CORPUS_SCHEMA, texts()))))
     assert run.result == rows(corpus_postings(frame(spark, CORPUS_SCHEMA, texts())))
     assert run.rows < ENTRIES / 2
+
+
+def test_the_passes_for_topics_do_not_send_common_terms_to_every_block(cramped):
+    run = shuffled(cramped, lambda: find_topics(frame(cramped, CORPUS_SCHEMA, texts()), SUBJECTS))
+    leading = {(topic, term[:2]) for topic, term in rows(run.result.terms, "topic", "term")}
+    assert sorted(subject for _, subject in leading) == [f"s{subject}" for subject in range(SUBJECTS)]
+    assert run.rows < 7 * ENTRIES
