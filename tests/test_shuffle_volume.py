@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from termloom.models import matrices
+from termloom.models.clusters import find_clusters
 from termloom.models.concepts import find_concepts
 from termloom.models.topics import find_topics
 from termloom.operators.block_search import search_blocks
@@ -111,3 +112,12 @@ def test_the_passes_for_topics_do_not_send_common_terms_to_every_block(cramped):
     leading = {(topic, term[:2]) for topic, term in rows(run.result.terms, "topic", "term")}
     assert sorted(subject for _, subject in leading) == [f"s{subject}" for subject in range(SUBJECTS)]
     assert run.rows < 7 * ENTRIES
+
+
+def test_clustering_shuffles_the_vectors_once(spark, cramped):
+    vectors = cramped.createDataFrame(corpus_vectors(frame(spark, CORPUS_SCHEMA, texts())).toArrow())
+    run = shuffled(cramped, lambda: rows(find_clusters(vectors, SUBJECTS).files))
+    matrix = plain_vectors(texts())[2]
+    centres = matrices.directions(np.array([matrix[subject::SUBJECTS].mean(axis=0) for subject in range(SUBJECTS)]))
+    np.testing.assert_allclose([row[2] for row in run.result], (matrix @ centres.T).max(axis=1))
+    assert run.rows < 2 * ENTRIES
