@@ -9,9 +9,11 @@ from termloom.models import matrices
 from termloom.models.clusters import find_clusters
 from termloom.models.concepts import find_concepts
 from termloom.models.topics import find_topics
+from termloom.operators import similarity
 from termloom.operators.block_search import search_blocks
 from termloom.operators.expansion import spread_relevance
 from termloom.operators.indexing import corpus_postings, corpus_vectors
+from termloom.operators.joins import Lookup
 from termloom.operators.posting_lists import skip_blocks
 from termloom.operators.spelling import suggest_terms
 from termloom.scratch import materialize
@@ -121,3 +123,13 @@ def test_clustering_shuffles_the_vectors_once(spark, cramped):
     centres = matrices.directions(np.array([matrix[subject::SUBJECTS].mean(axis=0) for subject in range(SUBJECTS)]))
     np.testing.assert_allclose([row[2] for row in run.result], (matrix @ centres.T).max(axis=1))
     assert run.rows < 2 * ENTRIES
+
+
+def test_a_long_vector_is_not_sent_to_each_of_its_short_partners(cramped):
+    entries = [("long", f"w{no}", 1 / 64) for no in range(4096)] + [(f"f{no}", f"w{no}", 1.0) for no in range(100)]
+    files = Lookup(similarity._pack(frame(cramped, "file_name string, term string, weight double", entries)), "id")
+    ids = dict(rows(files.table, "file_name", "id"))
+    pairs = frame(cramped, "a bigint, b bigint", [(ids["long"], ids[f"f{no}"]) for no in range(100)])
+    run = shuffled(cramped, lambda: rows(similarity._similarities(pairs, files), "similarity"))
+    assert run.result == [(1 / 64,)] * 100
+    assert run.bytes < 10 * 16 * len(entries)
