@@ -2,10 +2,11 @@
 
 Joining each request to all postings of all its terms would cost requests times files, because most
 requests hold a frequent term. Instead, equal term sets are answered once, and each starts from its rarest
-term: only that term's files are looked up under the other terms, by the well-spread key (term, file).
-Those probes carry a set's number, not its terms, and are never stored.
+term: only that term's files are looked up under the other terms. Even those probes grow faster than the
+store, so whole answers are worked out inside shards of the files, and no probe is shuffled for them.
 """
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -16,8 +17,9 @@ from termloom.functions.times import utc_hour
 from termloom.operators.joins import Lookup, merge_join
 from termloom.operators.ordering import top_rows
 from termloom.operators.posting_lists import list_lengths
+from termloom.operators.shards import SHARD_HITS, search_shard
 from termloom.operators.store_content import StoreContent, combine_stores, qualified
-from termloom.scratch import materialize
+from termloom.scratch import measure
 from termloom.settings import HOT_KEY_ROWS
 
 # The names by which a request asks for the row store and for the cell store.
@@ -25,13 +27,15 @@ ROW_BACKEND = "hbase"
 CELL_BACKEND = "cassandra"
 
 HIT = ("set_no", "least_postings", "file_name")
+# A shard has about this many times `HOT_KEY_ROWS` postings.
+SHARD_FACTOR = 8
 
 
 class Searcher:
     """Weighted postings, stored once for any number of term sets."""
 
     def __init__(self, postings: DataFrame):
-        self.postings = materialize(postings.select("term", "file_name", "weight"))
+        self.postings, self.size = measure(postings.select("term", "file_name", "weight"), F.count("*"))
 
     def profile(self, requests: DataFrame) -> DataFrame:
         """(set_key, set_no, terms, term, least_postings, unknown_terms) per term set; `term` is its rarest.
@@ -72,19 +76,19 @@ class Searcher:
     def pages(self, requests: DataFrame, limit: int = 10) -> DataFrame:
         """(set_key, hits, page) for each term set of `keyed_requests` with hits; `page` has the best, in order.
 
-        The hits of a set of one term are that term's list, and need no probes. All hits are counted and cut down to a
-        page in shares of a bounded size, of which a set has as many as its shortest list calls for.
+        The files are hashed into shards of a bounded size, and a set is sent to those that hold its rarest term. Each
+        shard passes on only its number of hits and its own best page.
         """
         sets = Lookup(self.profile(requests), "term")
-        singles = sets.where(F.size("terms") == 1).join(self.postings).selectExpr(*HIT, "weight AS score")
-        share = F.expr(f"pmod(xxhash64(file_name), ceil(least_postings / {HOT_KEY_ROWS.get(requests.sparkSession)}))")
-
-        def page_of(hits: Column) -> Column:
-            return F.slice(F.sort_array(hits), 1, limit).alias("page")
-
-        best = page_of(F.expr("collect_list(struct(-score, file_name, score))"))
-        shares = self.hits(sets).union(singles).groupBy("set_no", share).agg(F.count("*").alias("hits"), best)
-        pages = shares.groupBy("set_no").agg(F.sum("hits").alias("hits"), page_of(F.flatten(F.collect_list("page"))))
+        shards = math.ceil(self.size / (SHARD_FACTOR * HOT_KEY_ROWS.get(requests.sparkSession))) or 1
+        sharded = self.postings.withColumn("shard", F.pmod(F.xxhash64("file_name"), F.lit(shards)))
+        findable = sets.where(F.col("least_postings") > 0)
+        visits = findable.join(findable.screen(sharded).select("term", "shard").distinct(), salt_by=None)
+        visits = visits.selectExpr("shard AS target", "set_no", "terms", "term AS rarest")
+        groups = visits.groupBy("target").cogroup(sharded.groupBy("shard"))
+        found = groups.applyInArrow(lambda asked, held: search_shard(asked, held, max(limit, 1)), SHARD_HITS)
+        page = F.slice(F.expr("sort_array(collect_list(struct(-score, file_name, score)))"), 1, limit)
+        pages = found.groupBy("set_no").agg(F.sum("hits").alias("hits"), page.alias("page"))
         return sets.by("set_no").join(pages, salt_by=None).select("set_key", "hits", "page")
 
     def best_hits(self, requests: DataFrame, limit: int = 10) -> DataFrame:

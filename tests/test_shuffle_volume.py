@@ -1,6 +1,7 @@
 """How much the operators shuffle once their tables outgrow a broadcast, or their requests grow with the index."""
 
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -15,7 +16,9 @@ from termloom.operators.expansion import spread_relevance
 from termloom.operators.indexing import corpus_postings, corpus_vectors
 from termloom.operators.joins import Lookup
 from termloom.operators.posting_lists import skip_blocks
+from termloom.operators.requests import compare_answers
 from termloom.operators.spelling import suggest_terms
+from termloom.operators.store_content import row_content
 from termloom.scratch import materialize
 from termloom.settings import BROADCAST_BYTES, HOT_KEY_ROWS
 from tests.helpers import CORPUS_SCHEMA, frame, plain_vectors, rows, shuffled
@@ -133,3 +136,14 @@ def test_a_long_vector_is_not_sent_to_each_of_its_short_partners(cramped):
     run = shuffled(cramped, lambda: rows(similarity._similarities(pairs, files), "similarity"))
     assert run.result == [(1 / 64,)] * 100
     assert run.bytes < 10 * 16 * len(entries)
+
+
+def test_requests_for_frequent_terms_shuffle_no_row_per_request_and_file(spark):
+    def store(files):
+        entries = [(f"f{no:03d}", str(no + 1)) for no in range(files)]
+        return row_content(frame(spark, "term_rows", [(f"t{term}", 1, "1", entries) for term in range(20)]))
+
+    asked = requests(spark, combinations((f"t{term}" for term in range(20)), 2))
+    run = shuffled(spark, lambda: rows(compare_answers(asked, store(300), store(303))))
+    assert run.result == [(no, 300, 303, 7, "changed") for no in range(190)]
+    assert run.rows < 190 * 300
