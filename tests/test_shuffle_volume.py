@@ -16,7 +16,7 @@ from termloom.operators.expansion import spread_relevance
 from termloom.operators.indexing import corpus_postings, corpus_vectors
 from termloom.operators.joins import Lookup
 from termloom.operators.posting_lists import skip_blocks
-from termloom.operators.requests import compare_answers
+from termloom.operators.requests import Searcher, compare_answers
 from termloom.operators.spelling import suggest_terms
 from termloom.operators.store_content import row_content
 from termloom.scratch import materialize
@@ -147,3 +147,13 @@ def test_requests_for_frequent_terms_shuffle_no_row_per_request_and_file(spark):
     run = shuffled(spark, lambda: rows(compare_answers(asked, store(300), store(303))))
     assert run.result == [(no, 300, 303, 7, "changed") for no in range(190)]
     assert run.rows < 190 * 300
+
+
+def test_a_large_batch_of_requests_shuffles_its_postings_once(cramped):
+    postings = [(f"t{term}", f"f{no:04d}", float(no % 7)) for term in range(20) for no in range(1500)]
+    searcher = Searcher(frame(cramped, "term string, file_name string, weight double", postings))
+    asked = requests(cramped, [["t0"], ["t1", "t2", "t3"], *([f"new{no}"] for no in range(300))])
+    run = shuffled(cramped, lambda: rows(searcher.best_hits(asked)))
+    best = [(f"f{7 * rank - 1:04d}", rank) for rank in range(1, 11)]
+    assert run.result == [(no, name, score, rank) for no, score in enumerate([6.0, 18.0]) for name, rank in best]
+    assert run.rows < 2 * len(postings)
