@@ -6,8 +6,8 @@ term: only that term's files are looked up under the other terms. Even those pro
 store, so whole answers are worked out inside shards of the files, and no probe is shuffled for them.
 """
 
-import math
 from collections.abc import Mapping
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,34 +17,42 @@ from termloom.functions.times import utc_hour
 from termloom.operators.joins import Lookup, merge_join
 from termloom.operators.ordering import top_rows
 from termloom.operators.posting_lists import list_lengths
-from termloom.operators.shards import SHARD_HITS, search_shard
+from termloom.operators.shards import SHARD_HITS, pack_shards, search_shard, term_places
 from termloom.operators.store_content import StoreContent, combine_stores, qualified
-from termloom.scratch import measure
-from termloom.settings import HOT_KEY_ROWS
+from termloom.scratch import materialize
 
 # The names by which a request asks for the row store and for the cell store.
 ROW_BACKEND = "hbase"
 CELL_BACKEND = "cassandra"
 
 HIT = ("set_no", "least_postings", "file_name")
-# A shard has about this many times `HOT_KEY_ROWS` postings.
-SHARD_FACTOR = 8
 
 
 class Searcher:
-    """Weighted postings, stored once for any number of term sets."""
+    """Weighted postings, stored once for any number of term sets.
+
+    They are given as (term, file_name, weight). For `pages` and `best_hits`, stored blocks of `pack_shards` do too.
+    """
 
     def __init__(self, postings: DataFrame):
-        self.postings, self.size = measure(postings.select("term", "file_name", "weight"), F.count("*"))
+        self._given = postings
+
+    @cached_property
+    def postings(self) -> DataFrame:
+        return materialize(self._given.select("term", "file_name", "weight"))
+
+    @cached_property
+    def blocks(self) -> DataFrame:
+        return self._given if "lists" in self._given.columns else materialize(pack_shards(self._given))
 
-    def profile(self, requests: DataFrame) -> DataFrame:
+    def profile(self, requests: DataFrame, lengths: DataFrame | None = None) -> DataFrame:
         """(set_key, set_no, terms, term, least_postings, unknown_terms) per term set; `term` is its rarest.
 
         The numbers hold once the rows are stored. Both sides of the join are plain rows, so that adaptive execution
-        can split a term that very many sets ask for.
+        can split a term that very many sets ask for. `lengths`, (term, postings), saves counting the lists.
         """
         asked = requests.select("set_key", "terms").distinct().select("set_key", F.explode("terms").alias("term"))
-        lengths = list_lengths(self.postings).hint("rebalance")
+        lengths = (list_lengths(self.postings) if lengths is None else lengths).hint("rebalance")
         sized = merge_join(asked, lengths, "term", "left").fillna(0, "postings")
         sets = sized.groupBy("set_key").agg(F.sort_array(F.collect_list(F.struct("postings", "term"))).alias("lists"))
         return sets.select(
@@ -73,28 +81,28 @@ class Searcher:
         score = "aggregate(sort_array(array_append(rest, found)).weight, 0D, (total, weight) -> total + weight)"
         return files.where("size(rest) = others").selectExpr(*HIT, f"{score} AS score")
 
-    def pages(self, requests: DataFrame, limit: int = 10) -> DataFrame:
+    def pages(self, requests: DataFrame, limit: int = 10, directory: DataFrame | None = None) -> DataFrame:
         """(set_key, hits, page) for each term set of `keyed_requests` with hits; `page` has the best, in order.
 
         The files are hashed into shards of a bounded size, and a set is sent to those that hold its rarest term. Each
-        shard passes on only its number of hits and its own best page.
+        shard passes on only its number of hits and its own best page. `directory`, the asked terms' rows of a stored
+        `term_directory`, saves going through the terms of every block.
         """
-        sets = Lookup(self.profile(requests), "term")
-        shards = math.ceil(self.size / (SHARD_FACTOR * HOT_KEY_ROWS.get(requests.sparkSession))) or 1
-        sharded = self.postings.withColumn("shard", F.pmod(F.xxhash64("file_name"), F.lit(shards)))
+        places = term_places(self.blocks) if directory is None else directory
+        sets = Lookup(self.profile(requests, places.groupBy("term").agg(F.sum("postings").alias("postings"))), "term")
         findable = sets.where(F.col("least_postings") > 0)
-        visits = findable.join(findable.screen(sharded).select("term", "shard").distinct(), salt_by=None)
-        visits = visits.selectExpr("shard AS target", "set_no", "terms", "term AS rarest")
-        groups = visits.groupBy("target").cogroup(sharded.groupBy("shard"))
+        visits = findable.join(findable.screen(places), salt_by=None)
+        visits = visits.selectExpr("explode(shards) AS target", "set_no", "terms", "term AS rarest")
+        groups = visits.groupBy("target").cogroup(self.blocks.groupBy("shard"))
         found = groups.applyInArrow(lambda asked, held: search_shard(asked, held, max(limit, 1)), SHARD_HITS)
         page = F.slice(F.expr("sort_array(collect_list(struct(-score, file_name, score)))"), 1, limit)
         pages = found.groupBy("set_no").agg(F.sum("hits").alias("hits"), page.alias("page"))
         return sets.by("set_no").join(pages, salt_by=None).select("set_key", "hits", "page")
 
-    def best_hits(self, requests: DataFrame, limit: int = 10) -> DataFrame:
+    def best_hits(self, requests: DataFrame, limit: int = 10, directory: DataFrame | None = None) -> DataFrame:
         """(request_id, file_name, score, rank) of each request's best hits, whatever its backend."""
         keyed = keyed_requests(requests)
-        listed = per_request(keyed, self.pages(keyed, limit)).select("request_id", F.posexplode("page"))
+        listed = per_request(keyed, self.pages(keyed, limit, directory)).select("request_id", F.posexplode("page"))
         return listed.selectExpr("request_id", "col.file_name", "col.score", "pos + 1L AS rank")
 
 

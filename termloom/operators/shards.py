@@ -1,27 +1,72 @@
-"""Searching one shard of an index, which has all postings of some files, for many term sets at once."""
+"""Shards of an index, each with all postings of some files, and searching one for many term sets at once.
+
+A shard is sorted once and packed into a few blocks, so that a search handles a row per block, not per posting.
+"""
+
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from termloom.settings import HOT_KEY_ROWS
 
+# The last two are Arrow tables. `lists`, (file_no, weight), has the lists of `terms` end to end, each ascending;
+# `files`, (file_no, file_name), names their files. A shard numbers its files in the order of their names.
+BLOCKS = "shard int, terms array<string>, lengths array<int>, lists binary, files binary"
 SHARD_HITS = "set_no bigint, file_name string, score double, hits bigint"
+# A shard has about this many times `HOT_KEY_ROWS` postings.
+SHARD_FACTOR = 8
 # About how many pairs of a set and a file are tried at once.
 PAIRS_PER_STEP = 2**19
 
 
-def search_shard(sets: pa.Table, postings: pa.Table, limit: int) -> pa.Table:
-    """`SHARD_HITS`: the `limit` best hits of each of `sets`, (set_no, terms, rarest), in (term, file_name, weight).
+def pack_shards(postings: DataFrame, bucket: Column | None = None) -> DataFrame:
+    """`BLOCKS` of (term, file_name, weight): one for each shard and `bucket`, a number that depends on the term.
+
+    Each task cuts its files into shards in the order of their hashes, and names a shard by the first. That bounds
+    the shards without counting the postings, and a retried task makes the same blocks.
+    """
+    size = max(SHARD_FACTOR * HOT_KEY_ROWS.get(postings.sparkSession), 1)
+    file_hash = F.hash(F.xxhash64("file_name"))
+    rows = postings.select("term", "file_name", "weight").where(F.col("term").isNotNull()).repartition(file_hash)
+    placed = rows.withColumns({"hash": file_hash, "bucket": F.lit(0) if bucket is None else bucket})
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in _cut_between_files(batches, size):
+            yield from _blocks(shard)
+
+    return placed.sortWithinPartitions("hash").mapInArrow(pack, BLOCKS)
+
+
+def term_places(blocks: DataFrame) -> DataFrame:
+    """(term, postings, shards): a row for each term of each block, with the length of its list there."""
+    held = blocks.select("shard", F.inline(F.arrays_zip("terms", "lengths")))
+    return held.selectExpr("terms AS term", "bigint(lengths) AS postings", "array(shard) AS shards")
+
+
+def term_directory(blocks: DataFrame) -> DataFrame:
+    """`term_places`, merged into one row per term."""
+    terms = term_places(blocks).repartition("term").groupBy("term")
+    return terms.agg(F.sum("postings").alias("postings"), F.expr("sort_array(collect_list(shards[0])) AS shards"))
+
+
+def search_shard(sets: pa.Table, blocks: pa.Table, limit: int) -> pa.Table:
+    """`SHARD_HITS`: the `limit` best hits of each of `sets`, (set_no, terms, rarest), in `BLOCKS` of one shard.
 
     `hits` counts all of a set's hits on the row of the best, and is 0 on the others.
     """
-    terms = postings["term"].combine_chunks().dictionary_encode()
-    files = pc.rank(postings["file_name"], tiebreaker="dense").to_numpy().astype(np.int64)
-    keys = terms.indices.to_numpy().astype(np.int64) << 32 | files
-    order = keys.argsort()
-    keys, files, weights = keys[order], files[order], postings["weight"].to_numpy()[order]
+    terms = pc.list_flatten(blocks["terms"]).combine_chunks()
+    postings, named = _from_bytes(blocks["lists"]), _from_bytes(blocks["files"])
+    files, weights = postings["file_no"].to_numpy(), postings["weight"].to_numpy()
+    name_rows = np.zeros(files.max() + 1, np.int64)
+    name_rows[named["file_no"].to_numpy()] = np.arange(len(named))
+    keys = np.arange(len(terms), dtype=np.int64).repeat(pc.list_flatten(blocks["lengths"]).to_numpy()) << 32 | files
 
     def least_keys(names: pa.ChunkedArray) -> np.ndarray:
-        return pc.index_in(names, terms.dictionary).fill_null(-1).to_numpy().astype(np.int64) << 32
+        return pc.index_in(names, terms).fill_null(-1).to_numpy().astype(np.int64) << 32
 
     asked, rarest = least_keys(pc.list_flatten(sets["terms"])), least_keys(sets["rarest"])
     sizes = pc.list_value_length(sets["terms"]).to_numpy()
@@ -45,13 +90,66 @@ def search_shard(sets: pa.Table, postings: pa.Table, limit: int) -> pa.Table:
         places = _places_in_runs(owners[ranked])
         hits = np.where(places == 0, np.bincount(owners[ranked])[owners[ranked]], 0)
         best = ranked[places < limit]
-        set_nos, names = sets["set_no"].take(owners[best]), postings["file_name"].take(order[tried[best]])
+        set_nos, names = sets["set_no"].take(owners[best]), named["file_name"].take(name_rows[files[tried[best]]])
         return pa.table({"set_no": set_nos, "file_name": names, "score": scores[best], "hits": hits[places < limit]})
 
     cuts = np.flatnonzero(np.diff(lengths.cumsum() // PAIRS_PER_STEP)) + 1
     return pa.concat_tables(map(best_hits, np.split(np.arange(len(sets)), cuts)))
 
 
+def _cut_between_files(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """Rows that ascend by `hash`, in tables that end with the hash of their row number `size`."""
+    waiting = []
+    for batch in batches:
+        held = pa.Table.from_batches([*waiting, batch])
+        while len(held) > size and held["hash"][size - 1] != held["hash"][-1]:
+            hashes = held["hash"].to_numpy()
+            end = hashes.searchsorted(hashes[size - 1], "right")
+            yield held.slice(0, end)
+            held = held.slice(end)
+        waiting = held.to_batches()
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
+def _blocks(shard: pa.Table) -> Iterator[pa.RecordBatch]:
+    shard = shard.combine_chunks()
+    buckets, terms, files = shard["bucket"].to_numpy(), _ranks(shard["term"]), _ranks(shard["file_name"])
+    order = (terms.astype(np.int64) << 32 | files).argsort()
+    order = order[buckets[order].argsort(kind="stable")]
+    for rows in np.split(order, np.flatnonzero(np.diff(buckets[order])) + 1):
+        starts = np.flatnonzero(np.diff(terms[rows], prepend=0))
+        name_rows = np.full(files.max() + 1, -1)
+        name_rows[files[rows]] = rows
+        file_nos = np.flatnonzero(name_rows >= 0).astype(np.int32)
+        block = {
+            "shard": shard["hash"].chunk(0)[:1],
+            "terms": pa.ListArray.from_arrays([0, len(starts)], shard["term"].take(rows[starts]).combine_chunks()),
+            "lengths": pa.array([np.diff(starts, append=len(rows)).astype(np.int32)]),
+            "lists": _as_bytes(file_no=files[rows], weight=shard["weight"].take(rows)),
+            "files": _as_bytes(file_no=file_nos, file_name=shard["file_name"].take(name_rows[file_nos])),
+        }
+        yield pa.record_batch(block)
+
+
+def _as_bytes(**columns: np.ndarray | pa.ChunkedArray) -> pa.Array:
+    table, sink = pa.table(columns), pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, table.schema, options=options) as writer:
+        writer.write_table(table)
+    return pa.array([sink.getvalue().to_pybytes()])
+
+
+def _from_bytes(tables: pa.ChunkedArray) -> pa.Table:
+    return pa.concat_tables(pa.ipc.open_stream(table.as_buffer()).read_all() for table in tables).combine_chunks()
+
+
+def _ranks(names: pa.ChunkedArray) -> np.ndarray:
+    """`[b, a, b]` gives `[2, 1, 2]`. Only the distinct names are sorted."""
+    coded = names.combine_chunks().dictionary_encode(null_encoding="encode")
+    return pc.rank(coded.dictionary).to_numpy().astype(np.int32)[coded.indices.to_numpy()]
+
+
 def _places_in_runs(ordered: np.ndarray) -> np.ndarray:
     """`[a, a, b]` gives `[0, 1, 0]`."""
     return np.arange(len(ordered)) - ordered.searchsorted(ordered)

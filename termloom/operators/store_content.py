@@ -97,6 +97,9 @@ def current_cells(writes: DataFrame) -> DataFrame:
 def cell_content(writes: DataFrame, terms: Terms = None) -> StoreContent:
     """The content of a cell store, given its writes to `terms` or to all. Only tf and df cells count."""
     tf_cells = _by_file(writes.where(is_tf_cell()), "qualifier", terms)
+    if not isinstance(terms, Sequence):
+        # A tf cell has few versions, so merging them before the shuffle too would sort all writes twice for little.
+        tf_cells = tf_cells.repartition(*CELL_KEY)
     entries = current_cells(tf_cells).select("term", "qualifier", "cell_value", "ts")
     dfs = current_cells(writes.where(is_df_cell())).select("term", "cell_value", "ts")
     counts = None if isinstance(terms, Sequence) else writes.groupBy("term").count()

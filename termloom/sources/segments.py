@@ -127,6 +127,7 @@ class TermTable(SegmentedTable):
     KIND: ClassVar[str]
     SCHEMA: ClassVar[str]
     SORT_BY: ClassVar[Sequence[str]] = ("term",)
+    BUCKET_BY: ClassVar[str] = "term"
 
     def __init__(self, spark: SparkSession, path: str):
         """Open an existing table."""
@@ -156,13 +157,16 @@ class TermTable(SegmentedTable):
 
     def read(self, terms: Terms = None) -> DataFrame:
         """The rows of at least `terms`, from their buckets alone; or all rows."""
+        return for_terms(self._read_buckets(terms), terms)
+
+    def _read_buckets(self, terms: Terms) -> DataFrame:
         if terms is None:
             return super().read()
         if isinstance(terms, Lookup):
             buckets = terms.table.agg(F.collect_set(self._bucket(F.col("term"))))
         else:
             buckets = self.spark.sql("VALUES (0)").select(F.array(*(self._bucket(F.lit(term)) for term in terms)))
-        return for_terms(self._scan(self._bucket_folders(buckets.collect()[0][0])), terms)
+        return self._scan(self._bucket_folders(buckets.collect()[0][0]))
 
     def _bucket_folders(self, buckets: Sequence[int]) -> list[str]:
         """The live subfolders of some buckets, so that a scan need not even list the files of the others."""
@@ -175,7 +179,7 @@ class TermTable(SegmentedTable):
         return F.pmod(F.xxhash64(term), F.lit(self.buckets)).cast("int")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        bucketed = gather_by_folder(rows.withColumn("bucket", self._bucket(F.col("term"))), ["bucket"])
+        bucketed = gather_by_folder(rows.withColumn("bucket", self._bucket(F.expr(self.BUCKET_BY))), ["bucket"])
         return bucketed.sortWithinPartitions("bucket", *self.SORT_BY).write.partitionBy("bucket")
 
 

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termloom.operators.shards import BLOCKS, pack_shards, term_directory
 from termloom.operators.store_content import (
     CELL_COLUMNS,
     CELL_KEY,
@@ -103,12 +104,36 @@ class PhraseIndex(TermTable):
     SORT_BY = ("term", "file_name")
 
 
+class TermDirectory(TermTable):
+    """How long each term's list is, and which shards hold a part of it."""
+
+    KIND = "term-directory"
+    SCHEMA = "term string, postings bigint, shards array<int>"
+
+
 class WeightedPostings(TermTable):
-    """Postings that are merged and weighed already, for many searches of a store as it was at one time."""
+    """Postings that are merged, weighed and sharded already, for many searches of a store as it was at one time.
+
+    A row is a block: the lists that one shard has for the terms of one bucket.
+    """
 
     KIND = "weighted-postings"
-    SCHEMA = "term string, file_name string, weight double"
-    SORT_BY = ("term", "file_name")
+    SCHEMA = BLOCKS
+    SORT_BY = ("shard",)
+    BUCKET_BY = "terms[0]"
+
+    @property
+    def directory(self) -> TermDirectory:
+        return TermDirectory.open_or_create(self.spark, f"{self.path}/directory", self.buckets)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make the postings (term, file_name, weight) the whole content."""
+        super().replace(pack_shards(rows, self._bucket(F.col("term"))))
+        self.directory.replace(term_directory(self.read()))
+
+    def read(self, terms: Terms = None) -> DataFrame:
+        """The blocks in the buckets of `terms`, or all blocks."""
+        return self._read_buckets(terms)
 
 
 def read_cell_writes(spark: SparkSession, path: str, terms: Sequence[str] | None = None) -> DataFrame:

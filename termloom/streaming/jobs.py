@@ -73,15 +73,17 @@ def answer_feed(
 ) -> StreamingQuery:
     """Answer each request of a feed once, with its best files in the store as it is at the start.
 
-    The store's postings are merged and weighed once. A batch reads only the buckets of the terms that it asks for.
+    The store's postings are merged, weighed, sharded and counted once. A batch reads only the buckets of the terms
+    that it asks for.
     """
     answers = answers_table(spark, output)
     postings = WeightedPostings.open_or_create(spark, scratch_path(spark), buckets or buckets_for(spark, [store]))
     postings.replace(read_store(spark, store).postings())
 
     def answer(requests: DataFrame, label: str) -> None:
-        searcher = Searcher(postings.read(Lookup(asked_terms(requests), "term")))
-        answers.append(searcher.best_hits(requests, limit), label)
+        asked = Lookup(asked_terms(requests), "term")
+        searcher = Searcher(postings.read(asked))
+        answers.append(searcher.best_hits(requests, limit, postings.directory.read(asked)), label)
 
     requests = feed.read(spark, "search_requests").select("request_id", "terms")
     return feed.start(requests.dropDuplicates(["request_id"]), answer)

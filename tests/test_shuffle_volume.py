@@ -17,11 +17,14 @@ from termloom.operators.indexing import corpus_postings, corpus_vectors
 from termloom.operators.joins import Lookup
 from termloom.operators.posting_lists import skip_blocks
 from termloom.operators.requests import Searcher, compare_answers
+from termloom.operators.shards import pack_shards
 from termloom.operators.spelling import suggest_terms
 from termloom.operators.store_content import row_content
 from termloom.scratch import materialize
 from termloom.settings import BROADCAST_BYTES, HOT_KEY_ROWS
-from tests.helpers import CORPUS_SCHEMA, frame, plain_vectors, rows, shuffled
+from termloom.streaming.feeds import Feed
+from termloom.streaming.jobs import answer_feed, answers_table
+from tests.helpers import CORPUS_SCHEMA, frame, plain_vectors, rows, shuffled, write_parquet
 
 FILES, SUBJECTS, SUBJECT_TERMS = 800, 4, 40
 ENTRIES = FILES * 31
@@ -157,3 +160,32 @@ def test_a_large_batch_of_requests_shuffles_its_postings_once(cramped):
     best = [(f"f{7 * rank - 1:04d}", rank) for rank in range(1, 11)]
     assert run.result == [(no, name, score, rank) for no, score in enumerate([6.0, 18.0]) for name, rank in best]
     assert run.rows < 2 * len(postings)
+
+
+def test_the_batches_of_a_request_stream_shuffle_no_row_per_posting(cramped, tmp_path):
+    class MeasuredFeed(Feed):
+        def start(self, stream, take_batch):
+            return super().start(stream, lambda *batch: runs.append(shuffled(cramped, lambda: take_batch(*batch))))
+
+    terms, runs = [f"t{term}" for term in range(20)], []
+    cells = [(term, "tf", f"f{no:04d}", str(no % 7), 1) for term in terms for no in range(1500)]
+    store = write_parquet(tmp_path / "store", "term_cells", cells + [(term, "df", "value", "2", 1) for term in terms])
+    for no in range(2):
+        write_parquet(tmp_path / "feed" / f"{no}.parquet", "search_requests", [(no, None, None, None, terms[no:])])
+    feed = MeasuredFeed(f"{tmp_path}/feed", f"{tmp_path}/progress", 1)
+    answer_feed(cramped, feed, store, f"{tmp_path}/answers").awaitTermination()
+    best = [(f"f{7 * rank - 1:04d}", rank) for rank in range(1, 11)]
+    expected = [(no, name, score, rank) for no, score in enumerate([60.0, 57.0]) for name, rank in best]
+    assert rows(answers_table(cramped, f"{tmp_path}/answers").read()) == expected
+    assert len(runs) == 2 and 0 < max(run.rows for run in runs) < len(cells) / 20
+
+
+def test_shards_are_bounded_and_do_not_depend_on_the_order_of_the_postings(spark_at_scale):
+    def blocks(values):
+        return rows(pack_shards(frame(spark_at_scale, "term string, file_name string, weight double", values)))
+
+    postings = [(f"t{term}", f"f{no}", no + term / 8) for no in range(60) for term in range(5)]
+    packed = blocks(postings)
+    sizes = [sum(lengths) for _, _, lengths, *_ in packed]
+    assert sum(sizes) == len(postings) and max(sizes) == 20 and all(size % 5 == 0 for size in sizes)
+    assert len({shard for shard, *_ in packed}) == len(packed) and blocks(postings[::-1]) == packed
